@@ -11,12 +11,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notegauge.functions.paths import encode_path
 from notegauge.operators import gains, reports
+from notegauge.operators.charts import draw_charts
 from notegauge.operators.measure import note_metrics
 from notegauge.settings import NOTE_TYPES, WORDS_PER_MINUTE
 from notegauge.sources.filesystem import escape_glob
 from notegauge.sources.history_table import HistoryTable
-from notegauge.sources.note_folders import read_note_folders
+from notegauge.sources.note_folders import read_note_folders, write_collection_trees
 from notegauge.sources.schemas import NOTE_FILES, require_columns
 from notegauge.sources.scratch import materialize
 
@@ -124,3 +126,13 @@ def stack_reports(named_reports: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, (stacked(*named) for named in named_reports.items()))
+
+
+def write_charts(named_reports: Mapping[str, DataFrame], names: DataFrame, folder: str) -> None:
+    """Draw the reports as SVG files in ``<folder>/<collection id>``, ready to go into a vault."""
+    charts = draw_charts(stack_reports(named_reports), names).select(
+        "collection_id",
+        encode_path(F.col("file_name")).alias("file_path"),
+        F.col("svg").alias("body"),
+    )
+    write_collection_trees(charts, folder)

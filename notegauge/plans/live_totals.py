@@ -62,17 +62,17 @@ class LiveTotals:
         digested = digest_files(versions.changed_versions(changes))
         self._apply_newest(versions.newest_versions(digested), version)
 
-    def apply_by_day(self, changes: DataFrame, through: date | None = None) -> list[int]:
+    def apply_by_day(self, changes: DataFrame, before: date | None = None) -> list[int]:
         """Apply one batch per day of ``received_at``, numbered yyyyMMdd; return the new numbers.
 
-        A day is applied once, so ``through`` should be the last day whose deliveries are complete.
+        A day is applied once, so ``before`` should exclude days that may still get deliveries.
         The texts of all outstanding days are measured in one pass.
         """
         day = F.to_date("received_at")
         batch = F.date_format(day, "yyyyMMdd").cast("int")
         pending = require_columns(changes, NOTE_CHANGES).filter(batch >= self._totals.next_version())
-        if through is not None:
-            pending = pending.filter(day <= F.lit(through))
+        if before is not None:
+            pending = pending.filter(day < F.lit(before))
         digested = digest_files(versions.changed_versions(pending, batch.alias("batch")))
         batches, numbers = materialize_measured(
             versions.newest_versions(digested, "batch").sortWithinPartitions("batch"),

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.operators import gains, measure, reports
+from notegauge.operators.charts import draw_charts
+from notegauge.operators.inventory import collection_names
 from notegauge.plans.daily_run import run_daily_stats, stack_reports
 from notegauge.queries import DEFAULT_RUN_DATE
 from notegauge.sources import scratch
@@ -44,6 +46,14 @@ def daily_stats_run_no_save(
     return stack_reports(written)
 
 
+def report_charts(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The six reports of a dry run as SVG charts, each with its title and file name."""
+    names = collection_names(Dataset(spark, data_dir).folders())
+    return draw_charts(daily_stats_run_no_save(spark, data_dir, run_date), names)
+
+
 def note_metrics(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

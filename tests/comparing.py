@@ -51,5 +51,6 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
     """The frame has the columns, types and rows that the statement gives."""
     expected = run_sql(statement, data_dir)
-    assert from_arrow_schema(expected.schema).simpleString() == actual.schema.simpleString()
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert actual.schema.simpleString() == schema.simpleString()
     assert_rows(actual, rows_of(expected))
