@@ -12,7 +12,7 @@ _BOTTOM = _TOP + _PLOT_HEIGHT
 
 _INK = "#3b6fb6"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 
 
 def _text(x: Column | int, y: Column | int, content: Column, attributes: str) -> Column:

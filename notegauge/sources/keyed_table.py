@@ -130,7 +130,7 @@ class KeyedTable:
         marked = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self._schema),
             F.lit(version).cast("long").alias(_VERSION),
-            (F.lit(False) if delete_if is None else delete_if).alias(_DELETED),
+            F.lit(delete_if).eqNullSafe(True).alias(_DELETED),
         )
         writer = marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")

@@ -48,9 +48,10 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """The frame has the columns, types and rows that the statement gives."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """The frame has the columns, types and rows that the statement gives. Returns how many rows."""
     expected = run_sql(statement, data_dir)
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == schema.simpleString()
     assert_rows(actual, rows_of(expected))
+    return expected.num_rows
