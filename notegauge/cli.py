@@ -53,7 +53,7 @@ _HISTORY_STREAMS: dict[str, Callable[[Dataset, Namespace], StreamJob]] = {
     "tag-gains": lambda data, args: TagGains(data.spark, args.state, args.run_date),
 }
 
-_REWRITES: dict[str, Callable[[DataFrame, HistoryTable, Namespace], DataFrame]] = {
+_REWRITES: dict[str, Callable[[HistoryTable, HistoryTable, Namespace], DataFrame]] = {
     "drop-duplicates": lambda source, target, args: maintenance.repair_duplicates(source, target),
     "clean-tags": lambda source, target, args: maintenance.reclean_tags(source, target),
     "add-type": lambda source, target, args: maintenance.add_note_type(source, target, args.tag),
@@ -130,8 +130,8 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 def _rewrite(spark: SparkSession, args: Namespace) -> None:
     """Write a corrected, thinned or compacted copy of the history."""
-    source = HistoryTable(spark, args.source).read(must_exist=True)
-    _REWRITES[args.edit](source, HistoryTable(spark, args.target), args).show(truncate=60)
+    source, target = HistoryTable(spark, args.source), HistoryTable(spark, args.target)
+    _REWRITES[args.edit](source, target, args).show(truncate=60)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:

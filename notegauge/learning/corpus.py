@@ -15,6 +15,10 @@ from notegauge.settings import NOTE_TYPES
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A word that every note has, or a tag that every note carries: its count is that of the notes.
+# No real word or tag is empty.
+ANY = ""
+
 
 def prose_words(body: Column) -> Column:
     """The distinct lowercased words of the whole body, less any line that resembles a tag line.
@@ -26,8 +30,23 @@ def prose_words(body: Column) -> Column:
 
 
 def build_corpus(files: DataFrame, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
-    """``note_summaries`` with the ``words`` of each note."""
-    return note_summaries(files.withColumn("words", prose_words(F.col("body"))), note_types)
+    """``note_summaries`` with the ``words`` of each note.
+
+    The words come last, so a filter on type or tags spares the other notes from being split.
+    """
+    summaries = note_summaries(files.withColumn("text", F.col("body")), note_types)
+    return summaries.withColumn("words", prose_words(F.col("text"))).drop("text")
+
+
+def note_words(corpus: DataFrame) -> DataFrame:
+    """One row per note and ``word`` in it, ``ANY`` included."""
+    return corpus.withColumn("word", F.explode(F.array_append("words", ANY))).drop("words")
+
+
+def commonest_words(word_counts: DataFrame, min_notes: int, limit: int) -> DataFrame:
+    """A vocabulary of bounded size: the real words that are in the most ``notes``."""
+    usable = word_counts.filter((F.col("word") != ANY) & (F.col("notes") >= min_notes))
+    return usable.orderBy(F.desc("notes"), "word").limit(limit)
 
 
 def modified_before(day: date) -> Column:

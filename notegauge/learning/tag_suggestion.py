@@ -2,7 +2,7 @@
 
 There are far too many tags for a classifier each. The model is instead a table of rules such as
 'four in ten notes with this word carry that tag', learned by grouping and applied by a join, so it
-never has to fit on one machine.
+never has to fit on one machine. Every text is read once, either to learn from or to tag.
 """
 
 from __future__ import annotations
@@ -12,74 +12,69 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.learning.corpus import modified_before
-from notegauge.operators.measure import note_tags
+from notegauge.learning.corpus import ANY, modified_before
 from notegauge.operators.skew import join_splittable, top_rows
 from notegauge.sources.scratch import materialize, materialize_measured
 
+# A rule has to be seen on this many notes, and this many standard deviations above chance.
+_MIN_NOTES = 3
+_SIGNIFICANCE = 4.0
 # Imaginary notes without the tag, added to every clue so that rare clues are trusted less.
 _DOUBT = 3
 
 
 def _clues(notes: DataFrame) -> DataFrame:
-    """One row per note and ``clue``: each of its words, and its collection."""
-    collection = F.concat(F.lit("collection "), "collection_id")
-    return notes.withColumn("clue", F.explode(F.array_append("words", collection)))
+    """One row per note and ``clue``: each of its words, its collection, and one that all share."""
+    general = F.array(F.concat(F.lit("collection "), "collection_id"), F.lit(ANY))
+    return notes.withColumn("clue", F.explode(F.concat("words", general)))
 
 
-def _learn_rules(
-    training: DataFrame, tag_shares: DataFrame, min_confidence: float, min_lift: float
-) -> DataFrame:
-    """The rules from a ``clue`` to a ``tag`` that hold often, and more often than by chance."""
-    clues = _clues(training)
-    seen = clues.groupBy("clue").agg(F.count("*").alias("seen"))
-    together = note_tags(clues).groupBy("clue", "tag").count().filter(F.col("count") > 1)
-    confident = (
-        join_splittable(together, seen, ["clue"])
-        .withColumn("confidence", F.col("count") / (F.col("seen") + _DOUBT))
-        .filter(F.col("confidence") >= min_confidence)
+def _learn_rules(training: DataFrame, defaults: int, min_confidence: float) -> DataFrame:
+    """The ``weight`` with which a ``clue`` speaks for a ``tag``.
+
+    It is the square of the rule's confidence, so that one strong rule outweighs many weak ones.
+    The clue that all notes share speaks for the ``defaults`` commonest tags, with their share.
+    """
+    count, any_clue, any_tag = F.col("count"), F.col("clue") == ANY, F.col("tag") == ANY
+    counts, notes = materialize_measured(
+        _clues(training)
+        .withColumn("tag", F.explode(F.array_append("tags", ANY)))
+        .groupBy("clue", "tag")
+        .count()
+        .filter((count >= _MIN_NOTES) | any_clue),
+        F.coalesce(F.max(count), F.lit(1)),
+    )
+    shares = counts.filter(any_clue & ~any_tag).select("tag", (count / notes).alias("share"))
+    seen = counts.filter(any_tag).select("clue", count.alias("seen"))
+    confidence = count / (F.col("seen") + _DOUBT)
+    by_chance = F.col("seen") * F.col("share")
+    confident = join_splittable(counts.filter(~any_clue & ~any_tag), seen, ["clue"]).filter(
+        confidence >= min_confidence
     )
+    commonest = shares.orderBy(F.desc("share"), "tag").limit(defaults)
     return (
-        join_splittable(confident, tag_shares, ["tag"])
-        .filter(F.col("confidence") >= min_lift * F.col("share"))
-        .select("clue", "tag", "confidence")
+        join_splittable(confident, shares, ["tag"])
+        .filter(count - by_chance >= _SIGNIFICANCE * F.sqrt(by_chance))
+        .select("clue", "tag", (confidence * confidence).alias("weight"))
+        .union(commonest.select(F.lit(ANY), "tag", "share"))
     )
 
 
 def suggest_tags(
-    corpus: DataFrame,
-    train_before: date,
-    limit: int = 3,
-    min_confidence: float = 0.1,
-    min_lift: float = 2.0,
+    corpus: DataFrame, train_before: date, limit: int = 3, min_confidence: float = 0.1
 ) -> DataFrame:
     """Learn from the tagged notes saved before a date; suggest ``limit`` tags for all others.
 
-    A tag scores the summed confidence of the rules that a note sets off. The commonest tags also
-    score their overall share, so a note that sets off no rule still gets its suggestions.
+    A tag scores the summed weight of the rules that a note sets off. A note without any telling
+    word still gets its suggestions: the commonest tags.
     """
     is_training = (F.array_size("tags") > 0) & modified_before(train_before)
+    rules = materialize(_learn_rules(corpus.filter(is_training), limit, min_confidence))
     note = ["file_path", "collection_id"]
-    notes, training_notes = materialize_measured(
-        corpus.select(*note, "tags", "modified_at", "words"), F.count_if(is_training)
-    )
-    training, unseen = notes.filter(is_training), notes.filter(~is_training).drop("tags")
-    share = F.try_divide(F.count("*"), F.lit(training_notes)).alias("share")
-    tag_shares = materialize(note_tags(training).groupBy("tag").agg(share))
-    rules = materialize(_learn_rules(training, tag_shares, min_confidence, min_lift))
-
-    commonest = tag_shares.orderBy(F.desc("share"), "tag").take(limit)
-    defaults = F.array(*(F.struct(F.lit(row.tag), F.lit(row.share)) for row in commonest))
-    votes = (
-        join_splittable(_clues(unseen), rules, ["clue"])
-        .select(*note, "tag", "confidence")
-        .unionByName(
-            unseen.select(*note, F.inline(defaults.cast("array<struct<tag:string,confidence:double>>")))
-        )
-    )
+    clues = _clues(corpus.filter(~is_training)).select(*note, "clue")
     # Decimals add up the same in any order, so ties fall the same way in every run.
-    score = F.sum(F.col("confidence").cast("decimal(8,7)")).alias("score")
-    scores = votes.groupBy(*note, "tag").agg(score)
+    score = F.sum(F.col("weight").cast("decimal(8,7)")).alias("score")
+    scores = join_splittable(clues, rules, ["clue"]).groupBy(*note, "tag").agg(score)
     return top_rows(scores, note, [F.desc("score"), "tag"], limit).select(
         "file_path", "place", "collection_id", "tag"
     )

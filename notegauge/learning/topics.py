@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.display import reading_hours
+from notegauge.learning.corpus import commonest_words, note_words
 from notegauge.settings import WORDS_PER_MINUTE
-from notegauge.sources.scratch import materialize, materialize_counted
+from notegauge.sources.scratch import materialize, materialize_measured
 
 # A word tells topics apart if it is in at least this many notes, but in no more than this share.
 _MIN_NOTES = 3
@@ -28,6 +28,20 @@ def _keywords(center: np.ndarray, vocabulary: list[str]) -> list[str]:
     return [vocabulary[index] for index in heaviest if center[index] > 0]
 
 
+def _telling_words(corpus: DataFrame, vocabulary_size: int) -> DataFrame:
+    """Each ``word`` of the vocabulary with its inverse document frequency as ``weight``."""
+    counts, notes = materialize_measured(
+        note_words(corpus)
+        .groupBy("word")
+        .agg(F.count("*").alias("notes"))
+        .filter(F.col("notes") >= _MIN_NOTES),
+        F.coalesce(F.max("notes"), F.lit(0)),
+    )
+    rare_enough = counts.filter(F.col("notes") <= notes * _MAX_SHARE)
+    weight = F.log((notes + 1) / (F.col("notes") + 1)).alias("weight")
+    return commonest_words(rare_enough, _MIN_NOTES, vocabulary_size).select("word", weight)
+
+
 def assign_topics(
     corpus: DataFrame, topics: int = 20, vocabulary_size: int = 50_000, seed: int = 1
 ) -> DataFrame:
@@ -37,40 +51,30 @@ def assign_topics(
     short texts on one subject each. A note without any telling word gets topic 0. The model has at
     most ``topics`` times ``vocabulary_size`` numbers.
     """
-    notes, total = materialize_counted(corpus)
-    columns = [name for name in notes.columns if name != "words"]
-    most_notes = int(total * _MAX_SHARE)
-    if most_notes < _MIN_NOTES:
-        return _without_topic(notes.select(columns))
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="present",
-        vocabSize=vocabulary_size,
-        minDF=_MIN_NOTES,
-        maxDF=most_notes,
-    ).fit(notes)
+    columns = [name for name in corpus.columns if name != "words"]
+    telling = _telling_words(corpus, vocabulary_size)
+    weights = dict(telling.collect())
+    if not weights:
+        return _without_topic(corpus.select(columns))
+    vectorizer = CountVectorizer(inputCol="words", outputCol="present", vocabSize=len(weights)).fit(
+        telling.select(F.array("word").alias("words"))
+    )
     vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return _without_topic(notes.select(columns))
-
-    present = vectorizer.transform(notes)
-    weighting = Pipeline(
-        stages=[
-            IDF(inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    ).fit(present)
-    vectors = materialize(weighting.transform(present).select(*columns, "features"))
-    is_telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    clustering = KMeans(k=topics, distanceMeasure="cosine", initMode="random", seed=seed)
-    model = clustering.fit(vectors.filter(is_telling))
+    weighting = ElementwiseProduct(
+        scalingVec=[weights[word] for word in vocabulary], inputCol="present", outputCol="features"
+    )
+    weighted = weighting.transform(vectorizer.transform(corpus))
+    notes = materialize(weighted.select(*columns, "features"))
+    is_telling = F.array_size(F.unwrap_udt("features")["values"]) > 0
+    vectors = notes.filter(is_telling)
+    model = KMeans(k=topics, distanceMeasure="cosine", initMode="random", seed=seed).fit(vectors)
 
     keywords = F.lit([_keywords(center, vocabulary) for center in model.clusterCenters()])
     cluster = F.col("prediction")
     return (
-        model.transform(vectors.filter(is_telling))
+        model.transform(vectors)
         .select(*columns, (cluster + 1).alias("topic"), keywords[cluster].alias("keywords"))
-        .unionByName(_without_topic(vectors.filter(~is_telling).select(columns)))
+        .unionByName(_without_topic(notes.filter(~is_telling).select(columns)))
     )
 
 

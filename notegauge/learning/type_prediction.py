@@ -1,49 +1,63 @@
-"""Propose a type for notes that have none."""
+"""Propose a type for notes that have none.
+
+The model is complement naive Bayes (Rennie et al., 2003): a note gets the type whose absence
+explains its words worst, which copes with types of very different frequency. Training is one
+grouping and prediction one join, so every text is split into words only once.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.tags import type_array
-from notegauge.learning.corpus import modified_before
-from notegauge.sources.scratch import materialize
+from notegauge.learning.corpus import ANY, commonest_words, modified_before, note_words
+from notegauge.operators.skew import join_splittable
+from notegauge.sources.scratch import materialize_measured
+
+# Rarer words say more about chance than about the type.
+_MIN_NOTES = 5
+# Weights are whole millionths, which add up the same in any order: every run predicts alike.
+_SCALE = 1_000_000
+
+
+def _learn(training: DataFrame, vocabulary_size: int) -> tuple[list[str], DataFrame]:
+    """The types, commonest first, and each ``word`` with the ``weights`` it adds to them."""
+    notes_of_type = F.when(F.col("word") == ANY, F.struct(-F.col("count"), "note_type"))
+    counts, type_totals = materialize_measured(
+        note_words(training).groupBy("word", "note_type").count(),
+        F.sort_array(F.collect_list(notes_of_type)),
+    )
+    types = [note_type for _, note_type in type_totals]
+    by_word = counts.groupBy("word").agg(
+        F.sum("count").alias("notes"),
+        F.map_from_entries(F.collect_list(F.struct("note_type", "count"))).alias("by_type"),
+    )
+    # The notes of other types that have the word, plus one so that no word rules a type in.
+    elsewhere = [F.col("notes") - F.zeroifnull(F.col("by_type")[name]) + 1 for name in types]
+    vocabulary, totals = materialize_measured(
+        commonest_words(by_word, _MIN_NOTES, vocabulary_size),
+        F.array(*map(F.sum, elsewhere), F.count("*")),
+    )
+    weights = [F.log(F.lit(total) / count) * _SCALE for total, count in zip(totals, elsewhere)]
+    return types, vocabulary.select("word", F.array(weights).cast("array<long>").alias("weights"))
 
 
-def predict_types(
-    corpus: DataFrame, train_before: date, vocabulary_size: int = 2**18, smoothing: float = 0.5
-) -> DataFrame:
+def predict_types(corpus: DataFrame, train_before: date, vocabulary_size: int = 2**16) -> DataFrame:
     """Learn from the typed notes saved before a date, and predict a type for all other notes.
 
     The later typed notes keep their ``actual_type`` beside the prediction, which shows how far the
-    model can be trusted. It is naive Bayes on the words a note contains: one pass to train, and a
-    model of at most types times ``vocabulary_size`` numbers, applied without a shuffle.
+    model can be trusted. A note without any known word gets the commonest type.
     """
     is_training = F.col("note_type").isNotNull() & modified_before(train_before)
-    notes = materialize(
-        corpus.select("file_path", "collection_id", "note_type", "modified_at", "words")
-    )
-    training, unseen = notes.filter(is_training), notes.filter(~is_training)
-    type_counts = training.groupBy("note_type").count().collect()
-    commonest_first = [name for name, _ in sorted(type_counts, key=lambda row: (-row[1], row[0]))]
-    types = type_array(commonest_first)
-
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=2
-    ).fit(training)
-    if len(commonest_first) > 1 and vectorizer.vocabulary:
-        labelled = training.withColumn("label", F.array_position(types, F.col("note_type")) - 1)
-        model = NaiveBayes(smoothing=smoothing).fit(vectorizer.transform(labelled))
-        predicted = model.transform(vectorizer.transform(unseen))
-    else:
-        predicted = unseen.withColumn("prediction", F.lit(0))
-    return predicted.select(
-        "file_path",
-        "collection_id",
-        F.col("note_type").alias("actual_type"),
-        F.get(types, F.col("prediction").cast("int")).alias("predicted_type"),
+    types, model = _learn(corpus.filter(is_training), vocabulary_size)
+    unseen = note_words(corpus.filter(~is_training)).withColumnRenamed("note_type", "actual_type")
+    scores = F.array(*(F.sum(F.get("weights", i)) for i in range(len(types)))).cast("array<long>")
+    best = F.coalesce(F.array_position(scores, F.array_max(scores)) - 1, F.lit(0)).cast("int")
+    return (
+        join_splittable(unseen, model, ["word"], "left")
+        .groupBy("file_path", "collection_id", "actual_type")
+        .agg(F.get(type_array(types), best).alias("predicted_type"))
     )

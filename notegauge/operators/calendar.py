@@ -5,8 +5,6 @@ Windows here run over one row per collection and day, so their size is bounded b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -34,8 +32,3 @@ def latest_dates(history: DataFrame, *periods: Column) -> DataFrame:
 def rows_on(history: DataFrame, dates: DataFrame, spread_by: str = "filename") -> DataFrame:
     """The rows of the snapshots listed in ``dates``, with any further columns of that list."""
     return join_salted(history, dates, SNAPSHOT, spread_by)
-
-
-def number_runs(rows: DataFrame, within: Sequence[str], position: Column) -> DataFrame:
-    """Add ``run``, equal for rows whose ``position`` rises by exactly one from date to date."""
-    return rows.withColumn("run", position - F.row_number().over(by_date(*within)))

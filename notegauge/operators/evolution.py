@@ -1,7 +1,7 @@
 """What happens to single notes between snapshots.
 
-The history knows a note by collection and file name. Rows are reduced to one per note and date
-before any window sees them, so neither a large collection nor a common name makes a large group.
+The history knows a note by collection and file name. Its rows are folded into sets of days before
+any window sees them, so neither a large collection nor a common name makes a large group.
 """
 
 from __future__ import annotations
@@ -14,32 +14,60 @@ from pyspark.sql import functions as F
 
 from notegauge.functions.display import type_label
 from notegauge.functions.tags import type_array
-from notegauge.operators.calendar import (
-    SNAPSHOT,
-    by_date,
-    latest_dates,
-    number_runs,
-    rows_on,
-    stored_dates,
-)
+from notegauge.operators import day_sets
+from notegauge.operators.calendar import SNAPSHOT, by_date, latest_dates, rows_on
 from notegauge.operators.skew import join_salted, join_splittable
 from notegauge.settings import NOTE_TYPES
+from notegauge.sources.scratch import materialize
+
+_NOTE = ("collection_id", "filename")
 
 # What the history records about a note apart from its name.
 _CONTENT = ("word_count", "note_type", "tags")
 
 
-def _note_sizes(history: DataFrame) -> DataFrame:
+def _spell_days() -> Column:
+    return F.datediff("last_day", "first_day") + 1
+
+
+def _note_spells(history: DataFrame, value: Column) -> DataFrame:
+    """Each note's runs of consecutive days with one ``value``; the greatest of a day counts.
+
+    ``seen_before`` and ``value_before`` tell how the note's previous spell ended.
+    """
+    greater = (
+        Window.partitionBy(*_NOTE, "period")
+        .orderBy(F.desc("value"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    outranked = F.coalesce(F.bit_or("days").over(greater), F.lit(0))
+    folded = (
+        day_sets.fold_days(history, "filename", value.alias("value"))
+        .repartition(*_NOTE)
+        .withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(outranked)))
+    )
+    in_order = Window.partitionBy(*_NOTE).orderBy("first_day")
+    return day_sets.spells(folded).withColumns(
+        {
+            "seen_before": F.lag("last_day").over(in_order),
+            "value_before": F.lag("value").over(in_order),
+        }
+    )
+
+
+def _sightings(history: DataFrame) -> DataFrame:
     """Each note's ``words`` per date, and the date and size of its own previous sighting."""
-    own_dates = by_date("filename")
+    elapsed = F.col("elapsed")
+    day = F.date_add("first_day", elapsed)
     return (
-        history.groupBy(*SNAPSHOT, "filename")
-        .agg(F.max("word_count").alias("words"))
-        .withColumns(
-            {
-                "seen_before": F.lag("snapshot_date").over(own_dates),
-                "words_before": F.lag("words").over(own_dates),
-            }
+        _note_spells(history, F.col("word_count").cast("long"))
+        .withColumn("elapsed", F.explode(F.sequence(F.lit(0), _spell_days() - 1)))
+        .select(
+            "collection_id",
+            day.alias("snapshot_date"),
+            F.col("value").alias("words"),
+            F.when(elapsed > 0, day - 1).otherwise(F.col("seen_before")).alias("seen_before"),
+            F.when(elapsed > 0, F.col("value")).otherwise(F.col("value_before")).alias("before"),
         )
     )
 
@@ -55,9 +83,9 @@ def _snapshot_steps(history: DataFrame) -> DataFrame:
     The sums whose date is the collection's previous one cover the notes that stayed. Arrivals and
     departures follow by subtraction, so the notes are never joined with anything.
     """
-    words, before = F.col("words").cast("long"), F.col("words_before").cast("long")
+    words, before = F.col("words"), F.col("before")
     by_sighting = (
-        _note_sizes(history)
+        _sightings(history)
         .groupBy(*SNAPSHOT, "seen_before")
         .agg(
             F.count("*").alias("notes"),
@@ -114,7 +142,7 @@ def writing_streaks(history: DataFrame) -> DataFrame:
         (F.col("previous_date") == day - 1) & (F.col("words_added") > 0)
     )
     return (
-        number_runs(writing_days, [], F.unix_date(day))
+        writing_days.withColumn("run", day - F.row_number().over(by_date()))
         .groupBy("collection_id", "run")
         .agg(
             F.min(day).alias("streak_start"),
@@ -128,43 +156,44 @@ def writing_streaks(history: DataFrame) -> DataFrame:
 
 def note_lifecycle(history: DataFrame) -> DataFrame:
     """When each note appeared, how it grew, when it last changed and whether it is still there."""
-    day = F.col("snapshot_date")
-    edited = F.col("words") != F.col("words_before")
+    edited = F.col("value") != F.col("value_before")
     lives = (
-        _note_sizes(history)
-        .groupBy("collection_id", "filename")
+        _note_spells(history, F.col("word_count"))
+        .groupBy(*_NOTE)
         .agg(
-            F.min(day).alias("first_seen"),
-            F.max(day).alias("last_seen"),
-            F.count("*").alias("snapshots"),
-            F.min_by("words", day).alias("first_words"),
-            F.max_by("words", day).alias("last_words"),
+            F.min("first_day").alias("first_seen"),
+            F.max("last_day").alias("last_seen"),
+            F.sum(_spell_days()).alias("snapshots"),
+            F.min_by("value", "first_day").alias("first_words"),
+            F.max_by("value", "first_day").alias("last_words"),
             F.count_if(edited).alias("edits"),
-            F.max(F.when(edited, day)).alias("last_edit"),
+            F.max(F.when(edited, F.col("first_day"))).alias("last_edit"),
         )
     )
     return (
         join_salted(lives, latest_dates(history), ["collection_id"], spread_by="filename")
-        .withColumn("is_present", F.col("last_seen") == day)
+        .withColumn("is_present", F.col("last_seen") == F.col("snapshot_date"))
         .drop("snapshot_date")
     )
 
 
 def type_transitions(history: DataFrame, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
     """How often notes went from one type to another. An unlisted type counts as none."""
-    types = type_array(note_types)
-    rank = F.nullif(F.array_position(types, F.col("note_type")), F.lit(0)).cast("int")
+    ascending = type_array(list(dict.fromkeys(note_types))[::-1])
+    priority = F.coalesce(F.array_position(ascending, F.col("note_type")).cast("int"), F.lit(0))
+
+    def type_of(column: str) -> Column:
+        return type_label(F.get(ascending, F.col(column) - 1))
+
     return (
-        history.groupBy(*SNAPSHOT, "filename")
-        .agg(F.min(rank).alias("rank"))
-        .withColumn("to_type", type_label(F.get(types, F.col("rank") - 1)))
-        .withColumn("from_type", F.lag("to_type").over(by_date("filename")))
-        .filter(F.col("from_type") != F.col("to_type"))
+        _note_spells(history, priority)
+        .withColumns({"from_type": type_of("value_before"), "to_type": type_of("value")})
+        .filter(F.col("seen_before").isNotNull() & (F.col("from_type") != F.col("to_type")))
         .groupBy("collection_id", "from_type", "to_type")
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("filename").alias("notes"),
-            F.max("snapshot_date").alias("last_date"),
+            F.max("first_day").alias("last_date"),
         )
     )
 
@@ -175,10 +204,9 @@ def snapshot_diff(metrics: DataFrame, history: DataFrame, run_date: date) -> Dat
     Tag sets are compared tag by tag, so the tags under one name are never gathered in one place.
     """
     earlier = history.filter(F.col("snapshot_date") < F.lit(run_date))
-    note = ["collection_id", "filename"]
 
     def side(rows: DataFrame, words: str) -> DataFrame:
-        return rows.select(*note, F.col("word_count").alias(words), "tags")
+        return rows.select(*_NOTE, F.col("word_count").alias(words), "tags")
 
     both = side(rows_on(earlier, latest_dates(earlier)), "old_words").unionByName(
         side(metrics, "new_words"), allowMissingColumns=True
@@ -193,57 +221,68 @@ def snapshot_diff(metrics: DataFrame, history: DataFrame, run_date: date) -> Dat
     )
     return (
         both.withColumn("tag", F.explode_outer("tags"))
-        .groupBy(*note, F.lower("tag").alias("tag"))
+        .groupBy(*_NOTE, F.lower("tag").alias("tag"))
         .agg(*sizes)
-        .groupBy(note)
+        .groupBy(*_NOTE)
         .agg(*sizes, F.some(one_sided_tag).alias("tags_differ"))
         .withColumn("status", status)
         .filter(F.col("status").isNotNull())
         .withColumn("tags_changed", F.when(F.col("status") == "changed", F.col("tags_differ")))
-        .select(*note, "status", old, new, "tags_changed")
+        .select(*_NOTE, "status", old, new, "tags_changed")
     )
 
 
-def detect_renames(history: DataFrame) -> DataFrame:
-    """Pair a name that vanished with one that appeared in the same step with the same content.
+def _moves(versions: DataFrame) -> DataFrame:
+    """Each name's ``move``, 'appeared' or 'vanished', in the step that ends on ``step_date``.
 
-    Content is word count, type and tags. Only unambiguous matches count, which the least and
-    greatest name on each side tell without pairing any candidates.
+    ``snapshot_date`` is the end of the step at which the name is present.
     """
     day = F.col("snapshot_date")
-    calendar = stored_dates(history).withColumns(
+    calendar = day_sets.unfold_days(day_sets.merge_days(versions)).withColumns(
         {"previous_date": F.lag(day).over(by_date()), "next_date": F.lead(day).over(by_date())}
     )
-    own_dates = by_date("filename")
-    sightings = (
-        history.select(*SNAPSHOT, "filename")
-        .distinct()
-        .withColumns({"before": F.lag(day).over(own_dates), "after": F.lead(day).over(own_dates)})
-        # Seen the day before and the day after: by far the most rows, and neither comes nor goes.
-        .filter(~F.datediff("after", "before").eqNullSafe(2))
-    )
+    in_order = Window.partitionBy(*_NOTE).orderBy("first_day")
 
-    def is_absent(neighbour: str, own: str) -> Column:
-        return F.col(neighbour).isNotNull() & ~F.col(neighbour).eqNullSafe(F.col(own))
-
-    moves = (
-        rows_on(sightings, calendar)
-        .withColumns(
-            {
-                "appeared": F.when(is_absent("previous_date", "before"), day),
-                "vanished": F.when(is_absent("next_date", "after"), F.col("next_date")),
-            }
+    def end(move: str, day_of_end: str, sighting: str) -> Column:
+        return F.struct(
+            F.lit(move).alias("move"),
+            F.col(day_of_end).alias("snapshot_date"),
+            F.col(sighting).alias("nearest_sighting"),
         )
-        .unpivot([*SNAPSHOT, "filename"], ["appeared", "vanished"], "move", "step_date")
-        .filter(F.col("step_date").isNotNull())
+
+    both = F.array(end("appeared", "first_day", "before"), end("vanished", "last_day", "after"))
+    ends = (
+        day_sets.spells(day_sets.merge_days(versions, "filename"))
+        .withColumn("before", F.lag("last_day").over(in_order))
+        .withColumn("after", F.lead("first_day").over(in_order))
+        .select(*_NOTE, F.inline(both))
     )
+    appeared = F.col("move") == "appeared"
+    neighbour = F.when(appeared, F.col("previous_date")).otherwise(F.col("next_date"))
+    return (
+        join_salted(ends, calendar, SNAPSHOT, spread_by="filename")
+        .filter(neighbour.isNotNull() & ~neighbour.eqNullSafe(F.col("nearest_sighting")))
+        .select(*_NOTE, "move", day, F.greatest(day, neighbour).alias("step_date"))
+    )
+
+
+def detect_renames(history: DataFrame) -> DataFrame:
+    """Pair a name that vanished with one that appeared in the same step with the same content.
+
+    Content is word count, type and tags. Only unambiguous matches count, which the least and
+    greatest name on each side tell without pairing any candidates.
+    """
+    day = F.col("snapshot_date")
+    versions = materialize(day_sets.fold_days(history, "filename", *_CONTENT))
+    moves = _moves(versions).withColumn("period", day_sets.period_of(day))
 
     def only_name(move: str) -> Column:
         name = F.when(F.col("move") == move, F.col("filename"))
         return F.when(F.min(name) == F.max(name), F.min(name))
 
     return (
-        join_splittable(history, moves, [*SNAPSHOT, "filename"])
+        join_splittable(versions, moves, [*_NOTE, "period"])
+        .filter(day_sets.holds(F.col("days"), day))
         .groupBy("collection_id", F.col("step_date").alias("snapshot_date"), *_CONTENT)
         .agg(
             only_name("vanished").alias("old_filename"),
@@ -255,19 +294,28 @@ def detect_renames(history: DataFrame) -> DataFrame:
     )
 
 
-def to_intervals(history: DataFrame) -> DataFrame:
-    """Fold the daily rows into note versions with the range of stored dates they held for.
+def to_intervals(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """Fold the daily rows into note versions with the range of stored ``dates`` they held for.
 
     Nothing is lost: ``from_intervals`` gives the history back, repeated rows included.
     """
-    version = ["filename", *_CONTENT]
-    numbered_dates = stored_dates(history).withColumn("date_no", F.row_number().over(by_date()))
-    counted = history.groupBy(*SNAPSHOT, *version).agg(F.count("*").alias("copies"))
+    version = ["filename", *_CONTENT, "copies"]
+    counted = history.groupBy(*SNAPSHOT, *version[:-1]).agg(F.count("*").alias("copies"))
+    numbered_dates = dates.select(
+        "collection_id",
+        F.col("snapshot_date").alias("first_day"),
+        F.row_number().over(by_date()).alias("date_no"),
+    )
+    held = day_sets.spells(day_sets.fold_days(counted, *version))
+    so_far = Window.partitionBy("collection_id", *version).orderBy("first_day")
+    # The number of stored dates that lacked the version is the same throughout a range.
+    missed = F.col("date_no") + _spell_days() - F.sum(_spell_days()).over(so_far)
     return (
-        number_runs(rows_on(counted, numbered_dates), [*version, "copies"], F.col("date_no"))
-        .groupBy("collection_id", *version, "copies", "run")
-        .agg(F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_to"))
-        .select("collection_id", *version, "valid_from", "valid_to", "copies")
+        join_salted(held, numbered_dates, ["collection_id", "first_day"], spread_by="filename")
+        .withColumn("missed", missed)
+        .groupBy("collection_id", *version, "missed")
+        .agg(F.min("first_day").alias("valid_from"), F.max("last_day").alias("valid_to"))
+        .select(*_NOTE, *_CONTENT, "valid_from", "valid_to", "copies")
     )
 
 

@@ -47,10 +47,12 @@ def promote_tag(history: DataFrame, new_type: str) -> DataFrame:
     )
 
 
-def thin_to_weekly(history: DataFrame, run_date: date, keep_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The last ``keep_days`` days in full, and before that each week's last snapshot."""
+def thin(
+    history: DataFrame, dates: DataFrame, run_date: date, keep_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The last ``keep_days`` days in full, and before that the last of each week's ``dates``."""
     is_recent = is_within(run_date, keep_days)
-    week_ends = latest_dates(history, week_start(F.col("snapshot_date"))).select(*SNAPSHOT)
+    week_ends = latest_dates(dates, week_start(F.col("snapshot_date"))).select(*SNAPSHOT)
     return history.filter(is_recent).unionByName(rows_on(history.filter(~is_recent), week_ends))
 
 

@@ -5,6 +5,10 @@ A page is all notes of a collection that share a name, ignoring case and a final
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +16,12 @@ from notegauge.functions.paths import page_name
 from notegauge.functions.text import link_targets
 from notegauge.operators import graph
 from notegauge.operators.measure import is_note
-from notegauge.operators.skew import join_splittable
-from notegauge.sources.scratch import materialize
+from notegauge.operators.skew import join_splittable, shuffle_partitions
+from notegauge.operators.small_graphs import bundle_components, bundle_ranks
+from notegauge.sources.scratch import materialize, materialize_counted, materialize_measured
+
+# A collection whose notes and links number at most this many is solved within one task.
+TASK_MENTIONS = 500_000
 
 
 def _note_links(files: DataFrame) -> DataFrame:
@@ -24,20 +32,20 @@ def _note_links(files: DataFrame) -> DataFrame:
     )
 
 
-def _pages_and_links(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pages, each with a unique ``node`` number, and the distinct names that they link to.
+def _mentions(files: DataFrame) -> DataFrame:
+    """One row per note and ``linked`` name.
 
-    One scan of the texts gives both, by letting every note mention its own page.
+    Every note also mentions its own page, so one scan of the texts gives both pages and links.
     """
-    mentioned = F.explode(F.array_union(F.array("page"), "targets")).alias("linked")
-    mentions = materialize(
-        _note_links(files)
-        .select("collection_id", "page", mentioned)
-        .distinct()
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    linked = F.explode(F.array_union(F.array("page"), "targets")).alias("linked")
+    return _note_links(files).select("collection_id", "page", linked)
+
+
+def _pages_and_links(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages, each with a unique ``node`` number, and the distinct names that they link to."""
+    numbered = materialize(mentions.distinct().withColumn("node", F.monotonically_increasing_id()))
     is_own = F.col("page") == F.col("linked")
-    return mentions.filter(is_own).drop("linked"), mentions.filter(~is_own).drop("node")
+    return numbered.filter(is_own).drop("linked"), numbered.filter(~is_own).drop("node")
 
 
 def _edges(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def _edges(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def page_backlinks(files: DataFrame) -> DataFrame:
     """How many other pages link to each page, and to how many it links."""
-    pages, links = _pages_and_links(files)
+    pages, links = _pages_and_links(_mentions(files))
     existing = pages.withColumnRenamed("page", "linked")
     resolved = join_splittable(links, existing, ["collection_id", "linked"], "left_semi")
     ends = resolved.unpivot("collection_id", ["page", "linked"], "end", "name")
@@ -90,24 +98,68 @@ def missing_link_targets(files: DataFrame) -> DataFrame:
     )
 
 
-def page_link_rank(files: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank of every page within its collection."""
-    pages, links = _pages_and_links(files)
-    edges = materialize(_edges(pages, links))
-    scores = graph.page_rank(pages, edges, "collection_id", iterations, damping)
-    return pages.join(scores, "node").select("collection_id", "page", "score")
+def _solve_by_size(
+    files: DataFrame,
+    in_task: Callable[[pa.Table], pa.Table],
+    by_joins: Callable[[DataFrame, DataFrame], DataFrame],
+    columns: str,
+    task_mentions: int,
+) -> DataFrame:
+    """Give every page the ``columns`` that an iteration over its collection's links works out.
 
-
-def page_link_components(files: DataFrame) -> DataFrame:
-    """The island of linked pages that each page lies on, named after its first page, and its size."""
-    pages, links = _pages_and_links(files)
-    labels = graph.component_labels(_edges(pages, links))
-    members = materialize(
-        pages.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    Nearly all collections are small. They are shuffled once, in bundles, and iterated ``in_task``.
+    Those with more than ``task_mentions`` are iterated ``by_joins`` across the whole cluster.
+    """
+    mentions, total = materialize_counted(_mentions(files))
+    sizes = mentions.groupBy("collection_id").count()
+    large, large_total = materialize_measured(
+        sizes.filter(F.col("count") > task_mentions), F.coalesce(F.sum("count"), F.lit(0))
     )
-    islands = members.groupBy("label").agg(
-        F.min("page").alias("component"), F.count("*").alias("component_pages")
+    bundles = max(math.ceil((total - large_total) / task_mentions), shuffle_partitions(files))
+    solved = (
+        join_splittable(mentions, large, ["collection_id"], "left_anti")
+        .groupBy(F.pmod(F.xxhash64("collection_id"), F.lit(bundles)).alias("bundle"))
+        .applyInArrow(in_task, f"collection_id long, page string, {columns}")
     )
-    return join_splittable(members, islands, ["label"]).select(
-        "collection_id", "page", "component", "component_pages"
+    if not large_total:
+        return solved
+    pages, links = _pages_and_links(
+        join_splittable(mentions, large, ["collection_id"], "left_semi")
     )
+    return solved.unionByName(by_joins(pages, _edges(pages, links)).select(solved.columns))
+
+
+def page_link_rank(
+    files: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    task_mentions: int = TASK_MENTIONS,
+) -> DataFrame:
+    """The PageRank of every page within its collection, after exactly so many iterations.
+
+    A page without outgoing links shares its score among all pages, so scores add up to 1.
+    """
+
+    def in_task(mentions: pa.Table) -> pa.Table:
+        return bundle_ranks(mentions, iterations, damping)
+
+    def by_joins(pages: DataFrame, edges: DataFrame) -> DataFrame:
+        scores = graph.page_rank(pages, materialize(edges), "collection_id", iterations, damping)
+        return pages.join(scores, "node")
+
+    return _solve_by_size(files, in_task, by_joins, "score double", task_mentions)
+
+
+def page_link_components(files: DataFrame, task_mentions: int = TASK_MENTIONS) -> DataFrame:
+    """The island of linked pages that each page lies on: its first page, and its size."""
+
+    def by_joins(pages: DataFrame, edges: DataFrame) -> DataFrame:
+        labelled = pages.join(graph.component_labels(edges), "node", "left")
+        members = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
+        islands = members.groupBy("label").agg(
+            F.min("page").alias("component"), F.count("*").alias("component_pages")
+        )
+        return join_splittable(members, islands, ["label"])
+
+    columns = "component string, component_pages long"
+    return _solve_by_size(files, bundle_components, by_joins, columns, task_mentions)

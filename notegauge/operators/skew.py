@@ -13,6 +13,11 @@ _PARTITIONS_PER_SALT = 100
 MAX_SALTS = 32
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the deployment has chosen for a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def top_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
@@ -50,8 +55,7 @@ def join_salted(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched facts")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(MAX_SALTS, math.ceil(partitions / _PARTITIONS_PER_SALT))
+    salts = min(MAX_SALTS, math.ceil(shuffle_partitions(rows) / _PARTITIONS_PER_SALT))
     left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     right = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

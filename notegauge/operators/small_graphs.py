@@ -1,0 +1,63 @@
+"""PageRank and components for collections that have been checked to fit into one task.
+
+Spark groups such collections into bundles, and each function here handles one bundle in a few
+vectorised passes. A bundle has the columns ``collection_id``, ``page`` and ``linked``: a row for
+every name that a page mentions, its own included.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Ship these functions with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _graph(mentions: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The pages in order of name, and the two ends of each distinct edge as positions in them."""
+    pages = mentions.group_by(["collection_id", "page"], use_threads=False).aggregate([])
+    pages = pages.sort_by("page")
+
+    def full_names(table: pa.Table, column: str) -> pa.ChunkedArray:
+        names = table[column]
+        return pc.binary_join_element_wise(table["collection_id"].cast(names.type), names, "/")
+
+    def positions(column: str) -> np.ndarray:
+        found = pc.index_in(full_names(mentions, column), full_names(pages, "page"))
+        return found.fill_null(-1).to_numpy().astype(np.int64)
+
+    source, target = positions("page"), positions("linked")
+    edges = (source * len(pages) + target)[(target >= 0) & (target != source)]
+    return pages, *np.divmod(np.unique(edges), len(pages))
+
+
+def bundle_ranks(mentions: pa.Table, iterations: int, damping: float) -> pa.Table:
+    """Each page with its ``score`` after so many power iterations."""
+    pages, source, target = _graph(mentions)
+    _, collection = np.unique(pages["collection_id"], return_inverse=True)
+    size = np.bincount(collection)[collection]
+    degree = np.bincount(source, minlength=len(pages))
+    score = 1 / size
+    for _ in range(iterations):
+        received = np.bincount(target, score[source] / degree[source], minlength=len(pages))
+        unclaimed = np.bincount(collection, score * (degree == 0))[collection]
+        score = (1 - damping) / size + damping * (received + unclaimed / size)
+    return pages.append_column("score", [score])
+
+
+def bundle_components(mentions: pa.Table) -> pa.Table:
+    """Each page with the first page of its ``component`` and the ``component_pages``."""
+    pages, source, target = _graph(mentions)
+    root = np.arange(len(pages))
+    while (root[source] != root[target]).any():
+        ends = root[source], root[target]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    named = pages.append_column("component", pages["page"].take(root))
+    return named.append_column("component_pages", [np.bincount(root)[root]])

@@ -50,15 +50,12 @@ def newest_versions(versions: DataFrame, *within: str) -> DataFrame:
     return top_rows(versions, ["file_path", *within], order, 1).drop("place")
 
 
-def superseding_versions(
-    candidates: DataFrame, stored: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
+def superseding_versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates, one per file, that are new or beat the stored version.
 
-    Repeated deliveries and late, older changes fall away here. The columns ``keep`` of the beaten
-    version are added as the struct ``replaced``.
+    Repeated deliveries and late, older changes fall away here.
     """
-    held = stored.select("file_path", precedence().alias("held"), F.struct(*keep).alias("replaced"))
+    held = stored.select("file_path", precedence().alias("held"))
     return (
         candidates.join(held, "file_path", "left")
         .filter(F.col("held").isNull() | (precedence() > F.col("held")))

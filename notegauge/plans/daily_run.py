@@ -16,9 +16,9 @@ from notegauge.operators import gains, reports
 from notegauge.operators.charts import draw_charts
 from notegauge.operators.measure import note_metrics
 from notegauge.settings import NOTE_TYPES, WORDS_PER_MINUTE
-from notegauge.sources.filesystem import escape_glob
 from notegauge.sources.history_table import HistoryTable
 from notegauge.sources.note_folders import read_note_folders, write_collection_trees
+from notegauge.sources.parquet import read_parquet
 from notegauge.sources.schemas import NOTE_FILES, require_columns
 from notegauge.sources.scratch import materialize
 
@@ -99,7 +99,7 @@ def _write_reports(
         path = f"{reports_path}/{name}/run_date={run_date.isoformat()}"
         report = planned[name]
         report.sortWithinPartitions(*report.columns[:2]).write.mode("overwrite").parquet(path)
-        return spark.read.schema(report.schema).parquet(escape_glob(path))
+        return read_parquet(spark, report.schema, path)
 
     with ThreadPoolExecutor(len(planned)) as pool:
         writes = {

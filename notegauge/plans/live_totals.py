@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notegauge.operators import reports, versions
@@ -18,16 +18,42 @@ from notegauge.sources.scratch import materialize_measured
 # What totals can be kept by, and how metric rows get that column.
 _GROUPINGS = {"note_type": reports.labelled_types, "tag": reports.tag_occurrences}
 
-_MEASURES = ("collection_id", "word_count", "tag_lists")
-_MEASURES_SCHEMA = "collection_id long, word_count int, tag_lists array<array<string>>"
+_LEDGER_SCHEMA = """
+    file_path string,
+    trail array<struct<
+        batch long,
+        precedence struct<modified_at timestamp_ntz, change_id long>,
+        measures struct<collection_id long, word_count int, tag_lists array<array<string>>>
+    >>
+"""
+
+
+def _entry(batch: Column) -> Column:
+    """A digested version as an element of its file's trail."""
+    return F.struct(
+        batch.cast("long").alias("batch"),
+        versions.precedence().alias("precedence"),
+        F.struct("collection_id", "word_count", "tag_lists").alias("measures"),
+    )
+
+
+def _winners(entries: Column) -> Column:
+    """Of a file's entries in order of batch, those that beat all before them."""
+
+    def extend(trail: Column, entry: Column) -> Column:
+        wins = entry["precedence"] > F.element_at(trail, -1)["precedence"]
+        return F.when(wins, F.array_append(trail, entry)).otherwise(trail)
+
+    return F.aggregate(entries, F.slice(entries, 1, 1), extend)
 
 
 class LiveTotals:
     """Pages and words per collection and ``by`` ('note_type' or 'tag'), stored under ``path``.
 
-    A ledger holds each file's current version, without its text. A batch first enters the versions
-    that win, each with the measures it replaces, and then moves the totals by the difference. Both
-    steps carry the batch's number and happen once, so a stop between them does no harm.
+    A ledger holds a short trail of each file's versions, without their text: the one that stood
+    before the file last changed, then the winner of each new batch. New batches are first entered
+    there, in one step. Then, batch by batch, the totals gain each winner and lose the version
+    before it. Every step carries a batch number and happens once, so a stop does no harm.
     """
 
     def __init__(
@@ -37,13 +63,7 @@ class LiveTotals:
             raise ValueError(f"totals can be kept by {' or '.join(_GROUPINGS)}, not by {by}")
         self._by = by
         self._note_types = note_types
-        self._ledger = KeyedTable(
-            spark,
-            f"{path}/ledger",
-            "file_path string, modified_at timestamp_ntz, change_id long,"
-            f" {_MEASURES_SCHEMA}, replaced struct<{_MEASURES_SCHEMA}>",
-            ["file_path"],
-        )
+        self._ledger = KeyedTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, ["file_path"])
         self._totals = KeyedTable(
             spark,
             f"{path}/totals",
@@ -52,56 +72,90 @@ class LiveTotals:
         )
 
     def start_from(self, files: DataFrame) -> None:
-        """Write the totals of a copy of the folders, unless that has been done already."""
+        """Write the totals of a copy of the folders as batch 0, unless that has been done."""
         copied = digest_files(versions.copied_versions(require_columns(files, NOTE_FILES)))
-        self._ledger.upsert(copied.withColumn("replaced", F.lit(None)), version=0)
-        self._post(version=0)
+        self._ledger.upsert(copied.withColumn("trail", F.array(_entry(F.lit(0)))), version=0)
+        self._post()
 
-    def apply(self, changes: DataFrame, version: int) -> None:
+    def apply(self, changes: DataFrame, batch: int) -> None:
         """Apply a batch of changes. Batches are numbered upwards from 1; each counts once."""
-        digested = digest_files(versions.changed_versions(changes))
-        self._apply_newest(versions.newest_versions(digested), version)
+        digested = digest_files(versions.changed_versions(changes, F.lit(batch).alias("batch")))
+        self._enter(versions.newest_versions(digested), changes.select("file_path"), batch)
 
     def apply_by_day(self, changes: DataFrame, before: date | None = None) -> list[int]:
         """Apply one batch per day of ``received_at``, numbered yyyyMMdd; return the new numbers.
 
         A day is applied once, so ``before`` should exclude days that may still get deliveries.
-        The texts of all outstanding days are measured in one pass.
+        However many days are outstanding, their texts and the ledger are read once.
         """
         day = F.to_date("received_at")
         batch = F.date_format(day, "yyyyMMdd").cast("int")
-        pending = require_columns(changes, NOTE_CHANGES).filter(batch >= self._totals.next_version())
+        is_new = batch >= self._ledger.next_version()
         if before is not None:
-            pending = pending.filter(day < F.lit(before))
-        digested = digest_files(versions.changed_versions(pending, batch.alias("batch")))
-        batches, numbers = materialize_measured(
-            versions.newest_versions(digested, "batch").sortWithinPartitions("batch"),
-            F.sort_array(F.collect_set("batch")),
+            is_new &= day < F.lit(before)
+        delivered = require_columns(changes, NOTE_CHANGES).filter(is_new)
+        digested = digest_files(versions.changed_versions(delivered, batch.alias("batch")))
+        newest, batches = materialize_measured(
+            versions.newest_versions(digested, "batch"), F.sort_array(F.collect_set("batch"))
         )
-        for number in numbers:
-            self._apply_newest(batches.filter(F.col("batch") == number), number)
-        return numbers
+        self._enter(newest, newest.select("file_path"), max(batches, default=0))
+        return batches
 
     def read(self, words_per_minute: int = WORDS_PER_MINUTE) -> DataFrame:
         """The current report. Groups that have lost all their notes are gone from it."""
         return reports.with_reading_hours(self._totals.read(), words_per_minute)
 
-    def _apply_newest(self, newest: DataFrame, version: int) -> None:
-        stored = self._ledger.lookup(newest.select("file_path"))
-        self._ledger.upsert(versions.superseding_versions(newest, stored, _MEASURES), version)
-        self._post(version)
-
-    def _post(self, version: int) -> None:
-        """Add what the ledger's entries of one version bring, and take off what they replace."""
-        entered = F.struct(F.lit(1).alias("sign"), *_MEASURES)
-        replaced = F.struct(F.lit(-1).alias("sign"), "replaced.*")
+    def _enter(self, newest: DataFrame, paths: DataFrame, last_batch: int) -> None:
+        """Enter each file's ``newest`` version of each batch into the ledger, and post them."""
+        if self._ledger.next_version() == 0:
+            raise RuntimeError("the totals have to start from a copy of the files")
+        self._post()
+        held = self._ledger.lookup(paths).select("file_path", F.element_at("trail", -1))
+        trails = (
+            newest.select("file_path", _entry(F.col("batch")).alias("entry"))
+            .union(held)
+            .groupBy("file_path")
+            .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+            .withColumn("trail", _winners(F.col("entries")))
+        )
+        self._ledger.upsert(trails, last_batch)
+        self._post()
+
+    def _post(self) -> None:
+        """Bring the totals up to the ledger, writing one version of them for each batch."""
+        first, last = self._totals.next_version(), self._ledger.next_version() - 1
+        if first > last:
+            return
+        amounts = self._amounts(self._ledger.written_in(last), first)
+        stored = self._totals.lookup(amounts.select(self._totals.keys))
+        so_far = Window.partitionBy(self._totals.keys).orderBy(F.asc_nulls_first("batch"))
+        running = (
+            amounts.unionByName(stored, allowMissingColumns=True)
+            .withColumns({name: F.sum(name).over(so_far) for name in self._totals.values})
+            .filter(F.col("batch").isNotNull())
+        )
+        batches = []
+        if first < last:
+            running, batches = materialize_measured(running, F.collect_set("batch"))
+        for batch in sorted({*batches, last}):
+            moved = running.filter(F.col("batch") == batch)
+            self._totals.upsert(moved, batch, delete_if=F.col("total_pages") == 0)
+
+    def _amounts(self, trails: DataFrame, first_batch: int) -> DataFrame:
+        """By how much each batch from ``first_batch`` on moves each total."""
+        sign = F.col("sign")
+        gained = F.struct(F.lit(1).alias("sign"), "measures")
+        replaced = F.get("trail.measures", F.col("pos") - 1).alias("measures")
+        lost = F.struct(F.lit(-1).alias("sign"), replaced)
         notes = (
-            self._ledger.written_in(version)
-            .select("file_path", F.inline(F.array(entered, replaced)))
+            trails.select("file_path", "trail", F.posexplode("trail").alias("pos", "entry"))
+            .select("file_path", "trail", "pos", "entry.*")
+            .filter(F.col("batch") >= first_batch)
+            .select("file_path", "batch", F.inline(F.array(gained, lost)))
+            .select("file_path", "batch", sign, "measures.*")
             .filter(F.col("word_count").isNotNull())
         )
         grouped = _GROUPINGS[self._by](metric_rows(notes, self._note_types))
-        amounts = grouped.withColumns(
-            {"total_pages": F.col("sign"), "total_words": F.col("sign") * F.col("word_count")}
+        return grouped.groupBy(*self._totals.keys, "batch").agg(
+            F.sum(sign).alias("total_pages"), F.sum(sign * F.col("word_count")).alias("total_words")
         )
-        self._totals.add(amounts, version, delete_if=F.col("total_pages") == 0)

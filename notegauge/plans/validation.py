@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from notegauge.operators.inventory import ACCEPTED, status_summary, with_status
-from notegauge.sources.filesystem import escape_glob
+from notegauge.sources.parquet import write_new
 from notegauge.sources.schemas import NOTE_FILES, require_columns
 
 
@@ -21,13 +21,10 @@ def validate_files(files: DataFrame, output_path: str) -> DataFrame:
     """Sort the files into accepted notes and quarantine, and return a summary of what was written.
 
     One pass writes ``<output_path>/verdict=accepted`` and ``<output_path>/verdict=quarantined``,
-    each a file table with the file's ``status``. Input with wrong columns, or with a null where
-    the schema allows none, fails the job.
+    each a file table with the file's ``status``; ``output_path`` must be new. Input with wrong
+    columns, or with a null where the schema allows none, fails the job.
     """
     declared = require_columns(files, NOTE_FILES).select([_enforced(f) for f in NOTE_FILES])
     verdict = F.when(F.col("status") == ACCEPTED, ACCEPTED).otherwise("quarantined")
     checked = with_status(declared).withColumn("verdict", verdict)
-    writer = checked.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(output_path)
-    written = files.sparkSession.read.schema(checked.schema).parquet(escape_glob(output_path))
-    return status_summary(written)
+    return status_summary(write_new(checked, output_path, "verdict"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from notegauge.sources import schemas
 from notegauge.sources.filesystem import escape_glob
+from notegauge.sources.parquet import read_parquet
 
 # The note types become a literal in query plans, so their number is checked.
 MAX_NOTE_TYPES = 10_000
@@ -83,5 +84,4 @@ class Dataset:
         return list(self.types_by_rank.values())
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        stored = self.spark.read.schema(schema).parquet(escape_glob(self.path(table)))
-        return stored.select(schema.names)
+        return read_parquet(self.spark, schema, self.path(table))

@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from notegauge.sources import filesystem
+from notegauge.sources.parquet import empty_table, read_parquet
 
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
+class _Folder(NamedTuple):
+    version: int
+    is_full: bool
+    path: str
+
+
 class KeyedTable:
     """A table with one row per key, changed in numbered versions.
 
-    A version is a folder ``changes-<n>`` holding only the rows it touches, so an upsert costs what
-    it changes and not what the table holds. Reading takes each key's newest row. Every
-    ``compact_every`` versions the whole table is written as ``full-<n>``, and reading starts there.
+    A version is a folder ``changes-<n>-<attempt>`` holding only the rows it touches, so an upsert
+    costs what it changes and not what the table holds. Reading takes each key's newest row. Every
+    ``compact_every`` versions the whole table is written as ``full-<n>-<attempt>``, and reading
+    starts there. Nothing is ever overwritten or removed.
 
     A folder counts once Spark has put its success marker in it, and a version that counts is never
     written again. A job that numbers versions by its batches can thus repeat a batch after a stop
@@ -44,28 +54,36 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 for a table never written."""
-        return max(self._complete("changes"), default=-1) + 1
-
-    def has_version(self, version: int) -> bool:
-        """Whether the table has reached ``version``."""
-        return version < self.next_version()
+        return max((folder.version for folder in self._complete()), default=-1) + 1
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolve(self._scan(self._live_folders()))
+        """The current rows.
+
+        The oldest folder holds most of the table. It only has to lose the keys touched since, so
+        it is not shuffled as long as those are few.
+        """
+        live = self._live()
+        base = self._scan(live[:1])
+        if len(live) <= 1:
+            return self._present(base)
+        later = self._scan(live[1:])
+        same_key = [base[key].eqNullSafe(later[key]) for key in self.keys]
+        untouched = base.join(later, same_key, "left_anti")
+        return self._present(untouched).unionByName(self._present(self._newest(later)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows matching a row of ``wanted``, whose columns are among the keys.
 
         The match comes first, so only the wanted keys are shuffled to find their newest rows.
         """
-        stored = self._scan(self._live_folders())
-        return self._resolve(stored.join(wanted, wanted.columns, "left_semi"))
+        live = self._live()
+        matches = self._scan(live).join(wanted, wanted.columns, "left_semi")
+        return self._present(self._newest(matches) if len(live) > 1 else matches)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version inserted or updated."""
-        written = self._scan([f"changes-{version}"])
-        return written.filter(~F.col(_DELETED)).select(self._schema.names)
+        written = [f for f in self._complete() if f.version == version and not f.is_full]
+        return self._present(self._scan(written))
 
     def upsert(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> None:
         """Store ``rows``, one per key, as ``version``; those meeting ``delete_if`` are deletes.
@@ -74,58 +92,55 @@ class KeyedTable:
         """
         if version < 0:
             raise ValueError(f"versions count from 0, not {version}")
-        if self.has_version(version):
+        live = self._live()
+        if live and live[-1].version >= version:
             return
-        self._write(rows, f"changes-{version}", version, delete_if)
-        if len(self._live_folders()) > self.compact_every:
-            self._write(self.read(), f"full-{version}", version)
-
-    def add(self, amounts: DataFrame, version: int, delete_if: Column | None = None) -> None:
-        """Add ``amounts`` to the stored values of their keys, as ``version``.
+        self._write(rows, "changes", version, delete_if)
+        if len(live) >= self.compact_every:
+            self._write(self.read(), "full", version)
 
-        ``amounts`` may hold any number of rows per key; ``delete_if`` sees the new sums.
-        """
+    def add(self, amounts: DataFrame, version: int) -> None:
+        """Add ``amounts``, any number of rows per key, to the stored values, as ``version``."""
         stored = self.lookup(amounts.select(self.keys))
         sums = (
             stored.unionByName(amounts.select(self._schema.names))
             .groupBy(self.keys)
             .agg(*(F.sum(name).alias(name) for name in self.values))
         )
-        self.upsert(sums, version, delete_if)
+        self.upsert(sums, version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that nothing reads any more. They are left for the table's owner to expire."""
-        start = max(self._complete("full"), default=None)
-        return [
-            f"{self.path}/{kind}-{version}"
-            for kind in ("full", "changes")
-            for version in self._complete(kind)
-            if start is not None and version < start
-        ]
-
-    def _complete(self, kind: str) -> list[int]:
-        pattern = f"{filesystem.escape_glob(self.path)}/{kind}-*/_SUCCESS"
-        markers = filesystem.glob(self.spark, pattern)
-        return sorted(int(re.search(r"-(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-
-    def _live_folders(self) -> list[str]:
-        start = max(self._complete("full"), default=-1)
-        later = [f"changes-{version}" for version in self._complete("changes") if version > start]
-        return later if start < 0 else [f"full-{start}", *later]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        live = self._live()
+        return [folder.path for folder in self._complete() if folder.version < live[0].version]
+
+    def _complete(self) -> list[_Folder]:
+        """The folders that count, oldest first."""
+        markers = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/*/_SUCCESS")
+        names = (re.fullmatch(r"(.*/(changes|full)-(\d+)-\w+)/_SUCCESS", path) for path in markers)
+        return sorted(_Folder(int(name[3]), name[2] == "full", name[1]) for name in names if name)
+
+    def _live(self) -> list[_Folder]:
+        """The newest full copy, if there is one, and all that came after it."""
+        folders = self._complete()
+        return folders[max((i for i, f in enumerate(folders) if f.is_full), default=0) :]
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = StructType(list(self._schema))
         schema.add(_VERSION, LongType()).add(_DELETED, BooleanType())
-        paths = [filesystem.escape_glob(f"{self.path}/{folder}") for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return read_parquet(self.spark, schema, *(folder.path for folder in folders))
 
-    def _resolve(self, stored: DataFrame) -> DataFrame:
+    def _newest(self, stored: DataFrame) -> DataFrame:
         newest = [F.max_by(name, _VERSION).alias(name) for name in [*self.values, _DELETED]]
-        current = stored.groupBy(self.keys).agg(*newest)
-        return current.filter(~F.col(_DELETED)).select(self._schema.names)
+        return stored.groupBy(self.keys).agg(*newest)
+
+    def _present(self, stored: DataFrame) -> DataFrame:
+        return stored.filter(~F.col(_DELETED)).select(self._schema.names)
 
     def _write(
-        self, rows: DataFrame, folder: str, version: int, delete_if: Column | None = None
+        self, rows: DataFrame, kind: str, version: int, delete_if: Column | None = None
     ) -> None:
         marked = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self._schema),
@@ -133,4 +148,4 @@ class KeyedTable:
             F.lit(delete_if).eqNullSafe(True).alias(_DELETED),
         )
         writer = marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{folder}")
+        writer.parquet(f"{self.path}/{kind}-{version}-{uuid.uuid4().hex}")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from notegauge.sources import filesystem
+from notegauge.sources.parquet import write_new
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,10 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the stored result."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
+    return write_new(rows, f"{new_folder(rows.sparkSession, 'stage')}/rows")
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from notegauge.functions.text import has_text, word_count
 from notegauge.operators.measure import METRIC_COLUMNS, digest_notes, metric_rows
 from notegauge.plans.live_totals import LiveTotals
 from notegauge.settings import NOTE_TYPES, WORDS_PER_MINUTE
-from notegauge.sources.filesystem import escape_glob
 from notegauge.sources.keyed_table import KeyedTable
+from notegauge.sources.parquet import read_parquet
 from notegauge.streaming.job import StreamJob
 
 
@@ -33,7 +34,7 @@ class VersionMetrics(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per saved version and tag line."""
-        return self.spark.read.schema(self._SCHEMA).parquet(escape_glob(f"{self.path}/metrics"))
+        return read_parquet(self.spark, StructType.fromDDL(self._SCHEMA), f"{self.path}/metrics")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         # Measuring comes before dropping the repeats, so that the shuffle carries no text.
@@ -99,4 +100,4 @@ class MetricsByType(StreamJob):
         return source.writeStream.foreachBatch(self._apply)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        self._totals.apply(changes, version=batch_id + 1)
+        self._totals.apply(changes, batch_id + 1)

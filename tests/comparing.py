@@ -1,8 +1,10 @@
-"""Compare results as bags of rows."""
+"""Compare results as bags of rows, and look at their plans."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,10 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     assert actual.schema.simpleString() == schema.simpleString()
     assert_rows(actual, rows_of(expected))
     return expected.num_rows
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from notegauge.operators import evolution, gains
@@ -38,6 +39,11 @@ def data(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
 
 
+@pytest.fixture
+def source(spark, data):
+    return HistoryTable(spark, data.path("note_history"))
+
+
 @pytest.fixture
 def target(spark, tmp_path):
     return HistoryTable(spark, str(tmp_path / "target"))
@@ -110,6 +116,13 @@ def test_validation_refuses_input_that_breaks_the_schema(data, tmp_path):
         validate_files(nameless, str(tmp_path / "out"))
 
 
+def test_validation_leaves_an_existing_folder_alone(data, tmp_path):
+    (tmp_path / "mine.txt").write_text("keep me")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        validate_files(data.files(), str(tmp_path))
+    assert (tmp_path / "mine.txt").read_text() == "keep me"
+
+
 def test_a_stopped_migration_resumes_without_copying_again(data, tmp_path, target):
     with stopping(HistoryTable, "write", after=1), pytest.raises(Stop):
         maintenance.migrate_layout(data.history(), target, dates_per_commit=10)
@@ -126,52 +139,53 @@ def test_a_migration_reports_a_target_that_differs(spark, data, target):
         maintenance.migrate_layout(data.history(), target)
 
 
-def test_repairing_a_repaired_history_changes_nothing(spark, data, tmp_path, target):
-    maintenance.repair_duplicates(data.history(), target)
+def test_repairing_a_repaired_history_changes_nothing(spark, source, tmp_path, target):
+    maintenance.repair_duplicates(source, target)
     again = HistoryTable(spark, str(tmp_path / "again"))
-    assert maintenance.repair_duplicates(target.read(), again).isEmpty()
-    assert_rows(again.read(), rows_of(data.history().distinct()))
+    assert maintenance.repair_duplicates(target, again).isEmpty()
+    assert_rows(again.read(), rows_of(source.read().distinct()))
 
 
-def test_a_repeated_cleaning_job_cleans_once(spark, target):
-    source = history_frame(spark, [(1, RUN_DATE, "a", 1, None, ["c..", None, "#X", "X"])])
+def test_a_repeated_cleaning_job_cleans_once(spark, tmp_path, target):
+    source = HistoryTable(spark, str(tmp_path / "source"))
+    source.write(history_frame(spark, [(1, RUN_DATE, "a", 1, None, ["c..", None, "#X", "X"])]))
     for _ in range(2):
         maintenance.reclean_tags(source, target)
     assert_rows(target.read().select("tags"), [(["c.", None, "X", "X"],)])
 
 
-def test_a_rewrite_refuses_to_read_its_own_target(data, target):
+def test_a_rewrite_refuses_to_read_its_own_target(spark, data, target):
     target.write(data.history())
     with pytest.raises(ValueError, match="its own source"):
-        maintenance.reclean_tags(target.read(), target)
+        maintenance.reclean_tags(HistoryTable(spark, f"file:{target.path}/"), target)
 
 
-def test_promoting_a_tag_twice_equals_once(spark, data, tmp_path, target):
+def test_promoting_a_tag_twice_equals_once(spark, source, tmp_path, target):
     again = HistoryTable(spark, str(tmp_path / "again"))
-    maintenance.add_note_type(data.history(), target, "inbox")
-    maintenance.add_note_type(target.read(), again, "inbox")
+    maintenance.add_note_type(source, target, "inbox")
+    maintenance.add_note_type(target, again, "inbox")
     assert_rows(again.read(), rows_of(target.read()))
     assert not again.read().filter(F.col("note_type") == "inbox").isEmpty()
 
 
-def test_intervals_give_the_history_back(spark, data, tmp_path):
-    versions = maintenance.compact_to_intervals(data.history(), str(tmp_path))
+def test_intervals_give_the_history_back(spark, source, tmp_path):
+    versions = maintenance.compact_to_intervals(source, str(tmp_path))
     restored = evolution.from_intervals(versions, spark.read.parquet(f"{tmp_path}/dates"))
-    assert_rows(restored, rows_of(data.history()))
+    assert_rows(restored, rows_of(source.read()))
 
 
-def test_thinning_again_loses_no_rows_totals_or_gains(spark, data, tmp_path, target):
+def test_thinning_again_loses_no_rows_totals_or_gains(spark, source, tmp_path, target):
     totals = str(tmp_path / "totals")
     with stopping(HistoryTable, "write"), pytest.raises(Stop):
-        maintenance.apply_retention(data.history(), target, totals, RUN_DATE)
+        maintenance.apply_retention(source, target, totals, RUN_DATE)
     assert not maintenance.saved_totals(spark, totals).read().isEmpty()
-    first = rows_of(maintenance.apply_retention(data.history(), target, totals, RUN_DATE))
+    first = rows_of(maintenance.apply_retention(source, target, totals, RUN_DATE))
     again = HistoryTable(spark, str(tmp_path / "again"))
-    assert_rows(maintenance.apply_retention(target.read(), again, totals, RUN_DATE), first)
-    assert again.read().count() < data.history().count()
+    assert_rows(maintenance.apply_retention(target, again, totals, RUN_DATE), first)
+    assert again.read().count() < source.read().count()
     assert_rows(
         gains.top_tag_gains(again.read(), RUN_DATE),
-        rows_of(gains.top_tag_gains(data.history(), RUN_DATE)),
+        rows_of(gains.top_tag_gains(source.read(), RUN_DATE)),
     )
 
 
@@ -202,11 +216,21 @@ def test_a_stopped_refresh_applies_no_batch_twice(spark, data, tmp_path, writes_
         totals.apply_by_day(data.changes())
     resumed = LiveTotals(spark, str(tmp_path), "tag")
     resumed.start_from(data.files())
-    assert resumed.apply_by_day(data.changes())
+    resumed.apply_by_day(data.changes())
     assert resumed.apply_by_day(data.changes()) == []
     assert_matches_sql(resumed.read(), upkeep_sql.TAG_TOTALS_INCREMENTAL_REFRESH, data.folder)
 
 
+def test_a_refresh_day_by_day_equals_one_that_catches_up(spark, data, tmp_path):
+    totals = LiveTotals(spark, str(tmp_path), "tag")
+    with pytest.raises(RuntimeError, match="start from a copy"):
+        totals.apply_by_day(data.changes())
+    totals.start_from(data.files())
+    applied = [totals.apply_by_day(data.changes(), before=days_ago(-n)) for n in range(1, 5)]
+    assert applied == [[20240115], [20240116], [], [20240118]]
+    assert_matches_sql(totals.read(), upkeep_sql.TAG_TOTALS_INCREMENTAL_REFRESH, data.folder)
+
+
 def test_a_refresh_deletes_emptied_totals_and_ignores_a_late_older_save(spark, tmp_path):
     deliveries = [
         (2, 1, "/a", True, None, datetime(2024, 1, 16, 9), datetime(2024, 1, 16, 9)),

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.operators import gains, skew
@@ -14,17 +10,11 @@ from notegauge.queries import daily, library, trends, trends_sql
 from notegauge.sources.dataset import Dataset
 from notegauge.sources.history_table import HistoryTable
 from tests.building import RUN_DATE
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [

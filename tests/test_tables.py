@@ -70,6 +70,14 @@ def test_rows_of_another_schema_are_refused(spark, history):
         history.write(wrong)
 
 
+def test_a_history_in_another_layout_is_read_but_not_written_to(spark, tmp_path):
+    history_frame(spark, EARLIER).write.parquet(str(tmp_path / "flat"))
+    table = HistoryTable(spark, str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="migrate it first"):
+        table.replace_dates(history_frame(spark, FRESH), [RUN_DATE])
+    assert_rows(table.read(), EARLIER)
+
+
 def test_a_registered_history_can_be_read_by_name(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path / "it's new"))
     table.register("note_stats", "history")
@@ -108,7 +116,7 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
         assert_rows(table.read(), list(expected.items()))
     assert_rows(table.lookup(frame(spark, [("a",), ("a",), ("z",)], "name string")), [("a", 5)])
     superseded = table.superseded_folders()
-    assert f"{table.path}/changes-0" in superseded
+    assert any("/changes-0-" in folder for folder in superseded)
     names = [folder.rpartition("/")[2] for folder in superseded]
     assert not any(f"/{name}/" in file for name in names for file in table.read().inputFiles())
 
@@ -118,7 +126,7 @@ def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
     amounts = frame(spark, [("a", 1)] * 40, COUNTS)
     table.add(amounts, 0)
     unmarked = amounts.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "changes-1"))
+    unmarked.parquet(str(tmp_path / "changes-1-stopped"))
     assert_rows(table.read(), [("a", 40)])
     with pytest.raises(Exception, match="stopped"):
         table.add(failing(amounts, "amount"), 1)
