@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from notegauge.operators.inventory import collection_names
 from notegauge.plans import maintenance
 from notegauge.plans.backfill import backfill_history
-from notegauge.plans.daily_run import run_daily_stats, write_charts
+from notegauge.plans.daily_run import archive_snapshot, run_daily_stats, write_charts
 from notegauge.plans.file_store import FileStore
 from notegauge.plans.live_totals import LiveTotals
 from notegauge.plans.validation import validate_files
-from notegauge.queries import daily, estimates, library, live, models, quality, trends, upkeep
+from notegauge.queries.catalog import QUERIES
 from notegauge.session import build_session
-from notegauge.settings import NOTE_TYPES, WORDS_PER_MINUTE
-from notegauge.sources.dataset import Dataset
-from notegauge.sources.history_table import HistoryTable, read_folder_history
+from notegauge.settings import WORDS_PER_MINUTE
+from notegauge.sources.dataset import Dataset, Inputs, MissingInput
+from notegauge.sources.history_table import HistoryTable, MonthlyArchive, read_folder_history
+from notegauge.sources.keyed_table import superseded_folders
 from notegauge.sources.note_folders import write_collection_trees
 from notegauge.streaming.activity import HourlyActivity
 from notegauge.streaming.history import ReadingHoursPerDay, TagGains
@@ -31,13 +30,6 @@ from notegauge.streaming.notes import CurrentNotes, MetricsByType, VersionMetric
 from notegauge.streaming.sessions import EditingSessions
 from notegauge.streaming.words_written import WordsWritten
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (daily, quality, upkeep, trends, library, estimates, models, live)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _CHANGE_STREAMS: dict[str, Callable[[Dataset, Namespace], StreamJob]] = {
     "note-metrics": lambda data, args: VersionMetrics(data.spark, args.state, data.note_types),
     "current-notes": lambda data, args: CurrentNotes(data.spark, args.state),
@@ -61,50 +53,67 @@ _REWRITES: dict[str, Callable[[HistoryTable, HistoryTable, Namespace], DataFrame
         source, target, args.totals, args.run_date
     ),
     "compact": lambda source, target, args: maintenance.compact_to_intervals(source, target.path),
+    "expand": lambda source, target, args: maintenance.expand_intervals(source.path, target),
 }
 
 
+def _show(result: DataFrame) -> None:
+    result.show(truncate=60)
+
+
+def _inputs(args: Namespace) -> Inputs:
+    folders = dict(args.folder or [])
+    if len(folders) < len(args.folder or []):
+        raise SystemExit("each --folder needs a collection id of its own")
+    return Inputs(args.data, folders, args.history, args.note_type)
+
+
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Measure the notes, save the day's snapshot and write the six reports."""
-    folders = dict(args.folder or [])
-    if args.data:
-        data = Dataset(spark, args.data)
-        notes, note_types = data.files(), args.note_type or data.note_types
-    else:
-        notes, note_types = folders, args.note_type or NOTE_TYPES
+    data = Dataset(spark, _inputs(args))
     reports = run_daily_stats(
         spark,
-        notes,
+        data.files(),
         args.history,
         args.reports,
         args.run_date,
         words_per_minute=args.words_per_minute,
-        note_types=note_types,
+        note_types=data.note_types,
         save=args.save,
     )
     if args.register and args.save:
         HistoryTable(spark, args.history).register(*args.register)
     if args.charts:
-        roots = pa.table({"collection_id": list(folders), "root_path": list(folders.values())})
-        listed = data.folders() if args.data else spark.createDataFrame(roots)
-        write_charts(reports, collection_names(listed), args.charts)
+        write_charts(reports, data.folders(), args.charts)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Measure the notes and append the day's snapshot to a history in year and month folders."""
+    data = Dataset(spark, _inputs(args))
+    archive = MonthlyArchive(spark, args.history)
+    archive_snapshot(data.files(), archive, args.run_date, data.note_types)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a report, or write it to a new Parquet folder."""
-    query = QUERIES[args.name]
-    if args.run_date and "run_date" not in inspect.signature(query).parameters:
+    query, options = QUERIES[args.name], {}
+    if "run_date" in inspect.signature(query).parameters:
+        options["run_date"] = args.run_date or date.today()
+    elif args.run_date:
         raise SystemExit(f"{args.name} does not take a run date")
-    result = query(spark, args.data, **({"run_date": args.run_date} if args.run_date else {}))
+    try:
+        result = query(spark, _inputs(args), **options)
+    except MissingInput as missing:
+        raise SystemExit(f"{args.name}: {missing}") from missing
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=60)
+        _show(result)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Sort the copied files into accepted notes and quarantine."""
-    validate_files(Dataset(spark, args.data).files_as_stored(), args.output).show(truncate=60)
+    _show(validate_files(Dataset(spark, args.data).files_as_stored(), args.output))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -129,9 +138,9 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rewrite(spark: SparkSession, args: Namespace) -> None:
-    """Write a corrected, thinned or compacted copy of the history."""
+    """Write a corrected, thinned, compacted or expanded copy of the history."""
     source, target = HistoryTable(spark, args.source), HistoryTable(spark, args.target)
-    _REWRITES[args.edit](source, target, args).show(truncate=60)
+    _show(_REWRITES[args.edit](source, target, args))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +155,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     data = Dataset(spark, args.data)
     totals = LiveTotals(spark, args.state, "tag", data.note_types)
     totals.start_from(data.files())
-    totals.apply_by_day(data.changes(), before=args.run_date)
+    applied = totals.apply_by_day(data.changes(), before=args.run_date)
+    print("days applied:", *applied or ["none"])
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +167,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(follow(args.files_per_batch), args.every).awaitTermination()
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a live table that nothing reads any more and that may be expired."""
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
 def _numbered_path(text: str) -> tuple[int, str]:
     number, _, path = text.partition("=")
     if not number.isdigit() or not path:
@@ -166,13 +182,14 @@ def _numbered_path(text: str) -> tuple[int, str]:
 
 _PATH_HELP = {
     "data": "folder with the input tables",
-    "history": "the history table, partitioned by date",
+    "history": "the history table",
     "reports": "folder for the report tables",
     "output": "folder to write to",
     "source": "the history to read; it is left untouched",
     "target": "the new table to write",
     "totals": "table that keeps the totals of every date",
     "state": "folder with the job's own tables; use the same one to continue",
+    "table": "one of the tables that merge, refresh and stream keep",
 }
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _NUMBERED_PATHS = {"type": _numbered_path, "action": "append", "metavar": "ID=PATH"}
@@ -187,13 +204,29 @@ def _add_run_date(parser: ArgumentParser) -> None:
     parser.add_argument("--run-date", default=date.today(), help="default: today", **_DATE)
 
 
-def _add_daily_options(parser: ArgumentParser) -> None:
-    notes = parser.add_mutually_exclusive_group(required=True)
+def _add_notes(parser: ArgumentParser, required: bool = True) -> None:
+    notes = parser.add_mutually_exclusive_group(required=required)
     notes.add_argument("--folder", help="a collection's note folder; repeatable", **_NUMBERED_PATHS)
     notes.add_argument("--data", metavar="PATH", help=_PATH_HELP["data"])
+    parser.add_argument("--note-type", action="append", help="repeatable, highest priority first")
+
+
+def _add_query_options(parser: ArgumentParser) -> None:
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "reports:\n" + "\n".join(
+        f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items()
+    )
+    parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the reports below")
+    _add_notes(parser, required=False)
+    for name in ("history", "output"):
+        parser.add_argument(f"--{name}", metavar="PATH", help=_PATH_HELP[name])
+    parser.add_argument("--run-date", help="default: today", **_DATE)
+
+
+def _add_daily_options(parser: ArgumentParser) -> None:
+    _add_notes(parser)
     _add_run_date(parser)
     parser.add_argument("--words-per-minute", type=int, default=WORDS_PER_MINUTE)
-    parser.add_argument("--note-type", action="append", help="repeatable, highest priority first")
     parser.add_argument("--no-save", dest="save", action="store_false", help="dry run")
     parser.add_argument("--charts", metavar="PATH", help="also draw the reports as SVG files here")
     parser.add_argument(
@@ -213,15 +246,16 @@ def build_parser() -> ArgumentParser:
         return added
 
     _add_daily_options(command("daily", _daily, "history", "reports"))
+    _add_query_options(command("query", _query))
 
-    query = command("query", _query, "data")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", metavar="PATH", help=_PATH_HELP["output"])
-    query.add_argument("--run-date", **_DATE)
+    archive = command("archive", _archive, "history")
+    _add_notes(archive)
+    _add_run_date(archive)
 
     command("validate", _validate, "data", "output")
     command("export", _export, "data", "output")
     command("merge", _merge, "data", "state")
+    command("superseded", _superseded, "table")
     _add_run_date(command("refresh", _refresh, "data", "state"))
 
     backfill = command("backfill", _backfill, "data", "history")

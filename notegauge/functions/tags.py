@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from notegauge.functions.text import lines
 
 # The tag line syntax: what marks a line, delimits its tag list, separates and decorates tags.
+# A separator is only tried where a run of white space begins, which keeps long runs cheap.
 TAG_LINE_MARKER = " Tags::"
 FIELD_DELIMITER = "::"
-_TAG_SEPARATOR = r"\s*,\s*(?=\[\[|#)"
+_TAG_SEPARATOR = r"(?<!\s)\s*,\s*(?=\[\[|#)"
 _TAG_MARKUP = r"\[\[|\]\]|#"
 _FINAL_PUNCTUATION = r"[.,]\z"
 
 
 def is_tag_line(line: Column) -> Column:
     """Whether the line declares tags. The blank before 'Tags::' and its case both matter."""
-    return line.contains(TAG_LINE_MARKER)
+    # The marker starts with a blank and is slow to search prose for; the delimiter is quick.
+    return line.contains(FIELD_DELIMITER) & line.contains(TAG_LINE_MARKER)
 
 
 def resembles_tag_line(line: Column) -> Column:

@@ -21,8 +21,8 @@ def word_count(body: Column) -> Column:
 
 def lines(body: Column) -> Column:
     """The body's lines, whether they end in CRLF, CR or LF."""
-    # Splitting at one plain character bypasses the regex engine, which halves the cost of a scan.
-    unified = F.replace(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    # Splitting at one plain character bypasses the regex engine, and few notes have a CR at all.
+    unified = F.when(body.contains("\r"), F.regexp_replace(body, r"\r\n?", "\n")).otherwise(body)
     return F.split(unified, "\n")
 
 
@@ -30,3 +30,8 @@ def link_targets(body: Column) -> Column:
     """The lowercased, non-empty targets of all wiki links in the body, repeats included."""
     written = F.regexp_extract_all(body, F.lit(_WIKI_LINK), 1)
     return F.array_remove(F.transform(written, lambda target: F.lower(F.trim(target))), "")
+
+
+def visible_word_count(body: Column) -> Column:
+    """The number of words that a reader sees: runs of anything but white space of any kind."""
+    return F.regexp_count(body, F.lit(r"[^\s\p{Z}]+"))

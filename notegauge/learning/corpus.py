@@ -12,6 +12,7 @@ from notegauge.functions.tags import resembles_tag_line
 from notegauge.functions.text import lines
 from notegauge.operators.measure import note_summaries
 from notegauge.settings import NOTE_TYPES
+from notegauge.sources.parquet import fill_cluster
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -34,7 +35,7 @@ def build_corpus(files: DataFrame, note_types: Sequence[str] = NOTE_TYPES) -> Da
 
     The words come last, so a filter on type or tags spares the other notes from being split.
     """
-    summaries = note_summaries(files.withColumn("text", F.col("body")), note_types)
+    summaries = note_summaries(fill_cluster(files).withColumn("text", F.col("body")), note_types)
     return summaries.withColumn("words", prose_words(F.col("text"))).drop("text")
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.display import reading_hours
 from notegauge.operators.measure import note_tags
 from notegauge.operators.skew import join_splittable
-from notegauge.operators.tag_sets import tag_cooccurrence
+from notegauge.operators.tag_sets import count_tag_pairs
 from notegauge.settings import WORDS_PER_MINUTE
 from notegauge.sources.scratch import materialize, materialize_measured
 
@@ -24,7 +24,7 @@ def _ties(notes: DataFrame, tagged_notes: int) -> DataFrame:
     expected = F.col("notes_a") / max(tagged_notes, 1) * F.col("notes_b")
     excess = F.col("notes_both") - expected
 
-    def seen_from(own: str, other: str):
+    def seen_from(own: str, other: str) -> Column:
         return F.struct(
             F.col(f"tag_{own}").alias("tag"),
             F.col(f"notes_{own}").alias("notes"),
@@ -32,7 +32,7 @@ def _ties(notes: DataFrame, tagged_notes: int) -> DataFrame:
         )
 
     return (
-        tag_cooccurrence(notes, scope=())
+        count_tag_pairs(notes, scope=())
         .filter(excess >= _SIGNIFICANCE * F.sqrt(expected))
         .select(
             F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))),
@@ -42,35 +42,40 @@ def _ties(notes: DataFrame, tagged_notes: int) -> DataFrame:
     )
 
 
+def _sweep(heard: DataFrame) -> DataFrame:
+    """Each tag's next ``label``, from those ``heard`` along its ties, and if it ``moved``."""
+    own_label = F.when(F.col("is_own"), F.col("label"))
+    is_convinced = F.col("winner.weight") >= _INDEPENDENCE * F.col("notes")
+    chosen = F.when(is_convinced, F.col("winner.label")).otherwise(F.col("own"))
+    return (
+        heard.groupBy("tag", "notes", "label")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.some(F.col("neighbour") == F.col("tag")).alias("is_own"),
+        )
+        .groupBy("tag", "notes")
+        .agg(F.max(F.struct("weight", "label")).alias("winner"), F.max(own_label).alias("own"))
+        .select("tag", chosen.alias("label"), (chosen != F.col("own")).alias("moved"))
+    )
+
+
 def _propagate_labels(ties: DataFrame, max_sweeps: int) -> DataFrame:
     """Give each tied ``tag`` the ``label`` that weighs most around it, until nothing changes.
 
-    A tag's present label weighs as much as its strongest tie, and a draw goes to the label of the
-    more used tag. So two tags settle on one label instead of swapping theirs for ever.
+    A tag is tied to itself as strongly as to any other, and a draw goes to the label of the more
+    used tag. So two tags settle on one label instead of swapping theirs for ever.
     """
-    own_label = F.struct("notes", "tag")
-    labels = materialize(
-        ties.groupBy("tag", "notes")
-        .agg(F.max("weight").alias("inertia"))
-        .withColumn("label", own_label)
+    to_itself = materialize(
+        ties.groupBy("tag", "notes").agg(
+            F.col("tag").alias("neighbour"), F.max("weight").alias("weight")
+        )
     )
+    all_ties = ties.unionByName(to_itself)
+    labels = to_itself.select("tag", F.struct("notes", "tag").alias("label"))
     for _ in range(max_sweeps):
-        heard = join_splittable(ties, labels.select("tag", "label").toDF("neighbour", "label"), ["neighbour"])
-        votes = heard.select("tag", "label", "weight").union(labels.select("tag", "label", "inertia"))
-        winners = (
-            votes.groupBy("tag", "label")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy("tag")
-            .agg(F.max(F.struct("weight", "label")).alias("winner"))
-        )
-        is_convinced = F.col("winner.weight") >= _INDEPENDENCE * F.col("notes")
-        chosen = F.when(is_convinced, F.col("winner.label")).otherwise(F.col("label"))
-        labels, moves = materialize_measured(
-            labels.join(winners, "tag")
-            .withColumns({"label": chosen, "moved": chosen != F.col("label")})
-            .drop("winner"),
-            F.count_if("moved"),
-        )
+        announced = labels.select(F.col("tag").alias("neighbour"), "label")
+        heard = join_splittable(all_ties, announced, ["neighbour"])
+        labels, moves = materialize_measured(_sweep(heard), F.count_if("moved"))
         if not moves:
             break
     return labels.select("tag", F.col("label.tag").alias("label"))

@@ -79,7 +79,7 @@ def assign_topics(
 
 
 def hours_by_topic(assigned: DataFrame, words_per_minute: int = WORDS_PER_MINUTE) -> DataFrame:
-    """Notes, words and reading hours per topic, and how many of those notes no tag report covers."""
+    """Notes, words and reading hours per topic, and how many of those notes have no tag."""
     return assigned.groupBy("topic", "keywords").agg(
         F.count("*").alias("notes"),
         F.count_if(F.array_size("tags") == 0).alias("untagged_notes"),

@@ -1,7 +1,9 @@
-"""Further views of the current notes: across vaults, by type within a tag, and by length."""
+"""Further views of the current notes: across vaults, and by tag, subfolder, age and length."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from notegauge.settings import WORDS_PER_MINUTE
 OWN_FOLDER = "pages"
 HIGHLIGHTS_FOLDER = "raw highlights"
 
+# The bands of a note's age, each with the most days since its last save. Beyond them it is 'older'.
+_AGE_BANDS = {"week": 7, "month": 30, "quarter": 90, "year": 365}
+
 
 def reading_hours_rollup(
     metrics: DataFrame, folders: DataFrame, words_per_minute: int = WORDS_PER_MINUTE
@@ -141,6 +146,60 @@ def nested_tag_rollup(summaries: DataFrame, words_per_minute: int = WORDS_PER_MI
     )
 
 
+def subfolder_hours(
+    notes: DataFrame, folders: DataFrame, words_per_minute: int = WORDS_PER_MINUTE
+) -> DataFrame:
+    """Notes and hours in every subfolder of a collection, including all that lies deeper.
+
+    ``subfolder`` is spelled as in the file table and starts below the collection's folder, which
+    is itself '/'. Where that folder is unknown, or does not hold the note, the whole path counts.
+    """
+    parent = F.regexp_extract("file_path", "(?s)^.*/", 0).alias("parent")
+    by_parent = notes.groupBy("collection_id", parent).agg(*page_totals())
+    root = F.concat(paths.encode_path(F.rtrim("root_path", F.lit("/"))), F.lit("/"))
+    root_length = F.when(F.col("parent").startswith(root), F.length(root)).otherwise(0)
+    below_root = F.trim(F.substr("parent", root_length + 1), F.lit("/"))
+    branch = F.col("branch")
+    direct_notes = F.when(branch == F.col("own"), F.col("total_pages")).otherwise(0)
+    totals = (
+        join_salted(by_parent, folders, ["collection_id"], spread_by="parent", how="left")
+        .withColumn("own", below_root)
+        .withColumn("branch", F.explode(F.array_union(F.lit([""]), _branches(F.col("own")))))
+        .groupBy("collection_id", "branch")
+        .agg(
+            F.sum(direct_notes).alias("direct_notes"),
+            F.sum("total_pages").alias("notes"),
+            F.sum("total_words").alias("total_words"),
+        )
+    )
+    return with_reading_hours(totals, words_per_minute).select(
+        "collection_id",
+        F.concat(F.lit("/"), branch).alias("subfolder"),
+        F.when(branch == "", 0).otherwise(_depth(branch)).alias("depth"),
+        "direct_notes",
+        "notes",
+        "reading_hours",
+    )
+
+
+def hours_by_age(
+    notes: DataFrame, run_date: date, words_per_minute: int = WORDS_PER_MINUTE
+) -> DataFrame:
+    """Notes and hours by the time since their last save, with each band's share of the words."""
+    age = F.datediff(F.lit(run_date), F.to_date("modified_at"))
+    bands = [F.when(age <= days, name) for name, days in _AGE_BANDS.items()]
+    band = F.coalesce(*bands, F.lit("older")).alias("saved_within")
+    totals = notes.groupBy("collection_id", band).agg(*page_totals())
+    all_words = F.sum("total_words").over(Window.partitionBy("collection_id"))
+    return with_reading_hours(totals, words_per_minute).select(
+        "collection_id",
+        "saved_within",
+        F.col("total_pages").alias("notes"),
+        "reading_hours",
+        (F.col("total_words") / all_words).alias("word_share"),
+    )
+
+
 def length_percentiles(summaries: DataFrame) -> DataFrame:
     """The exact distribution of note lengths per type.
 

@@ -15,7 +15,7 @@ SNAPSHOT = ("collection_id", "snapshot_date")
 
 def by_date(*within: str) -> WindowSpec:
     """A window over a collection's dates, or those of something ``within`` it."""
-    return Window.partitionBy("collection_id", *within).orderBy("snapshot_date")
+    return Window.partitionBy(*within, "collection_id").orderBy("snapshot_date")
 
 
 def stored_dates(history: DataFrame) -> DataFrame:

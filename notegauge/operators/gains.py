@@ -57,13 +57,14 @@ def tag_daily_diff(daily: DataFrame, run_date: date, days: int = GAIN_DAYS) -> D
     )
 
 
-def tag_gains(daily: DataFrame, run_date: date, days: int = GAIN_DAYS) -> DataFrame:
-    """The words gained in the last days by every tag seen in them, and the two totals compared.
+def compared_totals(daily: DataFrame, run_date: date, days: int = GAIN_DAYS) -> DataFrame:
+    """Each tag's last total, its last total before the last days, and the ``gain`` between them.
 
-    The sum of a tag's daily differences is its last total less its last total before the period,
-    so one aggregation does it and nothing needs sorting.
+    The sum of a tag's daily differences is just that, so one aggregation does it and nothing needs
+    sorting. The gain is null for a tag that was not seen in the last days.
     """
     earlier_date = F.when(~is_within(run_date, days), F.col("snapshot_date"))
+    seen_lately = ~F.col("last_date").eqNullSafe(F.col("base_date"))
     return (
         daily.groupBy("collection_id", "tag")
         .agg(
@@ -72,11 +73,15 @@ def tag_gains(daily: DataFrame, run_date: date, days: int = GAIN_DAYS) -> DataFr
             F.max("snapshot_date").alias("last_date"),
             F.max_by("total_words", "snapshot_date").alias("last_words"),
         )
-        .filter(~F.col("last_date").eqNullSafe(F.col("base_date")))
-        .withColumn("gain", F.col("last_words") - F.col("base_words"))
+        .withColumn("gain", F.when(seen_lately, F.col("last_words") - F.col("base_words")))
     )
 
 
+def tag_gains(daily: DataFrame, run_date: date, days: int = GAIN_DAYS) -> DataFrame:
+    """The words gained in the last days by every tag seen in them, and the two totals compared."""
+    return compared_totals(daily, run_date, days).filter(F.col("gain").isNotNull())
+
+
 def top_tag_gains(
     history: DataFrame,
     run_date: date,

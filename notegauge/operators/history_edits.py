@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,51 @@ from pyspark.sql import functions as F
 
 from notegauge.functions.dates import week_start
 from notegauge.functions.display import reading_hours
-from notegauge.functions.tags import clean_stored_tag, tag_entries
+from notegauge.functions.tags import clean_stored_tag, tag_entries, type_array
 from notegauge.operators.calendar import SNAPSHOT, latest_dates, rows_on
 from notegauge.operators.gains import is_within
 from notegauge.operators.reports import labelled_types, page_totals
 from notegauge.settings import LOOKBACK_DAYS, WORDS_PER_MINUTE
 
 
+def audit_history(history: DataFrame, run_date: date, note_types: Sequence[str]) -> DataFrame:
+    """Stored values that today's job would not have written, per collection and ``issue``.
+
+    ``occurrences`` counts rows for the first three issues and single tags for the others. The
+    span of dates tells a flaw of old snapshots from one that is still being written.
+    """
+    tag, note_type, types = F.col("tag"), F.col("note_type"), type_array(note_types)
+    of_rows = {
+        "future_date": F.col("snapshot_date") > F.lit(run_date),
+        "no_words": F.col("word_count") < 1,
+        "unlisted_type": note_type.isNotNull() & ~F.array_contains(types, note_type),
+    }
+    of_tags = {
+        "null_tag": F.col("position").isNotNull() & tag.isNull(),
+        "type_among_tags": F.array_contains(types, tag),
+        "unclean_tag": clean_stored_tag(tag) != tag,
+    }
+    is_first_of_row = F.coalesce("position", F.lit(0)) == 0
+    checks = {issue: is_first_of_row & found for issue, found in of_rows.items()} | of_tags
+    return (
+        history.select("*", F.posexplode_outer("tags").alias("position", "tag"))
+        .withColumns(checks)
+        .filter(F.greatest(*checks))
+        .unpivot(list(SNAPSHOT), list(checks), "issue", "found")
+        .filter("found")
+        .groupBy("collection_id", "issue")
+        .agg(*_occurrences())
+    )
+
+
+def _occurrences() -> list[Column]:
+    return [
+        F.count("*").alias("occurrences"),
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+    ]
+
+
 def clean_tags(history: DataFrame) -> DataFrame:
     """The history with every stored tag cleaned once. Order, repeats and nulls stay."""
     return history.withColumn("tags", F.transform("tags", clean_stored_tag))
@@ -28,11 +67,7 @@ def tag_corrections(history: DataFrame) -> DataFrame:
         .withColumn("new_tag", clean_stored_tag(F.col("old_tag")))
         .filter(F.col("new_tag") != F.col("old_tag"))
         .groupBy("collection_id", "old_tag", "new_tag")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.min("snapshot_date").alias("first_date"),
-            F.max("snapshot_date").alias("last_date"),
-        )
+        .agg(*_occurrences())
     )
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import paths, text
+from notegauge.functions.display import reading_hours
 from notegauge.operators.measure import is_note
+from notegauge.settings import WORDS_PER_MINUTE
 
 ACCEPTED = "accepted"
 
@@ -18,7 +20,7 @@ def collection_names(folders: DataFrame) -> DataFrame:
 
 
 def collection_catalog(folders: DataFrame, files: DataFrame, history: DataFrame) -> DataFrame:
-    """Every collection known to any table, with its names, its files and the span of its history."""
+    """Every collection known to any table, with its names, files and span of history."""
     names = collection_names(folders).withColumn(
         "history_table", F.concat("folder_name", F.lit("_metrics"))
     )
@@ -77,3 +79,28 @@ def filename_collisions(files: DataFrame) -> DataFrame:
         )
         .filter(F.col("notes") > 1)
     )
+
+
+def word_count_audit(files: DataFrame, words_per_minute: int = WORDS_PER_MINUTE) -> DataFrame:
+    """Each collection's words as the reports count them, against the words that a reader sees.
+
+    Counting blanks misses words parted by line ends or tabs, and takes indentation for words.
+    ``worst_path`` is the note on which the two counts differ most, by ``worst_error`` words.
+    """
+    counted, visible = F.col("counted"), F.col("visible")
+    error = F.abs(counted - visible)
+    notes = files.filter(is_note()).withColumns(
+        {
+            "counted": text.word_count(F.col("body")),
+            "visible": text.visible_word_count(F.col("body")),
+        }
+    )
+    return notes.groupBy("collection_id").agg(
+        F.count("*").alias("notes"),
+        F.sum(counted).alias("counted_words"),
+        F.sum(visible).alias("visible_words"),
+        reading_hours(F.sum(counted), words_per_minute).alias("counted_hours"),
+        reading_hours(F.sum(visible), words_per_minute).alias("visible_hours"),
+        F.min_by("file_path", F.struct(-error, "file_path")).alias("worst_path"),
+        F.max(error).alias("worst_error"),
+    )

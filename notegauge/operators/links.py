@@ -18,6 +18,8 @@ from notegauge.operators import graph
 from notegauge.operators.measure import is_note
 from notegauge.operators.skew import join_splittable, shuffle_partitions
 from notegauge.operators.small_graphs import bundle_components, bundle_ranks
+from notegauge.operators.typos import one_edit_pairs
+from notegauge.settings import MIN_TYPO_LENGTH
 from notegauge.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A collection whose notes and links number at most this many is solved within one task.
@@ -76,8 +78,8 @@ def page_backlinks(files: DataFrame) -> DataFrame:
     )
 
 
-def missing_link_targets(files: DataFrame) -> DataFrame:
-    """Link targets without a page in their collection, with their mentions and linking notes.
+def _name_counts(files: DataFrame) -> DataFrame:
+    """Every name in use as ``target``: how many ``pages`` bear it, and how often it is linked.
 
     Pages and links are counted under the same key, which takes one scan and one shuffle.
     """
@@ -93,9 +95,36 @@ def missing_link_targets(files: DataFrame) -> DataFrame:
         .withColumn("target", F.explode("names"))
         .groupBy("collection_id", "target")
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in counted))
-        .filter(F.col("pages") == 0)
+    )
+
+
+def missing_link_targets(files: DataFrame) -> DataFrame:
+    """Link targets without a page in their collection, with their mentions and linking notes."""
+    return _name_counts(files).filter(F.col("pages") == 0).drop("pages")
+
+
+def link_repairs(files: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
+    """Each missing link target with every page of its collection that is one character away."""
+    names = materialize(
+        _name_counts(files)
+        .filter(F.length("target") >= min_length)
+        .withColumn("is_page", F.col("pages") > 0)
         .drop("pages")
     )
+    first_is_page = F.col("first.is_page")
+    page = F.when(first_is_page, F.col("first")).otherwise(F.col("second"))
+    missing = F.when(first_is_page, F.col("second")).otherwise(F.col("first"))
+    return (
+        one_edit_pairs(names, "target", ["collection_id"])
+        .filter(first_is_page != F.col("second.is_page"))
+        .select(
+            "collection_id",
+            missing["target"].alias("target"),
+            page["target"].alias("page"),
+            missing["mentions"].alias("mentions"),
+            missing["linking_notes"].alias("linking_notes"),
+        )
+    )
 
 
 def _solve_by_size(

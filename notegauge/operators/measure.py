@@ -67,25 +67,24 @@ def note_metrics(
     )
 
 
+def note_pieces(files: DataFrame) -> DataFrame:
+    """One row per note, with ``word_count`` and the ``pieces`` of all its tag lines for a body."""
+    # Passing the pieces through a generator keeps later filters from parsing the body again.
+    pieces = F.explode(F.array(F.flatten("tag_lists")))
+    return digest_notes(files).withColumn("pieces", pieces).drop("tag_lists")
+
+
 def note_summaries(files: DataFrame, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
     """One row per note, for reports that count each note once however many tag lines it has.
 
     Adds ``word_count``, the ``note_type`` of highest priority on any line, and ``tags``: the
     distinct non-empty tags of all lines, in lower case.
     """
-    # Passing the pieces through a generator keeps later filters from parsing the body again.
-    pieces = F.explode(F.array(F.flatten("tag_lists")))
-    return (
-        digest_notes(files)
-        .withColumn("pieces", pieces)
-        .withColumns(
-            {
-                "tags": tags.tag_set(tags.plain_tags(F.col("pieces"), note_types)),
-                "note_type": tags.leading_type(F.col("pieces"), note_types),
-            }
-        )
-        .drop("tag_lists", "pieces")
-    )
+    summary = {
+        "tags": tags.tag_set(tags.plain_tags(F.col("pieces"), note_types)),
+        "note_type": tags.leading_type(F.col("pieces"), note_types),
+    }
+    return note_pieces(files).withColumns(summary).drop("pieces")
 
 
 def note_tags(summaries: DataFrame) -> DataFrame:

@@ -21,16 +21,15 @@ def _note_key() -> Column:
 def distinct_notes_by_tag(history: DataFrame) -> DataFrame:
     """Per month and tag, the exact occurrences and about how many different notes carried it.
 
-    A note has the same tags on most days of a month, so those days are folded before the tags are
-    unfolded and sketched.
+    Only sketches are shuffled, so a tag on a third of all notes costs no more than any other.
     """
     month = month_start(F.col("snapshot_date")).alias("month_start")
-    versions = history.groupBy(month, _note_key().alias("note"), "tags").count()
     notes = F.hll_sketch_estimate(F.hll_sketch_agg("note", _HLL_PRECISION))
     return (
-        tag_occurrences(versions)
-        .groupBy("month_start", "tag")
-        .agg(F.sum("count").alias("occurrences"), notes.alias("approx_notes"))
+        tag_occurrences(history.select(month, _note_key().alias("note"), "tags"))
+        .groupBy("tag", "month_start")
+        .agg(F.count("*").alias("occurrences"), notes.alias("approx_notes"))
+        .select("month_start", "tag", "occurrences", "approx_notes")
     )
 
 

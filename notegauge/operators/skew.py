@@ -37,11 +37,12 @@ def join_splittable(
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle and the next
     step does not reuse their partitioning; a join with an aggregate on the same keys does not
-    qualify. One more, derived, join key makes every join qualify, and copies no rows.
+    qualify. One more, derived, join key makes every join qualify, and copies no rows. Being a
+    hash, it is also quicker to sort by than the keys themselves.
     """
     route = F.xxhash64(*keys)
     left, right = rows.withColumn("_route", route), facts.withColumn("_route", route)
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def join_salted(

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from notegauge.functions import tags, text
 from notegauge.functions.display import label_color, tag_label
-from notegauge.operators.measure import digest_notes, is_note, note_tags
+from notegauge.operators.measure import is_note, note_pieces, note_tags
 from notegauge.operators.reports import tag_occurrences
 from notegauge.operators.skew import join_splittable
+from notegauge.operators.typos import one_edit_pairs
+from notegauge.settings import MIN_TYPO_LENGTH
 from notegauge.sources.scratch import materialize
 
-# A tag is searched for typos in at most this many segments, however long it is.
-_TYPO_SEGMENTS = 64
-
 
 def lint_tag_lines(
     files: DataFrame, note_types: Sequence[str], companion_types: Collection[str]
@@ -67,9 +66,9 @@ def lint_tag_lines(
 
 def case_variants(files: DataFrame, note_types: Sequence[str]) -> DataFrame:
     """Tags that a collection writes in several cases, each spelling with the commonest one."""
-    written = tags.plain_tags(F.flatten("tag_lists"), note_types)
+    written = tags.plain_tags(F.col("pieces"), note_types)
     spellings = (
-        digest_notes(files)
+        note_pieces(files)
         .select("collection_id", F.explode(written).alias("spelling"))
         .groupBy("collection_id", "spelling")
         .agg(F.count("*").alias("notes"))
@@ -92,56 +91,47 @@ def case_variants(files: DataFrame, note_types: Sequence[str]) -> DataFrame:
     )
 
 
-def _typo_keys(span: Column) -> Column:
-    """Hashes of ``tag`` with one segment left out, when it is aligned to ``span`` characters.
-
-    Two tags that are one edit apart agree before and after the segment with the edit, if both are
-    aligned to the length of the longer one. For tags of ordinary length a segment is a single
-    character, and then only true typos share a key.
-    """
-    tag = F.col("tag")
-    width = F.ceil(span / _TYPO_SEGMENTS).cast("int")
-    return F.transform(
-        F.sequence(F.lit(0), span - 1, width),
-        lambda start: F.xxhash64(
-            span, start, F.left(tag, start), F.right(tag, span - start - width)
-        ),
-    )
-
-
-def typo_pairs(summaries: DataFrame, min_length: int = 5) -> DataFrame:
-    """Pairs of a collection's tags that are one inserted, dropped or replaced character apart.
-
-    Tags meet only on shared keys and are then checked exactly; they are never all compared.
-    """
-    length = F.length("tag")
+def typo_pairs(summaries: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
+    """Pairs of a collection's tags that are one inserted, dropped or replaced character apart."""
     counts = materialize(
         note_tags(summaries)
-        .filter(length >= min_length)
+        .filter(F.length("tag") >= min_length)
         .groupBy("collection_id", "tag")
-        .agg(F.count("*").alias("notes"))
+        .count()
+    )
+    return one_edit_pairs(counts, "tag", ["collection_id"]).select(
+        "collection_id",
+        F.col("first.tag").alias("tag_a"),
+        F.col("second.tag").alias("tag_b"),
+        F.col("first.count").alias("notes_a"),
+        F.col("second.count").alias("notes_b"),
     )
 
-    def keyed(keys: Column, name: str) -> DataFrame:
-        entry = F.struct("tag", "notes").alias(name)
-        return counts.select("collection_id", entry, F.explode(keys).alias("key"))
 
-    longer = keyed(_typo_keys(length), "longer")
-    other = keyed(F.concat(_typo_keys(length), _typo_keys(length + 1)), "other")
-    first, second = F.least("longer", "other"), F.greatest("longer", "other")
+def _letters(tag: Column) -> Column:
+    """The tag's letters and digits in lower case; null if it has none."""
+    return F.nullif(F.lower(F.regexp_replace(tag, r"[^\p{L}\p{N}]", "")), F.lit(""))
+
+
+def misspelt_types(files: DataFrame, note_types: Sequence[str]) -> DataFrame:
+    """Tags that have a note type's letters but not its exact case, emoji or spacing.
+
+    Types match exactly, so such a tag is counted as a topic. ``untyped_notes`` are those of its
+    notes that name no valid type either, and that the reports show under 'No type'.
+    """
+    letters = F.array(*(_letters(F.lit(name)) for name in note_types)).cast("array<string>")
+    position = F.array_position(letters, _letters(F.col("spelling"))).cast("int")
     return (
-        longer.hint("merge")
-        .join(other, ["collection_id", "key"])
-        .filter(F.col("longer.tag") != F.col("other.tag"))
-        .filter(F.levenshtein("longer.tag", "other.tag", 1) == 1)
+        note_pieces(files)
         .select(
             "collection_id",
-            first["tag"].alias("tag_a"),
-            second["tag"].alias("tag_b"),
-            first["notes"].alias("notes_a"),
-            second["notes"].alias("notes_b"),
+            tags.leading_type(F.col("pieces"), note_types).isNull().alias("is_untyped"),
+            F.explode(tags.plain_tags(F.col("pieces"), note_types)).alias("spelling"),
         )
-        .distinct()
+        .withColumn("note_type", F.get(tags.type_array(note_types), position - 1))
+        .filter(F.col("note_type").isNotNull())
+        .groupBy("collection_id", "spelling", "note_type")
+        .agg(F.count("*").alias("notes"), F.count_if("is_untyped").alias("untyped_notes"))
     )
 
 

@@ -43,14 +43,19 @@ def _heads_and_tails(carried: DataFrame, item: Column, scope: Sequence[str]) ->
     )
 
 
-def tag_cooccurrence(
-    summaries: DataFrame, scope: Sequence[str] = ("collection_id",), min_notes: int = 2
-) -> DataFrame:
+def tag_cooccurrence(summaries: DataFrame, min_notes: int = 2) -> DataFrame:
+    """Pairs of tags that at least ``min_notes`` notes of a collection share, and how strongly."""
+    notes = materialize(summaries.select("collection_id", "file_path", "tags"))
+    return count_tag_pairs(notes, ["collection_id"], min_notes)
+
+
+def count_tag_pairs(notes: DataFrame, scope: Sequence[str], min_notes: int = 2) -> DataFrame:
     """Pairs of tags that at least ``min_notes`` notes of a scope share, with their Jaccard index.
 
-    Tags too rare to be part of such a pair are dropped before any pair is formed.
+    Tags too rare to be part of such a pair are dropped before any pair is formed. That reads
+    ``notes`` twice, so they should come from a stored table.
     """
-    carried = note_tags(materialize(summaries.select(*scope, "file_path", "tags")))
+    carried = note_tags(notes)
     counts = carried.groupBy(*scope, "tag").count().filter(F.col("count") >= min_notes)
     counted = join_splittable(carried, counts, [*scope, "tag"])
     both, notes_a, notes_b = F.col("notes_both"), F.col("item.count"), F.col("partner.count")

@@ -1,4 +1,4 @@
-"""Files as sequences of versions: the copied one, then saves and deletes in any order of arrival."""
+"""Files as sequences of versions: the copied one, then saves and deletes as they arrive."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notegauge.functions.dates import days_through
+from notegauge.functions.dates import days_through, minutes
 from notegauge.operators.measure import digest_files, metric_rows
 from notegauge.operators.skew import top_rows
-from notegauge.settings import NOTE_TYPES
+from notegauge.settings import LATE_AFTER_MINUTES, NOTE_TYPES
 
 
 def copied_versions(files: DataFrame) -> DataFrame:
@@ -90,3 +90,19 @@ def snapshots_between(
     )
     days = days_through(F.col("stands_from"), F.col("stands_until"))
     return metric_rows(standing, note_types).withColumn("snapshot_date", F.explode(days))
+
+
+def sync_health(changes: DataFrame, late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """How reliably each collection's changes arrive: repeated, late, or by a clock that is ahead.
+
+    The longest delay tells for how long a day's live figures may still move.
+    """
+    delay = F.col("received_at") - F.col("changed_at")
+    delivered = changes.groupBy("change_id", "collection_id", delay.alias("delay")).count()
+    return delivered.groupBy("collection_id").agg(
+        F.count("*").alias("changes"),
+        F.sum(F.col("count") - 1).alias("repeated_deliveries"),
+        F.count_if(F.col("delay") > minutes(late_after_minutes)).alias("late_changes"),
+        F.count_if(F.col("delay") < minutes(0)).alias("clock_ahead_changes"),
+        F.max("delay").cast("long").alias("longest_delay_seconds"),
+    )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from notegauge.functions.paths import encode_path
 from notegauge.operators import gains, reports
 from notegauge.operators.charts import draw_charts
+from notegauge.operators.inventory import collection_names
 from notegauge.operators.measure import note_metrics
 from notegauge.settings import NOTE_TYPES, WORDS_PER_MINUTE
-from notegauge.sources.history_table import HistoryTable
+from notegauge.sources.history_table import HistoryTable, MonthlyArchive
 from notegauge.sources.note_folders import read_note_folders, write_collection_trees
 from notegauge.sources.parquet import read_parquet
 from notegauge.sources.schemas import NOTE_FILES, require_columns
@@ -128,11 +129,22 @@ def stack_reports(named_reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (stacked(*named) for named in named_reports.items()))
 
 
-def write_charts(named_reports: Mapping[str, DataFrame], names: DataFrame, folder: str) -> None:
-    """Draw the reports as SVG files in ``<folder>/<collection id>``, ready to go into a vault."""
-    charts = draw_charts(stack_reports(named_reports), names).select(
+def write_charts(named_reports: Mapping[str, DataFrame], folders: DataFrame, path: str) -> None:
+    """Draw the reports as SVG files in ``<path>/<collection id>``, ready to go into a vault."""
+    charts = draw_charts(stack_reports(named_reports), collection_names(folders)).select(
         "collection_id",
         encode_path(F.col("file_name")).alias("file_path"),
         F.col("svg").alias("body"),
     )
-    write_collection_trees(charts, folder)
+    write_collection_trees(charts, path)
+
+
+def archive_snapshot(
+    files: DataFrame,
+    archive: MonthlyArchive,
+    run_date: date,
+    note_types: Sequence[str] = NOTE_TYPES,
+) -> None:
+    """Measure the notes and append the snapshot to an archive. Repeating a day adds it once."""
+    metrics = note_metrics(require_columns(files, NOTE_FILES), run_date, note_types)
+    archive.append(metrics, load_id=f"run-{run_date.isoformat()}")

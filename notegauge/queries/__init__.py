@@ -1,5 +1,6 @@
-"""Every report and job as a function ``(spark, data_dir) -> DataFrame`` over a table folder.
+"""Every report and job as a function ``(spark, inputs) -> DataFrame``.
 
+``inputs`` is the path of a table folder, or an ``Inputs`` naming real note folders or a history.
 Jobs that write do so in scratch space here and return what they wrote; the input stays untouched.
 Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL, which the tests
 compare them with.

@@ -12,15 +12,15 @@ from notegauge.operators.inventory import collection_names
 from notegauge.plans.daily_run import run_daily_stats, stack_reports
 from notegauge.queries import DEFAULT_RUN_DATE
 from notegauge.sources import scratch
-from notegauge.sources.dataset import Dataset
+from notegauge.sources.dataset import Dataset, Inputs
 from notegauge.sources.history_table import HistoryTable
 
 
 def daily_stats_run(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Run the whole daily job on a working copy of the history, and stack its six reports."""
-    data, work = Dataset(spark, data_dir), scratch.new_folder(spark, "daily-run")
+    data, work = Dataset(spark, inputs), scratch.new_folder(spark, "daily-run")
     history = HistoryTable(spark, f"{work}/history")
     history.write(data.history())
     written = run_daily_stats(
@@ -30,10 +30,10 @@ def daily_stats_run(
 
 
 def daily_stats_run_no_save(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Run the daily job without saving a snapshot, and stack its six reports."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     written = run_daily_stats(
         spark,
         data.files(),
@@ -47,87 +47,94 @@ def daily_stats_run_no_save(
 
 
 def report_charts(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The six reports of a dry run as SVG charts, each with its title and file name."""
-    names = collection_names(Dataset(spark, data_dir).folders())
-    return draw_charts(daily_stats_run_no_save(spark, data_dir, run_date), names)
+    names = collection_names(Dataset(spark, inputs).folders())
+    return draw_charts(daily_stats_run_no_save(spark, inputs, run_date), names)
 
 
 def note_metrics(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """File name, word count, tags and type of every note, stamped with the run date."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return measure.note_metrics(data.files(), run_date, data.note_types)
 
 
 def note_metrics_joined_by_name(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Note metrics in which notes of one file name share their tag lines."""
-    return measure.match_tags_by_name(note_metrics(spark, data_dir, run_date))
+    return measure.match_tags_by_name(note_metrics(spark, inputs, run_date))
 
 
-def parsed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_tags(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Every tag mention with its note, line and position, and whether it is a note type."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return measure.tag_mentions(data.files(), data.note_types)
 
 
-def metrics_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_type(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Reading hours and pages of each collection by note type."""
-    return reports.metrics_by_type(note_metrics(spark, data_dir))
+    return reports.metrics_by_type(note_metrics(spark, inputs))
 
 
-def type_chart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_chart_totals(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The grand totals and titles of each collection's two by-type charts."""
-    return reports.type_chart_totals(metrics_by_type(spark, data_dir))
+    return reports.type_chart_totals(metrics_by_type(spark, inputs))
 
 
-def metrics_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_tag(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Reading hours and pages of each collection by tag, ignoring case."""
-    return reports.metrics_by_tag(note_metrics(spark, data_dir))
+    return reports.metrics_by_tag(note_metrics(spark, inputs))
 
 
-def top_tags_by_reading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tags_by_reading_hours(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each collection's ten tags with the most reading hours, with labels and colours."""
-    return reports.top_tags(metrics_by_tag(spark, data_dir), "reading_hours")
+    return reports.top_tags(metrics_by_tag(spark, inputs), "reading_hours")
 
 
-def top_tags_by_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tags_by_pages(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each collection's ten tags with the most pages, with labels and colours."""
-    return reports.top_tags(metrics_by_tag(spark, data_dir), "total_pages")
+    return reports.top_tags(metrics_by_tag(spark, inputs), "total_pages")
 
 
 def recent_tag_records(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The last 14 days of history as one record per note and tag, for tracing odd counts."""
-    return gains.recent_tag_records(Dataset(spark, data_dir).history(), run_date)
+    return gains.recent_tag_records(Dataset(spark, inputs).history(), run_date)
 
 
 def tag_words_by_day(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Words per tag and snapshot over the last 14 days."""
-    return gains.tag_words_by_day(Dataset(spark, data_dir).history(), run_date)
+    return gains.tag_words_by_day(Dataset(spark, inputs).history(), run_date)
 
 
 def tag_daily_diff(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """How each tag's words moved from snapshot to snapshot in the last seven days."""
-    return gains.tag_daily_diff(tag_words_by_day(spark, data_dir, run_date), run_date)
+    return gains.tag_daily_diff(tag_words_by_day(spark, inputs, run_date), run_date)
+
+
+def tag_gains_7d(
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Every tag's gain of the last seven days, with the two totals that it compares."""
+    return gains.tag_gains(tag_words_by_day(spark, inputs, run_date), run_date)
 
 
 def top_tag_gains_7d(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Each collection's five tags that gained the most words in the last seven days."""
-    return gains.top_tag_gains(Dataset(spark, data_dir).history(), run_date)
+    return gains.top_tag_gains(Dataset(spark, inputs).history(), run_date)
 
 
-def reading_hours_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_hours_per_day(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The reading hours of each collection on every day of its history."""
-    return reports.reading_hours_per_day(Dataset(spark, data_dir).history())
+    return reports.reading_hours_per_day(Dataset(spark, inputs).history())

@@ -103,6 +103,18 @@ WITH {DAILY_TAG_WORDS} SELECT * FROM daily WHERE snapshot_date >= {RUN_DATE} - 1
 
 TAG_DAILY_DIFF = f"WITH {DAILY_TAG_WORDS} SELECT * FROM diffs"
 
+TAG_GAINS_7D = f"""
+WITH {DAILY_TAG_WORDS},
+bases AS (
+    SELECT collection_id, tag, max(snapshot_date) AS base_date FROM daily
+    WHERE {RUN_DATE} - snapshot_date BETWEEN 8 AND 14 GROUP BY ALL
+)
+SELECT collection_id, tag, base_date, total_words - gain AS base_words,
+       last_date, total_words AS last_words, gain
+FROM gains JOIN daily USING (collection_id, tag) LEFT JOIN bases USING (collection_id, tag)
+WHERE snapshot_date = last_date
+"""
+
 TOP_TAG_GAINS_7D = f"WITH {DAILY_TAG_WORDS} {chart('gains', 'gain', 5)}"
 
 READING_HOURS_PER_DAY = f"""

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.operators import sketches
-from notegauge.sources.dataset import Dataset
+from notegauge.sources.dataset import Dataset, Inputs
 
 
-def approx_distinct_notes_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_notes_by_tag(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """About how many different notes carried each tag in each month."""
-    return sketches.distinct_notes_by_tag(Dataset(spark, data_dir).history())
+    return sketches.distinct_notes_by_tag(Dataset(spark, inputs).history())
 
 
-def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_word_count_quantiles(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Typical and extreme note lengths by type and day."""
-    return sketches.word_count_quantiles(Dataset(spark, data_dir).history())
+    return sketches.word_count_quantiles(Dataset(spark, inputs).history())
 
 
-def approx_heavy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_tags(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The tags with at least half a percent of all tag occurrences, with estimated counts."""
-    return sketches.heavy_tags(Dataset(spark, data_dir).history())
+    return sketches.heavy_tags(Dataset(spark, inputs).history())
 
 
-def approx_rolling_library_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_library_size(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """About how many different notes and tags were seen in each trailing week."""
-    return sketches.rolling_library_size(Dataset(spark, data_dir).history())
+    return sketches.rolling_library_size(Dataset(spark, inputs).history())

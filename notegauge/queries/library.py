@@ -2,93 +2,113 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.operators import breakdowns, links, tag_hierarchy, tag_sets
-from notegauge.operators.measure import note_summaries
+from notegauge.operators.measure import digest_notes, note_summaries
 from notegauge.operators.related_notes import related_notes
-from notegauge.queries import daily
-from notegauge.sources.dataset import Dataset
+from notegauge.queries import DEFAULT_RUN_DATE, daily
+from notegauge.sources.dataset import Dataset, Inputs
 
 
-def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
+def _summaries(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    data = Dataset(spark, inputs)
     return note_summaries(data.files(), data.note_types)
 
 
-def reading_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_hours_rollup(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Hours and pages by type, with subtotals per collection, per vault and overall."""
-    folders = Dataset(spark, data_dir).folders()
-    return breakdowns.reading_hours_rollup(daily.note_metrics(spark, data_dir), folders)
+    folders = Dataset(spark, inputs).folders()
+    return breakdowns.reading_hours_rollup(daily.note_metrics(spark, inputs), folders)
 
 
-def tag_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_type_breakdown(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each tag's pages, hours and share of words by note type."""
-    return breakdowns.tag_type_breakdown(daily.note_metrics(spark, data_dir))
+    return breakdowns.tag_type_breakdown(daily.note_metrics(spark, inputs))
 
 
-def own_vs_highlights_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def own_vs_highlights_by_tag(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Per vault and tag, how much was written against how much was only highlighted."""
-    folders = Dataset(spark, data_dir).folders()
-    return breakdowns.own_vs_highlights(_summaries(spark, data_dir), folders)
+    folders = Dataset(spark, inputs).folders()
+    return breakdowns.own_vs_highlights(_summaries(spark, inputs), folders)
 
 
-def tag_leaderboard_across_vaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_leaderboard_across_vaults(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The hundred tags used in the most vaults, with their notes and reading hours."""
-    folders = Dataset(spark, data_dir).folders()
-    return breakdowns.tag_leaderboard(_summaries(spark, data_dir), folders)
+    folders = Dataset(spark, inputs).folders()
+    return breakdowns.tag_leaderboard(_summaries(spark, inputs), folders)
+
+
+def reading_hours_by_subfolder(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Notes and reading hours at every level of a collection's subfolders."""
+    data = Dataset(spark, inputs)
+    return breakdowns.subfolder_hours(digest_notes(data.files()), data.folders())
+
 
+def reading_hours_by_age(
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """How much of a collection was saved within a week, month, quarter or year, or not since."""
+    return breakdowns.hours_by_age(digest_notes(Dataset(spark, inputs).files()), run_date)
 
-def note_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def note_length_percentiles(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The exact distribution of note lengths for each type, over all collections."""
-    return breakdowns.length_percentiles(_summaries(spark, data_dir))
+    return breakdowns.length_percentiles(_summaries(spark, inputs))
 
 
-def longest_notes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_notes_by_type(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The three longest reads of each type in every collection."""
-    return breakdowns.longest_notes(_summaries(spark, data_dir))
+    return breakdowns.longest_notes(_summaries(spark, inputs))
 
 
-def nested_tag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_tag_rollup(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Notes and reading hours at every level of nested tags such as a/b/c."""
-    return breakdowns.nested_tag_rollup(_summaries(spark, data_dir))
+    return breakdowns.nested_tag_rollup(_summaries(spark, inputs))
 
 
-def topic_closure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_closure_hours(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Reading hours per topic including its subtopics, following the tags of tag pages."""
-    return tag_hierarchy.topic_closure_hours(_summaries(spark, data_dir))
+    return tag_hierarchy.topic_closure_hours(_summaries(spark, inputs))
 
 
-def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_cooccurrence(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Which tags are used together in a collection, and how strongly."""
-    return tag_sets.tag_cooccurrence(_summaries(spark, data_dir))
+    return tag_sets.tag_cooccurrence(_summaries(spark, inputs))
 
 
-def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_tag_sets(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Combinations of two to four tags that recur across all notes."""
-    return tag_sets.frequent_tag_sets(_summaries(spark, data_dir))
+    return tag_sets.frequent_tag_sets(_summaries(spark, inputs))
 
 
-def related_notes_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_notes_by_tags(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Up to five related notes for every note, by the tags they share."""
-    return related_notes(_summaries(spark, data_dir))
+    return related_notes(_summaries(spark, inputs))
 
 
-def page_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_backlinks(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The number of wiki links into and out of every page."""
-    return links.page_backlinks(Dataset(spark, data_dir).files())
+    return links.page_backlinks(Dataset(spark, inputs).files())
 
 
-def missing_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_link_targets(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Topics that notes link to but that have no page yet."""
-    return links.missing_link_targets(Dataset(spark, data_dir).files())
+    return links.missing_link_targets(Dataset(spark, inputs).files())
+
+
+def link_repair_suggestions(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Links that lead nowhere but are one character away from an existing page."""
+    return links.link_repairs(Dataset(spark, inputs).files())
 
 
-def page_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_link_rank(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """How central each page is in its collection, by the wiki links that lead to it."""
-    return links.page_link_rank(Dataset(spark, data_dir).files())
+    return links.page_link_rank(Dataset(spark, inputs).files())
 
 
-def page_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_link_components(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The islands of pages that wiki links connect within each collection."""
-    return links.page_link_components(Dataset(spark, data_dir).files())
+    return links.page_link_components(Dataset(spark, inputs).files())

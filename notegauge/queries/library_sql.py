@@ -1,6 +1,13 @@
 """The results of ``library``, stated in DuckDB SQL."""
 
-from notegauge.queries.shared_sql import MEASURED, PAGE_NAME, TYPE_LABEL, hours
+from notegauge.queries.shared_sql import (
+    MEASURED,
+    PAGE_NAME,
+    RUN_DATE,
+    TYPE_LABEL,
+    hours,
+    one_edit_apart,
+)
 
 _LINKS = rf"""{MEASURED},
 pages AS (SELECT DISTINCT collection_id, {PAGE_NAME} AS page FROM notes),
@@ -57,6 +64,37 @@ SELECT row_number() OVER (ORDER BY vaults DESC, notes DESC, tag)::INT AS place,
 ) QUALIFY place <= 100
 """
 
+READING_HOURS_BY_SUBFOLDER = f"""
+WITH {MEASURED},
+roots AS (
+    SELECT collection_id,
+           rtrim(root_path, '/').replace('%', '%25').replace(' ', '%20').replace('?', '%3F') || '/'
+               AS root
+    FROM note_folders
+),
+placed AS (
+    SELECT collection_id, word_count,
+           if(starts_with(file_path, root), file_path[length(root) + 1:], file_path) AS below,
+           trim(regexp_replace(below, '[^/]*$', ''), '/') AS own,
+           if(own = '', [], string_split(own, '/')) AS steps
+    FROM notes LEFT JOIN roots USING (collection_id)
+)
+SELECT collection_id, concat('/', array_to_string(steps[:depth], '/')) AS subfolder,
+       depth::INT AS depth, count(*) FILTER (depth = len(steps)) AS direct_notes,
+       count(*) AS notes, {hours("sum(word_count)")} AS reading_hours
+FROM (SELECT *, unnest(range(len(steps) + 1)) AS depth FROM placed) GROUP BY 1, 2, 3
+"""
+
+READING_HOURS_BY_AGE = f"""
+WITH {MEASURED}
+SELECT collection_id,
+       CASE WHEN age <= 7 THEN 'week' WHEN age <= 30 THEN 'month' WHEN age <= 90 THEN 'quarter'
+            WHEN age <= 365 THEN 'year' ELSE 'older' END AS saved_within,
+       count(*) AS notes, {hours("sum(word_count)")} AS reading_hours,
+       sum(word_count) / sum(sum(word_count)) OVER (PARTITION BY collection_id) AS word_share
+FROM (SELECT *, {RUN_DATE} - modified_at::DATE AS age FROM notes) GROUP BY 1, 2
+"""
+
 NOTE_LENGTH_PERCENTILES = f"""
 WITH {MEASURED}
 SELECT note_type, n AS notes, lengths[1] AS min_words,
@@ -164,6 +202,13 @@ FROM links ANTI JOIN pages ON pages.collection_id = links.collection_id AND page
 GROUP BY ALL
 """
 
+LINK_REPAIR_SUGGESTIONS = f"""
+WITH {_LINKS}
+SELECT collection_id, target, page, mentions, linking_notes
+FROM ({MISSING_LINK_TARGETS}) JOIN pages USING (collection_id)
+WHERE least(length(target), length(page)) >= 5 AND {one_edit_apart("target", "page")}
+"""
+
 
 def _rank_iteration(number: int) -> str:
     return f"""

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.queries import DEFAULT_RUN_DATE
-from notegauge.sources.dataset import Dataset
+from notegauge.sources.dataset import Dataset, Inputs
 from notegauge.sources.scratch import new_folder
 from notegauge.streaming.activity import HourlyActivity
 from notegauge.streaming.history import ReadingHoursPerDay, TagGains
@@ -16,54 +16,54 @@ from notegauge.streaming.sessions import EditingSessions
 from notegauge.streaming.words_written import WordsWritten
 
 
-def stream_note_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_note_metrics(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The metrics of every saved version of a note, each appended exactly once."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     job = VersionMetrics(spark, new_folder(spark, "stream"), data.note_types)
     return job.catch_up(data.change_stream())
 
 
-def stream_current_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_notes(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The latest state of every changed file, safe against late and repeated deliveries."""
     job = CurrentNotes(spark, new_folder(spark, "stream"))
-    return job.catch_up(Dataset(spark, data_dir).change_stream())
+    return job.catch_up(Dataset(spark, inputs).change_stream())
 
 
-def stream_metrics_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metrics_by_type(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The by-type report, kept live while notes are created, edited, retyped and deleted."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     job = MetricsByType(spark, new_folder(spark, "stream"), data.files(), data.note_types)
     return job.catch_up(data.change_stream())
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Hourly saves and deletes per collection, and how many of them were synced late."""
     job = HourlyActivity(spark, new_folder(spark, "stream"))
-    return job.catch_up(Dataset(spark, data_dir).change_stream())
+    return job.catch_up(Dataset(spark, inputs).change_stream())
 
 
-def stream_editing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_editing_sessions(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each collection's saves and deletes, grouped into editing sessions."""
     job = EditingSessions(spark, new_folder(spark, "stream"))
-    return job.catch_up(Dataset(spark, data_dir).change_stream())
+    return job.catch_up(Dataset(spark, inputs).change_stream())
 
 
-def stream_words_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_words_written(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Words added and removed per collection and day, from successive versions of each file."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     job = WordsWritten(spark, new_folder(spark, "stream"), data.files())
     return job.catch_up(data.change_stream())
 
 
-def stream_reading_hours_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reading_hours_per_day(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The daily line of reading hours, kept current as snapshot rows are appended."""
     job = ReadingHoursPerDay(spark, new_folder(spark, "stream"))
-    return job.catch_up(Dataset(spark, data_dir).history_stream())
+    return job.catch_up(Dataset(spark, inputs).history_stream())
 
 
 def stream_tag_gains_7d(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Every tag's seven-day gain, kept current as snapshot rows are appended."""
     job = TagGains(spark, new_folder(spark, "stream"), run_date)
-    return job.catch_up(Dataset(spark, data_dir).history_stream())
+    return job.catch_up(Dataset(spark, inputs).history_stream())

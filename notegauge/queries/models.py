@@ -13,34 +13,34 @@ from notegauge.learning.topics import assign_topics, hours_by_topic
 from notegauge.learning.type_prediction import predict_types
 from notegauge.operators.measure import note_summaries
 from notegauge.queries import DEFAULT_RUN_DATE
-from notegauge.sources.dataset import Dataset
+from notegauge.sources.dataset import Dataset, Inputs
 
 # The notes of the last two weeks are kept out of training, to show how well a model does.
-DEFAULT_TRAIN_BEFORE = DEFAULT_RUN_DATE - timedelta(days=14)
+HELD_OUT = timedelta(days=14)
 
 
 def note_type_prediction(
-    spark: SparkSession, data_dir: str, train_before: date = DEFAULT_TRAIN_BEFORE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """A proposed type for every untyped or recent note, learned from the older typed ones."""
-    data = Dataset(spark, data_dir)
-    return predict_types(build_corpus(data.files(), data.note_types), train_before)
+    data = Dataset(spark, inputs)
+    return predict_types(build_corpus(data.files(), data.note_types), run_date - HELD_OUT)
 
 
 def tag_suggestions(
-    spark: SparkSession, data_dir: str, train_before: date = DEFAULT_TRAIN_BEFORE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Three tags for every untagged or recent note, learned from the older tagged ones."""
-    data = Dataset(spark, data_dir)
-    return suggest_tags(build_corpus(data.files(), data.note_types), train_before)
+    data = Dataset(spark, inputs)
+    return suggest_tags(build_corpus(data.files(), data.note_types), run_date - HELD_OUT)
 
 
-def note_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_topic_discovery(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Topics found in the prose of all notes, with their keywords, notes and reading hours."""
-    return hours_by_topic(assign_topics(build_corpus(Dataset(spark, data_dir).files())))
+    return hours_by_topic(assign_topics(build_corpus(Dataset(spark, inputs).files())))
 
 
-def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_communities(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Every tag with the theme it belongs to, and that theme's notes and reading hours."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return tag_themes(note_summaries(data.files(), data.note_types))

@@ -1,4 +1,4 @@
-"""Checks on the copied files, their tags and the daily runs."""
+"""Checks on the copied files, their tags, the daily runs and the feed of changes."""
 
 from __future__ import annotations
 
@@ -6,63 +6,87 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notegauge.operators import inventory, tag_hygiene, timeline
+from notegauge.operators import history_edits, inventory, tag_hygiene, timeline, versions
 from notegauge.operators.measure import note_summaries
 from notegauge.plans.validation import validate_files
 from notegauge.queries import DEFAULT_RUN_DATE
 from notegauge.settings import COMPANION_TYPE_RANKS
 from notegauge.sources import scratch
-from notegauge.sources.dataset import Dataset
+from notegauge.sources.dataset import Dataset, Inputs
 
 
-def collection_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_catalog(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Every collection with its derived names, its number of files and the span of its history."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return inventory.collection_catalog(data.folders(), data.files(), data.history())
 
 
-def note_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_file_validation(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Accept the notes, quarantine hidden, unreadable and empty files, and count each kind."""
-    files = Dataset(spark, data_dir).files_as_stored()
+    files = Dataset(spark, inputs).files_as_stored()
     return validate_files(files, f"{scratch.new_folder(spark, 'validation')}/files")
 
 
-def filename_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def filename_collisions(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """File names that several notes of a collection share."""
-    return inventory.filename_collisions(Dataset(spark, data_dir).files())
+    return inventory.filename_collisions(Dataset(spark, inputs).files())
 
 
-def tag_line_lint(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_audit(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """How far each collection's counted words and hours are from those that a reader sees."""
+    return inventory.word_count_audit(Dataset(spark, inputs).files())
+
+
+def tag_line_lint(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Notes that do not have exactly one well-formed tag line naming one type."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     companions = [name for rank, name in data.types_by_rank.items() if rank in COMPANION_TYPE_RANKS]
     return tag_hygiene.lint_tag_lines(data.files(), data.note_types, companions)
 
 
-def tag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def misspelt_note_types(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """Tags that are a note type spelled slightly wrong, and the notes left untyped by that."""
+    data = Dataset(spark, inputs)
+    return tag_hygiene.misspelt_types(data.files(), data.note_types)
+
+
+def tag_case_variants(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Tags written in several cases, each spelling with the usual one."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return tag_hygiene.case_variants(data.files(), data.note_types)
 
 
-def tag_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_typo_pairs(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Tags of a collection that differ by one character and probably mean the same."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return tag_hygiene.typo_pairs(note_summaries(data.files(), data.note_types))
 
 
-def tag_palette(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_palette(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """One legend for all charts: label and colour of every stored tag, and where labels collide."""
-    return tag_hygiene.tag_palette(Dataset(spark, data_dir).history())
+    return tag_hygiene.tag_palette(Dataset(spark, inputs).history())
 
 
 def snapshot_gaps(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The stretches of days on which nothing was stored for a collection."""
-    return timeline.snapshot_gaps(Dataset(spark, data_dir).history(), run_date)
+    return timeline.snapshot_gaps(Dataset(spark, inputs).history(), run_date)
 
 
-def snapshot_size_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_size_anomalies(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Snapshots that look like a failed folder copy or a day run twice."""
-    return timeline.size_anomalies(Dataset(spark, data_dir).history())
+    return timeline.size_anomalies(Dataset(spark, inputs).history())
+
+
+def history_audit(
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Stored dates, types and tags that today's job would not have written, and since when."""
+    data = Dataset(spark, inputs)
+    return history_edits.audit_history(data.history(), run_date, data.note_types)
+
+
+def sync_health(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
+    """How many of each collection's changes arrive twice, late, or by a clock that is ahead."""
+    return versions.sync_health(Dataset(spark, inputs).changes())

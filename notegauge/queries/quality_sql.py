@@ -1,6 +1,16 @@
 """The results of ``quality``, stated in DuckDB SQL."""
 
-from notegauge.queries.shared_sql import CALENDAR, COLOR, IS_HIDDEN, LABEL, MEASURED, RUN_DATE
+from notegauge.queries.shared_sql import (
+    CALENDAR,
+    COLOR,
+    IS_HIDDEN,
+    LABEL,
+    MEASURED,
+    RUN_DATE,
+    cleaned,
+    hours,
+    one_edit_apart,
+)
 
 COLLECTION_CATALOG = """
 WITH known AS (
@@ -39,6 +49,17 @@ SELECT collection_id, filename, count(*) AS notes, count(DISTINCT body) AS disti
 FROM notes GROUP BY 1, 2 HAVING count(*) > 1
 """
 
+WORD_COUNT_AUDIT = rf"""
+WITH {MEASURED}
+SELECT collection_id, count(*) AS notes,
+       sum(word_count)::BIGINT AS counted_words, sum(visible)::BIGINT AS visible_words,
+       {hours("sum(word_count)")} AS counted_hours, {hours("sum(visible)")} AS visible_hours,
+       first(file_path ORDER BY abs(word_count - visible) DESC, file_path) AS worst_path,
+       max(abs(word_count - visible))::INT AS worst_error
+FROM (SELECT *, len(regexp_extract_all(body, '[^\s\v\pZ]+')) AS visible FROM notes)
+GROUP BY collection_id
+"""
+
 TAG_LINE_LINT = f"""
 WITH {MEASURED},
 faults AS (
@@ -66,6 +87,23 @@ SELECT collection_id, file_path, issue, count(line_no)::INT AS line_count
 FROM faults JOIN notes USING (note_no) GROUP BY ALL
 """
 
+MISSPELT_NOTE_TYPES = rf"""
+WITH {MEASURED},
+intended AS (
+    SELECT lower(regexp_replace(note_type, '[^\pL\pN]', '', 'g')) AS letters,
+           arg_min(note_type, type_rank) AS note_type
+    FROM note_types WHERE letters <> '' GROUP BY 1
+),
+spellings AS (
+    SELECT DISTINCT file_path, spelling,
+           lower(regexp_replace(spelling, '[^\pL\pN]', '', 'g')) AS letters
+    FROM (SELECT file_path, unnest(tags) AS spelling FROM metrics)
+)
+SELECT collection_id, spelling, intended.note_type, count(*) AS notes,
+       count(*) FILTER (summaries.note_type IS NULL) AS untyped_notes
+FROM spellings JOIN intended USING (letters) JOIN summaries USING (file_path) GROUP BY ALL
+"""
+
 TAG_CASE_VARIANTS = f"""
 WITH {MEASURED},
 spellings AS (
@@ -85,13 +123,7 @@ used AS (
 )
 SELECT collection_id, a.tag AS tag_a, b.tag AS tag_b, a.notes AS notes_a, b.notes AS notes_b
 FROM used a JOIN used b USING (collection_id)
-WHERE a.tag < b.tag AND abs(length(a.tag) - length(b.tag)) <= 1 AND list_bool_or(list_transform(
-    range(1, length(a.tag) + 2),
-    lambda i: left(a.tag, i - 1) = left(b.tag, i - 1) AND (
-        substring(a.tag, i + 1) IN (substring(b.tag, i), substring(b.tag, i + 1))
-        OR substring(a.tag, i) = substring(b.tag, i + 1)
-    )
-))
+WHERE a.tag < b.tag AND {one_edit_apart("a.tag", "b.tag")}
 """
 
 TAG_PALETTE = f"""
@@ -126,3 +158,37 @@ FROM calendar today JOIN calendar earlier USING (collection_id)
 WHERE today.date_no - earlier.date_no BETWEEN 1 AND 7
 GROUP BY 1, 2, 3 HAVING count(*) >= 3 AND verdict IS NOT NULL
 """
+
+HISTORY_AUDIT = f"""
+WITH stored_tags AS (SELECT collection_id, snapshot_date, unnest(tags) AS tag FROM note_history),
+findings AS (
+    SELECT collection_id, snapshot_date, 'future_date' AS issue FROM note_history
+    WHERE snapshot_date > {RUN_DATE}
+    UNION ALL
+    SELECT collection_id, snapshot_date, 'no_words' FROM note_history WHERE word_count < 1
+    UNION ALL
+    SELECT collection_id, snapshot_date, 'unlisted_type'
+    FROM note_history ANTI JOIN note_types USING (note_type) WHERE note_type IS NOT NULL
+    UNION ALL
+    SELECT collection_id, snapshot_date, 'null_tag' FROM stored_tags WHERE tag IS NULL
+    UNION ALL
+    SELECT collection_id, snapshot_date, 'type_among_tags' FROM stored_tags
+    WHERE tag IN (SELECT note_type FROM note_types)
+    UNION ALL
+    SELECT collection_id, snapshot_date, 'unclean_tag' FROM stored_tags
+    WHERE {cleaned("tag")} <> tag
+)
+SELECT collection_id, issue, count(*) AS occurrences,
+       min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
+FROM findings GROUP BY ALL
+"""
+
+SYNC_HEALTH = """
+SELECT collection_id, count(DISTINCT change_id) AS changes,
+       count(*) - changes AS repeated_deliveries,
+       count(DISTINCT change_id) FILTER (received_at > changed_at + INTERVAL 10 MINUTES)
+           AS late_changes,
+       count(DISTINCT change_id) FILTER (received_at < changed_at) AS clock_ahead_changes,
+       max(date_sub('second', changed_at, received_at)) AS longest_delay_seconds
+FROM note_changes GROUP BY collection_id
+"""

@@ -30,6 +30,17 @@ def cleaned(tag: str) -> str:
     return rf"regexp_replace(trim(regexp_replace({tag}, '\[\[|\]\]|#', '', 'g'), ' '), '[.,]$', '')"
 
 
+def one_edit_apart(a: str, b: str) -> str:
+    """Whether two different texts agree but for one inserted, dropped or replaced character."""
+    return f"""abs(length({a}) - length({b})) <= 1 AND list_bool_or(list_transform(
+    range(1, length({a}) + 2),
+    lambda i: left({a}, i - 1) = left({b}, i - 1) AND (
+        substring({a}, i + 1) IN (substring({b}, i), substring({b}, i + 1))
+        OR substring({a}, i) = substring({b}, i + 1)
+    )
+))"""
+
+
 def measured(files: str) -> str:
     """The tables notes, lines, tag_lines, metrics, summaries and note_tags over a file table."""
     return rf"""

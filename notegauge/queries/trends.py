@@ -8,79 +8,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.operators import evolution, gains, timeline
 from notegauge.queries import DEFAULT_RUN_DATE, daily
-from notegauge.sources.dataset import Dataset
+from notegauge.sources.dataset import Dataset, Inputs
 
 
 def snapshot_diff(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The notes added, removed, resized or retagged since the last stored snapshot."""
-    metrics = daily.note_metrics(spark, data_dir, run_date)
-    return evolution.snapshot_diff(metrics, Dataset(spark, data_dir).history(), run_date)
+    metrics = daily.note_metrics(spark, inputs, run_date)
+    return evolution.snapshot_diff(metrics, Dataset(spark, inputs).history(), run_date)
 
 
-def daily_note_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_note_churn(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each day's change in a collection as notes added, removed, grown and shrunk."""
-    return evolution.daily_churn(Dataset(spark, data_dir).history())
+    return evolution.daily_churn(Dataset(spark, inputs).history())
 
 
-def writing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def writing_streaks(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Runs of consecutive days on which something was written in a collection."""
-    return evolution.writing_streaks(Dataset(spark, data_dir).history())
+    return evolution.writing_streaks(Dataset(spark, inputs).history())
 
 
-def note_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_lifecycle(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """When each note appeared, how it grew, when it last changed and whether it still exists."""
-    return evolution.note_lifecycle(Dataset(spark, data_dir).history())
+    return evolution.note_lifecycle(Dataset(spark, inputs).history())
 
 
-def note_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_type_transitions(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """How notes move between types, such as books that get summarized."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return evolution.type_transitions(data.history(), data.note_types)
 
 
-def note_rename_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_rename_detection(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Renamed notes, which the history shows as one file vanishing and another appearing."""
-    return evolution.detect_renames(Dataset(spark, data_dir).history())
+    return evolution.detect_renames(Dataset(spark, inputs).history())
 
 
 def tag_gain_attribution(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The week's top tag gains, explained by the notes that caused them."""
-    return gains.gain_attribution(Dataset(spark, data_dir).history(), run_date)
+    return gains.gain_attribution(Dataset(spark, inputs).history(), run_date)
 
 
 def tag_losses_7d(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Tags that lost words or vanished during the last week."""
-    return gains.tag_losses(Dataset(spark, data_dir).history(), run_date)
+    return gains.tag_losses(Dataset(spark, inputs).history(), run_date)
 
 
-def top_tag_gains_every_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tag_gains_every_day(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The weekly top-five gains, replayed for every day of the history."""
-    return gains.top_gains_every_day(Dataset(spark, data_dir).history())
+    return gains.top_gains_every_day(Dataset(spark, inputs).history())
 
 
-def top_tags_weekly_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tags_weekly_movement(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each collection's ten largest tags week by week, with the place they held before."""
-    return gains.weekly_movement(Dataset(spark, data_dir).history())
+    return gains.weekly_movement(Dataset(spark, inputs).history())
 
 
-def type_hours_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_hours_month_end(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each collection's mix of note types at the end of every month."""
-    return timeline.type_hours_month_end(Dataset(spark, data_dir).history())
+    return timeline.type_hours_month_end(Dataset(spark, inputs).history())
 
 
-def reading_hours_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_hours_calendar(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """An unbroken daily line of reading hours per collection, with a seven-day mean."""
-    return timeline.reading_hours_calendar(Dataset(spark, data_dir).history())
+    return timeline.reading_hours_calendar(Dataset(spark, inputs).history())
 
 
 def reading_hours_forecast(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Each collection's reading hours for the coming week, by its trend so far."""
-    return timeline.reading_hours_forecast(Dataset(spark, data_dir).history(), run_date)
+    return timeline.reading_hours_forecast(Dataset(spark, inputs).history(), run_date)

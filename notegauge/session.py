@@ -15,6 +15,14 @@ _SETTINGS = {
     # The joins in operators.skew count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Notes are tiny files and the history compresses thirtyfold, so the default charge of 4 MB
+    # per file makes far too many tasks of the one and too few of the other.
+    "spark.sql.files.openCostInBytes": "256k",
+    # No streaming job may forget a key, so its state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

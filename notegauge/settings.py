@@ -26,3 +26,9 @@ LOOKBACK_DAYS = 14
 # Number of bars in the tag charts.
 TOP_TAGS = 10
 TOP_GAINS = 5
+
+# Shorter names that differ by one character are more often two words than one word and its typo.
+MIN_TYPO_LENGTH = 5
+
+# A change that takes longer than this to arrive counts as synced late.
+LATE_AFTER_MINUTES = 10

@@ -1,15 +1,19 @@
-"""A folder holding the five input tables, each as ``<name>.parquet`` (a file or a folder)."""
+"""The five inputs of all reports: files, history, changes, folders and note types."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from notegauge.settings import NOTE_TYPES
 from notegauge.sources import schemas
 from notegauge.sources.filesystem import escape_glob
+from notegauge.sources.note_folders import read_note_folders
 from notegauge.sources.parquet import read_parquet
 
 # The note types become a literal in query plans, so their number is checked.
@@ -28,23 +32,48 @@ def stream_parquet(
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
+class MissingInput(ValueError):
+    """A job needs an input whose place was not given."""
+
+
 @dataclass(frozen=True)
+class Inputs:
+    """Where the inputs lie.
+
+    ``tables`` is a folder holding each input as ``<name>.parquet``, a file or a folder. The other
+    fields take the place of single tables, so that a report can run on one vault's real
+    ``note_folders``, keyed by collection id, or on the ``history`` that the daily job keeps.
+    """
+
+    tables: str | None = None
+    note_folders: Mapping[int, str] | None = None
+    history: str | None = None
+    note_types: Sequence[str] | None = None
+
+
 class Dataset:
-    """Reads the input tables with their declared schemas."""
+    """Reads the inputs with their declared schemas. A plain path stands for a table folder."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, inputs: Inputs | str) -> None:
+        self.spark = spark
+        self.inputs = inputs if isinstance(inputs, Inputs) else Inputs(tables=inputs)
 
     def path(self, table: str) -> str:
         """Where the named table lies."""
-        return f"{self.folder}/{table}.parquet"
+        if table == "note_history" and self.inputs.history:
+            return self.inputs.history
+        if self.inputs.tables is None:
+            raise MissingInput(f"this job reads {table}, but was not told where that lies")
+        return f"{self.inputs.tables}/{table}.parquet"
 
     def files(self) -> DataFrame:
         """The copy of all files."""
+        if self.inputs.note_folders:
+            return read_note_folders(self.spark, self.inputs.note_folders)
         return self._read("note_files", schemas.NOTE_FILES)
 
     def files_as_stored(self) -> DataFrame:
-        """The copy of all files with whatever schema it was written with, for checking it."""
+        """The file table with whatever schema it was written with, for checking it."""
         return self.spark.read.parquet(escape_glob(self.path("note_files")))
 
     def history(self) -> DataFrame:
@@ -56,7 +85,10 @@ class Dataset:
         return self._read("note_changes", schemas.NOTE_CHANGES)
 
     def folders(self) -> DataFrame:
-        """The vault and folder of each collection."""
+        """The vault and folder of each collection. Real note folders make up vault 1."""
+        if roots := self.inputs.note_folders:
+            columns = [list(roots), [1] * len(roots), list(roots.values())]
+            return self.spark.createDataFrame(pa.table(columns, schemas.NOTE_FOLDERS.names))
         return self._read("note_folders", schemas.NOTE_FOLDERS)
 
     def history_stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -71,7 +103,9 @@ class Dataset:
 
     @cached_property
     def types_by_rank(self) -> dict[int, str]:
-        """The configured note types, keyed and ordered by rank."""
+        """The note types keyed and ordered by rank: as given, as stored, or else the defaults."""
+        if self.inputs.note_types or self.inputs.tables is None:
+            return dict(enumerate(self.inputs.note_types or NOTE_TYPES, start=1))
         table = self._read("note_types", schemas.NOTE_TYPES)
         rows = table.take(MAX_NOTE_TYPES + 1)
         if len(rows) > MAX_NOTE_TYPES:

@@ -31,6 +31,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def escape_glob(path: str) -> str:
     """Protect a path from Spark's readers, which take brackets, stars and the like as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -17,20 +17,52 @@ from notegauge.sources.parquet import empty_table, read_parquet
 _VERSION = "_version"
 _DELETED = "_deleted"
 
+# What a folder holds: one version's changes, all changes since the base, or the whole table.
+_CHANGES, _MERGED, _FULL = "changes", "merged", "full"
+
+# The whole table is written again once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class _Folder(NamedTuple):
     version: int
-    is_full: bool
+    kind: str
     path: str
 
 
+def _complete_folders(spark: SparkSession, path: str) -> list[_Folder]:
+    """The folders that Spark has finished writing, oldest first."""
+    markers = filesystem.glob(spark, f"{filesystem.escape_glob(path)}/*/_SUCCESS")
+    pattern = rf"(.*/({_CHANGES}|{_MERGED}|{_FULL})-(\d+)-\w+)/_SUCCESS"
+    names = (re.fullmatch(pattern, marker) for marker in markers)
+    folders = (_Folder(int(name[3]), name[2], name[1]) for name in names if name)
+    return sorted(folders, key=lambda folder: (folder.version, folder.kind != _CHANGES))
+
+
+def _since_last(kind: str, folders: list[_Folder]) -> list[_Folder]:
+    return folders[max((i for i, f in enumerate(folders) if f.kind == kind), default=0) :]
+
+
+def _live_among(folders: list[_Folder]) -> list[_Folder]:
+    """The base, which is the newest full copy or else the first version, and the changes since."""
+    current = _since_last(_FULL, folders)
+    return current[:1] + _since_last(_MERGED, current[1:])
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a ``KeyedTable`` that nothing reads any more, for its owner to expire."""
+    folders = _complete_folders(spark, path)
+    live = _live_among(folders)
+    return [f.path for f in folders if f not in live and f.version < live[-1].version]
+
+
 class KeyedTable:
     """A table with one row per key, changed in numbered versions.
 
     A version is a folder ``changes-<n>-<attempt>`` holding only the rows it touches, so an upsert
     costs what it changes and not what the table holds. Reading takes each key's newest row. Every
-    ``compact_every`` versions the whole table is written as ``full-<n>-<attempt>``, and reading
-    starts there. Nothing is ever overwritten or removed.
+    ``compact_every`` versions the changes are merged into one folder, and only when they have grown
+    large is the whole table written again. Nothing is ever overwritten or removed.
 
     A folder counts once Spark has put its success marker in it, and a version that counts is never
     written again. A job that numbers versions by its batches can thus repeat a batch after a stop
@@ -54,7 +86,7 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 for a table never written."""
-        return max((folder.version for folder in self._complete()), default=-1) + 1
+        return max((folder.version for folder in self._live()), default=-1) + 1
 
     def read(self) -> DataFrame:
         """The current rows.
@@ -82,7 +114,8 @@ class KeyedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version inserted or updated."""
-        written = [f for f in self._complete() if f.version == version and not f.is_full]
+        folders = _complete_folders(self.spark, self.path)
+        written = [f for f in folders if f.version == version and f.kind == _CHANGES]
         return self._present(self._scan(written))
 
     def upsert(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> None:
@@ -95,9 +128,9 @@ class KeyedTable:
         live = self._live()
         if live and live[-1].version >= version:
             return
-        self._write(rows, "changes", version, delete_if)
+        self._write(rows, _CHANGES, version, delete_if)
         if len(live) >= self.compact_every:
-            self._write(self.read(), "full", version)
+            self._compact(version)
 
     def add(self, amounts: DataFrame, version: int) -> None:
         """Add ``amounts``, any number of rows per key, to the stored values, as ``version``."""
@@ -109,21 +142,16 @@ class KeyedTable:
         )
         self.upsert(sums, version)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that nothing reads any more. They are left for the table's owner to expire."""
-        live = self._live()
-        return [folder.path for folder in self._complete() if folder.version < live[0].version]
-
-    def _complete(self) -> list[_Folder]:
-        """The folders that count, oldest first."""
-        markers = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/*/_SUCCESS")
-        names = (re.fullmatch(r"(.*/(changes|full)-(\d+)-\w+)/_SUCCESS", path) for path in markers)
-        return sorted(_Folder(int(name[3]), name[2] == "full", name[1]) for name in names if name)
+    def _compact(self, version: int) -> None:
+        base, *later = self._live()
+        changed_bytes = sum(filesystem.size_in_bytes(self.spark, folder.path) for folder in later)
+        if changed_bytes >= _REWRITE_SHARE * filesystem.size_in_bytes(self.spark, base.path):
+            self._write(self.read(), _FULL, version)
+        else:
+            self._write(self._newest(self._scan(later)), _MERGED, version, F.col(_DELETED))
 
     def _live(self) -> list[_Folder]:
-        """The newest full copy, if there is one, and all that came after it."""
-        folders = self._complete()
-        return folders[max((i for i, f in enumerate(folders) if f.is_full), default=0) :]
+        return _live_among(_complete_folders(self.spark, self.path))
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = StructType(list(self._schema))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from notegauge.functions.paths import decode_path, encode_path
 from notegauge.sources import filesystem
+from notegauge.sources.parquet import fill_cluster
 
 _SCAN_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -101,4 +102,5 @@ def write_collection_trees(files: DataFrame, parent: str) -> None:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"files": [len(paths)]})
 
-    placed.mapInArrow(write_files, "files long").write.format("noop").mode("append").save()
+    written = fill_cluster(placed).mapInArrow(write_files, "files long")
+    written.write.format("noop").mode("append").save()

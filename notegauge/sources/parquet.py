@@ -14,6 +14,16 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*map(escape_glob, paths)).select(schema.names)
 
 
+def fill_cluster(scanned: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores, ahead of work that costs far more than a shuffle.
+
+    Parquet splits only between row groups, so a small table may be read by one or two tasks. A
+    scan with more splits than the cluster has cores is left as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() > cores else scanned.repartition(cores)
+
+
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a table that must not exist yet, and return a frame that reads it."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)

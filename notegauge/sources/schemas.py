@@ -34,6 +34,16 @@ NOTE_HISTORY = (
     .add("tags", ArrayType(StringType()))
 )
 
+# The compacted history: each version of a note once, with the range of dates that it held for and
+# the number of equal rows on each of them, and the dates on which each collection was measured.
+NOTE_VERSIONS = (
+    StructType([field for field in NOTE_HISTORY if field.name != "snapshot_date"])
+    .add("valid_from", DateType(), nullable=False)
+    .add("valid_to", DateType(), nullable=False)
+    .add("copies", LongType(), nullable=False)
+)
+STORED_DATES = StructType([NOTE_HISTORY["collection_id"], NOTE_HISTORY["snapshot_date"]])
+
 # The older form of the history: a table of its own for each folder, in year and month partitions.
 FOLDER_HISTORY = (
     StructType()

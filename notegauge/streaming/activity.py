@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from notegauge.functions.dates import hour_start, minutes
+from notegauge.settings import LATE_AFTER_MINUTES
 from notegauge.sources.keyed_table import KeyedTable
 from notegauge.streaming.job import StreamJob
 
@@ -14,7 +15,9 @@ from notegauge.streaming.job import StreamJob
 class HourlyActivity(StreamJob):
     """Counts each hour's saves, deletes, distinct files, and changes that were synced late."""
 
-    def __init__(self, spark: SparkSession, path: str, late_after_minutes: int = 10) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, late_after_minutes: int = LATE_AFTER_MINUTES
+    ) -> None:
         super().__init__(spark, path)
         self._late_after_minutes = late_after_minutes
         self._hours = KeyedTable(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,36 +43,43 @@ class ReadingHoursPerDay(StreamJob):
 class TagGains(StreamJob):
     """Keeps every tag's gain over the seven days before ``run_date``.
 
-    Spark's state holds the daily totals. Gains are worked out anew only for the tags whose totals
-    a batch has moved.
+    Rows are only ever added, so a day that a later one has displaced never matters again. The two
+    totals that a gain compares are therefore all the state a tag needs; they are stored with it.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_date: date) -> None:
         super().__init__(spark, path)
         self._run_date = run_date
-        self._daily = KeyedTable(
-            spark,
-            f"{path}/daily",
-            "collection_id long, tag string, snapshot_date date, total_words long",
-            ["collection_id", "tag", "snapshot_date"],
-        )
         self._gains = KeyedTable(
             spark,
             f"{path}/gains",
-            "collection_id long, tag string, last_date date, gain long",
+            "collection_id long, tag string, base_date date, base_words long,"
+            " last_date date, last_words long, gain long",
             ["collection_id", "tag"],
         )
 
     def read(self) -> DataFrame:
         """One row per collection and tag seen in the last seven days."""
-        return self._gains.read()
+        seen_lately = self._gains.read().filter(F.col("gain").isNotNull())
+        return seen_lately.select(*self._gains.keys, "last_date", "gain")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        daily = gains.tag_words_by_day(source, self._run_date)
-        return daily.writeStream.outputMode("update").foreachBatch(self._apply)
-
-    def _apply(self, moved_totals: DataFrame, batch_id: int) -> None:
-        self._daily.upsert(moved_totals, batch_id)
-        moved_tags = self._daily.written_in(batch_id).select(self._gains.keys)
-        daily = self._daily.lookup(moved_tags)
-        self._gains.upsert(gains.tag_gains(daily, self._run_date), batch_id)
+        records = gains.recent_tag_records(source, self._run_date)
+        lowered = records.select(*SNAPSHOT, F.lower("tag").alias("tag"), "word_count")
+        return lowered.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
+        """Work out the gains of the batch's tags from its records and their stored totals."""
+        keys = self._gains.keys
+        totals = [_as_record("base_date", "base_words"), _as_record("last_date", "last_words")]
+        remembered = (
+            self._gains.lookup(records.select(keys).distinct())
+            .select(*keys, F.inline(F.array_distinct(F.array(totals))))
+            .filter(F.col("snapshot_date").isNotNull())
+        )
+        daily = gains.tag_words(records.unionByName(remembered))
+        self._gains.upsert(gains.compared_totals(daily, self._run_date), batch_id)
+
+
+def _as_record(day: str, words: str) -> Column:
+    return F.struct(F.col(day).alias("snapshot_date"), F.col(words).alias("word_count"))

@@ -111,6 +111,7 @@ class WordsWritten(StreamJob):
             version,
         )
         before = F.col("booked_before")
-        entries = F.array(_amounts(F.col("delta"), 1), F.when(before.isNotNull(), _amounts(before, -1)))
+        taken_back = F.when(before.isNotNull(), _amounts(before, -1))
+        entries = F.array(_amounts(F.col("delta"), 1), taken_back)
         amounts = self._bookings.written_in(version).select(*self._days.keys, F.inline(entries))
         self._days.add(amounts, version)

@@ -56,8 +56,8 @@ def _path(random: Random, collection: int) -> str:
 
 def _moment(random: Random) -> datetime:
     """Mostly on the half hour in the week after the run; else in a daylight saving gap, or 1969."""
-    start = random.choice([datetime(2024, 1, 15)] * 8 + [datetime(2023, 3, 12), datetime(1969, 12, 31)])
-    return start + timedelta(
+    starts = [datetime(2024, 1, 15)] * 8 + [datetime(2023, 3, 12), datetime(1969, 12, 31)]
+    return random.choice(starts) + timedelta(
         days=random.choice([0, 0, 0, 1, 1, 3, 7]),
         minutes=30 * random.randrange(8),
         microseconds=random.choice([0, 0, 0, 1, -1]),
@@ -70,7 +70,10 @@ def _changes(random: Random, paths: list[str]) -> list[tuple]:
     for change_id in random.sample(range(-20, 500), 160):
         changed_at, is_delete = _moment(random), random.random() < 0.2
         delay = timedelta(seconds=random.choice([-5, 0, 600, 601]))
-        received_at = changed_at + delay if changed_at.day == 16 else datetime(2024, 1, random.choice([15, 18]))
+        if changed_at.day == 16:
+            received_at = changed_at + delay
+        else:
+            received_at = datetime(2024, 1, random.choice([15, 18]))
         body = None if is_delete else _body(random)
         row = (change_id, random.choice(_COLLECTIONS), random.choice(busy), is_delete, body)
         rows += [(*row, changed_at, received_at)] * random.choice([1, 1, 1, 2])

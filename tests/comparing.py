@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import io
 import math
 from contextlib import redirect_stdout
@@ -12,9 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from notegauge.queries.catalog import QUERIES
+
 TABLES = ("note_files", "note_history", "note_changes", "note_folders", "note_types")
 
 
+def statement_of(name: str) -> str | None:
+    """The SQL that lies beside the named query, if its result can be stated exactly."""
+    module = f"{QUERIES[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB with the tables of a folder as views."""
     with duckdb.connect() as connection:

@@ -12,7 +12,9 @@ from notegauge.queries import daily, daily_sql
 from tests.building import frame
 from tests.comparing import rows_of, run_sql
 
-STACKED = "collection_id long, report string, item string, amount double, label string, color string"
+STACKED = (
+    "collection_id long, report string, item string, amount double, label string, color string"
+)
 
 
 def bars_of(svg: str) -> list[ElementTree.Element]:

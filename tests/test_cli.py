@@ -9,7 +9,9 @@ from notegauge.cli import build_parser
 from notegauge.plans.file_store import FileStore
 from notegauge.plans.live_totals import LiveTotals
 from notegauge.queries import daily_sql, live_sql, upkeep_sql
+from notegauge.queries.catalog import QUERIES
 from notegauge.sources.history_table import HistoryTable
+from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.schemas import FOLDER_HISTORY
 from notegauge.streaming.history import TagGains
 from tests.building import BOOKS, RUN_DATE, days_ago, frame
@@ -41,14 +43,16 @@ def test_an_older_history_is_migrated_and_continued(spark, run, tmp_path):
     )
 
     assert spark.table("vault.continued").count() == 2
-    assert_rows(spark.read.parquet(f"{tmp_path}/reports/tag_gain").select("tag", "gain"), [("x", 3)])
+    gains = spark.read.parquet(f"{tmp_path}/reports/tag_gain")
+    assert_rows(gains.select("tag", "gain"), [("x", 3)])
     charts = [path.name for path in (tmp_path / "charts/1").iterdir()]
     assert len(charts) == 6 and all(name.endswith("_for_my_pages.svg") for name in charts)
 
 
 def test_a_dry_run_over_tables(run, awkward_dir, tmp_path):
-    run("daily", "--data", awkward_dir, "--history", tmp_path / "h", "--reports", tmp_path, "--no-save")
-    assert len(list(tmp_path.iterdir())) == 6 and not (tmp_path / "h").exists()
+    history = tmp_path / "history"
+    run("daily", "--data", awkward_dir, "--history", history, "--reports", tmp_path, "--no-save")
+    assert len(list(tmp_path.iterdir())) == 6 and not history.exists()
 
 
 def test_a_query_is_shown_or_written(spark, run, awkward_dir, tmp_path, capsys):
@@ -60,6 +64,56 @@ def test_a_query_is_shown_or_written(spark, run, awkward_dir, tmp_path, capsys):
         run("query", "metrics_by_tag", "--data", awkward_dir, "--run-date", RUN_DATE)
 
 
+def test_reports_run_on_real_folders_and_on_an_archive_of_them(spark, run, tmp_path):
+    pages, archive = tmp_path / "pages", tmp_path / "archive"
+    (pages / "Soups").mkdir(parents=True)
+    (pages / "Soups/a.md").write_text("- Tags:: #recipe, #x")
+    notes = [f"--folder=7={pages}", "--note-type=Recipe"]
+
+    def report(name, *options):
+        run("query", name, *options, "--output", tmp_path / name)
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert_rows(report("misspelt_note_types", *notes), [(7, "recipe", "Recipe", 1, 1)])
+    assert_rows(
+        report("reading_hours_by_subfolder", *notes),
+        [(7, "/", 0, 0, 1, 0.0), (7, "/Soups", 1, 1, 1, 0.0)],
+    )
+    for day in (days_ago(3), days_ago(1), days_ago(1)):
+        run("archive", *notes, "--history", archive, "--run-date", day)
+    assert HistoryTable(spark, str(archive)).read().count() == 2
+    assert_rows(
+        report("snapshot_gaps", "--history", archive, "--run-date", RUN_DATE),
+        [(7, days_ago(2), days_ago(2), 1, False)],
+    )
+
+
+def test_a_query_names_the_input_that_it_lacks(run, tmp_path):
+    with pytest.raises(SystemExit, match="reads note_history"):
+        run("query", "snapshot_gaps", f"--folder=1={tmp_path}")
+
+
+def test_two_folders_cannot_share_a_collection_id(run, tmp_path):
+    with pytest.raises(SystemExit, match="id of its own"):
+        run("query", "note_metrics", f"--folder=1={tmp_path}/a", f"--folder=1={tmp_path}/b")
+
+
+def test_the_help_describes_every_report(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in QUERIES.items())
+
+
+def test_superseded_folders_are_listed_and_left_in_place(spark, run, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], compact_every=1)
+    for version in range(2):
+        table.upsert(spark.range(1), version)
+    run("superseded", "--table", tmp_path)
+    (first_version,) = tmp_path.glob("changes-0-*")
+    assert capsys.readouterr().out.split() == [f"file:{first_version}"]
+
+
 def test_the_commands_that_keep_state(spark, run, awkward_dir, tmp_path):
     run("merge", "--data", awkward_dir, "--state", tmp_path / "files")
     merged = FileStore(spark, f"{tmp_path}/files").read()
@@ -81,8 +135,14 @@ def test_the_commands_that_write_files_and_history(spark, run, awkward_dir, tmp_
     assert (tmp_path / "checked/verdict=accepted").is_dir() and (tmp_path / "trees/1").is_dir()
 
     history = tmp_path / "history"
-    run("backfill", "--data", awkward_dir, "--history", history, "--first", RUN_DATE, "--last", RUN_DATE)
-    edits = [["drop-duplicates"], ["clean-tags"], ["add-type", "--tag=a"], ["thin", f"--totals={tmp_path}/t"]]
+    one_day = ["--first", RUN_DATE, "--last", RUN_DATE]
+    run("backfill", "--data", awkward_dir, "--history", history, *one_day)
+    edits = [
+        ["drop-duplicates"],
+        ["clean-tags"],
+        ["add-type", "--tag=a"],
+        ["thin", f"--totals={tmp_path}/t"],
+    ]
     for edit in edits:
         run("rewrite", *edit, "--source", history, "--target", tmp_path / edit[0])
         assert not HistoryTable(spark, str(tmp_path / edit[0])).read().isEmpty()

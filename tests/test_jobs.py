@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from notegauge.operators import evolution, gains
+from notegauge.operators import gains
 from notegauge.operators.measure import is_note
 from notegauge.plans import daily_run, maintenance
 from notegauge.plans.backfill import backfill_history
@@ -86,7 +86,7 @@ def test_a_daily_run_can_be_repeated_after_a_stop(spark, data, tmp_path, target)
     saved = rows_of(target.read())
     for _ in range(2):
         reports = daily_run.stack_reports(daily_run.run_daily_stats(*arguments))
-        assert_matches_sql(reports, daily_sql.DAILY_STATS_RUN, data.folder)
+        assert_matches_sql(reports, daily_sql.DAILY_STATS_RUN, data.inputs.tables)
         assert_rows(target.read(), saved)
 
 
@@ -168,10 +168,10 @@ def test_promoting_a_tag_twice_equals_once(spark, source, tmp_path, target):
     assert not again.read().filter(F.col("note_type") == "inbox").isEmpty()
 
 
-def test_intervals_give_the_history_back(spark, source, tmp_path):
-    versions = maintenance.compact_to_intervals(source, str(tmp_path))
-    restored = evolution.from_intervals(versions, spark.read.parquet(f"{tmp_path}/dates"))
-    assert_rows(restored, rows_of(source.read()))
+def test_intervals_give_the_history_back(source, tmp_path, target):
+    maintenance.compact_to_intervals(source, str(tmp_path / "compacted"))
+    maintenance.expand_intervals(str(tmp_path / "compacted"), target)
+    assert_rows(target.read(), rows_of(source.read()))
 
 
 def test_thinning_again_loses_no_rows_totals_or_gains(spark, source, tmp_path, target):
@@ -205,7 +205,7 @@ def test_merges_in_any_order_and_number_leave_the_newest_bodies(spark, data, tmp
         store.merge(data.changes().filter(part))
     store.start_from(data.files())
     newest = f"WITH {VERSIONS} SELECT * EXCLUDE (is_delete) FROM merged_files"
-    assert_matches_sql(store.read(), newest, data.folder)
+    assert_matches_sql(store.read(), newest, data.inputs.tables)
 
 
 @pytest.mark.parametrize("writes_before_stop", [0, 1, 2, 3])
@@ -218,7 +218,8 @@ def test_a_stopped_refresh_applies_no_batch_twice(spark, data, tmp_path, writes_
     resumed.start_from(data.files())
     resumed.apply_by_day(data.changes())
     assert resumed.apply_by_day(data.changes()) == []
-    assert_matches_sql(resumed.read(), upkeep_sql.TAG_TOTALS_INCREMENTAL_REFRESH, data.folder)
+    statement = upkeep_sql.TAG_TOTALS_INCREMENTAL_REFRESH
+    assert_matches_sql(resumed.read(), statement, data.inputs.tables)
 
 
 def test_a_refresh_day_by_day_equals_one_that_catches_up(spark, data, tmp_path):
@@ -228,7 +229,7 @@ def test_a_refresh_day_by_day_equals_one_that_catches_up(spark, data, tmp_path):
     totals.start_from(data.files())
     applied = [totals.apply_by_day(data.changes(), before=days_ago(-n)) for n in range(1, 5)]
     assert applied == [[20240115], [20240116], [], [20240118]]
-    assert_matches_sql(totals.read(), upkeep_sql.TAG_TOTALS_INCREMENTAL_REFRESH, data.folder)
+    assert_matches_sql(totals.read(), upkeep_sql.TAG_TOTALS_INCREMENTAL_REFRESH, data.inputs.tables)
 
 
 def test_a_refresh_deletes_emptied_totals_and_ignores_a_late_older_save(spark, tmp_path):
@@ -237,7 +238,8 @@ def test_a_refresh_deletes_emptied_totals_and_ignores_a_late_older_save(spark, t
         (1, 1, "/a", False, "- Tags:: #late", datetime(2024, 1, 16, 8), datetime(2024, 1, 17)),
         (3, 1, "/a", False, "- Tags:: #back", datetime(2024, 1, 18), datetime(2024, 1, 18)),
     ]
-    changes, totals = frame(spark, deliveries, NOTE_CHANGES), LiveTotals(spark, str(tmp_path), "tag")
+    changes = frame(spark, deliveries, NOTE_CHANGES)
+    totals = LiveTotals(spark, str(tmp_path), "tag")
     totals.start_from(files_frame(spark, {"/a": "- Tags:: #first"}))
     assert_rows(totals.read(), [(1, "first", 1, 3, 0.0)])
     assert totals.apply_by_day(changes, before=date(2024, 1, 18)) == [20240116, 20240117]

@@ -107,7 +107,8 @@ def test_planted_topics_are_found(spark):
 @pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"])
 def test_topics_cover_every_note_once(spark, request, data_dir):
     folder = request.getfixturevalue(data_dir)
-    notes, topics = summaries_of(spark, folder), models.note_topic_discovery(spark, folder).collect()
+    notes = summaries_of(spark, folder)
+    topics = models.note_topic_discovery(spark, folder).collect()
     assert len({topic.topic for topic in topics}) == len(topics)
     assert sum(topic.notes for topic in topics) == len(notes)
     assert sum(topic.untagged_notes for topic in topics) == sum(not note.tags for note in notes)

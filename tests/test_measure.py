@@ -57,6 +57,11 @@ def test_tag_lines_are_split_and_cleaned(spark):
     assert_maps(spark, tags.parse_tag_line, cases)
 
 
+def test_a_tag_line_with_a_million_blanks_in_a_row_is_parsed(spark):
+    blanks = " " * 1_000_000
+    assert_maps(spark, tags.parse_tag_line, {f"- Tags::{blanks}#a{blanks},{blanks}#b": ["a", "b"]})
+
+
 def test_the_fast_cleaning_agrees_with_the_plain_one(spark):
     written = [("".join(signs),) for n in range(6) for signs in product("a[]# .,", repeat=n)]
     tag = F.col("tag")

@@ -44,8 +44,9 @@ def test_several_folders_are_read_in_one_run(spark, tmp_path):
     )
     lay_out(imported, {"one note.md": b"a"})
     files = read_note_folders(spark, {1: str(own), 2**40: f"{imported}/"})
+    metrics = note_metrics(files, RUN_DATE)
     assert_rows(
-        note_metrics(files, RUN_DATE).select("collection_id", "file_path", "filename", "word_count"),
+        metrics.select("collection_id", "file_path", "filename", "word_count"),
         [
             (1, "/one%20note.md", "one note.md", 2),
             (1, "/deep/er/one%20note.md", "one note.md", 3),

@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
-
 import pytest
 
-from notegauge.cli import QUERIES
-from tests.comparing import assert_matches_sql
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
+from notegauge.queries.catalog import QUERIES
+from tests.comparing import assert_matches_sql, statement_of
 
 EXACT = [name for name in QUERIES if statement_of(name)]
 

@@ -42,7 +42,9 @@ def forget_last_commit(state: Path) -> None:
 
 
 @pytest.mark.parametrize("job_class", STATEMENTS, ids=lambda job_class: job_class.__name__)
-def test_batches_stops_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_path, job_class):
+def test_batches_stops_and_replays_do_not_change_the_result(
+    spark, awkward_dir, tmp_path, job_class
+):
     data, state, inbox = Dataset(spark, awkward_dir), tmp_path / "state", tmp_path / "inbox"
     table = "note_history" if job_class in (ReadingHoursPerDay, TagGains) else "note_changes"
     more = {MetricsByType: [data.files()], WordsWritten: [data.files()], TagGains: [RUN_DATE]}
@@ -80,7 +82,8 @@ def feed(job, inbox: Path, saves: list[tuple[int, str, str, timedelta]]):
 
 
 def test_a_late_change_joins_two_sessions(spark, tmp_path):
-    job, inbox, hour = EditingSessions(spark, f"{tmp_path}/state"), tmp_path / "in", timedelta(hours=1)
+    job = EditingSessions(spark, f"{tmp_path}/state")
+    inbox, hour = tmp_path / "in", timedelta(hours=1)
     apart = feed(job, inbox, [(1, "/a", "x", 0 * hour), (2, "/a", "x", hour)])
     assert_rows(apart, [(1, NOON, NOON, 1, 0, 1), (1, NOON + hour, NOON + hour, 1, 0, 1)])
     joined = feed(job, inbox, [(3, "/b", "x", hour / 2)])

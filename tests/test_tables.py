@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from notegauge.sources import scratch
 from notegauge.sources.dataset import MAX_NOTE_TYPES, Dataset
 from notegauge.sources.history_table import HistoryTable, MonthlyArchive
-from notegauge.sources.keyed_table import KeyedTable
+from notegauge.sources.keyed_table import KeyedTable, superseded_folders
 from notegauge.sources.schemas import NOTE_HISTORY, SchemaError
 from tests.building import (
     RUN_DATE,
@@ -66,7 +66,8 @@ def test_an_interrupted_save_changes_nothing_and_can_be_repeated(spark, history)
 
 def test_rows_of_another_schema_are_refused(spark, history):
     wrong = history_frame(spark, FRESH).withColumn("word_count", F.lit("3")).drop("tags")
-    with pytest.raises(SchemaError, match="word_count should be int but is string; tags .* missing"):
+    problems = "word_count should be int but is string; tags .* missing"
+    with pytest.raises(SchemaError, match=problems):
         history.write(wrong)
 
 
@@ -115,12 +116,27 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
         expected = {name: amount for name, amount in (expected | batch).items() if amount != 0}
         assert_rows(table.read(), list(expected.items()))
     assert_rows(table.lookup(frame(spark, [("a",), ("a",), ("z",)], "name string")), [("a", 5)])
-    superseded = table.superseded_folders()
+    superseded = superseded_folders(spark, table.path)
     assert any("/changes-0-" in folder for folder in superseded)
     names = [folder.rpartition("/")[2] for folder in superseded]
     assert not any(f"/{name}/" in file for name in names for file in table.read().inputFiles())
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], compact_every=2)
+    expected = {str(number): number for number in range(1, 20_000)}
+    table.upsert(frame(spark, list(expected.items()), COUNTS), 0)
+    for version, batch in enumerate([{"1": 0}, {"2": -2}, {"3": 0}, {"1": -1}], start=1):
+        rows = frame(spark, list(batch.items()), COUNTS)
+        table.upsert(rows, version, delete_if=F.col("amount") == 0)
+        expected = {name: amount for name, amount in (expected | batch).items() if amount != 0}
+    assert_rows(table.read(), list(expected.items()))
+    read_from = {file.split("/")[-2].rpartition("-")[0] for file in table.read().inputFiles()}
+    assert read_from == {"changes-0", "merged-4"}
+    expirable = " ".join(superseded_folders(spark, table.path))
+    assert "merged-3" in expirable and "changes-0" not in expirable and "changes-4" not in expirable
+
+
 def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"])
     amounts = frame(spark, [("a", 1)] * 40, COUNTS)

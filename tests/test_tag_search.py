@@ -94,7 +94,10 @@ def test_notes_with_very_many_tags_count_in_full(spark):
 def test_the_threshold_of_frequent_sets_grows_with_the_notes(spark):
     lists = long_tag_lists() + [["alone"]] * 1992 + [[]] * 50
     counts = Counter(
-        subset for tags in lists for size in (2, 3, 4) for subset in combinations(sorted(tags), size)
+        subset
+        for tags in lists
+        for size in (2, 3, 4)
+        for subset in combinations(sorted(tags), size)
     )
     expected = [(list(s), len(s), notes, notes / 2000) for s, notes in counts.items() if notes >= 4]
     assert {len(row[0]) for row in expected} == {2, 3, 4}
