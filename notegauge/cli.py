@@ -73,7 +73,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     data = Dataset(spark, _inputs(args))
     reports = run_daily_stats(
         spark,
-        data.files(),
+        FileStore(spark, args.store) if args.store else data.files(),
         args.history,
         args.reports,
         args.run_date,
@@ -105,6 +105,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result = query(spark, _inputs(args), **options)
     except MissingInput as missing:
         raise SystemExit(f"{args.name}: {missing}") from missing
+    if args.sort_by:
+        result = result.orderBy(args.sort_by, ascending=not args.descending)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -221,11 +223,14 @@ def _add_query_options(parser: ArgumentParser) -> None:
     for name in ("history", "output"):
         parser.add_argument(f"--{name}", metavar="PATH", help=_PATH_HELP[name])
     parser.add_argument("--run-date", help="default: today", **_DATE)
+    parser.add_argument("--sort-by", action="append", metavar="COLUMN", help="repeatable")
+    parser.add_argument("--descending", action="store_true", help="sort from the highest down")
 
 
 def _add_daily_options(parser: ArgumentParser) -> None:
     _add_notes(parser)
     _add_run_date(parser)
+    parser.add_argument("--store", metavar="PATH", help="take the files from the state of merge")
     parser.add_argument("--words-per-minute", type=int, default=WORDS_PER_MINUTE)
     parser.add_argument("--no-save", dest="save", action="store_false", help="dry run")
     parser.add_argument("--charts", metavar="PATH", help="also draw the reports as SVG files here")

@@ -16,6 +16,7 @@ from notegauge.operators import gains, reports
 from notegauge.operators.charts import draw_charts
 from notegauge.operators.inventory import collection_names
 from notegauge.operators.measure import note_metrics
+from notegauge.plans.file_store import FileStore
 from notegauge.settings import NOTE_TYPES, WORDS_PER_MINUTE
 from notegauge.sources.history_table import HistoryTable, MonthlyArchive
 from notegauge.sources.note_folders import read_note_folders, write_collection_trees
@@ -23,6 +24,8 @@ from notegauge.sources.parquet import read_parquet
 from notegauge.sources.schemas import NOTE_FILES, require_columns
 from notegauge.sources.scratch import materialize
 
+Notes = DataFrame | FileStore | Mapping[int, str]
+
 # The six reports, each with the column that names its items and the one that holds their amounts.
 REPORT_COLUMNS = {
     "type_hours": ("note_type", "reading_hours"),
@@ -36,7 +39,7 @@ REPORT_COLUMNS = {
 
 def run_daily_stats(
     spark: SparkSession,
-    notes: DataFrame | Mapping[int, str],
+    notes: Notes,
     history_path: str,
     reports_path: str,
     run_date: date,
@@ -47,16 +50,15 @@ def run_daily_stats(
 ) -> dict[str, DataFrame]:
     """Run the job for all collections at once and return the written reports by name.
 
-    ``notes`` is a file table, or a mapping from collection ids to note folders. The texts are read
-    once. With ``save`` the snapshot replaces the run date in the history before the reports read
-    it; without, the history is left as it is and need not exist.
+    ``notes`` is a file table, a file store, or a mapping from collection ids to note folders. The
+    texts are read once. With ``save`` the snapshot replaces the run date in the history, which is
+    created if it is missing, before the reports read it. Without, the history is left as it is and
+    need not exist.
 
     Each report goes to ``<reports_path>/<name>/run_date=<date>``. Every write replaces what an
     earlier attempt left, so the way to recover from a stop is to run the same date again.
     """
-    if isinstance(notes, Mapping):
-        notes = read_note_folders(spark, notes)
-    metrics = note_metrics(require_columns(notes, NOTE_FILES), run_date, note_types)
+    metrics = _measure(spark, notes, run_date, note_types)
     table = HistoryTable(spark, history_path)
     if save:
         table.replace_dates(metrics, [run_date])
@@ -69,6 +71,17 @@ def run_daily_stats(
     return _write_reports(spark, planned, reports_path, run_date)
 
 
+def _measure(
+    spark: SparkSession, notes: Notes, run_date: date, note_types: Sequence[str]
+) -> DataFrame:
+    def metrics_of(files: DataFrame) -> DataFrame:
+        return note_metrics(require_columns(files, NOTE_FILES), run_date, note_types)
+
+    if isinstance(notes, FileStore):
+        return notes.read(metrics_of)
+    return metrics_of(read_note_folders(spark, notes) if isinstance(notes, Mapping) else notes)
+
+
 def build_reports(
     snapshot: DataFrame,
     history: DataFrame,
@@ -93,13 +106,15 @@ def _write_reports(
 ) -> dict[str, DataFrame]:
     """Write the reports side by side; none of them is large enough to fill a cluster.
 
-    Files are sorted by collection, so that one collection can be picked out without a folder each.
+    Files are sorted by collection, so that one collection can be picked out without a folder each,
+    and then as the charts are: days in order, and bars from the highest down.
     """
 
     def write(name: str) -> DataFrame:
         path = f"{reports_path}/{name}/run_date={run_date.isoformat()}"
-        report = planned[name]
-        report.sortWithinPartitions(*report.columns[:2]).write.mode("overwrite").parquet(path)
+        report, (item, amount) = planned[name], REPORT_COLUMNS[name]
+        order = [item] if name == "daily_hours" else [F.desc(amount), item]
+        report.sortWithinPartitions("collection_id", *order).write.mode("overwrite").parquet(path)
         return read_parquet(spark, report.schema, path)
 
     with ThreadPoolExecutor(len(planned)) as pool:
@@ -140,11 +155,8 @@ def write_charts(named_reports: Mapping[str, DataFrame], folders: DataFrame, pat
 
 
 def archive_snapshot(
-    files: DataFrame,
-    archive: MonthlyArchive,
-    run_date: date,
-    note_types: Sequence[str] = NOTE_TYPES,
+    notes: Notes, archive: MonthlyArchive, run_date: date, note_types: Sequence[str] = NOTE_TYPES
 ) -> None:
     """Measure the notes and append the snapshot to an archive. Repeating a day adds it once."""
-    metrics = note_metrics(require_columns(files, NOTE_FILES), run_date, note_types)
+    metrics = _measure(archive.spark, notes, run_date, note_types)
     archive.append(metrics, load_id=f"run-{run_date.isoformat()}")

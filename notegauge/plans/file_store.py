@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notegauge.operators import versions
-from notegauge.sources.keyed_table import KeyedTable
+from notegauge.sources.keyed_table import KeyedTable, RowStep
 from notegauge.sources.schemas import NOTE_CHANGES, NOTE_FILES, require_columns
 
 _SCHEMA = (
@@ -39,6 +39,17 @@ class FileStore:
         winners = versions.superseding_versions(versions.newest_versions(delivered), stored)
         self._table.upsert(winners, self._table.next_version())
 
-    def read(self) -> DataFrame:
-        """The existing files as a file table, with the ``change_id`` that last wrote each."""
-        return self._table.read().filter(~F.col("is_delete")).drop("is_delete")
+    def read(self, step: RowStep | None = None) -> DataFrame:
+        """The existing files as a file table, with the ``change_id`` that last wrote each.
+
+        Pass whatever measures the texts as ``step``, rather than applying it to the result. Then
+        only its output has to be shuffled to leave out the replaced files.
+        """
+        if self._table.next_version() == 0:
+            raise FileNotFoundError(f"no files have been stored in {self._table.path}")
+
+        def existing(stored: DataFrame) -> DataFrame:
+            files = stored.filter(~F.col("is_delete")).drop("is_delete")
+            return step(files) if step else files
+
+        return self._table.read(existing)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ _CHANGES, _MERGED, _FULL = "changes", "merged", "full"
 # The whole table is written again once its changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
+# A transformation that treats each row on its own and keeps its key.
+RowStep = Callable[[DataFrame], DataFrame]
+
 
 class _Folder(NamedTuple):
     version: int
@@ -88,20 +91,25 @@ class KeyedTable:
         """The number after that of the newest complete version; 0 for a table never written."""
         return max((folder.version for folder in self._live()), default=-1) + 1
 
-    def read(self) -> DataFrame:
-        """The current rows.
+    def read(self, step: RowStep | None = None) -> DataFrame:
+        """The current rows, or what ``step`` makes of them.
 
-        The oldest folder holds most of the table. It only has to lose the keys touched since, so
-        it is not shuffled as long as those are few.
+        The base holds most of the table. It only has to lose the keys touched since, so it is not
+        shuffled as long as those are few. ``step`` comes before that, so if it makes wide rows
+        narrow, the base is never shuffled whole.
         """
+
+        def prepared(stored: DataFrame) -> DataFrame:
+            return step(self._present(stored)) if step else self._present(stored)
+
         live = self._live()
-        base = self._scan(live[:1])
+        base = prepared(self._scan(live[:1]))
         if len(live) <= 1:
-            return self._present(base)
+            return base
         later = self._scan(live[1:])
         same_key = [base[key].eqNullSafe(later[key]) for key in self.keys]
         untouched = base.join(later, same_key, "left_anti")
-        return self._present(untouched).unionByName(self._present(self._newest(later)))
+        return untouched.unionByName(prepared(self._newest(later) if len(live) > 2 else later))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows matching a row of ``wanted``, whose columns are among the keys.

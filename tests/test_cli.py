@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,25 @@ def test_reports_run_on_real_folders_and_on_an_archive_of_them(spark, run, tmp_p
     )
 
 
+def test_a_report_can_be_sorted(spark, run, awkward_dir, tmp_path):
+    by_hours = ["--sort-by", "reading_hours", "--descending"]
+    run("query", "metrics_by_tag", "--data", awkward_dir, *by_hours, "--output", tmp_path / "out")
+    hours = pq.read_table(tmp_path / "out")["reading_hours"].to_pylist()
+    assert hours == sorted(hours, reverse=True) and hours[0] > hours[-1]
+
+
+def test_the_daily_job_measures_the_merged_files(spark, run, awkward_dir, tmp_path):
+    store, history = tmp_path / "files", tmp_path / "history"
+    daily = ["daily", "--data", awkward_dir, "--store", store, "--history", history]
+    with pytest.raises(FileNotFoundError, match="no files have been stored"):
+        run(*daily, "--reports", tmp_path / "reports")
+    run("merge", "--data", awkward_dir, "--state", store)
+    run(*daily, "--reports", tmp_path / "reports")
+    pages = spark.read.parquet(f"{tmp_path}/reports/type_pages").drop("run_date")
+    after_changes = f"SELECT {', '.join(pages.columns)} FROM ({live_sql.STREAM_METRICS_BY_TYPE})"
+    assert_matches_sql(pages, after_changes, awkward_dir)
+
+
 def test_a_query_names_the_input_that_it_lacks(run, tmp_path):
     with pytest.raises(SystemExit, match="reads note_history"):
         run("query", "snapshot_gaps", f"--folder=1={tmp_path}")

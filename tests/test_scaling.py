@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from notegauge.operators import gains, skew
-from notegauge.queries import daily, library, trends, trends_sql
+from notegauge.queries import daily, library, trends, trends_sql, upkeep
 from notegauge.sources.dataset import Dataset
 from notegauge.sources.history_table import HistoryTable
+from notegauge.sources.parquet import fill_cluster
 from tests.building import RUN_DATE
 from tests.comparing import assert_matches_sql, plan_of
 
@@ -39,6 +40,19 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def test_reading_the_merged_files_shuffles_no_text(spark, awkward_dir, settings):
+    settings(NO_BROADCAST)
+    above_shuffles = plan_of(upkeep.note_changes_merge(spark, awkward_dir)).partition("Exchange")[0]
+    assert "SortMergeJoin" in above_shuffles and "body#" not in above_shuffles
+
+
+def test_only_a_narrow_scan_is_dealt_out_to_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = spark.range(9, numPartitions=1), spark.range(9, numPartitions=cores + 1)
+    assert fill_cluster(narrow).rdd.getNumPartitions() == cores
+    assert fill_cluster(wide) is wide
+
+
 def test_gains_read_only_recent_partitions_and_needed_columns(spark, awkward_dir, tmp_path):
     history = HistoryTable(spark, str(tmp_path))
     history.write(Dataset(spark, awkward_dir).history())
