@@ -1,45 +1,66 @@
-"""Topics found in the prose itself, so that notes without tags can be reported on too."""
+"""Topics found in the prose itself, so that notes without tags can be reported on too.
+
+Words of one subject turn up in the same notes, so the subjects are the main directions of the
+note-by-word matrix. A few passes over the notes find those directions (subspace iteration; Halko,
+Martinsson and Tropp, 2011), and a rotation turns them into groups of words (varimax; Rohe and Zeng,
+2023). Only the model, a few numbers per word of a capped vocabulary, ever leaves the executors.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.display import reading_hours
-from notegauge.learning.corpus import commonest_words, note_words
+from notegauge.learning.corpus import commonest_words
+from notegauge.learning.word_matrix import heaviest_column, spread_through_notes
 from notegauge.settings import WORDS_PER_MINUTE
-from notegauge.sources.scratch import materialize, materialize_measured
+from notegauge.sources.scratch import materialize_counted
 
 # A word tells topics apart if it is in at least this many notes, but in no more than this share.
 _MIN_NOTES = 3
 _MAX_SHARE = 0.1
+# Added to the size of every note and word, so that tiny ones do not make topics of their own.
+_PADDING = 20
+# Following more directions than there are topics lets the wanted ones settle within a few passes.
+_SPARE_DIRECTIONS = 10
+_PASSES = 4
+_ROTATIONS = 30
 _KEYWORDS = 8
 
 
-def _without_topic(notes: DataFrame) -> DataFrame:
-    return notes.withColumns({"topic": F.lit(0), "keywords": F.array().cast("array<string>")})
+def _telling_words(notes: DataFrame, total: int, vocabulary_size: int) -> pa.Table:
+    """The vocabulary: each ``word`` with its number of ``notes``. Mere numbers tell nothing."""
+    counts = (
+        notes.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("notes"))
+    )
+    is_telling = F.when(F.col("notes") <= total * _MAX_SHARE, F.col("word").rlike(r"\p{L}"))
+    return commonest_words(counts.filter(is_telling), _MIN_NOTES, vocabulary_size).toArrow()
 
 
-def _keywords(center: np.ndarray, vocabulary: list[str]) -> list[str]:
-    heaviest = np.argsort(-center, kind="stable")[:_KEYWORDS]
-    return [vocabulary[index] for index in heaviest if center[index] > 0]
+def _rotated(directions: np.ndarray) -> np.ndarray:
+    """The same space, turned so that each direction has a few heavy words, all of them positive."""
+    turned = directions
+    for _ in range(_ROTATIONS):
+        left, _, right = np.linalg.svd(directions.T @ turned**3)
+        turned = directions @ (left @ right)
+    return turned * np.sign((turned**3).sum(axis=0))
 
 
-def _telling_words(corpus: DataFrame, vocabulary_size: int) -> DataFrame:
-    """Each ``word`` of the vocabulary with its inverse document frequency as ``weight``."""
-    counts, notes = materialize_measured(
-        note_words(corpus)
-        .groupBy("word")
-        .agg(F.count("*").alias("notes"))
-        .filter(F.col("notes") >= _MIN_NOTES),
-        F.coalesce(F.max("notes"), F.lit(0)),
-    )
-    rare_enough = counts.filter(F.col("notes") <= notes * _MAX_SHARE)
-    weight = F.log((notes + 1) / (F.col("notes") + 1)).alias("weight")
-    return commonest_words(rare_enough, _MIN_NOTES, vocabulary_size).select("word", weight)
+def _topic_loadings(
+    notes: DataFrame, words: pa.Array, scale: np.ndarray, topics: int, seed: int
+) -> np.ndarray:
+    """How much each word belongs to each topic. A few notes may give fewer topics than asked."""
+    basis = np.random.default_rng(seed).normal(size=(len(words), topics + _SPARE_DIRECTIONS))
+    for _ in range(_PASSES):
+        spread = scale * spread_through_notes(notes, words, scale * basis, _PADDING)
+        directions, strengths, _ = np.linalg.svd(spread, full_matrices=False)
+        basis = directions[:, ~np.isclose(strengths / strengths[0], 0)]
+    return _rotated(basis[:, :topics])
 
 
 def assign_topics(
@@ -47,34 +68,23 @@ def assign_topics(
 ) -> DataFrame:
     """The notes, each with a ``topic`` number from 1 and that topic's ``keywords``.
 
-    Notes are clustered by the cosine of their IDF-weighted words (spherical k-means), which suits
-    short texts on one subject each. A note without any telling word gets topic 0. The model has at
-    most ``topics`` times ``vocabulary_size`` numbers.
+    Every text is split into words once. A note without any telling word gets topic 0.
     """
-    columns = [name for name in corpus.columns if name != "words"]
-    telling = _telling_words(corpus, vocabulary_size)
-    weights = dict(telling.collect())
-    if not weights:
-        return _without_topic(corpus.select(columns))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="present", vocabSize=len(weights)).fit(
-        telling.select(F.array("word").alias("words"))
-    )
-    vocabulary = vectorizer.vocabulary
-    weighting = ElementwiseProduct(
-        scalingVec=[weights[word] for word in vocabulary], inputCol="present", outputCol="features"
-    )
-    weighted = weighting.transform(vectorizer.transform(corpus))
-    notes = materialize(weighted.select(*columns, "features"))
-    is_telling = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    vectors = notes.filter(is_telling)
-    model = KMeans(k=topics, distanceMeasure="cosine", initMode="random", seed=seed).fit(vectors)
-
-    keywords = F.lit([_keywords(center, vocabulary) for center in model.clusterCenters()])
-    cluster = F.col("prediction")
+    notes, total = materialize_counted(corpus)
+    vocabulary = _telling_words(notes, total, vocabulary_size)
+    topic, keywords = F.lit(0), [[]]
+    if len(vocabulary):
+        words = vocabulary["word"].combine_chunks()
+        scale = 1 / np.sqrt(vocabulary["notes"].to_numpy()[:, np.newaxis] + _PADDING)
+        loadings = _topic_loadings(notes, words, scale, topics, seed)
+        topic = heaviest_column(F.col("words"), words, scale * loadings)
+        heaviest_words = np.argsort(-loadings.T, kind="stable")[:, :_KEYWORDS]
+        keywords += [words.take(positions).to_pylist() for positions in heaviest_words]
+    keywords_by_topic = F.lit(keywords).cast("array<array<string>>")
     return (
-        model.transform(vectors)
-        .select(*columns, (cluster + 1).alias("topic"), keywords[cluster].alias("keywords"))
-        .unionByName(_without_topic(notes.filter(~is_telling).select(columns)))
+        notes.withColumn("topic", topic)
+        .withColumn("keywords", keywords_by_topic[F.col("topic")])
+        .drop("words")
     )
 
 

@@ -1,0 +1,66 @@
+"""Products with the matrix that tells which notes have which words.
+
+The matrix is never built. Spark hands each task its share of the notes, and the task multiplies
+that share by a small dense matrix with one row per word of the vocabulary.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Ship these functions with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _entries(word_lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each known word in the lists, the position of its list and its own in the vocabulary."""
+    word = pc.index_in(word_lists.flatten(), vocabulary)
+    note = pc.list_parent_indices(word_lists).filter(word.is_valid())
+    return note.to_numpy(), word.drop_null().to_numpy().astype(np.int64)
+
+
+def spread_through_notes(
+    notes: DataFrame, vocabulary: pa.Array, weights: np.ndarray, padding: int
+) -> np.ndarray:
+    """What each word receives when the ``weights`` of all words flow to their notes and back.
+
+    A note passes on the sum of its words' weights, divided by their number plus ``padding``. Every
+    column of ``weights`` flows on its own, and all of them take one scan of the notes' ``words``.
+    """
+    columns = [f"sum_{number}" for number in range(weights.shape[1])]
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.ascontiguousarray(weights.T)
+        received = np.zeros_like(sent)
+        for batch in batches:
+            note, word = _entries(batch["words"], vocabulary)
+            length = np.bincount(note) + padding
+            for outgoing, incoming in zip(sent, received):
+                passed_on = np.bincount(note, outgoing[word]) / length
+                incoming += np.bincount(word, passed_on[note], minlength=len(vocabulary))
+        yield pa.record_batch([np.arange(len(vocabulary)), *received], ["position", *columns])
+
+    schema = ", ".join(["position long", *(f"{name} double" for name in columns)])
+    totals = notes.select("words").mapInArrow(sum_in_task, schema).groupBy("position").sum(*columns)
+    return np.column_stack(totals.toArrow().sort_by("position").columns[1:])
+
+
+def heaviest_column(words: Column, vocabulary: pa.Array, weights: np.ndarray) -> Column:
+    """The column, from 1, in which a note's words weigh most; 0 if none is in the vocabulary."""
+
+    @F.arrow_udf("int")
+    def heaviest(word_lists: pa.Array) -> pa.Array:
+        note, word = _entries(word_lists, vocabulary)
+        sums = [np.bincount(note, column[word], len(word_lists)) for column in weights.T]
+        is_known = np.bincount(note, minlength=len(word_lists)) > 0
+        return pa.array(np.where(is_known, np.argmax(sums, axis=0) + 1, 0), pa.int32())
+
+    return heaviest(words)

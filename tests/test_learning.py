@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from notegauge.learning.corpus import build_corpus
-from notegauge.learning.topics import assign_topics
+from notegauge.learning.topics import assign_topics, hours_by_topic
 from notegauge.operators.measure import note_summaries
 from notegauge.queries import models
 from notegauge.sources.dataset import Dataset
@@ -104,6 +106,25 @@ def test_planted_topics_are_found(spark):
         assert all(keyword.startswith(f"s{subject}") for keyword in keywords)
 
 
+def test_notes_that_share_a_topic_share_tags_which_the_model_never_saw(spark, sample_dir):
+    assigned = assign_topics(build_corpus(Dataset(spark, sample_dir).files())).collect()
+    pairs = Counter(
+        (one.topic == other.topic, not set(one.tags).isdisjoint(other.tags))
+        for one, other in combinations([note for note in assigned if note.tags], 2)
+    )
+    within = pairs[True, True] / (pairs[True, True] + pairs[True, False])
+    across = pairs[False, True] / (pairs[False, True] + pairs[False, False])
+    assert within > 4 * across
+
+
+def test_copies_of_one_text_make_a_single_topic(spark):
+    bodies = {f"/copy{n}": "the same few words" for n in range(4)}
+    bodies |= {f"/lone{n}": f"only{n} 2024" for n in range(3)} | {f"/{n}": "?" for n in range(40)}
+    topics = hours_by_topic(assign_topics(build_corpus(files_frame(spark, bodies))))
+    found = topics.select("topic", F.sort_array("keywords"), "notes")
+    assert_rows(found, [(0, [], 43), (1, ["few", "same", "the", "words"], 4)])
+
+
 @pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"])
 def test_topics_cover_every_note_once(spark, request, data_dir):
     folder = request.getfixturevalue(data_dir)
