@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from notegauge.operators.skew import join_salted
+from notegauge.sources.scratch import materialize_measured
 
 SNAPSHOT = ("collection_id", "snapshot_date")
 
@@ -29,6 +30,17 @@ def latest_dates(history: DataFrame, *periods: Column) -> DataFrame:
     return history.groupBy("collection_id", *periods).agg(latest)
 
 
-def rows_on(history: DataFrame, dates: DataFrame, spread_by: str = "filename") -> DataFrame:
-    """The rows of the snapshots listed in ``dates``, with any further columns of that list."""
-    return join_salted(history, dates, SNAPSHOT, spread_by)
+class PickedSnapshots:
+    """A list of snapshots, one row per collection and date, by which to pick rows of the history.
+
+    The list is stored at once. The planner then knows its true size, and does not shuffle a long
+    history to meet a short list. Partitions of dates that are not on the list are not read at all.
+    """
+
+    def __init__(self, snapshots: DataFrame) -> None:
+        self.listed, self._dates = materialize_measured(snapshots, F.collect_set("snapshot_date"))
+
+    def rows_of(self, history: DataFrame, *more_keys: str) -> DataFrame:
+        """The rows of the listed snapshots, with any further columns of the list."""
+        on_listed_dates = history.filter(F.col("snapshot_date").isin(self._dates))
+        return join_salted(on_listed_dates, self.listed, [*SNAPSHOT, *more_keys], "filename")

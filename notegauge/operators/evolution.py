@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from notegauge.functions.display import type_label
 from notegauge.functions.tags import type_array
 from notegauge.operators import day_sets
-from notegauge.operators.calendar import SNAPSHOT, by_date, latest_dates, rows_on
+from notegauge.operators.calendar import SNAPSHOT, PickedSnapshots, by_date, latest_dates
 from notegauge.operators.skew import join_salted, join_splittable
 from notegauge.settings import NOTE_TYPES
 from notegauge.sources.scratch import materialize
@@ -204,11 +204,12 @@ def snapshot_diff(metrics: DataFrame, history: DataFrame, run_date: date) -> Dat
     Tag sets are compared tag by tag, so the tags under one name are never gathered in one place.
     """
     earlier = history.filter(F.col("snapshot_date") < F.lit(run_date))
+    last_stored = PickedSnapshots(latest_dates(earlier)).rows_of(earlier)
 
     def side(rows: DataFrame, words: str) -> DataFrame:
         return rows.select(*_NOTE, F.col("word_count").alias(words), "tags")
 
-    both = side(rows_on(earlier, latest_dates(earlier)), "old_words").unionByName(
+    both = side(last_stored, "old_words").unionByName(
         side(metrics, "new_words"), allowMissingColumns=True
     )
     old, new = F.col("old_words"), F.col("new_words")
@@ -323,7 +324,7 @@ def from_intervals(intervals: DataFrame, dates: DataFrame) -> DataFrame:
     """The history rows that ``intervals`` stand for on the given stored ``dates``."""
     days = intervals.withColumn("snapshot_date", F.explode(F.sequence("valid_from", "valid_to")))
     return (
-        rows_on(days, dates)
+        join_salted(days, dates, SNAPSHOT, spread_by="filename")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(*SNAPSHOT, "filename", *_CONTENT)
     )

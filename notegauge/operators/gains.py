@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from notegauge.functions.dates import days_through, week_start
 from notegauge.functions.tags import clean_stored_tag
-from notegauge.operators.calendar import SNAPSHOT, by_date, latest_dates, rows_on, stored_dates
+from notegauge.operators.calendar import (
+    SNAPSHOT,
+    PickedSnapshots,
+    by_date,
+    latest_dates,
+    stored_dates,
+)
 from notegauge.operators.reports import top_tags
 from notegauge.operators.skew import join_salted, top_rows
 from notegauge.settings import GAIN_DAYS, LOOKBACK_DAYS, TOP_GAINS, TOP_TAGS
@@ -24,9 +30,10 @@ def is_within(run_date: date, days: int) -> Column:
 def tag_records(history: DataFrame) -> DataFrame:
     """One record per stored tag, cleaned once more: old snapshots hold leftovers of markup."""
     return (
-        history.select(*SNAPSHOT, "filename", "word_count", F.explode("tags").alias("tag"))
+        history.withColumn("tag", F.explode("tags"))
         .filter(F.col("tag").isNotNull())
         .withColumn("tag", clean_stored_tag(F.col("tag")))
+        .drop("note_type", "tags")
     )
 
 
@@ -94,8 +101,8 @@ def top_tag_gains(
     return top_tags(tag_gains(daily, run_date, days), "gain", limit)
 
 
-def _words_on(day: str, words: str) -> Column:
-    return F.sum(F.when(F.col("snapshot_date") == F.col(day), F.col(words)).otherwise(0))
+def _words_on(day: str) -> Column:
+    return F.sum(F.when(F.col("snapshot_date") == F.col(day), F.col("word_count")).otherwise(0))
 
 
 def gain_attribution(history: DataFrame, run_date: date, limit: int = TOP_GAINS) -> DataFrame:
@@ -109,13 +116,13 @@ def gain_attribution(history: DataFrame, run_date: date, limit: int = TOP_GAINS)
         "last_date",
         F.explode(F.array("base_date", "last_date")).alias("snapshot_date"),
     )
-    lowered = records.withColumn("tag", F.lower("tag"))
     return (
-        join_salted(lowered, compared, [*SNAPSHOT, "tag"], spread_by="filename")
+        PickedSnapshots(compared)
+        .rows_of(records.withColumn("tag", F.lower("tag")), "tag")
         .groupBy("collection_id", "tag", "filename")
         .agg(
-            _words_on("base_date", "word_count").alias("base_words"),
-            _words_on("last_date", "word_count").alias("end_words"),
+            _words_on("base_date").alias("base_words"),
+            _words_on("last_date").alias("end_words"),
         )
         .withColumn("contribution", F.col("end_words") - F.col("base_words"))
         .filter(F.col("contribution") != 0)
@@ -140,11 +147,11 @@ def tag_losses(history: DataFrame, run_date: date) -> DataFrame:
         .withColumn("snapshot_date", F.explode(F.array("base_date", "end_date")))
     )
     return (
-        rows_on(tag_words(tag_records(two_weeks)), compared, spread_by="tag")
-        .groupBy("collection_id", "tag")
+        tag_records(PickedSnapshots(compared).rows_of(two_weeks))
+        .groupBy("collection_id", F.lower("tag").alias("tag"))
         .agg(
-            _words_on("base_date", "total_words").alias("base_words"),
-            _words_on("end_date", "total_words").alias("end_words"),
+            _words_on("base_date").alias("base_words"),
+            _words_on("end_date").alias("end_words"),
             F.every(day != F.col("end_date")).alias("vanished"),
         )
         .withColumn("words_lost", F.col("base_words") - F.col("end_words"))
@@ -192,14 +199,11 @@ def weekly_movement(history: DataFrame, limit: int = TOP_TAGS) -> DataFrame:
     task, the tags that stood ahead of each leader are counted.
     """
     week = week_start(F.col("snapshot_date")).alias("week_start")
-    weeks = materialize(
-        latest_dates(history, week).withColumn(
-            "previous_date", F.lag("snapshot_date").over(by_date())
-        )
-    )
-    totals = materialize(tag_words(tag_records(rows_on(history, weeks))))
+    previous_date = F.lag("snapshot_date").over(by_date())
+    weeks = PickedSnapshots(latest_dates(history, week).withColumn("previous_date", previous_date))
+    totals = materialize(tag_words(tag_records(weeks.rows_of(history))))
     leaders = top_rows(totals, SNAPSHOT, [F.desc("total_words"), "tag"], limit).join(
-        weeks, list(SNAPSHOT)
+        weeks.listed, list(SNAPSHOT)
     )
     earlier = ["collection_id", "previous_date"]
     earlier_totals = totals.withColumnRenamed("snapshot_date", "previous_date")

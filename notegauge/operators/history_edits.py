@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from notegauge.functions.dates import week_start
 from notegauge.functions.display import reading_hours
 from notegauge.functions.tags import clean_stored_tag, tag_entries, type_array
-from notegauge.operators.calendar import SNAPSHOT, latest_dates, rows_on
+from notegauge.operators.calendar import SNAPSHOT, PickedSnapshots, latest_dates
 from notegauge.operators.gains import is_within
 from notegauge.operators.reports import labelled_types, page_totals
 from notegauge.settings import LOOKBACK_DAYS, WORDS_PER_MINUTE
@@ -88,7 +88,8 @@ def thin(
     """The last ``keep_days`` days in full, and before that the last of each week's ``dates``."""
     is_recent = is_within(run_date, keep_days)
     week_ends = latest_dates(dates, week_start(F.col("snapshot_date"))).select(*SNAPSHOT)
-    return history.filter(is_recent).unionByName(rows_on(history.filter(~is_recent), week_ends))
+    older = PickedSnapshots(week_ends).rows_of(history.filter(~is_recent))
+    return history.filter(is_recent).unionByName(older)
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:

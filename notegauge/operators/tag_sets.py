@@ -93,7 +93,7 @@ def frequent_tag_sets(
     is_frequent = (F.col("notes") >= min_notes) & (F.col("notes") * one_in >= tagged)
     carried = note_tags(notes)
     frequent_tags = carried.groupBy("tag").agg(F.count("*").alias("notes")).filter(is_frequent)
-    candidates = join_splittable(carried, frequent_tags, ["tag"], "left_semi")
+    candidates = join_splittable(carried, materialize(frequent_tags), ["tag"], "left_semi")
     growing = _heads_and_tails(candidates, F.col("tag"), []).select(
         F.array("item").alias("tag_set"), "later", "weight"
     )

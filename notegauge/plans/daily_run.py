@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -24,6 +25,8 @@ from notegauge.sources.parquet import read_parquet
 from notegauge.sources.schemas import NOTE_FILES, require_columns
 from notegauge.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 Notes = DataFrame | FileStore | Mapping[int, str]
 
 # The six reports, each with the column that names its items and the one that holds their amounts.
@@ -115,6 +118,7 @@ def _write_reports(
         report, (item, amount) = planned[name], REPORT_COLUMNS[name]
         order = [item] if name == "daily_hours" else [F.desc(amount), item]
         report.sortWithinPartitions("collection_id", *order).write.mode("overwrite").parquet(path)
+        _log.info("wrote %s", path)
         return read_parquet(spark, report.schema, path)
 
     with ThreadPoolExecutor(len(planned)) as pool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,6 +15,8 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from notegauge.sources import filesystem
 from notegauge.sources.parquet import empty_table, read_parquet
 
+_log = logging.getLogger(__name__)
+
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -135,6 +138,7 @@ class KeyedTable:
             raise ValueError(f"versions count from 0, not {version}")
         live = self._live()
         if live and live[-1].version >= version:
+            _log.info("%s has version %d already", self.path, version)
             return
         self._write(rows, _CHANGES, version, delete_if)
         if len(live) >= self.compact_every:
@@ -185,3 +189,4 @@ class KeyedTable:
         )
         writer = marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{kind}-{version}-{uuid.uuid4().hex}")
+        _log.info("%s: wrote %s-%d", self.path, kind, version)

@@ -53,16 +53,22 @@ class EditingSessions(StreamJob):
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         """Count afresh the sessions that the batch falls into, and delete those they swallow."""
         self._changes.upsert(changes.distinct(), batch_id)
-        spans = self._touched_spans(self._changes.written_in(batch_id))
+        spans = self._touched_spans(self._changes.written_in(batch_id)).persist()
+        try:
+            # Knowing how few spans there are, the planner leaves the stored changes unshuffled.
+            spans.count()
+            is_gone = F.col("session_end").isNull()
+            self._sessions.upsert(self._revised(spans), batch_id, delete_if=is_gone)
+        finally:
+            spans.unpersist()
+
+    def _revised(self, spans: DataFrame) -> DataFrame:
+        """The sessions that the spans now form, and the bare keys of those they have swallowed."""
         recounted = self._count(spans.select(_SPAN).distinct())
         swallowed = spans.filter(
             F.col("is_stored") & (F.col("first") != F.col("session_start"))
         ).select("collection_id", F.col("first").alias("session_start"))
-        self._sessions.upsert(
-            recounted.unionByName(swallowed, allowMissingColumns=True),
-            batch_id,
-            delete_if=F.col("session_end").isNull(),
-        )
+        return recounted.unionByName(swallowed, allowMissingColumns=True)
 
     def _touched_spans(self, arrived: DataFrame) -> DataFrame:
         """The new slots and the stored sessions they reach, each with the session it is now in."""

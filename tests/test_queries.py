@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
+from pyspark.sql import DataFrame
 
 from notegauge.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql, statement_of
@@ -25,12 +29,32 @@ def test_only_queries_with_open_results_lack_a_statement():
     }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, empty_dir):
+    """The pending result of each selected query on both folders.
+
+    On tables this small a query is mostly planning, on one core, so several run side by side.
+    """
+
+    def run(name: str, folder: str) -> DataFrame:
+        result = QUERIES[name](spark, folder)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    selected = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, *job) for job in product(selected, [awkward_dir, empty_dir])}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+def test_matches_sql_on_awkward_tables(results, awkward_dir, name):
+    result = results[name, awkward_dir].result()
     assert assert_matches_sql(result, statement_of(name), awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_gives_no_rows_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_gives_no_rows_on_empty_tables(results, empty_dir, name):
+    assert results[name, empty_dir].result().collect() == []

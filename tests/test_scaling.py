@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from notegauge.operators import gains, skew
+from notegauge.operators import evolution, gains, skew
 from notegauge.queries import daily, library, trends, trends_sql, upkeep
 from notegauge.sources.dataset import Dataset
 from notegauge.sources.history_table import HistoryTable
 from notegauge.sources.parquet import fill_cluster
-from tests.building import RUN_DATE
-from tests.comparing import assert_matches_sql, plan_of
+from tests.building import RUN_DATE, days_ago, history_frame
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,6 +61,17 @@ def test_gains_read_only_recent_partitions_and_needed_columns(spark, awkward_dir
     assert "filename" not in plan
 
 
+def test_a_diff_reads_only_the_dates_that_it_compares_with(spark, tmp_path):
+    history = HistoryTable(spark, str(tmp_path))
+    rows = [(1, days_ago(age), "a.md", 1, None, None) for age in (1, 2, 3)]
+    history.write(history_frame(spark, [*rows, (2, days_ago(3), "b.md", 1, None, None)]))
+    # Made-up corruption: a job that opened this file would fail.
+    (unneeded,) = tmp_path.glob(f"snapshot_date={days_ago(2)}/*.parquet")
+    diff = evolution.snapshot_diff(history_frame(spark, []), history.read(), RUN_DATE)
+    unneeded.write_bytes(b"not Parquet")
+    assert_rows(diff.select("filename", "status"), [("a.md", "removed"), ("b.md", "removed")])
+
+
 @pytest.mark.parametrize(
     "join",
     [skew.join_splittable, lambda rows, facts, keys: skew.join_salted(rows, facts, keys, "id")],
