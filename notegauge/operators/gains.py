@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.functions.dates import days_through, week_start
+from notegauge.functions.dates import week_start
 from notegauge.functions.tags import clean_stored_tag
 from notegauge.operators.calendar import (
     SNAPSHOT,
@@ -166,19 +166,19 @@ def top_gains_every_day(history: DataFrame, limit: int = TOP_GAINS) -> DataFrame
     A daily total serves as a tag's last total until a newer one exists or it is a week old. A week
     later it serves as the starting point in the same way. Each total is sent to those report days.
     """
-    day = F.col("snapshot_date")
+    day, age, words = F.col("snapshot_date"), F.col("age"), F.col("total_words")
     daily = tag_words(tag_records(history)).withColumn(
-        "newest_until", F.lead(day).over(by_date("tag")) - 1
-    )
-    until = F.col("newest_until")
-    days_as_last = days_through(day, F.least(day + GAIN_DAYS, until))
-    days_as_base = days_through(
-        day + GAIN_DAYS + 1, F.least(day + LOOKBACK_DAYS, until + GAIN_DAYS + 1)
+        "days_as_newest", F.datediff(F.lead(day).over(by_date("tag")), day)
     )
-    is_last = F.col("report_date") <= day + GAIN_DAYS
-    words = F.col("total_words")
+
+    def ages(first: int, last: int) -> Column:
+        return F.sequence(F.lit(first), F.least(F.lit(last), F.col("days_as_newest") + first - 1))
+
+    is_last = age <= GAIN_DAYS
+    served = F.concat(ages(0, GAIN_DAYS), ages(GAIN_DAYS + 1, LOOKBACK_DAYS))
     gains = (
-        daily.withColumn("report_date", F.explode(F.concat(days_as_last, days_as_base)))
+        daily.withColumn("age", F.explode(served))
+        .withColumn("report_date", day + age)
         .groupBy("collection_id", "tag", "report_date")
         .agg(
             F.sum(F.when(is_last, words).otherwise(-words)).alias("gain"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from notegauge.functions.dates import week_start
 from notegauge.functions.display import reading_hours
-from notegauge.functions.tags import clean_stored_tag, tag_entries, type_array
+from notegauge.functions.tags import clean_stored_tag, tag_entries
 from notegauge.operators.calendar import SNAPSHOT, PickedSnapshots, latest_dates
 from notegauge.operators.gains import is_within
 from notegauge.operators.reports import labelled_types, page_totals
@@ -23,15 +23,15 @@ def audit_history(history: DataFrame, run_date: date, note_types: Sequence[str])
     ``occurrences`` counts rows for the first three issues and single tags for the others. The
     span of dates tells a flaw of old snapshots from one that is still being written.
     """
-    tag, note_type, types = F.col("tag"), F.col("note_type"), type_array(note_types)
+    tag, note_type, types = F.col("tag"), F.col("note_type"), list(note_types)
     of_rows = {
         "future_date": F.col("snapshot_date") > F.lit(run_date),
         "no_words": F.col("word_count") < 1,
-        "unlisted_type": note_type.isNotNull() & ~F.array_contains(types, note_type),
+        "unlisted_type": note_type.isNotNull() & ~note_type.isin(types),
     }
     of_tags = {
         "null_tag": F.col("position").isNotNull() & tag.isNull(),
-        "type_among_tags": F.array_contains(types, tag),
+        "type_among_tags": tag.isin(types),
         "unclean_tag": clean_stored_tag(tag) != tag,
     }
     is_first_of_row = F.coalesce("position", F.lit(0)) == 0

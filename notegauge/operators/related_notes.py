@@ -20,6 +20,7 @@ from notegauge.sources.scratch import materialize
 # The largest set that is searched by its subsets.
 _SMALL_SET = 6
 
+_PAIR = ["set_id", "other_id"]
 _BUCKET = ["collection_id", "tag", "other_size", "other_rest"]
 
 
@@ -27,20 +28,27 @@ def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
     return shared / (size + other_size - shared)
 
 
-def _pairs_by_subset(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
-    """For each small set, candidates that include its ``wanted`` nearest small sets."""
+def _similar_by_subset(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """For each small set, candidates that include its ``wanted`` nearest small sets.
+
+    The ``similarity`` is that of sharing just the subset under which two sets met. If they share
+    more, either they meet there too or ``wanted`` better sets do, so the best values are exact.
+    """
     size, mask = F.col("size"), F.col("mask")
-    subset = F.filter("tags", lambda _, position: F.getbit(mask, position) == 1)
+    chosen = [F.when(F.getbit(mask, F.lit(n)) == 1, F.get("tags", n)) for n in range(_SMALL_SET)]
+    key = ["subset", "shared", "collection_id"]
     subsets = (
         sets.filter(size <= _SMALL_SET)
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), size).cast("int") - 1)))
-        .filter(F.bit_count(mask) / size >= min_similarity)
-        .select("collection_id", subset.alias("subset"), "set_id", "size")
+        .withColumns({"subset": F.concat_ws("\n", *chosen), "shared": F.bit_count(mask)})
+        .filter(F.col("shared") / size >= min_similarity)
+        .select(*key, "set_id", "size")
     )
-    key = ["collection_id", "subset"]
-    smallest = top_rows(subsets, key, ["size", "set_id"], wanted)
-    offers = smallest.select(*key, F.col("set_id").alias("other_id"))
-    return join_splittable(subsets, offers, key).select("set_id", "other_id")
+    others = subsets.toDF(*key, "other_id", "other_size")
+    smallest = top_rows(others, key, ["other_size", "other_id"], wanted)
+    similarity = _jaccard(F.col("shared"), size, F.col("other_size")).alias("similarity")
+    # The planner sizes the subsets like the sets they come from, and would broadcast far too much.
+    return join_splittable(subsets.hint("merge"), smallest, key).select(*_PAIR, similarity)
 
 
 def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -60,26 +68,32 @@ def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _nearest(pairs: DataFrame, sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
-    """Measure the candidate pairs and keep the ``wanted`` best of each set."""
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of sets with their ``similarity``."""
     own = sets.select("set_id", "tags")
-    other = sets.select("set_id", "tags").toDF("other_id", "other_tags")
+    other = own.toDF("other_id", "other_tags")
     similarity = _jaccard(
         F.array_size(F.array_intersect("tags", "other_tags")),
         F.array_size("tags"),
         F.array_size("other_tags"),
     )
-    with_other = join_splittable(pairs.distinct(), other, ["other_id"])
-    measured = join_splittable(with_other, own, ["set_id"]).select(
-        "set_id", "other_id", similarity.alias("similarity")
+    with_other = join_splittable(pairs.select(_PAIR), other, ["other_id"])
+    with_both = join_splittable(with_other, own, ["set_id"])
+    return with_both.select(*_PAIR, similarity.alias("similarity"))
+
+
+def _best(measured: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """The ``wanted`` most similar partners of each set; a pair counts with its highest value."""
+    distinct = (
+        measured.filter(F.col("similarity") >= min_similarity)
+        .groupBy(_PAIR)
+        .agg(F.max("similarity").alias("similarity"))
     )
-    best = top_rows(measured, ["set_id"], [F.desc("similarity"), "other_id"], wanted)
-    return best.filter(F.col("similarity") >= min_similarity)
+    return top_rows(distinct, ["set_id"], [F.desc("similarity"), "other_id"], wanted)
 
 
 def _nearest_sets(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
     """Each set's ``wanted`` most similar sets in its collection, itself among them."""
-    pair = ["set_id", "other_id"]
     prefixes = materialize(_prefixes(sets, min_similarity))
     members = prefixes.toDF("collection_id", "tag", "other_id", "other_size", "other_rest")
     ceiling = _jaccard(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
@@ -90,20 +104,20 @@ def _nearest_sets(sets: DataFrame, wanted: int, min_similarity: float) -> DataFr
         .filter(F.col("ceiling") >= min_similarity)
     )
     first_members = top_rows(members, _BUCKET, ["other_id"], wanted)
-    first_pairs = (
-        sets.select("set_id", F.col("set_id").alias("other_id"))
-        .unionByName(_pairs_by_subset(sets, wanted, min_similarity))
-        .unionByName(join_splittable(probes, first_members, _BUCKET).select(pair))
+    first_tries = (
+        sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
+        .unionByName(_similar_by_subset(sets, wanted, min_similarity))
+        .unionByName(_measured(join_splittable(probes, first_members, _BUCKET), sets))
     )
-    found = materialize(_nearest(first_pairs, sets, wanted, min_similarity))
+    found = materialize(_best(first_tries, wanted, min_similarity))
     to_beat = found.filter(F.col("place") == wanted).select("set_id", "similarity")
     open_probes = (
         probes.filter(F.col("count") > wanted)
         .join(to_beat, "set_id", "left")
         .filter(F.col("ceiling") > F.coalesce("similarity", F.lit(0.0)))
     )
-    further_pairs = join_splittable(open_probes, members, _BUCKET).select(pair)
-    further = _nearest(further_pairs, sets, wanted, min_similarity)
+    further_tries = _measured(join_splittable(open_probes, members, _BUCKET), sets)
+    further = _best(further_tries, wanted, min_similarity)
     return found.unionByName(further).drop("place").distinct()
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A hot key is salted into one piece per this many shuffle partitions, up to MAX_SALTS pieces.
+# A hot key is salted into one piece per this many shuffle partitions, within these limits.
 _PARTITIONS_PER_SALT = 100
-MAX_SALTS = 32
+MIN_SALTS, MAX_SALTS = 4, 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -45,18 +44,27 @@ def join_splittable(
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the rows' size is within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_salted(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join many ``rows`` to far fewer ``facts``, spreading each key over several tasks.
 
-    ``spread_by`` is a column of ``rows`` that varies within a key; hashing it keeps the salt the
-    same when a task is retried. ``facts`` are copied once per salt, so the number of salts follows
-    the width of the cluster. What is still too large gets split as in ``join_splittable``.
+    ``facts`` that are small enough are simply broadcast. Larger ones are copied once per salt, and
+    the number of salts follows the width of the cluster. ``spread_by`` is a column of ``rows`` that
+    varies within a key; hashing it keeps the salt the same when a task is retried. What is still
+    too large gets split as in ``join_splittable``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched facts")
-    salts = min(MAX_SALTS, math.ceil(shuffle_partitions(rows) / _PARTITIONS_PER_SALT))
+    if _fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    salts = min(MAX_SALTS, max(MIN_SALTS, shuffle_partitions(rows) // _PARTITIONS_PER_SALT))
     left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     right = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

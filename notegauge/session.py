@@ -9,26 +9,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # The joins in operators.skew count on adaptive execution to split oversized partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Notes are tiny files and the history compresses thirtyfold, so the default charge of 4 MB
-    # per file makes far too many tasks of the one and too few of the other.
+    # Notes are tiny files and the history compresses thirtyfold, so the usual charge of 4 MB per
+    # file makes far too many tasks of the one and too few of the other.
     "spark.sql.files.openCostInBytes": "256k",
     # No streaming job may forget a key, so its state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master, memory and partition counts come from the deployment."""
-    settings = {**_SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("notegauge").config(map=settings).getOrCreate()
+    """Get or create a session. The deployment's own settings win over the defaults here."""
+    builder = SparkSession.builder.appName("notegauge")
+    spark = builder.config(map={**_AT_START, **(overrides or {})}).getOrCreate()
+    configured = spark.conf.getAll
+    for key in _DEFAULTS.keys() - configured.keys():
+        spark.conf.set(key, _DEFAULTS[key])
+    return spark

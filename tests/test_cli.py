@@ -174,3 +174,8 @@ def test_a_folder_needs_its_collection_id(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["daily", "--folder=pages", "--history=h", "--reports=r"])
     assert "COLLECTION_ID=PATH" in capsys.readouterr().err
+
+
+def test_session_defaults_yield_to_given_settings(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -94,6 +94,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, settings,
     assert "skew=true" in plan_of(result)
 
 
+def test_facts_are_broadcast_or_salted_but_never_both(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    rows = spark.range(10_000).withColumn("name", F.col("id").cast("string"))
+    few, many = (plan_of(skew.join_salted(rows, spark.range(n), ["id"], "name")) for n in (9, 999))
+    assert "Broadcast" in few and "_salt" not in few
+    assert "Broadcast" not in many and "_salt" in many
+
+
 @pytest.mark.parametrize("name", ["snapshot_diff", "note_lifecycle", "top_tags_weekly_movement"])
 def test_results_hold_with_salts_and_without_broadcasts(spark, awkward_dir, settings, name):
     settings({**NO_BROADCAST, "spark.sql.shuffle.partitions": "300"})
