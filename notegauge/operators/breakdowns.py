@@ -1,4 +1,4 @@
-"""Further views of the current notes: across vaults, and by tag, subfolder, age and length."""
+"""A collection's notes broken down by type within a tag, by nested tag, subfolder and age."""
 
 from __future__ import annotations
 
@@ -8,49 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notegauge.functions import paths
-from notegauge.operators.measure import note_tags
 from notegauge.operators.reports import (
     labelled_types,
     page_totals,
     tag_occurrences,
     with_reading_hours,
 )
-from notegauge.operators.skew import join_salted, top_rows
+from notegauge.operators.skew import join_salted
 from notegauge.settings import WORDS_PER_MINUTE
 
-# The names of a vault's folders for own writing and for imported excerpts.
-OWN_FOLDER = "pages"
-HIGHLIGHTS_FOLDER = "raw highlights"
-
 # The bands of a note's age, each with the most days since its last save. Beyond them it is 'older'.
 _AGE_BANDS = {"week": 7, "month": 30, "quarter": 90, "year": 365}
 
 
-def reading_hours_rollup(
-    metrics: DataFrame, folders: DataFrame, words_per_minute: int = WORDS_PER_MINUTE
-) -> DataFrame:
-    """Totals by type with subtotals per collection, per vault and overall, told by ``grain``."""
-    by_type = labelled_types(metrics).groupBy("collection_id", "note_type").agg(*page_totals())
-    levels = ["vault_id", "collection_id", "note_type"]
-    grain = (
-        F.when(F.grouping("vault_id") == 1, "all")
-        .when(F.grouping("collection_id") == 1, "vault")
-        .when(F.grouping("note_type") == 1, "collection")
-        .otherwise("type")
-    )
-    totals = (
-        by_type.join(folders, "collection_id", "left")
-        .rollup(*(F.col(level) for level in levels))
-        .agg(
-            grain.alias("grain"),
-            F.sum("total_pages").alias("total_pages"),
-            F.sum("total_words").alias("total_words"),
-        )
-        .select("grain", *levels, "total_pages", "total_words")
-    )
-    return with_reading_hours(totals, words_per_minute)
-
-
 def tag_type_breakdown(metrics: DataFrame, words_per_minute: int = WORDS_PER_MINUTE) -> DataFrame:
     """Each tag's pages and hours by note type, and each type's share of the tag's words."""
     group = ["collection_id", "tag", "note_type"]
@@ -64,57 +34,6 @@ def tag_type_breakdown(metrics: DataFrame, words_per_minute: int = WORDS_PER_MIN
     )
 
 
-def _tag_totals(summaries: DataFrame) -> DataFrame:
-    return note_tags(summaries).groupBy("collection_id", "tag").agg(*page_totals())
-
-
-def own_vs_highlights(summaries: DataFrame, folders: DataFrame) -> DataFrame:
-    """Per vault and tag, how much was written against how much was only highlighted."""
-    sides = folders.select(
-        "collection_id", "vault_id", paths.folder_name(F.col("root_path")).alias("folder")
-    ).filter(F.col("folder").isin(OWN_FOLDER, HIGHLIGHTS_FOLDER))
-
-    def total(name: str, folder: str) -> Column:
-        return F.sum(F.when(F.col("folder") == folder, F.col(name)).otherwise(0))
-
-    return (
-        join_salted(_tag_totals(summaries), sides, ["collection_id"], spread_by="tag")
-        .groupBy("vault_id", "tag")
-        .agg(
-            total("total_pages", OWN_FOLDER).alias("own_notes"),
-            total("total_pages", HIGHLIGHTS_FOLDER).alias("highlight_notes"),
-            total("total_words", OWN_FOLDER).alias("own_words"),
-            total("total_words", HIGHLIGHTS_FOLDER).alias("highlight_words"),
-            (total("total_words", OWN_FOLDER) / F.sum("total_words")).alias("own_share"),
-        )
-    )
-
-
-def tag_leaderboard(
-    summaries: DataFrame,
-    folders: DataFrame,
-    limit: int = 100,
-    words_per_minute: int = WORDS_PER_MINUTE,
-) -> DataFrame:
-    """The tags used in the most vaults. Notes of unlisted collections count but add no vault."""
-    order = [F.desc("vaults"), F.desc("notes"), F.asc("tag")]
-    leaders = (
-        join_salted(_tag_totals(summaries), folders, ["collection_id"], "tag", how="left")
-        .groupBy("tag")
-        .agg(
-            F.count_distinct("vault_id").alias("vaults"),
-            F.sum("total_pages").alias("notes"),
-            F.sum("total_words").alias("total_words"),
-        )
-        .orderBy(order)
-        .limit(limit)
-    )
-    place = F.row_number().over(Window.orderBy(*order))
-    return with_reading_hours(leaders, words_per_minute).select(
-        place.alias("place"), "tag", "vaults", "notes", "reading_hours"
-    )
-
-
 def _depth(tag: Column) -> Column:
     return F.array_size(F.split(tag, "/"))
 
@@ -198,48 +117,3 @@ def hours_by_age(
         "reading_hours",
         (F.col("total_words") / all_words).alias("word_share"),
     )
-
-
-def length_percentiles(summaries: DataFrame) -> DataFrame:
-    """The exact distribution of note lengths per type.
-
-    Percentiles are read off a histogram, whose size is set by the longest note and not by the
-    number of notes.
-    """
-    length = F.col("word_count")
-    histogram = labelled_types(summaries).groupBy("note_type", length).agg(*page_totals())
-    of_type = Window.partitionBy("note_type")
-    cumulative = histogram.withColumns(
-        {
-            "no_longer": F.sum("total_pages").over(of_type.orderBy(length)),
-            "all_notes": F.sum("total_pages").over(of_type),
-        }
-    )
-
-    def percentile(percent: int) -> Column:
-        covers = F.col("no_longer") * 100 >= F.col("all_notes") * percent
-        return F.min(F.when(covers, length)).alias(f"p{percent}_words")
-
-    return cumulative.groupBy("note_type").agg(
-        F.sum("total_pages").alias("notes"),
-        F.min(length).alias("min_words"),
-        *(percentile(percent) for percent in (50, 90, 99)),
-        F.max(length).alias("max_words"),
-        (F.sum("total_words") / F.sum("total_pages")).alias("mean_words"),
-    )
-
-
-def longest_notes(
-    summaries: DataFrame, limit: int = 3, words_per_minute: int = WORDS_PER_MINUTE
-) -> DataFrame:
-    """The longest notes of each collection and type, with the minutes it takes to read them."""
-    group = ["collection_id", "note_type"]
-    longest = top_rows(labelled_types(summaries), group, [F.desc("word_count"), "file_path"], limit)
-    return longest.select(
-        *group,
-        "place",
-        "file_path",
-        paths.filename(F.col("file_path")).alias("filename"),
-        "word_count",
-        (F.col("word_count") / words_per_minute).alias("reading_minutes"),
-    )

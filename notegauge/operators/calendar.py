@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from notegauge.operators.skew import join_salted
 from notegauge.sources.scratch import materialize_measured
 
+# The history's columns that name a snapshot, that name a note, and that describe the note.
 SNAPSHOT = ("collection_id", "snapshot_date")
+NOTE = ("collection_id", "filename")
+CONTENT = ("word_count", "note_type", "tags")
 
 
 def by_date(*within: str) -> WindowSpec:

@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 from notegauge.functions.display import type_label
 from notegauge.functions.tags import type_array
 from notegauge.operators import day_sets
-from notegauge.operators.calendar import SNAPSHOT, PickedSnapshots, by_date, latest_dates
-from notegauge.operators.skew import join_salted, join_splittable
+from notegauge.operators.calendar import NOTE, SNAPSHOT, PickedSnapshots, by_date, latest_dates
+from notegauge.operators.skew import join_salted
 from notegauge.settings import NOTE_TYPES
-from notegauge.sources.scratch import materialize
-
-_NOTE = ("collection_id", "filename")
-
-# What the history records about a note apart from its name.
-_CONTENT = ("word_count", "note_type", "tags")
 
 
 def _spell_days() -> Column:
@@ -36,17 +30,17 @@ def _note_spells(history: DataFrame, value: Column) -> DataFrame:
     ``seen_before`` and ``value_before`` tell how the note's previous spell ended.
     """
     greater = (
-        Window.partitionBy(*_NOTE, "period")
+        Window.partitionBy(*NOTE, "period")
         .orderBy(F.desc("value"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     outranked = F.coalesce(F.bit_or("days").over(greater), F.lit(0))
     folded = (
         day_sets.fold_days(history, "filename", value.alias("value"))
-        .repartition(*_NOTE)
+        .repartition(*NOTE)
         .withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(outranked)))
     )
-    in_order = Window.partitionBy(*_NOTE).orderBy("first_day")
+    in_order = Window.partitionBy(*NOTE).orderBy("first_day")
     return day_sets.spells(folded).withColumns(
         {
             "seen_before": F.lag("last_day").over(in_order),
@@ -159,7 +153,7 @@ def note_lifecycle(history: DataFrame) -> DataFrame:
     edited = F.col("value") != F.col("value_before")
     lives = (
         _note_spells(history, F.col("word_count"))
-        .groupBy(*_NOTE)
+        .groupBy(*NOTE)
         .agg(
             F.min("first_day").alias("first_seen"),
             F.max("last_day").alias("last_seen"),
@@ -207,7 +201,7 @@ def snapshot_diff(metrics: DataFrame, history: DataFrame, run_date: date) -> Dat
     last_stored = PickedSnapshots(latest_dates(earlier)).rows_of(earlier)
 
     def side(rows: DataFrame, words: str) -> DataFrame:
-        return rows.select(*_NOTE, F.col("word_count").alias(words), "tags")
+        return rows.select(*NOTE, F.col("word_count").alias(words), "tags")
 
     both = side(last_stored, "old_words").unionByName(
         side(metrics, "new_words"), allowMissingColumns=True
@@ -222,109 +216,12 @@ def snapshot_diff(metrics: DataFrame, history: DataFrame, run_date: date) -> Dat
     )
     return (
         both.withColumn("tag", F.explode_outer("tags"))
-        .groupBy(*_NOTE, F.lower("tag").alias("tag"))
+        .groupBy(*NOTE, F.lower("tag").alias("tag"))
         .agg(*sizes)
-        .groupBy(*_NOTE)
+        .groupBy(*NOTE)
         .agg(*sizes, F.some(one_sided_tag).alias("tags_differ"))
         .withColumn("status", status)
         .filter(F.col("status").isNotNull())
         .withColumn("tags_changed", F.when(F.col("status") == "changed", F.col("tags_differ")))
-        .select(*_NOTE, "status", old, new, "tags_changed")
-    )
-
-
-def _moves(versions: DataFrame) -> DataFrame:
-    """Each name's ``move``, 'appeared' or 'vanished', in the step that ends on ``step_date``.
-
-    ``snapshot_date`` is the end of the step at which the name is present.
-    """
-    day = F.col("snapshot_date")
-    calendar = day_sets.unfold_days(day_sets.merge_days(versions)).withColumns(
-        {"previous_date": F.lag(day).over(by_date()), "next_date": F.lead(day).over(by_date())}
-    )
-    in_order = Window.partitionBy(*_NOTE).orderBy("first_day")
-
-    def end(move: str, day_of_end: str, sighting: str) -> Column:
-        return F.struct(
-            F.lit(move).alias("move"),
-            F.col(day_of_end).alias("snapshot_date"),
-            F.col(sighting).alias("nearest_sighting"),
-        )
-
-    both = F.array(end("appeared", "first_day", "before"), end("vanished", "last_day", "after"))
-    ends = (
-        day_sets.spells(day_sets.merge_days(versions, "filename"))
-        .withColumn("before", F.lag("last_day").over(in_order))
-        .withColumn("after", F.lead("first_day").over(in_order))
-        .select(*_NOTE, F.inline(both))
-    )
-    appeared = F.col("move") == "appeared"
-    neighbour = F.when(appeared, F.col("previous_date")).otherwise(F.col("next_date"))
-    return (
-        join_salted(ends, calendar, SNAPSHOT, spread_by="filename")
-        .filter(neighbour.isNotNull() & ~neighbour.eqNullSafe(F.col("nearest_sighting")))
-        .select(*_NOTE, "move", day, F.greatest(day, neighbour).alias("step_date"))
-    )
-
-
-def detect_renames(history: DataFrame) -> DataFrame:
-    """Pair a name that vanished with one that appeared in the same step with the same content.
-
-    Content is word count, type and tags. Only unambiguous matches count, which the least and
-    greatest name on each side tell without pairing any candidates.
-    """
-    day = F.col("snapshot_date")
-    versions = materialize(day_sets.fold_days(history, "filename", *_CONTENT))
-    moves = _moves(versions).withColumn("period", day_sets.period_of(day))
-
-    def only_name(move: str) -> Column:
-        name = F.when(F.col("move") == move, F.col("filename"))
-        return F.when(F.min(name) == F.max(name), F.min(name))
-
-    return (
-        join_splittable(versions, moves, [*_NOTE, "period"])
-        .filter(day_sets.holds(F.col("days"), day))
-        .groupBy("collection_id", F.col("step_date").alias("snapshot_date"), *_CONTENT)
-        .agg(
-            only_name("vanished").alias("old_filename"),
-            only_name("appeared").alias("new_filename"),
-        )
-        .dropna(subset=["old_filename", "new_filename"])
-        .groupBy(*SNAPSHOT, "old_filename", "new_filename")
-        .agg(F.max("word_count").alias("word_count"))
-    )
-
-
-def to_intervals(history: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fold the daily rows into note versions with the range of stored ``dates`` they held for.
-
-    Nothing is lost: ``from_intervals`` gives the history back, repeated rows included.
-    """
-    version = ["filename", *_CONTENT, "copies"]
-    counted = history.groupBy(*SNAPSHOT, *version[:-1]).agg(F.count("*").alias("copies"))
-    numbered_dates = dates.select(
-        "collection_id",
-        F.col("snapshot_date").alias("first_day"),
-        F.row_number().over(by_date()).alias("date_no"),
-    )
-    held = day_sets.spells(day_sets.fold_days(counted, *version))
-    so_far = Window.partitionBy("collection_id", *version).orderBy("first_day")
-    # The number of stored dates that lacked the version is the same throughout a range.
-    missed = F.col("date_no") + _spell_days() - F.sum(_spell_days()).over(so_far)
-    return (
-        join_salted(held, numbered_dates, ["collection_id", "first_day"], spread_by="filename")
-        .withColumn("missed", missed)
-        .groupBy("collection_id", *version, "missed")
-        .agg(F.min("first_day").alias("valid_from"), F.max("last_day").alias("valid_to"))
-        .select(*_NOTE, *_CONTENT, "valid_from", "valid_to", "copies")
-    )
-
-
-def from_intervals(intervals: DataFrame, dates: DataFrame) -> DataFrame:
-    """The history rows that ``intervals`` stand for on the given stored ``dates``."""
-    days = intervals.withColumn("snapshot_date", F.explode(F.sequence("valid_from", "valid_to")))
-    return (
-        join_salted(days, dates, SNAPSHOT, spread_by="filename")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(*SNAPSHOT, "filename", *_CONTENT)
+        .select(*NOTE, "status", old, new, "tags_changed")
     )

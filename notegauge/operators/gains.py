@@ -7,19 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.functions.dates import week_start
 from notegauge.functions.tags import clean_stored_tag
-from notegauge.operators.calendar import (
-    SNAPSHOT,
-    PickedSnapshots,
-    by_date,
-    latest_dates,
-    stored_dates,
-)
+from notegauge.operators.calendar import SNAPSHOT, by_date
 from notegauge.operators.reports import top_tags
-from notegauge.operators.skew import join_salted, top_rows
-from notegauge.settings import GAIN_DAYS, LOOKBACK_DAYS, TOP_GAINS, TOP_TAGS
-from notegauge.sources.scratch import materialize
+from notegauge.settings import GAIN_DAYS, LOOKBACK_DAYS, TOP_GAINS
 
 
 def is_within(run_date: date, days: int) -> Column:
@@ -99,127 +90,3 @@ def top_tag_gains(
     """The chart table of each collection's greatest gains, zero and negative ones included."""
     daily = tag_words_by_day(history, run_date, lookback_days)
     return top_tags(tag_gains(daily, run_date, days), "gain", limit)
-
-
-def _words_on(day: str) -> Column:
-    return F.sum(F.when(F.col("snapshot_date") == F.col(day), F.col("word_count")).otherwise(0))
-
-
-def gain_attribution(history: DataFrame, run_date: date, limit: int = TOP_GAINS) -> DataFrame:
-    """Split each of the top gains into the contributions of the notes that caused it."""
-    records = recent_tag_records(history, run_date)
-    gains = tag_gains(tag_words(records), run_date)
-    compared = top_rows(gains, ["collection_id"], [F.desc("gain"), "tag"], limit).select(
-        "collection_id",
-        "tag",
-        "base_date",
-        "last_date",
-        F.explode(F.array("base_date", "last_date")).alias("snapshot_date"),
-    )
-    return (
-        PickedSnapshots(compared)
-        .rows_of(records.withColumn("tag", F.lower("tag")), "tag")
-        .groupBy("collection_id", "tag", "filename")
-        .agg(
-            _words_on("base_date").alias("base_words"),
-            _words_on("last_date").alias("end_words"),
-        )
-        .withColumn("contribution", F.col("end_words") - F.col("base_words"))
-        .filter(F.col("contribution") != 0)
-    )
-
-
-def tag_losses(history: DataFrame, run_date: date) -> DataFrame:
-    """Tags that shrank or vanished between the last snapshots of the two weeks before the run.
-
-    The gain report cannot show a vanished tag, since it only looks at days that have the tag.
-    """
-    day = F.col("snapshot_date")
-    two_weeks = history.filter(is_within(run_date, LOOKBACK_DAYS) & (day < F.lit(run_date)))
-    in_last_week = is_within(run_date, GAIN_DAYS)
-    compared = (
-        two_weeks.groupBy("collection_id")
-        .agg(
-            F.max(F.when(~in_last_week, day)).alias("base_date"),
-            F.max(F.when(in_last_week, day)).alias("end_date"),
-        )
-        .dropna()
-        .withColumn("snapshot_date", F.explode(F.array("base_date", "end_date")))
-    )
-    return (
-        tag_records(PickedSnapshots(compared).rows_of(two_weeks))
-        .groupBy("collection_id", F.lower("tag").alias("tag"))
-        .agg(
-            _words_on("base_date").alias("base_words"),
-            _words_on("end_date").alias("end_words"),
-            F.every(day != F.col("end_date")).alias("vanished"),
-        )
-        .withColumn("words_lost", F.col("base_words") - F.col("end_words"))
-        .filter(F.col("words_lost") > 0)
-        .select("collection_id", "tag", "base_words", "end_words", "words_lost", "vanished")
-    )
-
-
-def top_gains_every_day(history: DataFrame, limit: int = TOP_GAINS) -> DataFrame:
-    """The top gains as they would have been reported on each stored day, all in one pass.
-
-    A daily total serves as a tag's last total until a newer one exists or it is a week old. A week
-    later it serves as the starting point in the same way. Each total is sent to those report days.
-    """
-    day, age, words = F.col("snapshot_date"), F.col("age"), F.col("total_words")
-    daily = tag_words(tag_records(history)).withColumn(
-        "days_as_newest", F.datediff(F.lead(day).over(by_date("tag")), day)
-    )
-
-    def ages(first: int, last: int) -> Column:
-        return F.sequence(F.lit(first), F.least(F.lit(last), F.col("days_as_newest") + first - 1))
-
-    is_last = age <= GAIN_DAYS
-    served = F.concat(ages(0, GAIN_DAYS), ages(GAIN_DAYS + 1, LOOKBACK_DAYS))
-    gains = (
-        daily.withColumn("age", F.explode(served))
-        .withColumn("report_date", day + age)
-        .groupBy("collection_id", "tag", "report_date")
-        .agg(
-            F.sum(F.when(is_last, words).otherwise(-words)).alias("gain"),
-            F.some(is_last).alias("is_recent"),
-        )
-        .filter("is_recent")
-    )
-    report = ["collection_id", "report_date"]
-    report_dates = stored_dates(history).toDF(*report)
-    leaders = top_rows(gains, report, [F.desc("gain"), "tag"], limit)
-    return leaders.join(report_dates, report).select(*report, "place", "tag", "gain")
-
-
-def weekly_movement(history: DataFrame, limit: int = TOP_TAGS) -> DataFrame:
-    """The largest tags of each week's last snapshot, and their place the stored week before.
-
-    The earlier place may lie far down the list. Rather than sort all of a collection's tags in one
-    task, the tags that stood ahead of each leader are counted.
-    """
-    week = week_start(F.col("snapshot_date")).alias("week_start")
-    previous_date = F.lag("snapshot_date").over(by_date())
-    weeks = PickedSnapshots(latest_dates(history, week).withColumn("previous_date", previous_date))
-    totals = materialize(tag_words(tag_records(weeks.rows_of(history))))
-    leaders = top_rows(totals, SNAPSHOT, [F.desc("total_words"), "tag"], limit).join(
-        weeks.listed, list(SNAPSHOT)
-    )
-    earlier = ["collection_id", "previous_date"]
-    earlier_totals = totals.withColumnRenamed("snapshot_date", "previous_date")
-    standing = F.struct((-F.col("total_words")).alias("rank_key"), "tag")
-    contenders = (
-        earlier_totals.join(leaders, [*earlier, "tag"], "left_semi")
-        .groupBy(earlier)
-        .agg(F.collect_list(standing).alias("contenders"))
-    )
-    earlier_places = (
-        join_salted(earlier_totals, contenders, earlier, spread_by="tag")
-        .withColumn("contender", F.explode("contenders"))
-        .filter(standing <= F.col("contender"))
-        .groupBy(*earlier, F.col("contender.tag").alias("tag"))
-        .agg(F.count("*").cast("int").alias("previous_place"))
-    )
-    return leaders.join(earlier_places, [*earlier, "tag"], "left").select(
-        "collection_id", "week_start", "place", "tag", "total_words", "previous_place"
-    )

@@ -1,58 +1,17 @@
-"""Corrections to the stored history, and summaries that show what a table holds."""
+"""Corrections to the stored history. Each takes the whole history and gives it back edited."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.dates import week_start
-from notegauge.functions.display import reading_hours
-from notegauge.functions.tags import clean_stored_tag, tag_entries
+from notegauge.functions.tags import clean_stored_tag
 from notegauge.operators.calendar import SNAPSHOT, PickedSnapshots, latest_dates
 from notegauge.operators.gains import is_within
-from notegauge.operators.reports import labelled_types, page_totals
-from notegauge.settings import LOOKBACK_DAYS, WORDS_PER_MINUTE
-
-
-def audit_history(history: DataFrame, run_date: date, note_types: Sequence[str]) -> DataFrame:
-    """Stored values that today's job would not have written, per collection and ``issue``.
-
-    ``occurrences`` counts rows for the first three issues and single tags for the others. The
-    span of dates tells a flaw of old snapshots from one that is still being written.
-    """
-    tag, note_type, types = F.col("tag"), F.col("note_type"), list(note_types)
-    of_rows = {
-        "future_date": F.col("snapshot_date") > F.lit(run_date),
-        "no_words": F.col("word_count") < 1,
-        "unlisted_type": note_type.isNotNull() & ~note_type.isin(types),
-    }
-    of_tags = {
-        "null_tag": F.col("position").isNotNull() & tag.isNull(),
-        "type_among_tags": tag.isin(types),
-        "unclean_tag": clean_stored_tag(tag) != tag,
-    }
-    is_first_of_row = F.coalesce("position", F.lit(0)) == 0
-    checks = {issue: is_first_of_row & found for issue, found in of_rows.items()} | of_tags
-    return (
-        history.select("*", F.posexplode_outer("tags").alias("position", "tag"))
-        .withColumns(checks)
-        .filter(F.greatest(*checks))
-        .unpivot(list(SNAPSHOT), list(checks), "issue", "found")
-        .filter("found")
-        .groupBy("collection_id", "issue")
-        .agg(*_occurrences())
-    )
-
-
-def _occurrences() -> list[Column]:
-    return [
-        F.count("*").alias("occurrences"),
-        F.min("snapshot_date").alias("first_date"),
-        F.max("snapshot_date").alias("last_date"),
-    ]
+from notegauge.settings import LOOKBACK_DAYS
 
 
 def clean_tags(history: DataFrame) -> DataFrame:
@@ -60,17 +19,6 @@ def clean_tags(history: DataFrame) -> DataFrame:
     return history.withColumn("tags", F.transform("tags", clean_stored_tag))
 
 
-def tag_corrections(history: DataFrame) -> DataFrame:
-    """The tags that ``clean_tags`` changes: what into, how often, and over which dates."""
-    return (
-        history.select(*SNAPSHOT, F.explode("tags").alias("old_tag"))
-        .withColumn("new_tag", clean_stored_tag(F.col("old_tag")))
-        .filter(F.col("new_tag") != F.col("old_tag"))
-        .groupBy("collection_id", "old_tag", "new_tag")
-        .agg(*_occurrences())
-    )
-
-
 def promote_tag(history: DataFrame, new_type: str) -> DataFrame:
     """The history as if ``new_type`` had always been the note type of lowest priority."""
     has_tag = F.array_contains("tags", new_type)
@@ -90,64 +38,3 @@ def thin(
     week_ends = latest_dates(dates, week_start(F.col("snapshot_date"))).select(*SNAPSHOT)
     older = PickedSnapshots(week_ends).rows_of(history.filter(~is_recent))
     return history.filter(is_recent).unionByName(older)
-
-
-def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Pages and words of each snapshot before and after a rewrite; 0 for one that is gone."""
-
-    def side(totals: DataFrame, when: str) -> DataFrame:
-        names = {"total_pages": f"pages_{when}", "total_words": f"words_{when}"}
-        return totals.withColumnsRenamed(names)
-
-    joined = side(before, "before").join(side(after, "after"), list(SNAPSHOT), "left")
-    return joined.fillna(0, ["pages_after", "words_after"])
-
-
-def shrunk_snapshots(compared: DataFrame, words_per_minute: int = WORDS_PER_MINUTE) -> DataFrame:
-    """Of ``compare_totals``, the snapshots that lost rows, in pages and reading hours."""
-    return compared.filter(F.col("pages_after") < F.col("pages_before")).select(
-        *SNAPSHOT,
-        "pages_before",
-        "pages_after",
-        reading_hours(F.col("words_before"), words_per_minute).alias("hours_before"),
-        reading_hours(F.col("words_after"), words_per_minute).alias("hours_after"),
-    )
-
-
-def _tag_entries() -> Column:
-    return F.sum(tag_entries(F.col("tags"))).alias("tag_entries")
-
-
-def describe_dates(history: DataFrame) -> DataFrame:
-    """What each date holds over all collections."""
-    return history.groupBy("snapshot_date").agg(
-        F.count_distinct("collection_id").alias("collections"),
-        *page_totals(),
-        F.count_if(F.col("note_type").isNull()).alias("untyped_pages"),
-        F.count_if(F.col("tags").isNull()).alias("null_tag_pages"),
-        _tag_entries(),
-    )
-
-
-def describe_snapshots(history: DataFrame) -> DataFrame:
-    """What each collection's snapshots hold."""
-    return history.groupBy(*SNAPSHOT).agg(
-        F.year("snapshot_date").alias("snapshot_year"),
-        F.month("snapshot_date").alias("snapshot_month"),
-        *page_totals(),
-        F.count("note_type").alias("typed_pages"),
-        _tag_entries(),
-    )
-
-
-def describe_types(history: DataFrame) -> DataFrame:
-    """What each collection's snapshots hold of each note type."""
-    by_type = labelled_types(history).groupBy(*SNAPSHOT, "note_type")
-    return by_type.agg(*page_totals(), _tag_entries())
-
-
-def describe_months(archive: DataFrame) -> DataFrame:
-    """What each collection has in the year and month partitions of an archive."""
-    return archive.groupBy("collection_id", "snapshot_year", "snapshot_month").agg(
-        F.count_distinct("snapshot_date").alias("snapshots"), *page_totals()
-    )

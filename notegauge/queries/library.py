@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notegauge.operators import breakdowns, links, tag_hierarchy, tag_sets
+from notegauge.operators import breakdowns, lengths, links, tag_hierarchy, tag_sets, vaults
 from notegauge.operators.measure import digest_notes, note_summaries
 from notegauge.operators.related_notes import related_notes
 from notegauge.queries import DEFAULT_RUN_DATE, daily
@@ -21,7 +21,7 @@ def _summaries(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 def reading_hours_rollup(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Hours and pages by type, with subtotals per collection, per vault and overall."""
     folders = Dataset(spark, inputs).folders()
-    return breakdowns.reading_hours_rollup(daily.note_metrics(spark, inputs), folders)
+    return vaults.reading_hours_rollup(daily.note_metrics(spark, inputs), folders)
 
 
 def tag_type_breakdown(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -32,13 +32,13 @@ def tag_type_breakdown(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 def own_vs_highlights_by_tag(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Per vault and tag, how much was written against how much was only highlighted."""
     folders = Dataset(spark, inputs).folders()
-    return breakdowns.own_vs_highlights(_summaries(spark, inputs), folders)
+    return vaults.own_vs_highlights(_summaries(spark, inputs), folders)
 
 
 def tag_leaderboard_across_vaults(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The hundred tags used in the most vaults, with their notes and reading hours."""
     folders = Dataset(spark, inputs).folders()
-    return breakdowns.tag_leaderboard(_summaries(spark, inputs), folders)
+    return vaults.tag_leaderboard(_summaries(spark, inputs), folders)
 
 
 def reading_hours_by_subfolder(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -56,12 +56,12 @@ def reading_hours_by_age(
 
 def note_length_percentiles(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The exact distribution of note lengths for each type, over all collections."""
-    return breakdowns.length_percentiles(_summaries(spark, inputs))
+    return lengths.length_percentiles(_summaries(spark, inputs))
 
 
 def longest_notes_by_type(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The three longest reads of each type in every collection."""
-    return breakdowns.longest_notes(_summaries(spark, inputs))
+    return lengths.longest_notes(_summaries(spark, inputs))
 
 
 def nested_tag_rollup(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notegauge.operators import history_edits, inventory, tag_hygiene, timeline, versions
+from notegauge.operators import history_summaries, inventory, tag_hygiene, timeline, versions
 from notegauge.operators.measure import note_summaries
 from notegauge.plans.validation import validate_files
 from notegauge.queries import DEFAULT_RUN_DATE
@@ -84,7 +84,7 @@ def history_audit(
 ) -> DataFrame:
     """Stored dates, types and tags that today's job would not have written, and since when."""
     data = Dataset(spark, inputs)
-    return history_edits.audit_history(data.history(), run_date, data.note_types)
+    return history_summaries.audit_history(data.history(), run_date, data.note_types)
 
 
 def sync_health(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

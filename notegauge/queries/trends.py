@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notegauge.operators import evolution, gains, timeline
+from notegauge.operators import evolution, renames, tag_trends, timeline
 from notegauge.queries import DEFAULT_RUN_DATE, daily
 from notegauge.sources.dataset import Dataset, Inputs
 
@@ -42,31 +42,31 @@ def note_type_transitions(spark: SparkSession, inputs: Inputs | str) -> DataFram
 
 def note_rename_detection(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Renamed notes, which the history shows as one file vanishing and another appearing."""
-    return evolution.detect_renames(Dataset(spark, inputs).history())
+    return renames.detect_renames(Dataset(spark, inputs).history())
 
 
 def tag_gain_attribution(
     spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The week's top tag gains, explained by the notes that caused them."""
-    return gains.gain_attribution(Dataset(spark, inputs).history(), run_date)
+    return tag_trends.gain_attribution(Dataset(spark, inputs).history(), run_date)
 
 
 def tag_losses_7d(
     spark: SparkSession, inputs: Inputs | str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Tags that lost words or vanished during the last week."""
-    return gains.tag_losses(Dataset(spark, inputs).history(), run_date)
+    return tag_trends.tag_losses(Dataset(spark, inputs).history(), run_date)
 
 
 def top_tag_gains_every_day(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """The weekly top-five gains, replayed for every day of the history."""
-    return gains.top_gains_every_day(Dataset(spark, inputs).history())
+    return tag_trends.top_gains_every_day(Dataset(spark, inputs).history())
 
 
 def top_tags_weekly_movement(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Each collection's ten largest tags week by week, with the place they held before."""
-    return gains.weekly_movement(Dataset(spark, inputs).history())
+    return tag_trends.weekly_movement(Dataset(spark, inputs).history())
 
 
 def type_hours_month_end(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -29,6 +30,11 @@ def test_only_queries_with_open_results_lack_a_statement():
     }
 
 
+def test_the_readme_describes_every_query():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, awkward_dir, empty_dir):
     """The pending result of each selected query on both folders.
