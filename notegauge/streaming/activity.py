@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from notegauge.functions.dates import hour_start, minutes
 from notegauge.settings import LATE_AFTER_MINUTES
 from notegauge.sources.keyed_table import KeyedTable
-from notegauge.streaming.job import StreamJob
+from notegauge.streaming.job import StreamJob, upsert_into
 
 
 class HourlyActivity(StreamJob):
@@ -57,4 +57,4 @@ class HourlyActivity(StreamJob):
                 F.count_if(is_change & F.col("is_late")).alias("late_changes"),
             )
         )
-        return hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert)
+        return upsert_into(self._hours, hours)

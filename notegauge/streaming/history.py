@@ -13,7 +13,7 @@ from notegauge.operators.calendar import SNAPSHOT
 from notegauge.operators.reports import snapshot_totals, with_reading_hours
 from notegauge.settings import WORDS_PER_MINUTE
 from notegauge.sources.keyed_table import KeyedTable
-from notegauge.streaming.job import StreamJob
+from notegauge.streaming.job import StreamJob, upsert_into
 
 
 class ReadingHoursPerDay(StreamJob):
@@ -37,7 +37,7 @@ class ReadingHoursPerDay(StreamJob):
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         days = with_reading_hours(snapshot_totals(source), self._words_per_minute)
-        return days.writeStream.outputMode("update").foreachBatch(self._days.upsert)
+        return upsert_into(self._days, days)
 
 
 class TagGains(StreamJob):
@@ -45,14 +45,15 @@ class TagGains(StreamJob):
 
     Rows are only ever added, so a day that a later one has displaced never matters again. The two
     totals that a gain compares are therefore all the state a tag needs; they are stored with it.
+    Which totals those are depends on the run date, so each date has its own folder under ``path``.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_date: date) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, f"{path}/{run_date.isoformat()}")
         self._run_date = run_date
         self._gains = KeyedTable(
             spark,
-            f"{path}/gains",
+            f"{self.path}/gains",
             "collection_id long, tag string, base_date date, base_words long,"
             " last_date date, last_words long, gain long",
             ["collection_id", "tag"],

@@ -7,6 +7,21 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from notegauge.sources.keyed_table import KeyedTable
+
+
+def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
+    """A sink that stores the rows of a streaming aggregation which each batch has changed."""
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if batch_id >= table.next_version():
+            table.upsert(changed, batch_id)
+        else:
+            # A replayed batch is stored already, but Spark commits its state only if it is run.
+            changed.write.format("noop").mode("append").save()
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(store)
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables together under ``path``.

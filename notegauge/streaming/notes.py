@@ -15,7 +15,7 @@ from notegauge.plans.live_totals import LiveTotals
 from notegauge.settings import NOTE_TYPES, WORDS_PER_MINUTE
 from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.parquet import read_parquet
-from notegauge.streaming.job import StreamJob
+from notegauge.streaming.job import StreamJob, upsert_into
 
 
 class VersionMetrics(StreamJob):
@@ -72,7 +72,7 @@ class CurrentNotes(StreamJob):
             .agg(F.max("state").alias("state"))
             .select("file_path", "state.*")
         )
-        return latest.writeStream.outputMode("update").foreachBatch(self._table.upsert)
+        return upsert_into(self._table, latest)
 
 
 class MetricsByType(StreamJob):

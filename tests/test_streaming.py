@@ -18,7 +18,7 @@ from notegauge.streaming.history import ReadingHoursPerDay, TagGains
 from notegauge.streaming.notes import CurrentNotes, MetricsByType, VersionMetrics
 from notegauge.streaming.sessions import EditingSessions
 from notegauge.streaming.words_written import WordsWritten
-from tests.building import RUN_DATE, SCHEMAS, arrow_table, files_frame, stopping
+from tests.building import RUN_DATE, SCHEMAS, arrow_table, days_ago, files_frame, stopping
 from tests.comparing import assert_matches_sql, assert_rows
 
 STATEMENTS = {
@@ -65,7 +65,8 @@ def test_batches_stops_and_replays_do_not_change_the_result(
     deliver(2)
     deliver(3)
     if job_class is not VersionMetrics:
-        with stopping(KeyedTable, "_write", after=1), pytest.raises(StreamingQueryException):
+        stopped_on_purpose = pytest.raises(StreamingQueryException, match="Stop: stopped")
+        with stopping(KeyedTable, "_write", after=1), stopped_on_purpose:
             run()
     assert_matches_sql(run(), STATEMENTS[job_class], awkward_dir)
 
@@ -99,6 +100,13 @@ def test_a_late_change_corrects_the_delta_of_its_successor(spark, tmp_path):
     assert_rows(corrected, [(1, today, 1, 3, 0), (1, tomorrow, 1, 0, 2)])
 
 
+def test_gains_for_a_new_run_date_do_not_build_on_those_of_an_old_one(spark, awkward_dir, tmp_path):
+    for run_date in (days_ago(5), RUN_DATE):
+        job = TagGains(spark, str(tmp_path), run_date)
+        job.catch_up(Dataset(spark, awkward_dir).history_stream())
+    assert_matches_sql(job.read(), live_sql.STREAM_TAG_GAINS_7D, awkward_dir)
+
+
 def test_a_job_can_follow_its_source_at_an_interval(spark, awkward_dir, tmp_path):
     job = CurrentNotes(spark, str(tmp_path))
     running = job.start(Dataset(spark, awkward_dir).change_stream(), every="100 milliseconds")
