@@ -73,3 +73,8 @@ def spells(folded: DataFrame) -> DataFrame:
         )
         .drop("period", "days", "offset")
     )
+
+
+def spell_days() -> Column:
+    """The number of days in a spell."""
+    return F.datediff("last_day", "first_day") + 1

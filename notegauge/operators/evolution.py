@@ -20,10 +20,6 @@ from notegauge.operators.skew import join_salted
 from notegauge.settings import NOTE_TYPES
 
 
-def _spell_days() -> Column:
-    return F.datediff("last_day", "first_day") + 1
-
-
 def _note_spells(history: DataFrame, value: Column) -> DataFrame:
     """Each note's runs of consecutive days with one ``value``; the greatest of a day counts.
 
@@ -55,7 +51,7 @@ def _sightings(history: DataFrame) -> DataFrame:
     day = F.date_add("first_day", elapsed)
     return (
         _note_spells(history, F.col("word_count").cast("long"))
-        .withColumn("elapsed", F.explode(F.sequence(F.lit(0), _spell_days() - 1)))
+        .withColumn("elapsed", F.explode(F.sequence(F.lit(0), day_sets.spell_days() - 1)))
         .select(
             "collection_id",
             day.alias("snapshot_date"),
@@ -157,7 +153,7 @@ def note_lifecycle(history: DataFrame) -> DataFrame:
         .agg(
             F.min("first_day").alias("first_seen"),
             F.max("last_day").alias("last_seen"),
-            F.sum(_spell_days()).alias("snapshots"),
+            F.sum(day_sets.spell_days()).alias("snapshots"),
             F.min_by("value", "first_day").alias("first_words"),
             F.max_by("value", "first_day").alias("last_words"),
             F.count_if(edited).alias("edits"),

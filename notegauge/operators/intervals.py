@@ -25,7 +25,7 @@ def to_intervals(history: DataFrame, dates: DataFrame) -> DataFrame:
     held = day_sets.spells(day_sets.fold_days(counted, *version))
     so_far = Window.partitionBy("collection_id", *version).orderBy("first_day")
     # The number of stored dates that lacked the version is the same throughout a range.
-    missed = F.col("date_no") + _spell_days() - F.sum(_spell_days()).over(so_far)
+    missed = F.col("date_no") + day_sets.spell_days() - F.sum(day_sets.spell_days()).over(so_far)
     return (
         join_salted(held, numbered_dates, ["collection_id", "first_day"], spread_by="filename")
         .withColumn("missed", missed)

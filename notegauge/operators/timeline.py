@@ -94,27 +94,33 @@ def reading_hours_calendar(
 def reading_hours_forecast(
     history: DataFrame, run_date: date, days: int = 7, words_per_minute: int = WORDS_PER_MINUTE
 ) -> DataFrame:
-    """Extend each collection's least-squares trend over ``days`` days, starting at the run."""
+    """Extend each collection's least-squares trend over ``days`` days, starting at the run.
+
+    The line is worked out in whole numbers and divided last, so a large collection loses no digits
+    where its trend nears zero, and every run gives the same figures.
+    """
     today = F.lit(run_date)
-    hours = exact_hours(F.col("total_words"), words_per_minute)
-    offset = F.datediff("snapshot_date", today)
+    day = F.datediff("snapshot_date", today).cast("decimal(10)")
+    words = F.col("total_words").cast("decimal(20)")
+    points = F.count("*")
     trends = (
         snapshot_totals(history.filter(F.col("snapshot_date") < today))
         .groupBy("collection_id")
         .agg(
-            F.regr_intercept(hours, offset).alias("hours_today"),
-            F.regr_slope(hours, offset).alias("hours_per_day"),
-            F.count("*").alias("snapshots"),
+            (F.sum(words) * F.sum(day * day) - F.sum(day) * F.sum(day * words)).alias("intercept"),
+            (points * F.sum(day * words) - F.sum(day) * F.sum(words)).alias("slope"),
+            (points * F.sum(day * day) - F.sum(day) * F.sum(day)).alias("divisor"),
+            points.alias("snapshots"),
         )
         .filter(F.col("snapshots") >= 2)
+        .withColumn("forecast_date", F.explode(days_through(today, today + (days - 1))))
     )
-    expected = F.col("hours_today") + F.col("hours_per_day") * F.datediff("forecast_date", today)
-    return trends.withColumn(
-        "forecast_date", F.explode(days_through(today, today + (days - 1)))
-    ).select(
+    undivided = F.col("intercept") + F.col("slope") * F.datediff("forecast_date", today)
+    expected_words = F.greatest(undivided.cast("double") / F.col("divisor"), F.lit(0.0))
+    return trends.select(
         "collection_id",
         "forecast_date",
-        F.greatest(expected, F.lit(0.0)).alias("forecast_hours"),
+        exact_hours(expected_words, words_per_minute).alias("forecast_hours"),
         "snapshots",
     )
 

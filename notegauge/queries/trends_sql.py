@@ -230,11 +230,12 @@ points AS (
     FROM calendar WHERE snapshot_date < {RUN_DATE}
 ),
 lines AS (
-    SELECT collection_id, count(*) AS n, avg(x) AS mean_x, avg(y) AS mean_y,
-           (n * sum(x * y) - sum(x) * sum(y)) / (n * sum(x * x) - sum(x) * sum(x)) AS slope
+    SELECT collection_id, count(*) AS n, n * sum(x * x) - sum(x) * sum(x) AS divisor,
+           n * sum(x * y) - sum(x) * sum(y) AS slope,
+           (sum(y) * divisor - sum(x) * slope) // n AS intercept
     FROM points GROUP BY 1 HAVING n >= 2
 )
 SELECT collection_id, {RUN_DATE} + ahead::INT AS forecast_date,
-       greatest(mean_y + slope * (ahead - mean_x), 0) / 14280 AS forecast_hours, n AS snapshots
+       greatest(intercept + slope * ahead, 0) / divisor / 14280 AS forecast_hours, n AS snapshots
 FROM (SELECT *, unnest(range(7)) AS ahead FROM lines)
 """
