@@ -21,6 +21,7 @@ from notegauge.queries.catalog import QUERIES
 from notegauge.session import build_session
 from notegauge.settings import WORDS_PER_MINUTE
 from notegauge.sources.dataset import Dataset, Inputs, MissingInput
+from notegauge.sources.filesystem import exists
 from notegauge.sources.history_table import HistoryTable, MonthlyArchive, read_folder_history
 from notegauge.sources.keyed_table import superseded_folders
 from notegauge.sources.note_folders import write_collection_trees
@@ -120,7 +121,9 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Restore the file table as one folder tree per collection."""
+    """Restore the file table into a new folder, as one tree per collection."""
+    if exists(spark, args.output):
+        raise SystemExit(f"{args.output} exists, and notes in it might be written over")
     write_collection_trees(Dataset(spark, args.data).files(), args.output)
 
 

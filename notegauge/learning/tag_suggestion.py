@@ -24,9 +24,13 @@ _DOUBT = 3
 
 
 def _clues(notes: DataFrame) -> DataFrame:
-    """One row per note and ``clue``: each of its words, its collection, and one that all share."""
+    """One row per note and ``clue``: each of its words, its collection, and one that all share.
+
+    Clues are never shown, so they travel as hashes.
+    """
     general = F.array(F.concat(F.lit("collection "), "collection_id"), F.lit(ANY))
-    return notes.withColumn("clue", F.explode(F.concat("words", general)))
+    spelled = notes.withColumn("clue", F.explode(F.concat("words", general)))
+    return spelled.withColumn("clue", F.xxhash64("clue"))
 
 
 def _learn_rules(training: DataFrame, defaults: int, min_confidence: float) -> DataFrame:
@@ -35,7 +39,8 @@ def _learn_rules(training: DataFrame, defaults: int, min_confidence: float) -> D
     It is the square of the rule's confidence, so that one strong rule outweighs many weak ones.
     The clue that all notes share speaks for the ``defaults`` commonest tags, with their share.
     """
-    count, any_clue, any_tag = F.col("count"), F.col("clue") == ANY, F.col("tag") == ANY
+    count, shared_clue = F.col("count"), F.xxhash64(F.lit(ANY))
+    any_clue, any_tag = F.col("clue") == shared_clue, F.col("tag") == ANY
     counts, notes = materialize_measured(
         _clues(training)
         .withColumn("tag", F.explode(F.array_append("tags", ANY)))
@@ -56,7 +61,7 @@ def _learn_rules(training: DataFrame, defaults: int, min_confidence: float) -> D
         join_splittable(confident, shares, ["tag"])
         .filter(count - by_chance >= _SIGNIFICANCE * F.sqrt(by_chance))
         .select("clue", "tag", (confidence * confidence).alias("weight"))
-        .union(commonest.select(F.lit(ANY), "tag", "share"))
+        .union(commonest.select(shared_clue, "tag", "share"))
     )
 
 
@@ -70,8 +75,10 @@ def suggest_tags(
     """
     is_training = (F.array_size("tags") > 0) & modified_before(train_before)
     rules = materialize(_learn_rules(corpus.filter(is_training), limit, min_confidence))
-    note = ["file_path", "collection_id"]
-    clues = _clues(corpus.filter(~is_training)).select(*note, "clue")
+    # Paths all begin alike, so a hash in front of them makes sorting much quicker.
+    note = ["path_hash", "file_path", "collection_id"]
+    unseen = corpus.filter(~is_training).withColumn("path_hash", F.xxhash64("file_path"))
+    clues = _clues(unseen).select(*note, "clue")
     # Decimals add up the same in any order, so ties fall the same way in every run.
     score = F.sum(F.col("weight").cast("decimal(8,7)")).alias("score")
     scores = join_splittable(clues, rules, ["clue"]).groupBy(*note, "tag").agg(score)

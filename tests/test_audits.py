@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from notegauge.operators.history_edits import audit_history
+from notegauge.operators.history_summaries import audit_history
 from notegauge.operators.inventory import word_count_audit
 from notegauge.operators.links import link_repairs
 from notegauge.operators.tag_hygiene import misspelt_types

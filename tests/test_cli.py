@@ -153,6 +153,8 @@ def test_the_commands_that_write_files_and_history(spark, run, awkward_dir, tmp_
     run("validate", "--data", awkward_dir, "--output", tmp_path / "checked")
     run("export", "--data", awkward_dir, "--output", tmp_path / "trees")
     assert (tmp_path / "checked/verdict=accepted").is_dir() and (tmp_path / "trees/1").is_dir()
+    with pytest.raises(SystemExit, match="written over"):
+        run("export", "--data", awkward_dir, "--output", tmp_path / "trees")
 
     history = tmp_path / "history"
     one_day = ["--first", RUN_DATE, "--last", RUN_DATE]

@@ -35,7 +35,7 @@ STATEMENTS = {
 
 def forget_last_commit(state: Path) -> None:
     """Leave the checkpoint as if the job had died after its last write, before noting it."""
-    commits = state / "checkpoint/commits"
+    (commits,) = state.rglob("checkpoint/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
