@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 4 << 20
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at the path."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.isFile(hadoop_path)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme and without a trailing slash."""
     filesystem, hadoop_path = _resolve(spark, path)
@@ -50,3 +59,11 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if not filesystem.mkdirs(hadoop_path):
         raise OSError(f"cannot create {path}")
     filesystem.deleteOnExit(hadoop_path)
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes | memoryview) -> None:
+    """Write a file that must not exist yet."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        for start in range(0, len(content), _WRITE_BYTES):
+            stream.write(bytes(content[start : start + _WRITE_BYTES]))
