@@ -17,6 +17,8 @@ from notegauge.sources.scratch import materialize, materialize_counted, material
 
 # Steps of a walk that share one query plan, and with it one shuffle of the edges.
 _STEPS_PER_PLAN = 4
+# Contractions that share one hash. Under one ranking, any star collapses in two of them.
+_CONTRACTIONS_PER_HASH = 4
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -29,14 +31,14 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` for each node with an edge; connected nodes get the same label.
 
-    Every node joins the neighbour, itself included, that a fresh hash ranks first, and the merged
+    Every node joins the neighbour, itself included, that a hash ranks first, and the merged
     nodes form the next graph. Graphs shrink geometrically whatever their shape, so even a long
     chain takes few iterations (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges: list[DataFrame] = []
     edges = materialize(edges.select("source", "target"))
     while True:
-        seed = F.lit(len(merges))
+        seed = F.lit(len(merges) // _CONTRACTIONS_PER_HASH)
         first = F.when(
             F.xxhash64(seed, "source") < F.xxhash64(seed, "target"), F.col("source")
         ).otherwise(F.col("target"))

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library works with any session and never changes one it is given.
+The library works with any session and leaves the settings of one it is given as they were.
 """
 
 from __future__ import annotations
