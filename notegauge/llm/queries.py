@@ -6,14 +6,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notegauge.llm import mixing, quality, sharding, top_k, url_filter
+from notegauge.llm import (
+    bpe,
+    mixing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_counts,
+    top_k,
+    url_filter,
+)
 from notegauge.llm.columns import text_or_empty
+from notegauge.llm.pretokens import tokenizer_path
+from notegauge.llm.starter_findings import starter_findings
 from notegauge.sources.filesystem import escape_glob
 from notegauge.sources.scratch import materialize
 
 SHARDS = 8
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+TOKEN_LIMIT = 1024
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_TOKENIZER = "word_bpe_49k.json"
 
 # The crawl policy: host, path and verdict.
 URL_RULES = (
@@ -48,6 +64,55 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def document_token_counts(
+    spark: SparkSession, tables: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for one training sequence."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizers)).select(
+        "doc_id",
+        F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its repeated paragraphs and passages cut out, and what was cut."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs).select(
+        "doc_id",
+        (F.col("removed_words") > 0).alias("has_repeats"),
+        "removed_words",
+        "removed_spans",
+        "text",
+    )
+
+
+def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids, and of the text that they decode to."""
+    file = tokenizer_path(ENCODING_TOKENIZER, tokenizers)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs, file, packed=True).drop("text"), file).select(
+        "doc_id",
+        bpe.packed_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds credentials, and how many false alarms the forest removed."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "source")
+    return secret_scan.scan_secrets(docs, secret_scan.train(starter_findings(spark))).select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").alias("n_secrets"),
+        "secrets",
+        F.sha2("masked_text", 256).alias("masked_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the crawl policy allows or blocks each page, and by which rule."""
     policy = pa.table([list(column) for column in zip(*URL_RULES)], ["host", "path", "verdict"])
@@ -82,6 +147,12 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return top_k.top_k(asking.withColumnRenamed("vec_id", "query_id"), vectors, NEIGHBOURS)
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id among its near copies."""
+    groups = simhash.near_duplicates(read_table(spark, tables, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's probability in a mix of evenly weighted sources, and whether it is drawn."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "source", "lang")

@@ -6,7 +6,7 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from notegauge.sources import filesystem
 from notegauge.sources.scratch import new_folder
@@ -48,42 +49,43 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def block_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to at most ``limit``; a larger row stands alone."""
-    totals = offsets_of(sizes)
+def text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with at most ``limit`` bytes or ids; a longer text stands alone."""
+    sizes = texts.value_lengths() if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    totals = offsets_of(sizes.fill_null(0).to_numpy())
     start = 0
-    while start < len(sizes):
+    while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(totals, totals[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
-def text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``limit`` bytes, which bounds a worker's temporary arrays."""
-    return block_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
-
-
 def map_texts(
     spark: SparkSession,
-    function: Callable[[pa.Array], pa.Array],
-    texts: Column,
-    result_type: str,
+    function: Callable[..., pa.Array],
+    columns: Column | Sequence[Column],
+    result_type: DataType | str,
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
-    """A column computed by ``function`` from blocks of whole texts, with one value for each."""
+    """A column that ``function`` computes from blocks of rows, with one value for each row.
+
+    It gets one array for each of the ``columns``. The first holds the texts that fill a block.
+    """
     ship_library(spark)
+    columns = [columns] if isinstance(columns, Column) else columns
 
     @F.arrow_udf(result_type)
-    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_block(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in text_slices(batch, block_bytes):
-                yield function(batch[rows])
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for rows in text_slices(arrays[0], block_bytes):
+                yield function(*(array[rows] for array in arrays))
 
     # The mark keeps the optimizer from running the function again for each use of its result.
-    return by_block.asNondeterministic()(texts)
+    return by_block.asNondeterministic()(*columns)
 
 
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
+def offsets_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of several runs starts when they lie end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
