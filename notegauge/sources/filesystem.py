@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
+from itertools import groupby
+from posixpath import basename, dirname
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _WRITE_BYTES = 4 << 20
 
+_temporary_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,6 +45,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
 
 
+def missing_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the files that do not exist, found with one listing of each folder."""
+    missing = []
+    for folder, own in groupby(sorted(paths, key=dirname), dirname):
+        present = set(map(basename, glob(spark, f"{escape_glob(folder)}/*")))
+        missing += [path for path in own if basename(path) not in present]
+    return missing
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     filesystem, hadoop_path = _resolve(spark, path)
@@ -59,6 +73,16 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if not filesystem.mkdirs(hadoop_path):
         raise OSError(f"cannot create {path}")
     filesystem.deleteOnExit(hadoop_path)
+    _temporary_folders.add(path)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` early. Any other path is refused."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if path not in _temporary_folders:
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    _temporary_folders.remove(path)
+    filesystem.delete(hadoop_path, True)
 
 
 def write_new_file(spark: SparkSession, path: str, content: bytes | memoryview) -> None:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from notegauge.sources.filesystem import escape_glob
+from notegauge.sources.filesystem import escape_glob, glob
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -30,6 +33,19 @@ def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
+def write_once(spark: SparkSession, path: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that the first complete attempt stored below ``path``; made now if there was none.
+
+    This lets a job resume after a stop with the very results that it had reached.
+    """
+    finished = glob(spark, f"{escape_glob(path)}/attempt-*/_SUCCESS")
+    if finished:
+        return spark.read.parquet(escape_glob(finished[0].removesuffix("/_SUCCESS")))
+    rows, attempt = make_rows(), f"{path}/attempt-{uuid.uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt)
+    return read_parquet(spark, rows.schema, attempt)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a way that lets the optimizer drop the joins and unions built on them."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from notegauge.sources.parquet import write_new
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folder that ``materialize`` made for each frame that it returned.
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @cache
 def _local_folder() -> str:
@@ -46,7 +50,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the stored result."""
-    return write_new(rows, f"{new_folder(rows.sparkSession, 'stage')}/rows")
+    folder = new_folder(rows.sparkSession, "stage")
+    stored = write_new(rows, f"{folder}/rows")
+    _stage_folders[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for frame in stored:
+        filesystem.remove_temporary_folder(frame.sparkSession, _stage_folders.pop(frame))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

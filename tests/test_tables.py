@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from notegauge.sources import scratch
+from notegauge.sources import filesystem, scratch
 from notegauge.sources.dataset import MAX_NOTE_TYPES, Dataset
 from notegauge.sources.history_table import HistoryTable, MonthlyArchive
 from notegauge.sources.keyed_table import KeyedTable, superseded_folders
@@ -156,6 +156,17 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_what_materialize_stored_can_be_discarded(spark, tmp_path):
+    stored = scratch.materialize(spark.range(1, numPartitions=1))
+    stored.write.parquet(str(tmp_path / "mine"))
+    scratch.discard(stored)
+    assert not filesystem.exists(spark, stored.inputFiles()[0])
+    with pytest.raises(KeyError):
+        scratch.discard(spark.read.parquet(str(tmp_path / "mine")))
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        filesystem.remove_temporary_folder(spark, str(tmp_path / "mine"))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
