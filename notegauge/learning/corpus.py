@@ -44,12 +44,6 @@ def note_words(corpus: DataFrame) -> DataFrame:
     return corpus.withColumn("word", F.explode(F.array_append("words", ANY))).drop("words")
 
 
-def commonest_words(word_counts: DataFrame, min_notes: int, limit: int) -> DataFrame:
-    """A vocabulary of bounded size: the real words that are in the most ``notes``."""
-    usable = word_counts.filter((F.col("word") != ANY) & (F.col("notes") >= min_notes))
-    return usable.orderBy(F.desc("notes"), "word").limit(limit)
-
-
 def modified_before(day: date) -> Column:
     """Whether a note was last saved before the day began."""
     return F.col("modified_at") < F.lit(day).cast("timestamp_ntz")

@@ -42,28 +42,35 @@ def _ties(notes: DataFrame, tagged_notes: int) -> DataFrame:
     )
 
 
-def _sweep(heard: DataFrame) -> DataFrame:
-    """Each tag's next ``label``, from those ``heard`` along its ties, and if it ``moved``."""
-    own_label = F.when(F.col("is_own"), F.col("label"))
-    is_convinced = F.col("winner.weight") >= _INDEPENDENCE * F.col("notes")
-    chosen = F.when(is_convinced, F.col("winner.label")).otherwise(F.col("own"))
-    return (
-        heard.groupBy("tag", "notes", "label")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.some(F.col("neighbour") == F.col("tag")).alias("is_own"),
-        )
+def sweep(ties: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``tag`` with its next ``label``, and whether it ``moved``.
+
+    Only tags beside one that moved last time can hear anything new. Such a tag takes the label that
+    weighs most along its ties, if that convinces it and belongs to a more used tag than its own.
+    """
+    announced = labels.withColumnRenamed("tag", "neighbour")
+    stirred = join_splittable(ties, announced.filter("moved"), ["neighbour"], "left_semi")
+    listening = join_splittable(ties, stirred.select("tag").distinct(), ["tag"], "left_semi")
+    offers = (
+        join_splittable(listening, announced, ["neighbour"])
+        .groupBy("tag", "notes", "label")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("tag", "notes")
-        .agg(F.max(F.struct("weight", "label")).alias("winner"), F.max(own_label).alias("own"))
-        .select("tag", chosen.alias("label"), (chosen != F.col("own")).alias("moved"))
+        .agg(F.max(F.struct("weight", "label")).alias("winner"))
+        .filter(F.col("winner.weight") >= _INDEPENDENCE * F.col("notes"))
+        .select("tag", F.col("winner.label").alias("offer"))
+    )
+    chosen = F.greatest("label", "offer")
+    return labels.join(offers, "tag", "left").select(
+        "tag", chosen.alias("label"), (chosen != F.col("label")).alias("moved")
     )
 
 
-def _propagate_labels(ties: DataFrame, max_sweeps: int) -> DataFrame:
+def _propagate_labels(ties: DataFrame) -> DataFrame:
     """Give each tied ``tag`` the ``label`` that weighs most around it, until nothing changes.
 
-    A tag is tied to itself as strongly as to any other, and a draw goes to the label of the more
-    used tag. So two tags settle on one label instead of swapping theirs for ever.
+    Labels only ever rise, so they cannot oscillate and the sweeps come to an end. A tag is tied to
+    itself as strongly as to any other, so that one weaker tie does not pull it away.
     """
     to_itself = materialize(
         ties.groupBy("tag", "notes").agg(
@@ -72,18 +79,13 @@ def _propagate_labels(ties: DataFrame, max_sweeps: int) -> DataFrame:
     )
     all_ties = ties.unionByName(to_itself)
     labels = to_itself.select("tag", F.struct("notes", "tag").alias("label"))
-    for _ in range(max_sweeps):
-        announced = labels.select(F.col("tag").alias("neighbour"), "label")
-        heard = join_splittable(all_ties, announced, ["neighbour"])
-        labels, moves = materialize_measured(_sweep(heard), F.count_if("moved"))
-        if not moves:
-            break
+    labels, moves = labels.withColumn("moved", F.lit(True)), True
+    while moves:
+        labels, moves = materialize_measured(sweep(all_ties, labels), F.count_if("moved"))
     return labels.select("tag", F.col("label.tag").alias("label"))
 
 
-def tag_themes(
-    summaries: DataFrame, max_sweeps: int = 8, words_per_minute: int = WORDS_PER_MINUTE
-) -> DataFrame:
+def tag_themes(summaries: DataFrame, words_per_minute: int = WORDS_PER_MINUTE) -> DataFrame:
     """Every tag with its theme, and that theme's tags, notes and reading hours.
 
     Themes are found over all collections, by label propagation, and named after their most used
@@ -93,7 +95,7 @@ def tag_themes(
     notes, tagged_notes = materialize_measured(
         summaries.select("file_path", "word_count", "tags"), F.count_if(F.array_size("tags") > 0)
     )
-    labels = _propagate_labels(materialize(_ties(notes, tagged_notes)), max_sweeps)
+    labels = _propagate_labels(materialize(_ties(notes, tagged_notes)))
     labelled = materialize(
         join_splittable(note_tags(notes), labels, ["tag"], "left").withColumn(
             "label", F.coalesce("label", "tag")

@@ -1,90 +1,187 @@
 """Topics found in the prose itself, so that notes without tags can be reported on too.
 
-Words of one subject turn up in the same notes, so the subjects are the main directions of the
-note-by-word matrix. A few passes over the notes find those directions (subspace iteration; Halko,
-Martinsson and Tropp, 2011), and a rotation turns them into groups of words (varimax; Rohe and Zeng,
-2023). Only the model, a few numbers per word of a capped vocabulary, ever leaves the executors.
+A single note is too short to show its subject clearly, so Spark ML's k-means runs twice. First all
+notes are clustered into rough groups by their hashed and weighted words. Then all words are
+clustered by how they spread over those groups. These clusters are the topics, and a note gets the
+one that its words vote for. No word is cut for being rare or common; it only weighs less.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from notegauge.functions.display import reading_hours
-from notegauge.learning.corpus import commonest_words
-from notegauge.learning.word_matrix import heaviest_column, spread_through_notes
+from notegauge.functions.literals import constant
+from notegauge.operators.skew import join_salted, join_splittable, top_rows
 from notegauge.settings import WORDS_PER_MINUTE
-from notegauge.sources.scratch import materialize_counted
-
-# A word tells topics apart if it is in at least this many notes, but in no more than this share.
-_MIN_NOTES = 3
-_MAX_SHARE = 0.1
-# Added to the size of every note and word, so that tiny ones do not make topics of their own.
-_PADDING = 20
-# Following more directions than there are topics lets the wanted ones settle within a few passes.
-_SPARE_DIRECTIONS = 10
-_PASSES = 4
-_ROTATIONS = 30
+from notegauge.sources.parquet import read_parquet, write_new
+from notegauge.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    new_folder,
+)
+
+_GROUPS_PER_TOPIC = 3
 _KEYWORDS = 8
+# K-means depends on its start. Words are few beside the notes, so the best of several starts is taken.
+_STARTS = 6
+# A word has to be in about this many notes before its spread says more than chance does.
+_CONVINCING_NOTES = 20
+# A longer note shows its subject better, and counts for more up to this many distinct words.
+_FULL_NOTE_WORDS = 300
+# Keeps a vector off zero, where it would have no direction.
+_TRACE = 1e-6
+
+
+def _weight(total: int) -> Column:
+    """How well a word tells topics apart: not at all if its ``notes`` are all, or just one."""
+    notes = F.col("notes")
+    return (F.log((total + 1) / (notes + 1)) * (notes - 1) / (notes + _CONVINCING_NOTES)) ** 2
+
+
+def _note_words(notes: DataFrame) -> DataFrame:
+    # Paths all begin alike, so a hash in front of them makes sorting much quicker.
+    path_hash = F.xxhash64("file_path").alias("path_hash")
+    return notes.select(path_hash, "file_path", F.explode("words").alias("word"))
+
+
+def _k_means(clusters: int, name: str, tolerance: float, seed: int) -> KMeans:
+    """Clusters by the direction of ``features``, until no centre turns by more than the tolerance."""
+    return KMeans(
+        k=clusters,
+        predictionCol=name,
+        weightCol="importance",
+        distanceMeasure="cosine",
+        initSteps=1,
+        maxIter=2**31 - 1,
+        tol=tolerance,
+        seed=seed,
+    )
 
 
-def _telling_words(notes: DataFrame, total: int, vocabulary_size: int) -> pa.Table:
-    """The vocabulary: each ``word`` with its number of ``notes``. Mere numbers tell nothing."""
-    counts = (
-        notes.select(F.explode("words").alias("word"))
+def _note_vectors(notes: DataFrame, weights: DataFrame, features: int) -> DataFrame:
+    """The weighted ``words`` of each note that has any, also as hashed ``features``."""
+    entry = F.struct(F.pmod(F.hash("word"), F.lit(features)).alias("index"), "weight")
+    heaviest = F.filter(
+        "entries", lambda own, k: ~own["index"].eqNullSafe(F.get("entries", k + 1)["index"])
+    )
+    # No built-in function makes a sparse vector, so its stored form is written and read back as one.
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(features).alias("size"),
+        heaviest["index"].alias("indices"),
+        heaviest["weight"].alias("values"),
+    )
+    vectors = (
+        join_splittable(_note_words(notes), weights, ["word"])
+        .groupBy("path_hash", "file_path")
+        .agg(F.collect_list("word").alias("words"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumn("importance", F.least(F.array_size("words"), F.lit(_FULL_NOTE_WORDS)))
+        .select("words", "importance", sparse.alias("features"))
+    )
+    path = f"{new_folder(notes.sparkSession, 'vectors')}/rows"
+    stored = write_new(vectors, path).drop("features").schema
+    return read_parquet(notes.sparkSession, StructType(list(stored)).add("features", VectorUDT()), path)
+
+
+def _word_profiles(grouped: DataFrame, groups: int, total: int) -> DataFrame:
+    """Each ``word`` with its ``weight``, and how far each group exceeds its share of that word."""
+    counts, sizes = materialize_measured(
+        grouped.select(F.explode("words").alias("word"), "group")
+        .groupBy("word", "group")
+        .count()
         .groupBy("word")
-        .agg(F.count("*").alias("notes"))
+        .agg(
+            F.sum("count").alias("notes"),
+            F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("by_group"),
+        ),
+        F.array(*[F.sum(F.zeroifnull(F.col("by_group")[group])) for group in range(groups)]),
+    )
+    notes = F.col("notes")
+    profile = F.transform(
+        constant([size / sum(sizes) for size in sizes], "array<double>"),
+        lambda share, group: (
+            (F.zeroifnull(F.col("by_group")[group]) - share * notes) / F.sqrt(share + _TRACE) + _TRACE
+        ),
     )
-    is_telling = F.when(F.col("notes") <= total * _MAX_SHARE, F.col("word").rlike(r"\p{L}"))
-    return commonest_words(counts.filter(is_telling), _MIN_NOTES, vocabulary_size).toArrow()
+    return counts.select("word", notes, _weight(total).alias("weight"), profile.alias("profile"))
 
 
-def _rotated(directions: np.ndarray) -> np.ndarray:
-    """The same space, turned so that each direction has a few heavy words, all of them positive."""
-    turned = directions
-    for _ in range(_ROTATIONS):
-        left, _, right = np.linalg.svd(directions.T @ turned**3)
-        turned = directions @ (left @ right)
-    return turned * np.sign((turned**3).sum(axis=0))
+def _dot(left: Column, right: Column) -> Column:
+    products = F.zip_with(left, right, lambda one, other: one * other)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _topic_loadings(
-    notes: DataFrame, words: pa.Array, scale: np.ndarray, topics: int, seed: int
-) -> np.ndarray:
-    """How much each word belongs to each topic. A few notes may give fewer topics than asked."""
-    basis = np.random.default_rng(seed).normal(size=(len(words), topics + _SPARE_DIRECTIONS))
-    for _ in range(_PASSES):
-        spread = scale * spread_through_notes(notes, words, scale * basis, _PADDING)
-        directions, strengths, _ = np.linalg.svd(spread, full_matrices=False)
-        basis = directions[:, ~np.isclose(strengths / strengths[0], 0)]
-    return _rotated(basis[:, :topics])
+def _word_topics(profiles: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Each ``word`` with its ``topic`` and a ``vote``, which is the stronger the better it fits."""
+    profile = F.col("profile")
+    rows = profiles.withColumns(
+        {"features": array_to_vector(profile), "importance": F.col("weight") ** 2 * F.col("notes")}
+    )
+    starts = [_k_means(topics, "cluster", 0.01, seed + start) for start in range(_STARTS)]
+    with ThreadPoolExecutor(_STARTS) as pool:
+        fits = [pool.submit(inheritable_thread_target(rows.sparkSession)(s.fit), rows) for s in starts]
+    model = min((fit.result() for fit in fits), key=lambda own: own.summary.trainingCost)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    along = _dot(profile, constant(centres, "array<array<double>>")[F.col("cluster")])
+    fit = F.greatest(along, F.lit(0)) ** 2 / _dot(profile, profile)
+    return model.transform(rows).select(
+        "word", "notes", (F.col("cluster") + 1).alias("topic"), (F.col("weight") * fit).alias("vote")
+    )
+
+
+def _elect(notes: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``topic`` and its ``keywords`` for the ``file_path`` of each note with a voting word."""
+    strongest = top_rows(words, ["topic"], [F.desc(F.col("vote") * F.sqrt("notes")), "word"], _KEYWORDS)
+    keywords = strongest.groupBy("topic").agg(
+        F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("keywords")
+    )
+    elected = (
+        join_splittable(_note_words(notes), words, ["word"])
+        .groupBy("path_hash", "file_path", "topic")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("path_hash", "file_path")
+        .agg(F.max_by("topic", F.struct("votes", -F.col("topic"))).alias("topic"))
+    )
+    return join_salted(elected.drop("path_hash"), materialize(keywords), ["topic"], "file_path")
 
 
 def assign_topics(
-    corpus: DataFrame, topics: int = 20, vocabulary_size: int = 50_000, seed: int = 1
+    corpus: DataFrame, topics: int = 20, features: int = 2**14, seed: int = 1
 ) -> DataFrame:
     """The notes, each with a ``topic`` number from 1 and that topic's ``keywords``.
 
-    Every text is split into words once. A note without any telling word gets topic 0.
+    For the rough groups all words are hashed into so many ``features``, which fixes the size of
+    that model. Mere numbers are not words. A note without any word of weight gets topic 0.
     """
     notes, total = materialize_counted(corpus)
-    vocabulary = _telling_words(notes, total, vocabulary_size)
-    topic, keywords = F.lit(0), [[]]
-    if len(vocabulary):
-        words = vocabulary["word"].combine_chunks()
-        scale = 1 / np.sqrt(vocabulary["notes"].to_numpy()[:, np.newaxis] + _PADDING)
-        loadings = _topic_loadings(notes, words, scale, topics, seed)
-        topic = heaviest_column(F.col("words"), words, scale * loadings)
-        heaviest_words = np.argsort(-loadings.T, kind="stable")[:, :_KEYWORDS]
-        keywords += [words.take(positions).to_pylist() for positions in heaviest_words]
-    keywords_by_topic = F.lit(keywords).cast("array<array<string>>")
+    weights, telling_words = materialize_counted(
+        _note_words(notes)
+        .groupBy("word")
+        .agg(F.count("*").alias("notes"))
+        .select("word", _weight(total).alias("weight"))
+        .filter(F.when(F.col("weight") > 0, F.col("word").rlike(r"\p{L}")))
+    )
+    no_topic = {"topic": F.lit(0), "keywords": F.array().cast("array<string>")}
+    if not telling_words:
+        return notes.drop("words").withColumns(no_topic)
+    groups, vectors = _GROUPS_PER_TOPIC * topics, _note_vectors(notes, weights, features)
+    grouped = _k_means(groups, "group", 0.05, seed).fit(vectors).transform(vectors)
+    profiles = materialize(_word_profiles(grouped, groups, total))
+    elected = _elect(notes, materialize(_word_topics(profiles, topics, seed)))
     return (
-        notes.withColumn("topic", topic)
-        .withColumn("keywords", keywords_by_topic[F.col("topic")])
-        .drop("words")
+        notes.drop("words")
+        .join(elected, "file_path", "left")
+        .withColumns({name: F.coalesce(name, default) for name, default in no_topic.items()})
     )
 
 

@@ -2,7 +2,7 @@
 
 The model is complement naive Bayes (Rennie et al., 2003): a note gets the type whose absence
 explains its words worst, which copes with types of very different frequency. Training is one
-grouping and prediction one join, so every text is split into words only once.
+grouping and prediction one join, so the model has room for every word there is.
 """
 
 from __future__ import annotations
@@ -13,17 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.tags import type_array
-from notegauge.learning.corpus import ANY, commonest_words, modified_before, note_words
+from notegauge.learning.corpus import ANY, modified_before, note_words
 from notegauge.operators.skew import join_splittable
 from notegauge.sources.scratch import materialize_measured
 
-# Rarer words say more about chance than about the type.
-_MIN_NOTES = 5
 # Weights are whole millionths, which add up the same in any order: every run predicts alike.
 _SCALE = 1_000_000
 
 
-def _learn(training: DataFrame, vocabulary_size: int) -> tuple[list[str], DataFrame]:
+def _learn(training: DataFrame) -> tuple[list[str], DataFrame]:
     """The types, commonest first, and each ``word`` with the ``weights`` it adds to them."""
     notes_of_type = F.when(F.col("word") == ANY, F.struct(-F.col("count"), "note_type"))
     counts, type_totals = materialize_measured(
@@ -38,21 +36,20 @@ def _learn(training: DataFrame, vocabulary_size: int) -> tuple[list[str], DataFr
     # The notes of other types that have the word, plus one so that no word rules a type in.
     elsewhere = [F.col("notes") - F.zeroifnull(F.col("by_type")[name]) + 1 for name in types]
     vocabulary, totals = materialize_measured(
-        commonest_words(by_word, _MIN_NOTES, vocabulary_size),
-        F.array(*map(F.sum, elsewhere), F.count("*")),
+        by_word.filter(F.col("word") != ANY), F.array(*map(F.sum, elsewhere), F.count("*"))
     )
     weights = [F.log(F.lit(total) / count) * _SCALE for total, count in zip(totals, elsewhere)]
     return types, vocabulary.select("word", F.array(weights).cast("array<long>").alias("weights"))
 
 
-def predict_types(corpus: DataFrame, train_before: date, vocabulary_size: int = 2**16) -> DataFrame:
+def predict_types(corpus: DataFrame, train_before: date) -> DataFrame:
     """Learn from the typed notes saved before a date, and predict a type for all other notes.
 
     The later typed notes keep their ``actual_type`` beside the prediction, which shows how far the
     model can be trusted. A note without any known word gets the commonest type.
     """
     is_training = F.col("note_type").isNotNull() & modified_before(train_before)
-    types, model = _learn(corpus.filter(is_training), vocabulary_size)
+    types, model = _learn(corpus.filter(is_training))
     unseen = note_words(corpus.filter(~is_training)).withColumnRenamed("note_type", "actual_type")
     scores = F.array(*(F.sum(F.get("weights", i)) for i in range(len(types)))).cast("array<long>")
     best = F.coalesce(F.array_position(scores, F.array_max(scores)) - 1, F.lit(0)).cast("int")

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from notegauge.learning import themes
 from notegauge.learning.corpus import build_corpus
 from notegauge.learning.topics import assign_topics, hours_by_topic
 from notegauge.operators.measure import note_summaries
@@ -117,6 +118,27 @@ def test_notes_that_share_a_topic_share_tags_which_the_model_never_saw(spark, sa
     assert within > 4 * across
 
 
+@pytest.mark.parametrize("notes", [20, 400])
+def test_four_topics_of_a_quarter_of_the_notes_each_are_found(spark, notes):
+    random = Random(3)
+    bodies = {
+        f"/{n}": " ".join(f"s{n % 4}w{word}" for word in random.sample(range(20), 14))
+        for n in range(notes)
+    }
+    topics = hours_by_topic(assign_topics(build_corpus(files_frame(spark, bodies)), topics=4))
+    found = [(row.notes, {word[:2] for word in row.keywords}) for row in topics.collect()]
+    assert sorted(found, key=str) == [(notes // 4, {f"s{subject}"}) for subject in range(4)]
+
+
+def test_a_telling_word_counts_behind_70_000_commoner_ones(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    old = [f"{tagged(BOOKS)}\nwhale {common}"] * 5 + [f"{tagged(ARTICLES)}\ncloud {common}"] * 7
+    folder = notes_dir(tmp_path / "types", old, ["whale"])
+    assert_rows(models.note_type_prediction(spark, folder), [("/new0", 1, None, BOOKS)])
+    topics = models.note_topic_discovery(spark, notes_dir(tmp_path / "topics", old))
+    assert_rows(topics.select("keywords", "notes"), [(["whale"], 5), (["cloud"], 7)])
+
+
 def test_copies_of_one_text_make_a_single_topic(spark):
     bodies = {f"/copy{n}": "the same few words" for n in range(4)}
     bodies |= {f"/lone{n}": f"only{n} 2024" for n in range(3)} | {f"/{n}": "?" for n in range(40)}
@@ -143,14 +165,25 @@ def test_planted_themes_are_found_and_a_workflow_tag_does_not_merge_them(spark,
         tags = {f"{group}{n}" for n in random.choices(range(8), [8, 4, 3, 2, 2, 1, 1, 1], k=3)}
         lists.append(tags | ({"inbox"} if random.random() < 0.4 else set()))
     folder = notes_dir(tmp_path, [tagged(*tags) for tags in lists] + [tagged("lonely")])
-    themes = {row.tag: row for row in models.tag_communities(spark, folder).collect()}
-    assert (themes.pop("inbox").theme_tags, themes.pop("lonely").theme_tags) == (1, 1)
-    assert len(themes) == 32
-    for tag, row in themes.items():
+    found = {row.tag: row for row in models.tag_communities(spark, folder).collect()}
+    assert (found.pop("inbox").theme_tags, found.pop("lonely").theme_tags) == (1, 1)
+    assert len(found) == 32
+    for tag, row in found.items():
         assert (row.theme, row.theme_tags, row.theme_notes) == (f"{tag[0]}0", 8, 150)
         assert row.notes == sum(tag in tags for tags in lists)
 
 
+def test_a_long_chain_of_tags_is_swept_until_no_label_moves(spark, tmp_path, monkeypatch):
+    sweeps, sweep = [], themes.sweep
+    monkeypatch.setattr(themes, "sweep", lambda *args: sweeps.append(args) or sweep(*args))
+    chain = [tagged(f"t{n:02}", f"t{n + 1:02}") for n in range(30) for _ in range(10)]
+    found = models.tag_communities(spark, notes_dir(tmp_path, chain))
+    # Each end of the chain is tied a little more strongly, and may stay a pair.
+    assert max(row.theme_tags for row in found.collect()) >= 27
+    ties, labels = sweeps[-1]
+    assert sweep(ties, labels.withColumn("moved", F.lit(True))).filter("moved").isEmpty()
+
+
 def test_themes_do_not_depend_on_partitioning(spark, sample_dir, settings):
     first = rows_of(models.tag_communities(spark, sample_dir))
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
