@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ _STEPS_PER_PLAN = 4
 _CONTRACTIONS_PER_HASH = 4
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without one stays."""
     renaming = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
     labelled = join_splittable(rows, renaming, [column], "left")
@@ -49,7 +50,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         edges, remaining = materialize_counted(
-            _relabel(_relabel(edges, "source", merge), "target", merge)
+            relabel(relabel(edges, "source", merge), "target", merge)
             .filter(F.col("source") != F.col("target"))
             .select(
                 F.least("source", "target").alias("source"),
@@ -61,7 +62,70 @@ def component_labels(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = _relabel(merge, "label", labels)
+        labels = relabel(merge, "label", labels)
+    return labels
+
+
+def _first_reached(arcs: DataFrame, seed: int) -> DataFrame:
+    """For each ``way`` and ``node``, the one that a hash ranks ``first`` among all it reaches.
+
+    A node hears from its successors and from its best find so far, so news crosses a long path in
+    jumps.
+    """
+    heard_of = arcs.select("way", F.explode(F.array("source", "target")).alias("node"), "target")
+    ranked = [F.struct(F.xxhash64(F.lit(seed), n).alias("rank"), F.col(n).alias("node")) for n in ("node", "target")]
+    known = materialize(heard_of.groupBy("way", "node").agg(F.min(F.least(*ranked)).alias("first")))
+    news = True
+    while news:
+        jumps = known.select("way", "node", "first.node")
+        heard = join_splittable(
+            arcs.select("way", "source", "target").union(jumps),
+            known.select("way", F.col("node").alias("target"), "first"),
+            ["way", "target"],
+        ).select("way", F.col("source").alias("node"), "first")
+        known, news = materialize_measured(
+            heard.unionByName(known.withColumn("before", F.col("first")), allowMissingColumns=True)
+            .groupBy("way", "node")
+            .agg(F.min("first").alias("first"), F.min("before").alias("before")),
+            F.count_if(F.col("first") != F.col("before")),
+        )
+    return known
+
+
+def cycle_labels(edges: DataFrame) -> DataFrame:
+    """A ``label`` for each ``node`` on a cycle, shared by exactly those that reach one another.
+
+    Such nodes agree on the first node that they reach and the first that reaches them. Where those
+    two are the same, they are its component. Edges between nodes that disagree lie on no cycle, and
+    the rest is taken up again with another hash. Some nodes off the cycles get their own label.
+    """
+    edges = edges.select("source", "target").filter(F.col("source") != F.col("target"))
+    labels = edges.toDF("node", "label").limit(0)
+    for seed in count():
+        entered = edges.select(F.col("target").alias("source")).distinct()
+        left = edges.select(F.col("source").alias("target")).distinct()
+        inner = join_splittable(edges, entered, ["source"], "left_semi")
+        edges, remaining = materialize_counted(
+            join_splittable(inner, left, ["target"], "left_semi").select("source", "target")
+        )
+        if not remaining:
+            break
+        forward = edges.withColumn("way", F.lit("forward"))
+        arcs = forward.union(edges.select("target", "source", F.lit("backward")))
+        ends = [
+            F.max(F.when(F.col("way") == way, F.col("first.node"))).alias(way)
+            for way in ("forward", "backward")
+        ]
+        marks = _first_reached(arcs, seed).groupBy("node").agg(F.struct(*ends).alias("mark"))
+        is_settled = F.col("mark.forward") == F.col("mark.backward")
+        labels = labels.union(marks.filter(is_settled).select("node", "mark.forward"))
+        unsettled = marks.filter(~is_settled)
+        edges = join_splittable(edges, unsettled.toDF("source", "mark"), ["source"])
+        edges, remaining = materialize_counted(
+            join_splittable(edges, unsettled.toDF("target", "mark"), ["target", "mark"]).drop("mark")
+        )
+        if not remaining:
+            break
     return labels
 
 

@@ -5,10 +5,6 @@ A page is all notes of a collection that share a name, ignoring case and a final
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +12,10 @@ from notegauge.functions.paths import page_name
 from notegauge.functions.text import link_targets
 from notegauge.operators import graph
 from notegauge.operators.measure import is_note
-from notegauge.operators.skew import join_splittable, shuffle_partitions
-from notegauge.operators.small_graphs import bundle_components, bundle_ranks
-from notegauge.operators.typos import one_edit_pairs
+from notegauge.operators.skew import join_splittable
+from notegauge.operators.typos import one_edit_matches
 from notegauge.settings import MIN_TYPO_LENGTH
-from notegauge.sources.scratch import materialize, materialize_counted, materialize_measured
-
-# A collection whose notes and links number at most this many is solved within one task.
-TASK_MENTIONS = 500_000
+from notegauge.sources.scratch import materialize
 
 
 def _note_links(files: DataFrame) -> DataFrame:
@@ -105,90 +97,36 @@ def missing_link_targets(files: DataFrame) -> DataFrame:
 
 def link_repairs(files: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Each missing link target with every page of its collection that is one character away."""
-    names = materialize(
-        _name_counts(files)
-        .filter(F.length("target") >= min_length)
-        .withColumn("is_page", F.col("pages") > 0)
-        .drop("pages")
-    )
-    first_is_page = F.col("first.is_page")
-    page = F.when(first_is_page, F.col("first")).otherwise(F.col("second"))
-    missing = F.when(first_is_page, F.col("second")).otherwise(F.col("first"))
-    return (
-        one_edit_pairs(names, "target", ["collection_id"])
-        .filter(first_is_page != F.col("second.is_page"))
-        .select(
-            "collection_id",
-            missing["target"].alias("target"),
-            page["target"].alias("page"),
-            missing["mentions"].alias("mentions"),
-            missing["linking_notes"].alias("linking_notes"),
-        )
-    )
-
-
-def _solve_by_size(
-    files: DataFrame,
-    in_task: Callable[[pa.Table], pa.Table],
-    by_joins: Callable[[DataFrame, DataFrame], DataFrame],
-    columns: str,
-    task_mentions: int,
-) -> DataFrame:
-    """Give every page the ``columns`` that an iteration over its collection's links works out.
-
-    Nearly all collections are small. They are shuffled once, in bundles, and iterated ``in_task``.
-    Those with more than ``task_mentions`` are iterated ``by_joins`` across the whole cluster.
-    """
-    mentions, total = materialize_counted(_mentions(files))
-    sizes = mentions.groupBy("collection_id").count()
-    large, large_total = materialize_measured(
-        sizes.filter(F.col("count") > task_mentions), F.coalesce(F.sum("count"), F.lit(0))
-    )
-    bundles = max(math.ceil((total - large_total) / task_mentions), shuffle_partitions(files))
-    solved = (
-        join_splittable(mentions, large, ["collection_id"], "left_anti")
-        .groupBy(F.pmod(F.xxhash64("collection_id"), F.lit(bundles)).alias("bundle"))
-        .applyInArrow(in_task, f"collection_id long, page string, {columns}")
-    )
-    if not large_total:
-        return solved
-    pages, links = _pages_and_links(
-        join_splittable(mentions, large, ["collection_id"], "left_semi")
+    names = materialize(_name_counts(files).filter(F.length("target") >= min_length))
+    missing, pages = names.filter(F.col("pages") == 0), names.filter(F.col("pages") > 0)
+    return one_edit_matches(missing, pages, "target", ["collection_id"]).select(
+        "collection_id",
+        "first.target",
+        F.col("second.target").alias("page"),
+        "first.mentions",
+        "first.linking_notes",
     )
-    return solved.unionByName(by_joins(pages, _edges(pages, links)).select(solved.columns))
 
 
-def page_link_rank(
-    files: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    task_mentions: int = TASK_MENTIONS,
-) -> DataFrame:
+def page_link_rank(files: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every page within its collection, after exactly so many iterations.
 
     A page without outgoing links shares its score among all pages, so scores add up to 1.
     """
-
-    def in_task(mentions: pa.Table) -> pa.Table:
-        return bundle_ranks(mentions, iterations, damping)
-
-    def by_joins(pages: DataFrame, edges: DataFrame) -> DataFrame:
-        scores = graph.page_rank(pages, materialize(edges), "collection_id", iterations, damping)
-        return pages.join(scores, "node")
-
-    return _solve_by_size(files, in_task, by_joins, "score double", task_mentions)
+    pages, links = _pages_and_links(_mentions(files))
+    edges = materialize(_edges(pages, links))
+    scores = graph.page_rank(pages, edges, "collection_id", iterations, damping)
+    return pages.join(scores, "node").select("collection_id", "page", "score")
 
 
-def page_link_components(files: DataFrame, task_mentions: int = TASK_MENTIONS) -> DataFrame:
+def page_link_components(files: DataFrame) -> DataFrame:
     """The island of linked pages that each page lies on: its first page, and its size."""
-
-    def by_joins(pages: DataFrame, edges: DataFrame) -> DataFrame:
-        labelled = pages.join(graph.component_labels(edges), "node", "left")
-        members = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
-        islands = members.groupBy("label").agg(
-            F.min("page").alias("component"), F.count("*").alias("component_pages")
-        )
-        return join_splittable(members, islands, ["label"])
-
-    columns = "component string, component_pages long"
-    return _solve_by_size(files, bundle_components, by_joins, columns, task_mentions)
+    pages, links = _pages_and_links(_mentions(files))
+    labelled = pages.join(graph.component_labels(_edges(pages, links)), "node", "left")
+    members = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
+    islands = members.groupBy("label").agg(
+        F.min("page").alias("component"), F.count("*").alias("component_pages")
+    )
+    return join_splittable(members, islands, ["label"]).select(
+        "collection_id", "page", "component", "component_pages"
+    )

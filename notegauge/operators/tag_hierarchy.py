@@ -2,43 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.display import reading_hours
 from notegauge.functions.paths import page_name
-from notegauge.operators.graph import transitive_closure
+from notegauge.operators.graph import cycle_labels, relabel, transitive_closure
 from notegauge.operators.measure import note_tags
 from notegauge.operators.skew import join_splittable
 from notegauge.settings import WORDS_PER_MINUTE
 from notegauge.sources.scratch import materialize
 
 
+def _node(name: Column) -> Column:
+    return F.struct("collection_id", name.alias("topic"))
+
+
 def topic_closure_hours(
     summaries: DataFrame, words_per_minute: int = WORDS_PER_MINUTE
 ) -> DataFrame:
     """Notes and reading hours per tag, including those of all tags that lead to it.
 
-    A note counts once for a topic however many routes lead there, and cycles do no harm.
+    A note counts once for a topic however many routes lead there. Tags that lead to one another
+    are reached by the same notes, so each cycle is first merged under one ``label``. Notes that
+    start from the same labels are summed before they are followed upwards.
     """
-    note = ["collection_id", "file_path", "word_count"]
-    carried = note_tags(materialize(summaries.select(*note, "tags")))
-    edges = carried.select(
-        "collection_id", page_name(F.col("file_path")).alias("source"), F.col("tag").alias("target")
+    carried = note_tags(
+        materialize(summaries.select("collection_id", "file_path", "word_count", "tags"))
+    ).withColumn("node", _node(F.col("tag")))
+    tags = carried.groupBy("node").agg(F.count("*").alias("direct_notes"))
+    mentions = carried.select(_node(page_name(F.col("file_path"))).alias("source"), "node")
+    edges = materialize(
+        join_splittable(mentions, tags.toDF("source", "notes"), ["source"], "left_semi")
+        .select("source", F.col("node").alias("target"))
+        .distinct()
     )
-    used_tags = carried.select("collection_id", F.col("tag").alias("source")).distinct()
-    tag_edges = join_splittable(edges, used_tags, ["collection_id", "source"], "left_semi")
-    wider = transitive_closure(tag_edges, ["collection_id"]).toDF("collection_id", "tag", "topic")
-    direct = carried.withColumn("topic", F.col("tag"))
-    inherited = join_splittable(carried, wider, ["collection_id", "tag"])
-    return (
-        direct.unionByName(inherited)
-        .groupBy(*note, "topic")
-        .agg(F.some(F.col("tag") == F.col("topic")).alias("is_direct"))
-        .groupBy("collection_id", "topic")
+    cycles = materialize(cycle_labels(edges))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return relabel(rows.withColumn("label", F.col("node")), "label", cycles)
+
+    wider = transitive_closure(relabel(relabel(edges, "source", cycles), "target", cycles), [])
+    starts = (
+        labelled(carried)
+        .groupBy("file_path", "word_count")
+        .agg(F.sort_array(F.collect_set("label")).alias("labels"))
+        .groupBy("labels")
         .agg(
-            F.count_if("is_direct").alias("direct_notes"),
+            F.min("file_path").alias("first_note"),
             F.count("*").alias("notes"),
-            reading_hours(F.sum("word_count"), words_per_minute).alias("reading_hours"),
+            F.sum("word_count").alias("words"),
         )
+        .select("first_note", "notes", "words", F.explode("labels").alias("source"))
+    )
+    reached = F.explode(F.array_compact(F.array("source", "target")))
+    totals = (
+        join_splittable(starts, wider, ["source"], "left")
+        .select("first_note", "notes", "words", reached.alias("label"))
+        .distinct()
+        .groupBy("label")
+        .agg(
+            F.sum("notes").alias("notes"),
+            reading_hours(F.sum("words"), words_per_minute).alias("reading_hours"),
+        )
+    )
+    return join_splittable(labelled(tags), totals, ["label"]).select(
+        "node.*", "direct_notes", "notes", "reading_hours"
     )

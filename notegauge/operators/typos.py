@@ -28,29 +28,38 @@ def _gap_hashes(rows: DataFrame, text: Column, spans: Column, scope: Sequence[st
     )
 
 
-def one_edit_pairs(rows: DataFrame, column: str, scope: Sequence[str]) -> DataFrame:
-    """The pairs of rows that agree in ``scope`` and differ by one character in ``column``.
-
-    Each pair comes once, as the structs ``first`` and ``second`` in the order of their texts. No
-    text may be empty.
-    """
+def _join_one_edit(
+    longer: DataFrame, other: DataFrame, column: str, scope: Sequence[str]
+) -> DataFrame:
+    """Rows as the structs ``longer`` and ``other``, where the first has or replaces one character."""
     text, length = F.col(column), F.length(column)
-    entry = F.struct(column, *(name for name in rows.columns if name not in (column, *scope)))
+    entry = F.struct(column, *(name for name in longer.columns if name not in (column, *scope)))
     keys = ["_gap_hash", *scope]
-    longer = _gap_hashes(rows, text, F.array(length), scope).select(*keys, entry.alias("longer"))
-    other = _gap_hashes(rows, text, F.array(length, length + 1), scope).select(
+    longer = _gap_hashes(longer, text, F.array(length), scope).select(*keys, entry.alias("longer"))
+    other = _gap_hashes(other, text, F.array(length, length + 1), scope).select(
         *keys, entry.alias("other")
     )
     one, another = F.col("longer")[column], F.col("other")[column]
     # The planner sizes a side as it was before hashing, and would broadcast far too much.
-    return (
-        longer.hint("merge")
-        .join(other, keys)
-        .filter(F.when(one != another, F.levenshtein(one, another, 1)) == 1)
-        .select(
-            *scope,
-            F.least("longer", "other").alias("first"),
-            F.greatest("longer", "other").alias("second"),
-        )
-        .distinct()
-    )
+    joined = longer.hint("merge").join(other, keys)
+    return joined.filter(F.when(one != another, F.levenshtein(one, another, 1)) == 1)
+
+
+def one_edit_pairs(rows: DataFrame, column: str, scope: Sequence[str]) -> DataFrame:
+    """The pairs of rows that agree in ``scope`` and differ by one character in ``column``.
+
+    Each pair comes once, as the structs ``first`` and ``second`` in the order of their texts. No
+    text may be empty.
+    """
+    first, second = F.least("longer", "other"), F.greatest("longer", "other")
+    pairs = _join_one_edit(rows, rows, column, scope)
+    return pairs.select(*scope, first.alias("first"), second.alias("second")).distinct()
+
+
+def one_edit_matches(
+    firsts: DataFrame, seconds: DataFrame, column: str, scope: Sequence[str]
+) -> DataFrame:
+    """Like ``one_edit_pairs``, but only between two tables with the same columns."""
+    one_way = _join_one_edit(firsts, seconds, column, scope).select(*scope, "longer", "other")
+    other_way = _join_one_edit(seconds, firsts, column, scope).select(*scope, "other", "longer")
+    return one_way.union(other_way).toDF(*scope, "first", "second").distinct()
