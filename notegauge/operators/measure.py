@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import paths, tags, text
-from notegauge.operators.skew import join_salted
+from notegauge.operators.skew import join_splittable, shuffle_partitions
 from notegauge.settings import NOTE_TYPES
-from notegauge.sources.scratch import materialize
+from notegauge.sources.scratch import materialize, materialize_measured
 
 METRIC_COLUMNS = ("filename", "word_count", "tags", "note_type")
 
+# The pairs of one file name are made in pieces of about this size, and so many pieces in a task.
+_PAIRS_PER_PIECE = 100_000
+_PIECES_PER_TASK = 20
+
 
 def is_note() -> Column:
     """Whether a row with ``file_path`` and ``body`` is a note: visible, readable and not empty."""
@@ -118,18 +122,31 @@ def match_tags_by_name(metrics: DataFrame) -> DataFrame:
     """Give each note the tag lines of all notes with its file name, in whatever subfolder.
 
     This reproduces figures from runs that knew a note by its bare name. Equal lines are counted
-    before the join and repeated after it, so only distinct lines travel.
+    before the join and repeated after it, so only distinct lines travel. A common name gives far
+    more rows than it has, so its notes are dealt into pieces by the number of pairs to come.
     """
     name = ["collection_id", "filename"]
     metrics = materialize(metrics)
-    notes = metrics.select(*name, "file_path", "word_count", "snapshot_date").distinct()
+    pieces = F.least(F.count("*"), F.ceil(F.count("*") / _PAIRS_PER_PIECE * F.count("tags")))
+    common, all_pieces = materialize_measured(
+        metrics.groupBy(name).agg(pieces.alias("pieces")).filter(F.col("pieces") > 1),
+        F.coalesce(F.sum("pieces"), F.lit(0)),
+    )
+    sized = join_splittable(metrics, common, name, "left").fillna(1, ["pieces"])
+    own_piece = F.pmod(F.xxhash64("file_path"), "pieces").alias("piece")
+    notes = sized.select(*name, own_piece, "file_path", "word_count", "snapshot_date")
     lines = (
-        metrics.filter(F.col("tags").isNotNull())
-        .groupBy(*name, "tags", "note_type")
+        sized.filter(F.col("tags").isNotNull())
+        .groupBy(*name, "pieces", "tags", "note_type")
         .agg(F.count("*").alias("copies"))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     )
+    # Left to itself, Spark would size the tasks by their input.
+    tasks, keys = shuffle_partitions(metrics) + all_pieces // _PIECES_PER_TASK, [*name, "piece"]
     return (
-        join_salted(notes, lines, name, spread_by="file_path", how="left")
+        notes.repartition(tasks, *keys)
+        .distinct()
+        .join(lines.repartition(tasks, *keys).hint("merge"), keys, "left")
         .withColumn("copy", F.explode_outer(F.sequence(F.lit(1), "copies")))
         .select(metrics.columns)
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from notegauge.operators import evolution, gains, skew
+from notegauge.operators import evolution, gains, measure, skew
 from notegauge.queries import daily, library, trends, trends_sql, upkeep
 from notegauge.sources.dataset import Dataset
 from notegauge.sources.history_table import HistoryTable
 from notegauge.sources.parquet import fill_cluster
-from tests.building import RUN_DATE, days_ago, history_frame
+from tests.building import RUN_DATE, days_ago, files_frame, history_frame, tagged
 from tests.comparing import assert_matches_sql, assert_rows, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,6 +94,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, settings,
     assert "skew=true" in plan_of(result)
 
 
+def test_the_pairs_of_one_common_file_name_come_from_many_tasks(spark):
+    files = files_frame(spark, {f"/{n}/index.md": tagged(f"t{n}") for n in range(3000)})
+    pairs = measure.match_tags_by_name(measure.note_metrics(files, RUN_DATE))
+    by_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3000**2
+    assert len(by_task) >= 8 and max(by_task) < sum(by_task) / 5
+
+
 def test_facts_are_broadcast_or_salted_but_never_both(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     rows = spark.range(10_000).withColumn("name", F.col("id").cast("string"))
