@@ -91,9 +91,9 @@ def build_reports(
     run_date: date,
     words_per_minute: int = WORDS_PER_MINUTE,
 ) -> dict[str, DataFrame]:
-    """The six reports: four on the day's snapshot and two on the history."""
-    by_type = reports.metrics_by_type(snapshot, words_per_minute)
-    by_tag = reports.metrics_by_tag(snapshot, words_per_minute)
+    """The six reports: two each on the day's totals by type and by tag, and two on the history."""
+    by_type = materialize(reports.metrics_by_type(snapshot, words_per_minute))
+    by_tag = materialize(reports.metrics_by_tag(snapshot, words_per_minute))
     return {
         "type_hours": by_type.drop("total_pages"),
         "type_pages": by_type.drop("reading_hours"),
