@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -30,11 +29,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant(value: object, data_type: str) -> Column:
-    """A large nested literal, which ``lit`` would hand to the JVM one element at a time."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def whole_row(rows: DataFrame, *without: str) -> Column:
     """The row as one struct, in which its columns cannot clash with an operator's working ones."""
     names = [name for name in rows.columns if name.lower() not in without]

@@ -13,7 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.llm.columns import constant, let
+from notegauge.functions.literals import constant
+from notegauge.llm.columns import let
 from notegauge.sources.filesystem import escape_glob
 from notegauge.sources.scratch import new_folder
 
