@@ -1,27 +1,32 @@
-"""Each note's most similar notes by the Jaccard index of their tags, exactly, without all pairs.
+"""Each note's most similar notes by the Jaccard index of their tags, in work linear in the notes.
 
-The search runs on distinct tag sets, each represented by just enough of its notes.
+The search runs on distinct tag sets, each represented by just enough of its notes. Every set meets
+a bounded number of others, however large its collection is.
 
-* Two small sets meet under the subset that they share. Of the sets containing a subset the smallest
-  are the most similar, so a few per subset are all that can matter, however common the subset is.
-* A large set has too many subsets. It meets others under their rarest shared tag instead (prefix
-  filtering; Xiao, Wang, Lin and Yu, 2008), in buckets with a known ceiling on the similarity. A few
-  members of each bucket are tried first, and the rest wherever the ceiling could still beat them.
+* Two sets of up to twelve tags meet under the subset that they share. Of the sets containing a
+  subset the smallest are the most similar, so a few per subset give the exact result.
+* A larger set has too many subsets. It meets a few sets that agree with it in a MinHash signature,
+  for many signatures of several lengths (after Bawa, Condie and Ganesan, 2005). Long ones pick the
+  best of a crowd and short ones find a lone partner. Those that agree most are then scored exactly.
+  This may miss a partner; tests hold it to nine tenths of the best total similarity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.operators.skew import join_splittable, top_rows
+from notegauge.sources.parquet import fill_cluster
 from notegauge.sources.scratch import materialize
 
 # The largest set that is searched by its subsets.
-_SMALL_SET = 6
+_SMALL_SET = 12
+
+_SIGNATURES = 24
+_SIGNATURE_LENGTHS = (2, 3, 4, 5, 6, 8)
 
 _PAIR = ["set_id", "other_id"]
-_BUCKET = ["collection_id", "tag", "other_size", "other_rest"]
 
 
 def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
@@ -38,7 +43,7 @@ def _similar_by_subset(sets: DataFrame, wanted: int, min_similarity: float) -> D
     chosen = [F.when(F.getbit(mask, F.lit(n)) == 1, F.get("tags", n)) for n in range(_SMALL_SET)]
     key = ["subset", "shared", "collection_id"]
     subsets = (
-        sets.filter(size <= _SMALL_SET)
+        fill_cluster(sets.filter(size <= _SMALL_SET))
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), size).cast("int") - 1)))
         .withColumns({"subset": F.concat_ws("\n", *chosen), "shared": F.bit_count(mask)})
         .filter(F.col("shared") / size >= min_similarity)
@@ -51,21 +56,35 @@ def _similar_by_subset(sets: DataFrame, wanted: int, min_similarity: float) -> D
     return join_splittable(subsets.hint("merge"), smallest, key).select(*_PAIR, similarity)
 
 
-def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The tags that can be the rarest one a set shares with a similar set, one of them large.
+def _pairs_by_signature(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """Likely partners for the large sets, and large ones for the sets that could be like them."""
+    size, is_large = F.col("size"), F.col("size") > _SMALL_SET
 
-    ``rest`` is the number of the set's tags from that one on, in order of rising frequency.
-    """
-    tag = ["collection_id", "tag"]
-    entries = sets.filter(F.col("size") / (_SMALL_SET + 1) >= min_similarity).select(
-        "collection_id", F.explode("tags").alias("tag"), "set_id", "size"
+    def minimum(place: Column) -> Column:
+        return F.array_min(F.transform("tags", lambda tag: F.xxhash64("number", place, tag)))
+
+    with_large = sets.filter(is_large).select("collection_id").distinct()
+    fairly_large = sets.filter(size / (_SMALL_SET + 1) >= min_similarity)
+    entries = materialize(
+        join_splittable(fairly_large, with_large, ["collection_id"], "left_semi")
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(_SIGNATURES))))
+        .withColumn("signature", F.transform(F.lit([*range(max(_SIGNATURE_LENGTHS))]), minimum))
+        .withColumn("length", F.explode(F.lit([*_SIGNATURE_LENGTHS])))
+        .withColumn("bucket", F.xxhash64(F.slice("signature", 1, F.col("length"))))
+        .select("bucket", "collection_id", "set_id", is_large.alias("is_large"), "number", "length")
     )
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "tag")
-    return (
-        join_splittable(entries, entries.groupBy(tag).count(), tag)
-        .select(*tag, "set_id", "size", F.row_number().over(commonest_first).alias("rest"))
-        .filter(F.col("rest") / F.col("size") >= min_similarity)
+    key = ["bucket", "collection_id"]
+    others = entries.drop("number", "length").toDF(*key, "other_id", "other_is_large")
+    by_lot = F.xxhash64("bucket", "other_id")
+    met = (
+        join_splittable(entries, top_rows(others, [*key, "other_is_large"], [by_lot], wanted), key)
+        .filter(
+            (F.col("is_large") | F.col("other_is_large")) & (F.col("set_id") != F.col("other_id"))
+        )
+        .groupBy(_PAIR)
+        .agg(F.sum("length").alias("agreement"))
     )
+    return top_rows(met, ["set_id"], [F.desc("agreement"), "other_id"], _SIGNATURES * wanted)
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -82,43 +101,24 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_both.select(*_PAIR, similarity.alias("similarity"))
 
 
-def _best(measured: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
-    """The ``wanted`` most similar partners of each set; a pair counts with its highest value."""
-    distinct = (
-        measured.filter(F.col("similarity") >= min_similarity)
-        .groupBy(_PAIR)
-        .agg(F.max("similarity").alias("similarity"))
+def candidate_pairs(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """All meetings of two sets, each set with itself included, and their ``similarity``."""
+    return (
+        sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
+        .unionByName(_similar_by_subset(sets, wanted, min_similarity))
+        .unionByName(_measured(_pairs_by_signature(sets, wanted, min_similarity), sets))
     )
-    return top_rows(distinct, ["set_id"], [F.desc("similarity"), "other_id"], wanted)
 
 
 def _nearest_sets(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
-    """Each set's ``wanted`` most similar sets in its collection, itself among them."""
-    prefixes = materialize(_prefixes(sets, min_similarity))
-    members = prefixes.toDF("collection_id", "tag", "other_id", "other_size", "other_rest")
-    ceiling = _jaccard(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
-    probes = materialize(
-        join_splittable(prefixes, members.groupBy(_BUCKET).count(), ["collection_id", "tag"])
-        .filter(F.greatest("size", "other_size") > _SMALL_SET)
-        .select(*_BUCKET, "count", "set_id", ceiling.alias("ceiling"))
-        .filter(F.col("ceiling") >= min_similarity)
-    )
-    first_members = top_rows(members, _BUCKET, ["other_id"], wanted)
-    first_tries = (
-        sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
-        .unionByName(_similar_by_subset(sets, wanted, min_similarity))
-        .unionByName(_measured(join_splittable(probes, first_members, _BUCKET), sets))
-    )
-    found = materialize(_best(first_tries, wanted, min_similarity))
-    to_beat = found.filter(F.col("place") == wanted).select("set_id", "similarity")
-    open_probes = (
-        probes.filter(F.col("count") > wanted)
-        .join(to_beat, "set_id", "left")
-        .filter(F.col("ceiling") > F.coalesce("similarity", F.lit(0.0)))
+    """The ``wanted`` most similar partners of each set; a pair counts with its highest value."""
+    distinct = (
+        candidate_pairs(sets, wanted, min_similarity)
+        .filter(F.col("similarity") >= min_similarity)
+        .groupBy(_PAIR)
+        .agg(F.max("similarity").alias("similarity"))
     )
-    further_tries = _measured(join_splittable(open_probes, members, _BUCKET), sets)
-    further = _best(further_tries, wanted, min_similarity)
-    return found.unionByName(further).drop("place").distinct()
+    return top_rows(distinct, ["set_id"], [F.desc("similarity"), "other_id"], wanted).drop("place")
 
 
 def related_notes(summaries: DataFrame, limit: int = 5, min_similarity: float = 0.5) -> DataFrame:

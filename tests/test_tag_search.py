@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
-from notegauge.operators.related_notes import related_notes
+from notegauge.operators.related_notes import candidate_pairs, related_notes
 from notegauge.operators.tag_hygiene import typo_pairs
 from notegauge.operators.tag_sets import frequent_tag_sets, tag_cooccurrence
 from notegauge.queries import library, library_sql
@@ -56,6 +57,32 @@ def test_related_notes_among_crowded_large_tag_sets(spark, limit, min_similarity
     assert_best_chosen(rows_of(chosen), candidates, limit)
 
 
+@pytest.mark.parametrize(("sizes", "tags"), [((8,), 40), ((14,), 34), ((9, 13, 16, 20), 36)])
+def test_related_notes_reach_nine_tenths_of_the_best_in_a_crowd(spark, sizes, tags):
+    random = Random(6)
+    sets = [random.sample(range(tags), random.choice(sizes)) for _ in range(1500)]
+    has = np.array([np.isin(range(tags), own) for own in sets], float)
+    shared = has @ has.T
+    similarity = shared / (has.sum(1) + has.sum(1)[:, None] - shared) - np.eye(len(sets))
+    best = np.sort(similarity * (similarity >= 0.5))[:, -5:].sum()
+    chosen = rows_of(related_notes(summaries(spark, [map(str, own) for own in sets])))
+    assert all(value == similarity[int(one), int(other)] for _, one, other, value in chosen)
+    assert sum(row[-1] for row in chosen) >= 0.9 * best > 0
+
+
+@pytest.mark.parametrize(("size", "tags"), [(8, 16), (14, 24)])
+def test_the_candidates_of_a_set_do_not_grow_with_its_crowd(spark, size, tags):
+    def candidates_per_set(count: int) -> float:
+        random = Random(count)
+        rows = [
+            (1, n, sorted(map(str, random.sample(range(tags), size))), size) for n in range(count)
+        ]
+        sets = frame(spark, rows, "collection_id long, set_id long, tags array<string>, size int")
+        return candidate_pairs(sets, 6, 0.5).count() / count
+
+    assert candidates_per_set(4000) < 1.5 * candidates_per_set(1000)
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
