@@ -63,12 +63,19 @@ class LiveTotals:
             raise ValueError(f"totals can be kept by {' or '.join(_GROUPINGS)}, not by {by}")
         self._by = by
         self._note_types = note_types
-        self._ledger = KeyedTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, ["file_path"])
+        self._ledger = KeyedTable(
+            spark,
+            f"{path}/ledger",
+            _LEDGER_SCHEMA,
+            ["file_path"],
+            cluster_by=F.xxhash64("file_path"),
+        )
         self._totals = KeyedTable(
             spark,
             f"{path}/totals",
             f"collection_id long, {by} string, total_pages long, total_words long",
             ["collection_id", by],
+            cluster_by=F.xxhash64("collection_id", by),
         )
 
     def start_from(self, files: DataFrame) -> None:

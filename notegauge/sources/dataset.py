@@ -1,4 +1,4 @@
-"""The five inputs of all reports: files, history, changes, folders and note types."""
+"""The inputs of all reports: files, history, changes, folders, note types and older histories."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from notegauge.settings import NOTE_TYPES
 from notegauge.sources import schemas
-from notegauge.sources.filesystem import escape_glob
+from notegauge.sources.filesystem import escape_glob, is_file
 from notegauge.sources.note_folders import read_note_folders
 from notegauge.sources.parquet import read_parquet
 
@@ -21,15 +21,21 @@ MAX_NOTE_TYPES = 10_000
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    files_may_vanish: bool = False,
 ) -> DataFrame:
-    """Follow a Parquet file or folder as a stream."""
-    reader = spark.readStream.schema(schema)
+    """Follow a Parquet file, or a folder with or without partitions, as a stream."""
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", files_may_vanish)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The streaming reader takes a single file only when it is given as a pattern.
     parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    if is_file(spark, path):
+        # The streaming reader takes a single file only when it is given as a pattern.
+        return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.option("basePath", path).parquet(f"{parent}{separator}{name}")
 
 
 class MissingInput(ValueError):
@@ -91,10 +97,22 @@ class Dataset:
             return self.spark.createDataFrame(pa.table(columns, schemas.NOTE_FOLDERS.names))
         return self._read("note_folders", schemas.NOTE_FOLDERS)
 
+    def folder_histories(self) -> DataFrame:
+        """The rows of all older histories that were kept as one table per folder."""
+        return self._read("folder_history", schemas.FOLDER_HISTORIES)
+
+    def archived_versions(self) -> DataFrame:
+        """The note versions of a history that is kept only in compacted form."""
+        return self._read("history_versions", schemas.NOTE_VERSIONS)
+
+    def archived_dates(self) -> DataFrame:
+        """The dates for which that history keeps a snapshot of each collection."""
+        return self._read("history_dates", schemas.STORED_DATES)
+
     def history_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The history as a stream of appended rows."""
-        path = self.path("note_history")
-        return stream_parquet(self.spark, path, schemas.NOTE_HISTORY, files_per_batch)
+        """The history as a stream of new files. One that is replaced before its turn is skipped."""
+        path, schema = self.path("note_history"), schemas.NOTE_HISTORY
+        return stream_parquet(self.spark, path, schema, files_per_batch, files_may_vanish=True)
 
     def change_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The changes as a stream of deliveries."""

@@ -19,6 +19,7 @@ _log = logging.getLogger(__name__)
 
 _VERSION = "_version"
 _DELETED = "_deleted"
+_CLUSTER = "_cluster"
 
 # What a folder holds: one version's changes, all changes since the base, or the whole table.
 _CHANGES, _MERGED, _FULL = "changes", "merged", "full"
@@ -26,6 +27,11 @@ _CHANGES, _MERGED, _FULL = "changes", "merged", "full"
 # The whole table is written again once its changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
+# A lookup names up to this many clusters in its filter; of more, it names the range.
+_LISTED_CLUSTERS = 256
+# Parquet skips data a page at a time, so pages are kept short.
+_PAGE_ROWS = 1000
+
 # A transformation that treats each row on its own and keeps its key.
 RowStep = Callable[[DataFrame], DataFrame]
 
@@ -70,6 +76,9 @@ class KeyedTable:
     ``compact_every`` versions the changes are merged into one folder, and only when they have grown
     large is the whole table written again. Nothing is ever overwritten or removed.
 
+    With ``cluster_by``, a whole number made from the keys that are looked up, files are sorted by
+    it, and a lookup reads only the pages that can hold its keys.
+
     A folder counts once Spark has put its success marker in it, and a version that counts is never
     written again. A job that numbers versions by its batches can thus repeat a batch after a stop
     without doubling it. There may be one writer at a time.
@@ -82,11 +91,13 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_every: int = 24,
+        cluster_by: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._cluster_by = cluster_by
         self._schema = StructType.fromDDL(schema)
         self.values = [name for name in self._schema.names if name not in self.keys]
 
@@ -120,7 +131,10 @@ class KeyedTable:
         The match comes first, so only the wanted keys are shuffled to find their newest rows.
         """
         live = self._live()
-        matches = self._scan(live).join(wanted, wanted.columns, "left_semi")
+        stored = self._scan(live)
+        if live and self._cluster_by is not None:
+            stored = stored.filter(self._holds_clusters_of(wanted))
+        matches = stored.join(wanted, wanted.columns, "left_semi")
         return self._present(self._newest(matches) if len(live) > 1 else matches)
 
     def written_in(self, version: int) -> DataFrame:
@@ -154,6 +168,17 @@ class KeyedTable:
         )
         self.upsert(sums, version)
 
+    def _holds_clusters_of(self, wanted: DataFrame) -> Column:
+        """A filter that Parquet can apply to its statistics. Rows without a cluster always pass."""
+        clusters = wanted.select(self._cluster_by.cast("long").alias(_CLUSTER)).dropna()
+        listed = clusters.distinct().take(_LISTED_CLUSTERS + 1)
+        tests = [f"{_CLUSTER} = {value}L" for (value,) in listed]
+        if len(listed) > _LISTED_CLUSTERS:
+            low, high = clusters.agg(F.min(_CLUSTER), F.max(_CLUSTER)).first()
+            tests = [f"{_CLUSTER} >= {low}L AND {_CLUSTER} <= {high}L"]
+        # Of a list after IN, Parquet would use only the range.
+        return F.expr(" OR ".join([f"{_CLUSTER} IS NULL", *tests]))
+
     def _compact(self, version: int) -> None:
         base, *later = self._live()
         changed_bytes = sum(filesystem.size_in_bytes(self.spark, folder.path) for folder in later)
@@ -167,7 +192,7 @@ class KeyedTable:
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = StructType(list(self._schema))
-        schema.add(_VERSION, LongType()).add(_DELETED, BooleanType())
+        schema.add(_VERSION, LongType()).add(_DELETED, BooleanType()).add(_CLUSTER, LongType())
         if not folders:
             return empty_table(self.spark, schema)
         return read_parquet(self.spark, schema, *(folder.path for folder in folders))
@@ -187,6 +212,10 @@ class KeyedTable:
             F.lit(version).cast("long").alias(_VERSION),
             F.lit(delete_if).eqNullSafe(True).alias(_DELETED),
         )
-        writer = marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}-{version}-{uuid.uuid4().hex}")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self._cluster_by is not None:
+            marked = marked.withColumn(_CLUSTER, self._cluster_by.cast("long"))
+            marked = marked.sortWithinPartitions(_CLUSTER)
+            options["parquet.page.row.count.limit"] = _PAGE_ROWS
+        marked.write.options(**options).parquet(f"{self.path}/{kind}-{version}-{uuid.uuid4().hex}")
         _log.info("%s: wrote %s-%d", self.path, kind, version)

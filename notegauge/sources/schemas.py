@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
 )
@@ -54,6 +55,15 @@ FOLDER_HISTORY = (
     .add("tags", ArrayType(StringType()))
 )
 
+# The rows of many such tables in one, each with the vault and the name of its table.
+FOLDER_HISTORIES = StructType(
+    [
+        StructField("vault_id", LongType(), nullable=False),
+        StructField("table_name", StringType(), nullable=False),
+        *FOLDER_HISTORY,
+    ]
+)
+
 # One row per delivery of a save or delete. Rows with the same change_id are copies.
 NOTE_CHANGES = (
     StructType()

@@ -1,86 +1,124 @@
-"""The two history reports, kept current as snapshot rows are appended."""
+"""The two history reports, kept current as snapshots are appended or replaced."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from notegauge.operators import gains
 from notegauge.operators.calendar import SNAPSHOT
-from notegauge.operators.reports import snapshot_totals, with_reading_hours
+from notegauge.operators.reports import with_reading_hours
 from notegauge.settings import WORDS_PER_MINUTE
+from notegauge.sources import filesystem
 from notegauge.sources.keyed_table import KeyedTable
-from notegauge.streaming.job import StreamJob, upsert_into
+from notegauge.streaming.job import StreamJob
 
 
-class ReadingHoursPerDay(StreamJob):
+class _HistoryReport(StreamJob):
+    """A report on the words of the history, which knows each file's share of its figures.
+
+    Running a day again replaces that day's files, and a stream sees only the new ones arrive. So
+    every batch also withdraws the shares of files that are gone, and a day never counts twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: dict[str, str], values: str) -> None:
+        super().__init__(spark, path)
+        share_keys = {**keys, "snapshot_date": "date", "file": "string"}
+
+        def table(name: str, own_keys: dict[str, str], own_values: str) -> KeyedTable:
+            schema = ", ".join([*map(" ".join, own_keys.items()), own_values])
+            return KeyedTable(
+                spark, f"{path}/{name}", schema, list(own_keys), cluster_by=F.xxhash64(*keys)
+            )
+
+        self._report = table("report", keys, values)
+        self._shares = table("shares", share_keys, "word_count long")
+        self._files = KeyedTable(spark, f"{path}/files", "file string", ["file"])
+
+    @abstractmethod
+    def _records(self, history: DataFrame) -> DataFrame:
+        """The rows that count, with the report's keys and all of the history's other columns."""
+
+    @abstractmethod
+    def _figures(self, shares: DataFrame) -> DataFrame:
+        """A report row for each key of the shares, and whether it ``is_gone``.
+
+        A withdrawn share has a null ``word_count``.
+        """
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        records = self._records(source.withColumn("file", F.col("_metadata.file_path")))
+        return (
+            records.select(*self._shares.keys, "word_count").writeStream.foreachBatch(self._apply)
+        )
+
+    def _vanished_files(self) -> list[str]:
+        """Like the stream's source, this lists the history's files in the application's process."""
+        known = {unquote(row.file): row.file for row in self._files.read().collect()}
+        return [known[path] for path in filesystem.missing_files(self.spark, known)]
+
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
+        shares = records.groupBy(self._shares.keys).agg(F.sum("word_count").alias("word_count"))
+        if vanished := self._vanished_files():
+            withdrawn = self._shares.read().filter(F.col("file").isin(vanished))
+            shares = shares.unionByName(withdrawn.drop("word_count"), allowMissingColumns=True)
+        self._shares.upsert(shares, batch_id)
+
+        changed = self._shares.written_in(batch_id)
+        figures = self._figures(self._shares.lookup(changed.select(self._report.keys)))
+        self._report.upsert(figures, batch_id, delete_if=F.col("is_gone"))
+        files = changed.select("file", F.isnull("word_count").alias("is_gone")).distinct()
+        self._files.upsert(files, batch_id, delete_if=F.col("is_gone"))
+
+
+class ReadingHoursPerDay(_HistoryReport):
     """Keeps each collection's words and reading hours per day. Snapshots may come in pieces."""
 
     def __init__(
         self, spark: SparkSession, path: str, words_per_minute: int = WORDS_PER_MINUTE
     ) -> None:
-        super().__init__(spark, path)
+        keys = {"collection_id": "long", "snapshot_date": "date"}
+        super().__init__(spark, path, keys, "total_words long, reading_hours double")
         self._words_per_minute = words_per_minute
-        self._days = KeyedTable(
-            spark,
-            f"{path}/days",
-            "collection_id long, snapshot_date date, total_words long, reading_hours double",
-            SNAPSHOT,
-        )
 
     def read(self) -> DataFrame:
         """One row per collection and snapshot date."""
-        return self._days.read()
+        return self._report.read()
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        days = with_reading_hours(snapshot_totals(source), self._words_per_minute)
-        return upsert_into(self._days, days)
+    def _records(self, history: DataFrame) -> DataFrame:
+        return history
 
+    def _figures(self, shares: DataFrame) -> DataFrame:
+        days = shares.groupBy(*SNAPSHOT).agg(F.sum("word_count").alias("total_words"))
+        days = with_reading_hours(days, self._words_per_minute)
+        return days.withColumn("is_gone", F.isnull("total_words"))
 
-class TagGains(StreamJob):
+
+class TagGains(_HistoryReport):
     """Keeps every tag's gain over the seven days before ``run_date``.
 
-    Rows are only ever added, so a day that a later one has displaced never matters again. The two
-    totals that a gain compares are therefore all the state a tag needs; they are stored with it.
-    Which totals those are depends on the run date, so each date has its own folder under ``path``.
+    Which totals a gain compares depends on the run date, so each date has its own folder under
+    ``path``.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_date: date) -> None:
-        super().__init__(spark, f"{path}/{run_date.isoformat()}")
+        keys = {"collection_id": "long", "tag": "string"}
+        super().__init__(spark, f"{path}/{run_date.isoformat()}", keys, "last_date date, gain long")
         self._run_date = run_date
-        self._gains = KeyedTable(
-            spark,
-            f"{self.path}/gains",
-            "collection_id long, tag string, base_date date, base_words long,"
-            " last_date date, last_words long, gain long",
-            ["collection_id", "tag"],
-        )
 
     def read(self) -> DataFrame:
         """One row per collection and tag seen in the last seven days."""
-        seen_lately = self._gains.read().filter(F.col("gain").isNotNull())
-        return seen_lately.select(*self._gains.keys, "last_date", "gain")
-
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        records = gains.recent_tag_records(source, self._run_date)
-        lowered = records.select(*SNAPSHOT, F.lower("tag").alias("tag"), "word_count")
-        return lowered.writeStream.foreachBatch(self._apply)
-
-    def _apply(self, records: DataFrame, batch_id: int) -> None:
-        """Work out the gains of the batch's tags from its records and their stored totals."""
-        keys = self._gains.keys
-        totals = [_as_record("base_date", "base_words"), _as_record("last_date", "last_words")]
-        remembered = (
-            self._gains.lookup(records.select(keys).distinct())
-            .select(*keys, F.inline(F.array_distinct(F.array(totals))))
-            .filter(F.col("snapshot_date").isNotNull())
-        )
-        daily = gains.tag_words(records.unionByName(remembered))
-        self._gains.upsert(gains.compared_totals(daily, self._run_date), batch_id)
+        return self._report.read()
 
+    def _records(self, history: DataFrame) -> DataFrame:
+        return gains.recent_tag_records(history, self._run_date).withColumn("tag", F.lower("tag"))
 
-def _as_record(day: str, words: str) -> Column:
-    return F.struct(F.col(day).alias("snapshot_date"), F.col(words).alias("word_count"))
+    def _figures(self, shares: DataFrame) -> DataFrame:
+        day_if_counted = F.when(F.col("word_count").isNotNull(), F.col("snapshot_date"))
+        daily = gains.tag_words(shares.withColumn("snapshot_date", day_if_counted))
+        return gains.compared_totals(daily, self._run_date).withColumn("is_gone", F.isnull("gain"))

@@ -32,6 +32,7 @@ class EditingSessions(StreamJob):
             "collection_id long, slot long, change_id long, changed_at timestamp_ntz,"
             " file_path string, is_delete boolean",
             [*_SLOT, "change_id"],
+            cluster_by=F.col("slot"),
         )
         self._sessions = KeyedTable(
             spark,
@@ -39,6 +40,7 @@ class EditingSessions(StreamJob):
             "collection_id long, session_start timestamp_ntz, session_end timestamp_ntz,"
             " saves long, deletes long, files_touched long",
             ["collection_id", "session_start"],
+            cluster_by=F.col("collection_id"),
         )
 
     def read(self) -> DataFrame:

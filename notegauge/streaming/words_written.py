@@ -71,13 +71,14 @@ class WordsWritten(StreamJob):
             "file_path string, change_id long, collection_id long, modified_at timestamp_ntz,"
             " size int",
             ["file_path", "change_id"],
+            cluster_by=F.xxhash64("file_path"),
         )
         self._bookings = KeyedTable(
             spark,
             f"{path}/bookings",
-            "file_path string, change_id long, collection_id long, change_date date, delta int,"
-            " booked_before int",
-            ["file_path", "change_id"],
+            "change_date date, change_id long, collection_id long, delta int, booked_before int",
+            ["change_date", "change_id"],
+            cluster_by=F.unix_date("change_date"),
         )
         self._days = KeyedTable(
             spark,
@@ -85,6 +86,7 @@ class WordsWritten(StreamJob):
             "collection_id long, change_date date, change_count long, words_added long,"
             " words_removed long",
             ["collection_id", "change_date"],
+            cluster_by=F.unix_date("change_date"),
         )
 
     def read(self) -> DataFrame:
@@ -95,21 +97,41 @@ class WordsWritten(StreamJob):
         self._versions.upsert(_sized(copied_versions(self._files)), version=0)
         return _sized(changed_versions(source)).writeStream.foreachBatch(self._apply)
 
-    def _apply(self, arrived: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        self._versions.upsert(arrived.distinct(), version)
-        touched = self._versions.written_in(version).select("file_path")
-        booked = self._bookings.lookup(touched).select(
-            "change_id", F.col("delta").alias("booked_before")
+    def _revised_deltas(self, arrived: DataFrame) -> DataFrame:
+        """The deltas of each file's changes from its earliest arrival on.
+
+        Older changes keep theirs. Of those only the last is needed, which an aggregate picks.
+        """
+        since = arrived.groupBy("file_path").agg(F.min(precedence()).alias("since"))
+        stored = self._versions.lookup(arrived.select("file_path"))
+        versions = join_splittable(stored, since, ["file_path"]).select(
+            *stored.columns, (precedence() >= F.col("since")).alias("is_open")
         )
-        self._bookings.upsert(
-            _with_deltas(self._versions.lookup(touched))
-            .filter(F.col("change_id").isNotNull())
-            .join(booked, "change_id", "left")
-            .filter(~F.col("delta").eqNullSafe(F.col("booked_before")))
-            .withColumn("change_date", F.to_date("modified_at")),
-            version,
+        last_closed = (
+            versions.filter(~F.col("is_open"))
+            .groupBy("file_path")
+            .agg(F.max_by(F.struct(versions.columns), precedence()).alias("last"))
         )
+        return (
+            _with_deltas(versions.filter("is_open").unionByName(last_closed.select("last.*")))
+            .filter(F.col("is_open") & F.col("change_id").isNotNull())
+            .withColumn("change_date", F.to_date("modified_at"))
+            .select(*self._bookings.keys, "collection_id", "delta")
+        )
+
+    def _apply(self, arrived: DataFrame, batch_id: int) -> None:
+        version, keys = batch_id + 1, self._bookings.keys
+        self._versions.upsert(arrived.distinct(), version)
+        deltas = self._revised_deltas(self._versions.written_in(version)).persist()
+        try:
+            booked = self._bookings.lookup(deltas.select(keys))
+            revised = deltas.join(
+                booked.select(*keys, F.col("delta").alias("booked_before")), keys, "left"
+            )
+            differs = ~F.col("delta").eqNullSafe(F.col("booked_before"))
+            self._bookings.upsert(revised.filter(differs), version)
+        finally:
+            deltas.unpersist()
         before = F.col("booked_before")
         taken_back = F.when(before.isNotNull(), _amounts(before, -1))
         entries = F.array(_amounts(F.col("delta"), 1), taken_back)

@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from notegauge.queries import live_sql
-from notegauge.sources.dataset import Dataset, stream_parquet
+from notegauge.sources.dataset import Dataset, Inputs, stream_parquet
+from notegauge.sources.history_table import HistoryTable, MonthlyArchive
 from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.schemas import NOTE_CHANGES
 from notegauge.streaming.activity import HourlyActivity
@@ -18,7 +20,15 @@ from notegauge.streaming.history import ReadingHoursPerDay, TagGains
 from notegauge.streaming.notes import CurrentNotes, MetricsByType, VersionMetrics
 from notegauge.streaming.sessions import EditingSessions
 from notegauge.streaming.words_written import WordsWritten
-from tests.building import RUN_DATE, SCHEMAS, arrow_table, days_ago, files_frame, stopping
+from tests.building import (
+    RUN_DATE,
+    SCHEMAS,
+    arrow_table,
+    days_ago,
+    files_frame,
+    history_frame,
+    stopping,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 STATEMENTS = {
@@ -116,3 +126,98 @@ def test_a_job_can_follow_its_source_at_an_interval(spark, awkward_dir, tmp_path
     finally:
         running.stop()
     assert_matches_sql(job.read(), live_sql.STREAM_CURRENT_NOTES, awkward_dir)
+
+
+@pytest.mark.parametrize("layout", ["dates", "months"])
+def test_history_streams_read_partitions_and_count_a_repeated_day_once(spark, tmp_path, layout):
+    path = str(tmp_path / "my 100% [history]")
+    jobs = ReadingHoursPerDay(spark, f"{tmp_path}/hours"), TagGains(
+        spark, f"{tmp_path}/gains", RUN_DATE
+    )
+
+    def save(age: int, **words_by_tag: int) -> None:
+        day = days_ago(age)
+        rows = history_frame(
+            spark, [(1, day, "a", n, None, [tag]) for tag, n in words_by_tag.items()]
+        )
+        if layout == "dates":
+            HistoryTable(spark, path).replace_dates(rows, [day])
+        else:
+            MonthlyArchive(spark, path).append(rows, load_id=f"run-{day}")
+
+    def expect(words_by_age: dict[int, int], gains: list[tuple[str, int]]) -> None:
+        hours, tags = (
+            job.catch_up(Dataset(spark, Inputs(history=path)).history_stream()) for job in jobs
+        )
+        days = [(days_ago(age), words) for age, words in words_by_age.items()]
+        assert_rows(hours.select("snapshot_date", "total_words"), days)
+        assert_rows(tags.select("tag", "gain"), gains)
+
+    save(20, x=9)
+    save(9, x=1)
+    save(0, x=3, typo=2)
+    expect({20: 9, 9: 1, 0: 5}, [("x", 2), ("typo", 2)])
+    save(0, x=3)
+    expect({20: 9, 9: 1, 0: 3}, [("x", 2)])
+    if layout == "dates":
+        save(0)
+        expect({20: 9, 9: 1}, [])
+
+
+def rows_scanned(result, folder: str) -> int:
+    """How many rows Spark has to take from the files of a folder to compute the result."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(k) for k in range(leaves.size())]
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        and folder in scan.relation().location().rootPaths().toString()
+    )
+
+
+@pytest.mark.parametrize(
+    "job_class",
+    [MetricsByType, WordsWritten, EditingSessions, TagGains],
+    ids=lambda job_class: job_class.__name__,
+)
+def test_a_batch_of_one_row_reads_little_of_the_stored_tables(
+    spark, tmp_path, settings, monkeypatch, job_class
+):
+    stored_rows, inbox, number = 100_000, str(tmp_path / "inbox"), F.col("id")
+    moment = F.timestamp_add("MINUTE", number, F.lit("2024-01-16").cast("timestamp_ntz"))
+    rows = spark.range(0, stored_rows + 1, 1, 1).withColumns(
+        {
+            **dict.fromkeys(["change_id", "collection_id"], number),
+            **dict.fromkeys(["changed_at", "received_at"], moment),
+            **dict.fromkeys(["file_path", "filename", "body", "note_type"], F.hex(number)),
+            "is_delete": F.lit(False),
+            "snapshot_date": F.lit(RUN_DATE),
+            "word_count": F.lit(1),
+            "tags": F.lit(["x"]),
+        }
+    )
+    schema = SCHEMAS["note_history" if job_class is TagGains else "note_changes"]
+    more = {EditingSessions: [], TagGains: [RUN_DATE]}.get(job_class, [files_frame(spark, {})])
+    job = job_class(spark, str(tmp_path / "state"), *more)
+
+    def deliver(which) -> None:
+        rows.filter(which).select(schema.names).write.parquet(inbox, mode="append")
+        job.start(stream_parquet(spark, inbox, schema)).awaitTermination()
+
+    def measuring(method):
+        def measured(table, *arguments):
+            result = method(table, *arguments)
+            scanned.append(rows_scanned(result, table.path))
+            return result
+
+        return measured
+
+    deliver(number < stored_rows)
+    scanned = []
+    settings({"spark.sql.adaptive.enabled": "false"})
+    for name in ("lookup", "read"):
+        monkeypatch.setattr(KeyedTable, name, measuring(getattr(KeyedTable, name)))
+    deliver(number == stored_rows)
+    assert 0 < max(scanned) < stored_rows / 10
