@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -15,6 +16,7 @@ from notegauge.plans import maintenance
 from notegauge.plans.backfill import backfill_history
 from notegauge.plans.daily_run import archive_snapshot, run_daily_stats, write_charts
 from notegauge.plans.file_store import FileStore
+from notegauge.plans.history_import import import_folder_histories
 from notegauge.plans.live_totals import LiveTotals
 from notegauge.plans.validation import validate_files
 from notegauge.queries.catalog import QUERIES
@@ -22,7 +24,12 @@ from notegauge.session import build_session
 from notegauge.settings import WORDS_PER_MINUTE
 from notegauge.sources.dataset import Dataset, Inputs, MissingInput
 from notegauge.sources.filesystem import exists
-from notegauge.sources.history_table import HistoryTable, MonthlyArchive, read_folder_history
+from notegauge.sources.history_table import (
+    HistoryTable,
+    MonthlyArchive,
+    read_folder_history,
+    read_vault_table,
+)
 from notegauge.sources.keyed_table import superseded_folders
 from notegauge.sources.note_folders import write_collection_trees
 from notegauge.streaming.activity import HourlyActivity
@@ -49,6 +56,7 @@ _HISTORY_STREAMS: dict[str, Callable[[Dataset, Namespace], StreamJob]] = {
 
 _REWRITES: dict[str, Callable[[HistoryTable, HistoryTable, Namespace], DataFrame]] = {
     "drop-duplicates": lambda source, target, args: maintenance.repair_duplicates(source, target),
+    "fill-short": lambda source, target, args: maintenance.repair_short_snapshots(source, target),
     "clean-tags": lambda source, target, args: maintenance.reclean_tags(source, target),
     "add-type": lambda source, target, args: maintenance.add_note_type(source, target, args.tag),
     "thin": lambda source, target, args: maintenance.apply_retention(
@@ -63,6 +71,14 @@ def _show(result: DataFrame) -> None:
     result.show(truncate=60)
 
 
+@contextmanager
+def _naming_missing_inputs(args: Namespace) -> Iterator[None]:
+    try:
+        yield
+    except MissingInput as missing:
+        raise SystemExit(f"{args.name}: {missing}") from missing
+
+
 def _inputs(args: Namespace) -> Inputs:
     folders = dict(args.folder or [])
     if len(folders) < len(args.folder or []):
@@ -103,10 +119,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         options["run_date"] = args.run_date or date.today()
     elif args.run_date:
         raise SystemExit(f"{args.name} does not take a run date")
-    try:
+    with _naming_missing_inputs(args):
         result = query(spark, _inputs(args), **options)
-    except MissingInput as missing:
-        raise SystemExit(f"{args.name}: {missing}") from missing
     if args.sort_by:
         result = result.orderBy(args.sort_by, ascending=not args.descending)
     if args.output:
@@ -143,6 +157,15 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     maintenance.migrate_layout(source, HistoryTable(spark, args.target))
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Add the snapshots of older per-folder tables that the history does not have yet."""
+    data, history = Dataset(spark, args.data), HistoryTable(spark, args.history)
+    tables = [read_vault_table(spark, path, vault) for vault, path in args.vault_table or []]
+    older = reduce(DataFrame.unionByName, tables) if tables else data.folder_histories()
+    account = import_folder_histories(older, data.folders(), history, args.state)
+    _show(account.groupBy("status").count())
+
+
 def _rewrite(spark: SparkSession, args: Namespace) -> None:
     """Write a corrected, thinned, compacted or expanded copy of the history."""
     source, target = HistoryTable(spark, args.source), HistoryTable(spark, args.target)
@@ -167,10 +190,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the changes or from the history."""
-    data = Dataset(spark, args.data)
-    job = (_CHANGE_STREAMS | _HISTORY_STREAMS)[args.name](data, args)
+    data = Dataset(spark, Inputs(tables=args.data, history=args.history))
     follow = data.change_stream if args.name in _CHANGE_STREAMS else data.history_stream
-    job.start(follow(args.files_per_batch), args.every).awaitTermination()
+    with _naming_missing_inputs(args):
+        job = (_CHANGE_STREAMS | _HISTORY_STREAMS)[args.name](data, args)
+        job.start(follow(args.files_per_batch), args.every).awaitTermination()
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
@@ -275,6 +299,10 @@ def build_parser() -> ArgumentParser:
     sources.add_argument("--source", metavar="PATH", help=_PATH_HELP["source"])
     sources.add_argument("--folder-table", help="one folder's own history", **_NUMBERED_PATHS)
 
+    command("import", _import, "data", "history", "state").add_argument(
+        "--vault-table", help="an older table of a vault; repeatable", **_NUMBERED_PATHS
+    )
+
     edits = command("rewrite", _rewrite).add_subparsers(dest="edit", required=True)
     for name in _REWRITES:
         _add_paths(edits.add_parser(name), "source", "target")
@@ -282,7 +310,9 @@ def build_parser() -> ArgumentParser:
     _add_paths(edits.choices["thin"], "totals")
     _add_run_date(edits.choices["thin"])
 
-    stream = command("stream", _stream, "data", "state")
+    stream = command("stream", _stream, "state")
+    for name in ("data", "history"):
+        stream.add_argument(f"--{name}", metavar="PATH", help=_PATH_HELP[name])
     stream.add_argument("name", choices=[*_CHANGE_STREAMS, *_HISTORY_STREAMS])
     stream.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
     stream.add_argument("--files-per-batch", type=int)

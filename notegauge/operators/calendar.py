@@ -5,6 +5,8 @@ Windows here run over one row per collection and day, so their size is bounded b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -43,7 +45,14 @@ class PickedSnapshots:
     def __init__(self, snapshots: DataFrame) -> None:
         self.listed, self._dates = materialize_measured(snapshots, F.collect_set("snapshot_date"))
 
+    def on_listed_dates(self, rows: DataFrame) -> DataFrame:
+        """The rows, of whatever collection, whose date is on the list."""
+        return rows.filter(F.col("snapshot_date").isin(self._dates))
+
+    def rows_by(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that agree with an entry in ``keys``, with the further columns of the list."""
+        return join_salted(self.on_listed_dates(rows), self.listed, keys, "filename")
+
     def rows_of(self, history: DataFrame, *more_keys: str) -> DataFrame:
         """The rows of the listed snapshots, with any further columns of the list."""
-        on_listed_dates = history.filter(F.col("snapshot_date").isin(self._dates))
-        return join_salted(on_listed_dates, self.listed, [*SNAPSHOT, *more_keys], "filename")
+        return self.rows_by(history, [*SNAPSHOT, *more_keys])

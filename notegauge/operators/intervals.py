@@ -36,10 +36,16 @@ def to_intervals(history: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def from_intervals(intervals: DataFrame, dates: DataFrame) -> DataFrame:
-    """The history rows that ``intervals`` stand for on the given stored ``dates``."""
-    days = intervals.withColumn("snapshot_date", F.explode(F.sequence("valid_from", "valid_to")))
+    """The history rows that ``intervals`` stand for on the given stored ``dates``.
+
+    A version gives ``copies`` rows on each stored date of its range, ends included, so it gives
+    none if it has no copies or its range is reversed. Repeated dates count once.
+    """
+    calendars = dates.groupBy("collection_id").agg(F.collect_set("snapshot_date").alias("stored"))
+    held = F.filter("stored", lambda day: day.between(F.col("valid_from"), F.col("valid_to")))
     return (
-        join_salted(days, dates, SNAPSHOT, spread_by="filename")
+        join_salted(intervals.filter(F.col("copies") > 0), calendars, ["collection_id"], "filename")
+        .withColumn("snapshot_date", F.explode(held))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(*SNAPSHOT, "filename", *CONTENT)
     )

@@ -19,11 +19,15 @@ def collection_names(folders: DataFrame) -> DataFrame:
     return folders.withColumn("folder_name", name).drop("root_path")
 
 
+def history_tables(folders: DataFrame) -> DataFrame:
+    """``collection_names`` with the name that a ``history_table`` of that folder alone has."""
+    table = F.concat("folder_name", F.lit("_metrics"))
+    return collection_names(folders).withColumn("history_table", table)
+
+
 def collection_catalog(folders: DataFrame, files: DataFrame, history: DataFrame) -> DataFrame:
     """Every collection known to any table, with its names, files and span of history."""
-    names = collection_names(folders).withColumn(
-        "history_table", F.concat("folder_name", F.lit("_metrics"))
-    )
+    names = history_tables(folders)
     copied = files.groupBy("collection_id").agg(F.count("*").alias("file_count"))
     stored = history.groupBy("collection_id").agg(
         F.count_distinct("snapshot_date").alias("snapshots"),

@@ -46,14 +46,14 @@ def snapshot_gaps(history: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def size_anomalies(
+def judge_sizes(
     history: DataFrame,
     short_below: float = 0.75,
     inflated_above: float = 1.75,
     compared_snapshots: int = 7,
     required_snapshots: int = 3,
 ) -> DataFrame:
-    """Snapshots far from the median size of those before: a failed copy, or a day run twice."""
+    """Every snapshot's totals, with a ``verdict`` if far from the median of those before."""
     before = by_date().rowsBetween(-compared_snapshots, -1)
     sizes = F.col("earlier_sizes")
     count = F.array_size(sizes)
@@ -66,11 +66,15 @@ def size_anomalies(
         snapshot_totals(history)
         .withColumn("earlier_sizes", F.sort_array(F.collect_list(pages).over(before)))
         .withColumn("usual_pages", F.when(count >= max(required_snapshots, 1), median))
-        .select(*SNAPSHOT, pages, usual, verdict.alias("verdict"))
-        .filter(F.col("verdict").isNotNull())
+        .select(*SNAPSHOT, pages, "total_words", usual, verdict.alias("verdict"))
     )
 
 
+def size_anomalies(history: DataFrame) -> DataFrame:
+    """The snapshots that look like a failed copy, or like a day run twice."""
+    return judge_sizes(history).filter(F.col("verdict").isNotNull()).drop("total_words")
+
+
 def reading_hours_calendar(
     history: DataFrame, words_per_minute: int = WORDS_PER_MINUTE
 ) -> DataFrame:

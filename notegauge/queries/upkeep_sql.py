@@ -1,5 +1,6 @@
 """The results of ``upkeep``, stated in DuckDB SQL."""
 
+from notegauge.queries.quality_sql import COLLECTION_CATALOG, SNAPSHOT_SIZE_ANOMALIES
 from notegauge.queries.shared_sql import (
     CALENDAR,
     MEASURED,
@@ -42,6 +43,64 @@ SELECT snapshot_date, count(DISTINCT collection_id) AS collections, {_PAGE_TOTAL
 FROM note_history GROUP BY 1
 """
 
+FOLDER_HISTORY_IMPORT = f"""
+WITH owners AS (
+    SELECT vault_id, lower(history_table) AS table_name, min(collection_id) AS collection_id
+    FROM ({COLLECTION_CATALOG}) GROUP BY ALL HAVING count(*) = 1
+),
+older AS (
+    SELECT *, date AS snapshot_date,
+           CASE WHEN collection_id IS NULL THEN 'unmatched'
+                WHEN (collection_id, date)
+                     IN (SELECT (collection_id, snapshot_date) FROM note_history)
+                THEN 'already_stored' ELSE 'imported' END AS status
+    FROM folder_history LEFT JOIN owners USING (vault_id, table_name)
+),
+merged AS (
+    SELECT collection_id, snapshot_date, word_count, note_type, tags FROM note_history
+    UNION ALL
+    SELECT collection_id, snapshot_date, word_count, type, tags FROM older WHERE status = 'imported'
+)
+FROM (
+    SELECT vault_id, table_name, snapshot_date, collection_id, status, count(*) AS source_pages
+    FROM older GROUP BY ALL
+) LEFT JOIN (
+    SELECT collection_id, snapshot_date, {_PAGE_TOTALS}, count(note_type) AS typed_pages,
+           count(*) - count(tags) AS null_tag_pages, {TAG_ENTRIES} AS tag_entries
+    FROM merged GROUP BY ALL
+) USING (collection_id, snapshot_date)
+"""
+
+SHORT_SNAPSHOT_REPAIR = f"""
+WITH {CALENDAR},
+flagged AS (FROM ({SNAPSHOT_SIZE_ANOMALIES}) WHERE verdict = 'short'),
+sound AS (
+    SELECT collection_id, snapshot_date AS day
+    FROM calendar ANTI JOIN flagged USING (collection_id, snapshot_date)
+),
+gaps AS (
+    SELECT collection_id, snapshot_date, max(day) FILTER (day < snapshot_date) AS source_date,
+           min(day) FILTER (day > snapshot_date) AS next_date
+    FROM flagged JOIN sound USING (collection_id) GROUP BY ALL
+),
+names AS (SELECT DISTINCT (collection_id, snapshot_date, filename) AS seen FROM note_history),
+lost AS (
+    SELECT DISTINCT gaps.collection_id, gaps.snapshot_date, filename, word_count, note_type, tags
+    FROM gaps JOIN note_history h
+      ON h.collection_id = gaps.collection_id AND h.snapshot_date = source_date
+    WHERE (gaps.collection_id, next_date, filename) IN (FROM names)
+      AND NOT EXISTS (FROM names WHERE seen = (gaps.collection_id, gaps.snapshot_date, filename))
+)
+SELECT collection_id, snapshot_date, source_date, next_date,
+       count(DISTINCT filename) AS restored_notes,
+       total_pages AS pages_before, total_pages + count(filename) AS pages_after,
+       total_words AS words_before,
+       (total_words + coalesce(sum(word_count), 0))::BIGINT AS words_after
+FROM gaps JOIN calendar USING (collection_id, snapshot_date)
+LEFT JOIN lost USING (collection_id, snapshot_date)
+GROUP BY 1, 2, 3, 4, total_pages, total_words
+"""
+
 HISTORY_DUPLICATE_REPAIR = f"""
 SELECT collection_id, snapshot_date, sum(copies)::BIGINT AS pages_before, count(*) AS pages_after,
        {hours("sum(word_count * copies)")} AS hours_before,
@@ -93,6 +152,13 @@ FROM (
 ) GROUP BY ALL
 """
 
+HISTORY_FROM_INTERVALS = """
+SELECT collection_id, snapshot_date, filename, word_count, note_type, tags
+FROM (SELECT *, unnest(range(copies)) FROM history_versions)
+JOIN (SELECT DISTINCT * FROM history_dates) USING (collection_id)
+WHERE snapshot_date BETWEEN valid_from AND valid_to
+"""
+
 HISTORY_RETENTION = f"""
 WITH {CALENDAR}
 SELECT collection_id, snapshot_date, total_pages AS pages_before,

@@ -5,7 +5,7 @@ All texts here are made up for the tests, and malformed on purpose.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 from notegauge.settings import NOTE_TYPES
@@ -108,8 +108,32 @@ def _history(random: Random, collection: int, ages: range, share_run: float) ->
     return rows
 
 
+def _older_histories(random: Random) -> dict[str, list[tuple]]:
+    tables = [
+        (10, "pages"), (10, "raw_highlights"), (10, "Pages"), (11, "pages"), (11, ""), (12, "")
+    ]
+
+    def day() -> date:
+        return days_ago(random.randrange(18, 30))
+
+    def note() -> tuple:
+        return random.choice(_NAMES[:3]), *_content(random)
+
+    return {
+        "folder_history": [
+            (vault, f"{name}_metrics", day(), *note())
+            for vault, name in random.choices(tables, k=200)
+        ],
+        "history_versions": [
+            (collection, *note(), day(), day(), random.choice([-1, 0, 1, 1, 3]))
+            for collection in random.choices(_COLLECTIONS, k=80)
+        ],
+        "history_dates": [(collection, day()) for collection in random.choices([1, 2, 9], k=20)],
+    }
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all five tables."""
+    """The rows of all tables."""
     random = Random(seed)
     owners = {_path(random, c): c for c in random.choices(_COLLECTIONS, k=220)}
     history = [
@@ -130,4 +154,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (3, 11, "/v3/Pages"),
             (4, 11, "/"),
         ],
+        **_older_histories(random),
     }

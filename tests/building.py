@@ -30,6 +30,9 @@ SCHEMAS = {
     "note_changes": schemas.NOTE_CHANGES,
     "note_folders": schemas.NOTE_FOLDERS,
     "note_types": schemas.NOTE_TYPES,
+    "folder_history": schemas.FOLDER_HISTORIES,
+    "history_versions": schemas.NOTE_VERSIONS,
+    "history_dates": schemas.STORED_DATES,
 }
 
 

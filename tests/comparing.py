@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notegauge.queries.catalog import QUERIES
-
-TABLES = ("note_files", "note_history", "note_changes", "note_folders", "note_types")
+from tests.building import SCHEMAS
 
 
 def statement_of(name: str) -> str | None:
@@ -30,7 +29,7 @@ def statement_of(name: str) -> str | None:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)

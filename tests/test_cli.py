@@ -14,7 +14,7 @@ from notegauge.queries.catalog import QUERIES
 from notegauge.sources.history_table import HistoryTable
 from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.schemas import FOLDER_HISTORY
-from notegauge.streaming.history import TagGains
+from notegauge.streaming.history import ReadingHoursPerDay, TagGains
 from tests.building import BOOKS, RUN_DATE, days_ago, frame
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
@@ -50,6 +50,22 @@ def test_an_older_history_is_migrated_and_continued(spark, run, tmp_path):
     assert len(charts) == 6 and all(name.endswith("_for_my_pages.svg") for name in charts)
 
 
+def test_a_vaults_table_is_imported_and_then_followed_as_a_stream(
+    spark, run, awkward_dir, tmp_path
+):
+    older, history = tmp_path / "raw_highlights_metrics", tmp_path / "history"
+    stored = frame(spark, [(days_ago(9), "a.md", 7140, None, None)], FOLDER_HISTORY)
+    stored.write.parquet(f"{older}/year=2023/month=12")
+    tables = ["--data", awkward_dir, f"--vault-table=10={older}/"]
+    run("import", *tables, "--history", history, "--state", tmp_path / "import")
+    run("stream", "hours-per-day", "--history", history, "--state", tmp_path / "hours")
+    assert_rows(
+        ReadingHoursPerDay(spark, f"{tmp_path}/hours").read(), [(2, days_ago(9), 7140, 0.5)]
+    )
+    with pytest.raises(SystemExit, match="reads note_changes"):
+        run("stream", "current-notes", "--history", history, "--state", tmp_path / "notes")
+
+
 def test_a_dry_run_over_tables(run, awkward_dir, tmp_path):
     history = tmp_path / "history"
     run("daily", "--data", awkward_dir, "--history", history, "--reports", tmp_path, "--no-save")
@@ -161,6 +177,7 @@ def test_the_commands_that_write_files_and_history(spark, run, awkward_dir, tmp_
     run("backfill", "--data", awkward_dir, "--history", history, *one_day)
     edits = [
         ["drop-duplicates"],
+        ["fill-short"],
         ["clean-tags"],
         ["add-type", "--tag=a"],
         ["thin", f"--totals={tmp_path}/t"],

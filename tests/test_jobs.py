@@ -189,6 +189,21 @@ def test_thinning_again_loses_no_rows_totals_or_gains(spark, source, tmp_path, t
     )
 
 
+def test_thinning_refuses_a_target_with_dates_that_would_stay_behind(source, tmp_path, target):
+    maintenance.apply_retention(source, target, str(tmp_path / "totals"), RUN_DATE)
+    before = stored_files(tmp_path / "target")
+    with pytest.raises(ValueError, match="use a new target"):
+        maintenance.apply_retention(source, target, str(tmp_path / "totals"), days_ago(-7))
+    assert stored_files(tmp_path / "target") == before != {}
+
+
+def test_repeating_the_repair_of_short_snapshots_restores_each_note_once(source, target):
+    first = rows_of(maintenance.repair_short_snapshots(source, target))
+    assert_rows(maintenance.repair_short_snapshots(source, target), first)
+    restored = sum(after - before for *_, before, after, _, _ in first)
+    assert target.read().count() - source.read().count() == restored > 0
+
+
 def test_a_backfill_in_overlapping_parts_equals_one_in_a_piece(spark, data, tmp_path, target):
     whole = HistoryTable(spark, str(tmp_path / "whole"))
     backfill_history(data.files(), data.changes(), whole, days_ago(0), days_ago(-5))
