@@ -83,6 +83,8 @@ def _snapshot_steps(history: DataFrame) -> DataFrame:
             F.count_if(words > before).alias("grown"),
             F.count_if(words < before).alias("shrunk"),
             F.sum(_positive(words - before)).alias("growth"),
+            F.sum(_positive(words)).alias("above_zero"),
+            F.sum(_positive(-before)).alias("below_zero_before"),
         )
     )
     earlier = (
@@ -95,6 +97,8 @@ def _snapshot_steps(history: DataFrame) -> DataFrame:
     def of_stayers(name: str) -> Column:
         return F.sum(F.when(stayed, F.col(name)).otherwise(0))
 
+    # An absent note has size 0, so the departure of a negative size is a rise.
+    left_below_zero = F.lag("below_zero").over(by_date()) - F.col("stayed_below_zero")
     snapshots = (
         by_sighting.withColumn("previous_date", F.max("snapshot_date").over(earlier))
         .groupBy(*SNAPSHOT, "previous_date")
@@ -104,8 +108,11 @@ def _snapshot_steps(history: DataFrame) -> DataFrame:
             of_stayers("notes").alias("stayed"),
             of_stayers("grown").alias("grown"),
             of_stayers("shrunk").alias("shrunk"),
-            (of_stayers("growth") + F.sum("words") - of_stayers("words")).alias("words_added"),
+            (F.sum("above_zero") - F.sum("words")).alias("below_zero"),
+            (of_stayers("growth") + F.sum("above_zero") - of_stayers("above_zero")).alias("rises"),
+            of_stayers("below_zero_before").alias("stayed_below_zero"),
         )
+        .withColumn("words_added", F.col("rises") + left_below_zero)
     )
     net_growth = F.col("words") - F.lag("words").over(by_date())
     return snapshots.select(
