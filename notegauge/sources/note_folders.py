@@ -10,7 +10,8 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notegauge.functions.paths import decode_path, encode_path
+from notegauge.functions.paths import decode_path, encode_path, is_hidden
+from notegauge.functions.text import has_text
 from notegauge.sources import filesystem
 from notegauge.sources.parquet import fill_cluster
 
@@ -68,6 +69,20 @@ def read_collection_trees(spark: SparkSession, parent: str) -> DataFrame:
     return _as_file_rows(_scan(spark, [parent]), collection_id, root)
 
 
+def require_all_notes(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """Return ``found``, the files read from folders, after checking that it lacks no expected note.
+
+    Spark's listing skips any file whose name ends in ``._COPYING_``, as an unfinished upload.
+    """
+    is_note = has_text(F.col("body")) & ~is_hidden(F.col("file_path"))
+    missing = (
+        expected.filter(is_note).count() - found.filter(~is_hidden(F.col("file_path"))).count()
+    )
+    if missing > 0:
+        raise OSError(f"{missing} notes were not read; do their names end in ._COPYING_?")
+    return found
+
+
 def write_collection_trees(files: DataFrame, parent: str) -> None:
     """Restore the file table as UTF-8 files at ``parent/<collection id>/<decoded file_path>``.
 
