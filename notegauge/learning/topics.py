@@ -32,7 +32,7 @@ from notegauge.sources.scratch import (
 
 _GROUPS_PER_TOPIC = 3
 _KEYWORDS = 8
-# K-means depends on its start. Words are few beside the notes, so the best of several starts is taken.
+# K-means depends on its start. Words are few beside the notes, so the best of several is taken.
 _STARTS = 6
 # A word has to be in about this many notes before its spread says more than chance does.
 _CONVINCING_NOTES = 20
@@ -55,7 +55,7 @@ def _note_words(notes: DataFrame) -> DataFrame:
 
 
 def _k_means(clusters: int, name: str, tolerance: float, seed: int) -> KMeans:
-    """Clusters by the direction of ``features``, until no centre turns by more than the tolerance."""
+    """Clusters by the direction of ``features``, until all centres stay within the tolerance."""
     return KMeans(
         k=clusters,
         predictionCol=name,
@@ -74,7 +74,7 @@ def _note_vectors(notes: DataFrame, weights: DataFrame, features: int) -> DataFr
     heaviest = F.filter(
         "entries", lambda own, k: ~own["index"].eqNullSafe(F.get("entries", k + 1)["index"])
     )
-    # No built-in function makes a sparse vector, so its stored form is written and read back as one.
+    # No built-in function makes a sparse vector, so its stored form is written and read as one.
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
         F.lit(features).alias("size"),
@@ -84,13 +84,18 @@ def _note_vectors(notes: DataFrame, weights: DataFrame, features: int) -> DataFr
     vectors = (
         join_splittable(_note_words(notes), weights, ["word"])
         .groupBy("path_hash", "file_path")
-        .agg(F.collect_list("word").alias("words"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(
+            F.collect_list("word").alias("words"),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+        )
         .withColumn("importance", F.least(F.array_size("words"), F.lit(_FULL_NOTE_WORDS)))
         .select("words", "importance", sparse.alias("features"))
     )
     path = f"{new_folder(notes.sparkSession, 'vectors')}/rows"
     stored = write_new(vectors, path).drop("features").schema
-    return read_parquet(notes.sparkSession, StructType(list(stored)).add("features", VectorUDT()), path)
+    return read_parquet(
+        notes.sparkSession, StructType(list(stored)).add("features", VectorUDT()), path
+    )
 
 
 def _word_profiles(grouped: DataFrame, groups: int, total: int) -> DataFrame:
@@ -110,7 +115,8 @@ def _word_profiles(grouped: DataFrame, groups: int, total: int) -> DataFrame:
     profile = F.transform(
         constant([size / sum(sizes) for size in sizes], "array<double>"),
         lambda share, group: (
-            (F.zeroifnull(F.col("by_group")[group]) - share * notes) / F.sqrt(share + _TRACE) + _TRACE
+            (F.zeroifnull(F.col("by_group")[group]) - share * notes) / F.sqrt(share + _TRACE)
+            + _TRACE
         ),
     )
     return counts.select("word", notes, _weight(total).alias("weight"), profile.alias("profile"))
@@ -129,19 +135,26 @@ def _word_topics(profiles: DataFrame, topics: int, seed: int) -> DataFrame:
     )
     starts = [_k_means(topics, "cluster", 0.01, seed + start) for start in range(_STARTS)]
     with ThreadPoolExecutor(_STARTS) as pool:
-        fits = [pool.submit(inheritable_thread_target(rows.sparkSession)(s.fit), rows) for s in starts]
+        fits = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(s.fit), rows) for s in starts
+        ]
     model = min((fit.result() for fit in fits), key=lambda own: own.summary.trainingCost)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     along = _dot(profile, constant(centres, "array<array<double>>")[F.col("cluster")])
     fit = F.greatest(along, F.lit(0)) ** 2 / _dot(profile, profile)
     return model.transform(rows).select(
-        "word", "notes", (F.col("cluster") + 1).alias("topic"), (F.col("weight") * fit).alias("vote")
+        "word",
+        "notes",
+        (F.col("cluster") + 1).alias("topic"),
+        (F.col("weight") * fit).alias("vote"),
     )
 
 
 def _elect(notes: DataFrame, words: DataFrame) -> DataFrame:
     """The ``topic`` and its ``keywords`` for the ``file_path`` of each note with a voting word."""
-    strongest = top_rows(words, ["topic"], [F.desc(F.col("vote") * F.sqrt("notes")), "word"], _KEYWORDS)
+    strongest = top_rows(
+        words, ["topic"], [F.desc(F.col("vote") * F.sqrt("notes")), "word"], _KEYWORDS
+    )
     keywords = strongest.groupBy("topic").agg(
         F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("keywords")
     )

@@ -73,7 +73,10 @@ def _first_reached(arcs: DataFrame, seed: int) -> DataFrame:
     jumps.
     """
     heard_of = arcs.select("way", F.explode(F.array("source", "target")).alias("node"), "target")
-    ranked = [F.struct(F.xxhash64(F.lit(seed), n).alias("rank"), F.col(n).alias("node")) for n in ("node", "target")]
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), n).alias("rank"), F.col(n).alias("node"))
+        for n in ("node", "target")
+    ]
     known = materialize(heard_of.groupBy("way", "node").agg(F.min(F.least(*ranked)).alias("first")))
     news = True
     while news:
@@ -121,9 +124,8 @@ def cycle_labels(edges: DataFrame) -> DataFrame:
         labels = labels.union(marks.filter(is_settled).select("node", "mark.forward"))
         unsettled = marks.filter(~is_settled)
         edges = join_splittable(edges, unsettled.toDF("source", "mark"), ["source"])
-        edges, remaining = materialize_counted(
-            join_splittable(edges, unsettled.toDF("target", "mark"), ["target", "mark"]).drop("mark")
-        )
+        edges = join_splittable(edges, unsettled.toDF("target", "mark"), ["target", "mark"])
+        edges, remaining = materialize_counted(edges.drop("mark"))
         if not remaining:
             break
     return labels

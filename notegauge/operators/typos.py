@@ -31,7 +31,7 @@ def _gap_hashes(rows: DataFrame, text: Column, spans: Column, scope: Sequence[st
 def _join_one_edit(
     longer: DataFrame, other: DataFrame, column: str, scope: Sequence[str]
 ) -> DataFrame:
-    """Rows as the structs ``longer`` and ``other``, where the first has or replaces one character."""
+    """Rows as the structs ``other`` and ``longer``, which adds or replaces a character."""
     text, length = F.col(column), F.length(column)
     entry = F.struct(column, *(name for name in longer.columns if name not in (column, *scope)))
     keys = ["_gap_hash", *scope]
