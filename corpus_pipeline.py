@@ -19,7 +19,7 @@ from notegauge.llm.pretokens import tokenizer_path
 from notegauge.llm.queries import ENCODING_TOKENIZER, read_table
 from notegauge.llm.starter_findings import starter_findings
 from notegauge.session import build_session
-from notegauge.sources.scratch import materialize
+from notegauge.sources.scratch import discard, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, near copies and repeated rows: that of the smallest id."""
+    """Of each group of copies, near copies and repeated rows, keep one row of the smallest id."""
     return simhash.drop_near_duplicates(docs)
 
 
@@ -61,8 +61,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            discard(given)
     return docs
 
 
