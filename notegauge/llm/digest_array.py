@@ -36,7 +36,7 @@ def digests_of(keys: pa.Array) -> np.ndarray:
 
 
 def search(segment: pa.RecordBatch, keys: pa.Array, digests: np.ndarray) -> np.ndarray:
-    """Each key's row in a segment, or -1. Rows of an equal digest count only if the key is equal."""
+    """Each key's row in a segment, or -1. An equal digest counts only if the key is equal too."""
     stored = segment["digest"].to_numpy()
     found = np.full(len(keys), -1)
     asking, rows = np.arange(len(keys)), np.searchsorted(stored, digests)

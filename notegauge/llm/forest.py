@@ -69,7 +69,7 @@ class Forest:
         )
 
     def score(self, features: Column) -> Column:
-        """The probability of the positive class: the mean over the leaves that the features reach."""
+        """The probability of the positive class: the mean over the leaves that are reached."""
         feature, left, right = (
             constant(numbers, "array<int>") for numbers in (self.feature, self.left, self.right)
         )
@@ -85,6 +85,7 @@ class Forest:
                 leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), root, step)
                 return total + positive_share[leaf]
 
-            return F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_tree) / len(self.roots)
+            total = F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_tree)
+            return total / len(self.roots)
 
         return let(features, mean_of_leaves)

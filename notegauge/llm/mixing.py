@@ -53,7 +53,11 @@ class Margin:
         return np.array([self.weights.get(value, 0.0) for value in values], float)
 
 
-MARGINS = (Margin("source", exponent=0), Margin("lang", exponent=0.7), Margin("topic", exponent=0.8))
+MARGINS = (
+    Margin("source", exponent=0),
+    Margin("lang", exponent=0.7),
+    Margin("topic", exponent=0.8),
+)
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
@@ -79,7 +83,7 @@ def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
 
 
 def _reachable_targets(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Share the budget by weight. A value that runs out gives all it has, and the rest give more."""
+    """Share the budget by weight. A value that runs out gives all it has, and the rest more."""
     targets, has_more = np.zeros(len(weights)), (weights > 0) & (supply > 0)
     while has_more.any():
         asked = weights * (budget - targets.sum()) / weights[has_more].sum()
@@ -169,7 +173,9 @@ def calibrate(
         raise ValueError(f"the margins form {count} cells, more than {MAX_CELLS}; use coarser ones")
     table = cells.orderBy("cell").limit(MAX_CELLS).toArrow()
     rates = _probabilities(table, margins, token_share) if count else np.zeros(0)
-    fitted = docs.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "probability": rates}))
+    fitted = docs.sparkSession.createDataFrame(
+        pa.table({"cell": table["cell"], "probability": rates})
+    )
 
     stand_in = F.when(F.isnull("id"), F.struct("cell", "tokens"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", stand_in), 11) / float(2**53)

@@ -1,8 +1,8 @@
 """Exact Jaccard verification of the paragraphs that collide in a MinHash band.
 
 Only connected components matter, so a bucket need not be compared pair by pair. Its members are
-joined with one of them, the hub, and those that match it are connected already. That settles a group
-of near copies in linear work. The strays that remain meet their whole bucket in bounded tiles.
+joined with one of them, the hub, and those that match it are connected already. That settles a
+group of near copies in linear work. The remaining strays meet their whole bucket in bounded tiles.
 """
 
 from __future__ import annotations
@@ -84,7 +84,8 @@ def paragraph_links(
     ``hub`` and ``size``. ``shingles`` has each node's set of shingle hashes as ``data``.
     """
     matches = materialize(_matches_with_hubs(members, shingles, similarity))
-    members = members.filter(F.col("size") > 2).withColumn("crowded", F.col("size") > crowded_bucket)
+    size = F.col("size")
+    members = members.filter(size > 2).withColumn("crowded", size > crowded_bucket)
     hopeless = _too_individual(members.filter("crowded"), shingles, similarity)
     unsettled = materialize(
         members.join(hopeless.withColumn("crowded", F.lit(True)), ["node", "crowded"], "left_anti")

@@ -130,7 +130,9 @@ class Splitter:
             if place % 2:
                 pre_tokens.append(part)
             else:
-                pre_tokens += self._quickly(part) if self._is_plain(part) else self._by_library(part)
+                pre_tokens += (
+                    self._quickly(part) if self._is_plain(part) else self._by_library(part)
+                )
         return pre_tokens
 
     def split_all(self, texts: pa.Array) -> pa.ListArray:

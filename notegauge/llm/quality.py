@@ -19,8 +19,8 @@ SYMBOLS = "[#*$%&|<>]"
 
 # The commonest function words of each language.
 STOP_WORDS = {
-    "en": "a and are as at be by for from have in is it not of on that the this to was with".split(),
-    "de": "als auf das dem den der des die ein eine für im in ist mit nicht sich und von zu".split(),
+    "en": "a and are as at be by for from in is it not of on that the this to was with".split(),
+    "de": "auf das dem den der des die ein eine für im in ist mit nicht sich und von zu".split(),
     "es": "al con de del el en es la las lo los no para por que se su un una y".split(),
     "fr": "au avec dans de des du en est et la le les par pas pour que qui sur un une".split(),
 }

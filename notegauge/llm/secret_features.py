@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 48
 
 _KEY_FRAME = "-----{} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----"
-_PRIVATE_KEY = rf"{_KEY_FRAME.format('BEGIN')}(?:[\w+/=\s\\]*+{_KEY_FRAME.format('END')}|[\w+/=\r\n\\]*+)"
+_PRIVATE_KEY = (
+    rf"{_KEY_FRAME.format('BEGIN')}(?:[\w+/=\s\\]*+{_KEY_FRAME.format('END')}|[\w+/=\r\n\\]*+)"
+)
 _URL_PASSWORD = r"""(?<=:)[^\s:@/"']{6,}+(?=@)"""
 _PADDING = r"""(?:=++(?!["']?\w))?"""
 _ASSIGNED_VALUE = rf"""(?<=[=:][ \t]{{0,3}}["'`]?)(?!//)[^\s"'`,;=:]{{8,}}+{_PADDING}"""
@@ -42,12 +44,18 @@ DICTIONARY = """
     version view with word write your
 """.split()
 
-# Neighbouring words that announce a credential, something harmless that looks like one, or a sample.
-_SECRET_CUES = "passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private).?key|credential|bearer|auth"
-_HARMLESS_CUES = r"commit|sha\d*|md5|hash|digest|checksum|etag|uuid|(?<![a-z])id|revision|version|integrity"
+# Neighbouring words that announce a credential, a harmless look-alike, or a sample.
+_SECRET_CUES = (
+    "passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private).?key|credential|bearer|auth"
+)
+_HARMLESS_CUES = (
+    r"commit|sha\d*|md5|hash|digest|checksum|etag|uuid|(?<![a-z])id|revision|version|integrity"
+)
 _SAMPLE_CUES = "example|sample|dummy|placeholder|fake|replace|your"
 
-_SAMPLE_PATH = "(?i)(?<![a-z])(?:tests?|spec|fixtures?|docs?|examples?|samples?|readme|lock)(?![a-z])"
+_SAMPLE_PATH = (
+    "(?i)(?<![a-z])(?:tests?|spec|fixtures?|docs?|examples?|samples?|readme|lock)(?![a-z])"
+)
 _CONFIG_PATH = r"(?i)\.env|config|settings|secret|credential|deploy|\.(?:ya?ml|ini|properties|pem)$"
 
 _CLASS_RUN = "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"

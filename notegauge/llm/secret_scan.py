@@ -34,8 +34,8 @@ def finding_features() -> Column:
 def train(findings: DataFrame, max_findings: int = 200_000) -> Forest:
     """Fit the forest to reviewed findings, labelled by ``is_secret``; see ``finding_features``.
 
-    Rows without a label are ignored and null texts are empty. Of more than ``max_findings`` rows, so
-    many are chosen by their hash. The forest does not depend on how the rows are partitioned.
+    Rows without a label are ignored and null texts are empty. Of more than ``max_findings`` rows,
+    so many are chosen by their hash. The forest does not depend on how the rows are partitioned.
     """
     chosen = (
         findings.filter(F.col("is_secret").isNotNull())
@@ -43,11 +43,13 @@ def train(findings: DataFrame, max_findings: int = 200_000) -> Forest:
         .limit(max_findings)
     )
     label = F.col("is_secret").cast("boolean")
-    return Forest.fit(materialize(chosen.select(finding_features().alias("features"), label.alias("label"))))
+    return Forest.fit(
+        materialize(chosen.select(finding_features().alias("features"), label.alias("label")))
+    )
 
 
 def _running_totals(numbers: Column) -> Column:
-    """Prefix sums by doubling the reach of every element, as appending would take quadratic time."""
+    """Prefix sums by doubling the reach of every element, as appending would be quadratic."""
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")

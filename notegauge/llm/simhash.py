@@ -6,8 +6,8 @@ that radius plus the threshold. Two close strings then meet at the home of eithe
 
 A code over all 64 bits would need thousands of copies of each fingerprint. But if two fingerprints
 differ in d bits, one of their halves differs in at most d // 2, so each half is covered by itself.
-The anchors are the 2**26 words of the perfect Hamming code of length 31 and radius 1, which makes at
-most 32 copies for a threshold of 3. No link is missed, and the whole fingerprints are compared.
+The anchors are the 2**26 words of the perfect Hamming code of length 31 and radius 1, which makes
+at most 32 copies for a threshold of 3. No link is missed, and the whole fingerprints are compared.
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ def anchor_copies(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
 def fingerprint_labels(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
-    """A ``label`` for each distinct ``fingerprint`` with a neighbour; connected ones share theirs."""
+    """A ``label`` for each distinct ``fingerprint`` with a neighbour; connected ones share it."""
 
     def close(left: pa.Array, right: pa.Array) -> np.ndarray:
         differing = left.to_numpy()[:, None] ^ right.to_numpy()
@@ -122,7 +122,7 @@ def fingerprint_labels(
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``document`` with its ``fingerprint``; each of those with its ``first`` and ``label``."""
+    """Each ``document``'s ``fingerprint``, and each of those with its ``first`` and ``label``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     fingerprint = map_texts(
@@ -131,7 +131,9 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
         text_or_empty("text"),
         "long",
     )
-    prints = materialize(docs.select(document_key().alias("document"), fingerprint.alias("fingerprint")))
+    prints = materialize(
+        docs.select(document_key().alias("document"), fingerprint.alias("fingerprint"))
+    )
     # Copies become one fingerprint here, on the map side, however many there are.
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
     labels = fingerprint_labels(fill_cluster(distinct.select("fingerprint")), max_distance)

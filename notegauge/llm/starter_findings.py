@@ -29,8 +29,12 @@ _KEY_FORMATS = (
     ("eyJ", _ALPHANUMERIC + "_-.", 140),
     ("-----BEGIN PRIVATE KEY-----\n", _ALPHANUMERIC + "+/\n", 400),
 )
-_SECRET_NAMES = "password DB_PASSWORD passwd secret client_secret SECRET_KEY token apiKey api_key".split()
-_HARMLESS_NAMES = "commit sha256 md5 checksum etag digest request_id uuid revision integrity".split()
+_SECRET_NAMES = (
+    "password DB_PASSWORD passwd secret client_secret SECRET_KEY token apiKey api_key".split()
+)
+_HARMLESS_NAMES = (
+    "commit sha256 md5 checksum etag digest request_id uuid revision integrity".split()
+)
 _ASSIGNMENTS = (("=", ""), (" = ", ""), (": ", ""), (' = "', '"'), ("='", "'"), ('": "', '",'))
 _LIVE_PATHS = ("", "", "", "web", "src/app/client.py", ".env", "config/prod.yaml", "deploy/run.sh")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/config.yaml", "README.md")
@@ -44,7 +48,9 @@ class _Inventor(random.Random):
 
     def word(self, syllables: int) -> str:
         onsets = "b ch d f g h k l m n nd p r s sch sh st t th v w z".split()
-        return "".join(self.choice(onsets) + self.characters("aeiou", 0, 2) for _ in range(syllables))
+        return "".join(
+            self.choice(onsets) + self.characters("aeiou", 0, 2) for _ in range(syllables)
+        )
 
     def prose(self) -> str:
         return " ".join(self.word(self.randint(1, 3)) for _ in range(self.randint(0, 6)))
@@ -73,9 +79,8 @@ class _Inventor(random.Random):
 
     def random_key(self) -> str:
         alphabet = self.choice([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/"])
-        return self.characters(alphabet, 12, self.choice([20, 64])) + self.characters("=!#$*", 0, 3) * (
-            self.random() < 0.3
-        )
+        ending = self.characters("=!#$*", 1, 3) if self.random() < 0.25 else ""
+        return self.characters(alphabet, 12, self.choice([20, 64])) + ending
 
     def password(self) -> str:
         memorable = self.word(4).title() + self.characters(digits, 2, 4) + self.choice("!#$%*")

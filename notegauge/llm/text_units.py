@@ -83,7 +83,9 @@ class RunHashes:
         return self.between(first, first + words)
 
 
-def _band_hashes(runs: RunHashes, first: np.ndarray, end: np.ndarray, rule: RepeatRule) -> np.ndarray:
+def _band_hashes(
+    runs: RunHashes, first: np.ndarray, end: np.ndarray, rule: RepeatRule
+) -> np.ndarray:
     """One row of band hashes for each paragraph."""
     bands, rows = rule.banding()
     shingles = np.append(runs.of_length(rule.shingle_words), np.uint64(0)).astype(np.uint32)
@@ -116,7 +118,9 @@ def _stretches(
 
 def find_units(texts: pa.Array, rule: RepeatRule) -> pa.ListArray:
     """The paragraphs and stretches of each text, as ranges of its words."""
-    lines = [[line.split() for line in text.split(b"\n")] for text in texts.cast(pa.binary()).to_pylist()]
+    lines = [
+        [line.split() for line in text.split(b"\n")] for text in texts.cast(pa.binary()).to_pylist()
+    ]
     line_offsets = offsets_of([len(line) for text in lines for line in text])
     text_offsets = line_offsets[offsets_of([len(text) for text in lines])]
     runs = RunHashes(chain.from_iterable(chain.from_iterable(lines)))
@@ -166,11 +170,15 @@ def cut_words(text: str, first: np.ndarray, end: np.ndarray) -> dict:
     pieces = _WORD.split(text)
     gaps, words = pieces[::2], len(pieces) // 2
     offsets = offsets_of(list(map(len, pieces))).tolist()
-    depth = np.cumsum(np.bincount(first, minlength=words + 1) - np.bincount(end, minlength=words + 1))
+    depth = np.cumsum(
+        np.bincount(first, minlength=words + 1) - np.bincount(end, minlength=words + 1)
+    )
     edges = np.flatnonzero(np.diff(depth > 0, prepend=False)).tolist()
     bounds = [0]
     for start, stop in zip(edges[::2], edges[1::2]):
-        takes_before = start > 0 and (stop == words or gaps[start].count("\n") < gaps[stop].count("\n"))
+        takes_before = (
+            start > 0 and (stop == words or gaps[start].count("\n") < gaps[stop].count("\n"))
+        )
         bounds += [offsets[2 * word + 1 - takes_before] for word in (start, stop)]
     bounds.append(len(text))
     return {

@@ -86,7 +86,9 @@ def tile_links(sliced: DataFrame, compare: Comparison) -> DataFrame:
     ``sliced`` is a result of ``slice_buckets`` with the ``data`` of each node added.
     """
     ship_library(sliced.sparkSession)
-    partners = F.col("probing") + F.when(F.col("slice") < F.col("probing"), F.col("passive")).otherwise(0)
+    partners = (
+        F.col("probing") + F.when(F.col("slice") < F.col("probing"), F.col("passive")).otherwise(0)
+    )
     tile = F.struct("bucket", F.least("slice", "partner"), F.greatest("slice", "partner"))
     tiles = (
         sliced.groupBy("bucket", "probing", "passive", "slice")

@@ -82,7 +82,7 @@ class LengthTable:
 
 @lru_cache(maxsize=1)
 def _worker_cache(description: str) -> Callable[[str], int]:
-    """A function that gives a pre-token's length, and remembers it for this worker's later tasks."""
+    """A function for a pre-token's length that remembers it for this worker's later tasks."""
     splitter = splitter_of(description)
     model = splitter.library.model
 
@@ -127,7 +127,10 @@ def _frequent_lengths(
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str, table_entries: int = TABLE_ENTRIES, sample_rows: int = 4000
+    docs: DataFrame,
+    tokenizer_file: str,
+    table_entries: int = TABLE_ENTRIES,
+    sample_rows: int = 4000,
 ) -> DataFrame:
     """Add ``n_tokens``: how many ids the ``tokenizers`` library gives for each whole ``text``.
 

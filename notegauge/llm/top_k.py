@@ -2,9 +2,9 @@
 
 Candidates are dealt into shards and queries into groups, both of bounded size, and each group meets
 each shard in one task; nothing is broadcast or collected. The task cuts its shard into small blocks
-and knows each block's largest weight for every term, a term being one sign of one dimension. A query
-visits the blocks by falling sum of those maxima and stops when that bound is below its k-th score.
-Spark then merges the k hits per shard.
+and knows each block's largest weight for every term, a term being one sign of one dimension. A
+query visits the blocks by falling sum of those maxima and stops when that bound is below its k-th
+score. Spark then merges the k hits per shard.
 
 Bounds are tight for sparse or clustered vectors. For dense ones without structure nearly all blocks
 are scored, and the cost is that of queries times candidates.
@@ -134,8 +134,8 @@ def top_k(
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k best candidates.
 
     ``queries`` has a ``query_id`` and ``candidates`` a ``vec_id``; both have a ``vector`` of whole
-    numbers, as ``quantize`` makes. Other columns are ignored. Ties go to the smaller ``vec_id``, and
-    a query with fewer than k candidates gets them all. Shorter vectors end in zeros.
+    numbers, as ``quantize`` makes. Other columns are ignored. Ties go to the smaller ``vec_id``,
+    and a query with fewer than k candidates gets them all. Shorter vectors end in zeros.
 
     A row takes no part if its id, its vector or a component is null, or if its length is 2**30 or
     more, where scores could overflow. Rows that share an id count once, with the greatest vector.

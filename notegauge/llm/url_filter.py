@@ -1,8 +1,8 @@
 """Allow and block lists for URLs, probed in memory-mapped arrays of sorted digests.
 
 Pages are judged where they lie, without a shuffle, so a host with most of the pages costs nothing
-extra. A first probe asks which of a URL's domains have rules, and how long their paths are. A second
-looks up just those beginnings of its path, however many rules the domain has.
+extra. A first probe asks which of a URL's domains have rules, and how long their paths are. A
+second looks up just those beginnings of its path, however many rules the domain has.
 """
 
 from __future__ import annotations
@@ -125,7 +125,10 @@ def judge_urls(pages: DataFrame, rules: UrlRules, default: str = "allow") -> Dat
     def ranked(rule: Column) -> Column:
         name = F.concat(rule["host"], rule["path"])
         return F.struct(
-            F.length(name), F.length(rule["host"]), name.alias("rule"), rule["verdict"].alias("verdict")
+            F.length(name),
+            F.length(rule["host"]),
+            name.alias("rule"),
+            rule["verdict"].alias("verdict"),
         )
 
     depths = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(rules.most_labels)))

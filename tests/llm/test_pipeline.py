@@ -16,7 +16,9 @@ def test_junk_copies_and_secrets_go_and_sources_are_evened(spark, tmp_path):
     # The password is made up for this test.
     password = "0badc0de7e57f00d42"
     clean = [(k, f"{prose(k, 100)} password={password}", "en", "ab"[k % 3 > 0]) for k in range(600)]
-    copies = [(1000 + k, text.title().replace(" ", "  "), "en", "a") for k, text, _, _ in clean[:100]]
+    copies = [
+        (1000 + k, text.title().replace(" ", "  "), "en", "a") for k, text, _, _ in clean[:100]
+    ]
     junk = [(2000 + k, prose(k, 100).replace(" ", "### ")) for k in range(600, 700)]
     pq.write_table(document_table(clean + copies + junk), tmp_path / "documents.parquet")
 

@@ -17,7 +17,9 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_in(line)]
     windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = {k + step for k, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
+    repeated = {
+        k + step for k, window in enumerate(windows) if uses[window] > 1 for step in range(8)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -47,7 +49,9 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         "bullet_lines": "\n".join(f"  • {line}" for line in lines),
         "cut_off_lines": "...\r\n".join(lines),
     }
-    found = by_id(judge_quality(documents(spark, enumerate(cases.values()))), "broken_rules", "kept")
+    found = by_id(
+        judge_quality(documents(spark, enumerate(cases.values()))), "broken_rules", "kept"
+    )
     assert found == {k: ([rule], False) for k, rule in enumerate(cases)}
 
 

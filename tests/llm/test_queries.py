@@ -41,7 +41,8 @@ def test_document_shards(spark, sample_dir, texts):
     result = queries.document_shards(spark, sample_dir)
     found = by_id(result, "size", "text_crc32", "law", "grown_shard", "shard")
     assert {k: row[:4] for k, row in found.items()} == {
-        k: (len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None) for k, text in texts.items()
+        k: (len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None)
+        for k, text in texts.items()
     }
     sizes = [row[0] for row in found.values()]
     totals = np.bincount([row[4] for row in found.values()], sizes)
@@ -62,7 +63,9 @@ def test_token_digests(spark, sample_dir, texts):
 
     def digests(text: str) -> tuple:
         ids = library.encode(text, add_special_tokens=False).ids
-        contents = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
+        contents = np.array(ids, "<u4").tobytes(), library.decode(
+            ids, skip_special_tokens=False
+        ).encode()
         return len(ids), *(sha256(content).hexdigest() for content in contents)
 
     result = queries.token_digests(spark, sample_dir)
@@ -101,4 +104,6 @@ def test_source_mix_gives_every_source_the_same_tokens(spark, sample_dir, texts)
     expected = (mix.n_tokens * mix.probability).groupby(mix.source).sum()
     words = sum(len(words_in(text)) for text in texts.values())
     assert sorted(mix.doc_id) == list(texts)
-    assert expected.tolist() == pytest.approx([0.6 * words / len(expected)] * len(expected), rel=1e-4)
+    assert expected.tolist() == pytest.approx(
+        [0.6 * words / len(expected)] * len(expected), rel=1e-4
+    )

@@ -18,7 +18,12 @@ from tests.llm.corpus import by_id, documents
 def skewed_rows(count: int = 900) -> list[tuple]:
     chance = random.Random(0)
     varied = [
-        (k, "é" * chance.randint(0, 99), chance.choice(["en", "de", None]), f"site{chance.randrange(9)}")
+        (
+            k,
+            "é" * chance.randint(0, 99),
+            chance.choice(["en", "de", None]),
+            f"site{chance.randrange(9)}",
+        )
         for k in range(count // 2)
     ]
     return varied + [(k, "x" * 90, "en", "hot") for k in range(count // 2, count)]
@@ -26,7 +31,9 @@ def skewed_rows(count: int = 900) -> list[tuple]:
 
 @pytest.mark.parametrize("shards", [1, 5, 8])
 def test_shards_are_even_though_half_the_rows_are_copies(spark, shards):
-    rows = [*skewed_rows(), (None, None, None, None), (3, "same", "en", "hot"), (3, "same", "en", "hot")]
+    rows = [
+        *skewed_rows(), (None, None, None, None), (3, "same", "en", "hot"), (3, "same", "en", "hot")
+    ]
     sizes, slots = defaultdict(int), defaultdict(list)
     for row in assign_shards(documents(spark, rows), shards=shards).collect():
         sizes[row.shard] += len((row.text or "").encode()) + 1
@@ -50,7 +57,9 @@ def test_cuts_follow_the_widest_dimension_until_the_target_is_reached(spark):
 
 def test_the_median_is_weighted_by_size_and_odd_numbers_come_first(spark):
     values = [(None, 1), (float("nan"), 1), (-1e308, 1), (1e307, 2), (1e308, 5)]
-    docs = spark.createDataFrame([(k, *v) for k, v in enumerate(values)], "doc_id long, x double, n int")
+    docs = spark.createDataFrame(
+        [(k, *v) for k, v in enumerate(values)], "doc_id long, x double, n int"
+    )
     assigned = assign_shards(docs, shards=2, dimensions=["x"], size=F.col("n"))
     assert by_id(assigned, "shard") == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
 
@@ -66,14 +75,20 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     assigned = assign_shards(documents(spark, skewed_rows(120)), shards=2)
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=25)
     slots = [
-        [slot for file in sorted(folder.glob("*/*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
+        [
+            slot
+            for file in sorted(folder.glob("*/*.parquet"))
+            for slot in pq.read_table(file)["slot"].to_pylist()
+        ]
         for folder in tmp_path.glob("shards/shard=*")
     ]
     assert len(slots) == 2 and sum(map(len, slots)) == 120
     assert all(own == list(range(len(own))) for own in slots)
 
 
-@pytest.mark.parametrize("options", [{}, {"shards": 0}, {"shards": 2, "target_bytes": 9}, {"shards": 2**21}])
+@pytest.mark.parametrize(
+    "options", [{}, {"shards": 0}, {"shards": 2, "target_bytes": 9}, {"shards": 2**21}]
+)
 def test_unusable_targets_are_refused(spark, options):
     with pytest.raises(ValueError):
         assign_shards(documents(spark, [(1, "a")]), **options)

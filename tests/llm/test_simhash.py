@@ -35,8 +35,12 @@ def groups_by_all_pairs(fingerprints: dict, distance: int = 3) -> dict:
 def test_fingerprints_and_groups_equal_brute_force(spark):
     long = prose(1, 900)
     edited = [f"{long} {prose(seed, seed)}" for seed in range(2, 40)]
-    texts = [*ODD_TEXTS, *edited, long, long.upper(), "a b c d", *(prose(k, 50) for k in range(50, 70))]
-    found = by_id(simhash.near_duplicates(documents(spark, enumerate(texts))), "fingerprint", "component_id")
+    texts = [
+        *ODD_TEXTS, *edited, long, long.upper(), "a b c d", *(prose(k, 50) for k in range(50, 70))
+    ]
+    found = by_id(
+        simhash.near_duplicates(documents(spark, enumerate(texts))), "fingerprint", "component_id"
+    )
     fingerprints = dict(enumerate(map(plain_fingerprint, texts)))
     groups = groups_by_all_pairs(fingerprints)
     assert {k: (bits % 2**64, group) for k, (bits, group) in found.items()} == {
@@ -59,7 +63,9 @@ def test_no_link_is_missed_wherever_the_bits_differ(spark, distance, slice_rows)
     signed = {value - 2**64 * (value >> 63) for value in values}
     frame = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
     labels = simhash.fingerprint_labels(frame, distance, slice_rows).collect()
-    assert smallest_reachable(signed, labels) == groups_by_all_pairs({v: v for v in signed}, distance)
+    assert smallest_reachable(signed, labels) == groups_by_all_pairs(
+        {v: v for v in signed}, distance
+    )
 
 
 def test_every_fingerprint_has_two_homes_among_at_most_32_anchors(spark):

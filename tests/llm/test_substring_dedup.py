@@ -30,7 +30,9 @@ def words_left_by_brute_force(texts: list[str | None]) -> dict[int, list[str]]:
             if len(line) >= 50:
                 paragraphs[doc, start, start + len(line)] = set(zip(*(line[k:] for k in range(5))))
             start += len(line)
-    links = [pair for pair in combinations(paragraphs, 2) if jaccard(*map(paragraphs.get, pair)) >= 0.8]
+    links = [
+        pair for pair in combinations(paragraphs, 2) if jaccard(*map(paragraphs.get, pair)) >= 0.8
+    ]
     for (doc, start, end), first in smallest_reachable(paragraphs, links).items():
         if (doc, start, end) != first:
             removed.update((doc, word) for word in range(start, end))
@@ -54,9 +56,13 @@ def test_removals_equal_brute_force(spark):
 
     def piece(seed: int) -> str:
         shared = edited(chance.choice(stock), chance, chance.choice([0, 0, 1, 2, 5]))
-        return chance.choice([shared, prose(seed, chance.randint(1, 90))]) + chance.choice("\n\n \t")
+        return (
+            chance.choice([shared, prose(seed, chance.randint(1, 90))]) + chance.choice("\n\n \t")
+        )
 
-    texts = ["".join(piece(100 + 9 * doc + k) for k in range(chance.randint(1, 5))) for doc in range(120)]
+    texts = [
+        "".join(piece(100 + 9 * doc + k) for k in range(chance.randint(1, 5))) for doc in range(120)
+    ]
     texts += [*ODD_TEXTS, texts[3], prose(7777, 30_000), "intro " + prose(7777, 30_000)]
     result = remove_repeats(documents(spark, enumerate(texts)))
     found = by_id(result, "text", "removed_words", "removed_spans")
@@ -99,14 +105,17 @@ def test_the_bands_find_nearly_all_pairs_at_the_limit():
 def test_a_bucket_loses_no_link_however_it_is_cut(spark, slice_words, crowded_bucket):
     chance = random.Random(1)
     sets = {
-        node: set(range(start, start + 20)) | {-100 * node - k for k in range(chance.choice([0, 2, 9]))}
+        node: set(range(start, start + 20))
+        | {-100 * node - k for k in range(chance.choice([0, 2, 9]))}
         for node, start in enumerate(chance.choices(range(1, 110), k=120))
     }
     members = spark.createDataFrame(
         [(1, node, len(own), 0, len(sets)) for node, own in sets.items()],
         "bucket long, node long, words int, hub long, size long",
     )
-    shingles = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "node long, data array<long>")
+    shingles = spark.createDataFrame(
+        [(k, list(v)) for k, v in sets.items()], "node long, data array<long>"
+    )
     links = paragraph_links(members, shingles, 0.8, slice_words, crowded_bucket).collect()
     expected = [pair for pair in combinations(sets, 2) if jaccard(*map(sets.get, pair)) >= 0.8]
     assert smallest_reachable(sets, links) == smallest_reachable(sets, expected)
@@ -114,7 +123,12 @@ def test_a_bucket_loses_no_link_however_it_is_cut(spark, slice_words, crowded_bu
 
 @pytest.mark.parametrize(
     "ranges, left",
-    [([(0, 1)], " b\nc é\n"), ([(1, 2)], " a\nc é\n"), ([(2, 3)], " a b\né\n"), ([(2, 4), (3, 4)], " a b\n")],
+    [
+        ([(0, 1)], " b\nc é\n"),
+        ([(1, 2)], " a\nc é\n"),
+        ([(2, 3)], " a b\né\n"),
+        ([(2, 4), (3, 4)], " a b\n"),
+    ],
 )
 def test_a_cut_takes_one_gap_along_and_keeps_line_breaks(ranges, left):
     assert cut_words(" a b\nc é\n", *np.array(ranges).T)["text"] == left

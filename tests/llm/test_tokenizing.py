@@ -79,7 +79,9 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark, name):
     frame = spark.createDataFrame(
         [*enumerate(rows), (-1, None), (-2, [None, -7])], "doc_id long, token_ids array<int>"
     )
-    expected = {k: library(name).decode(ids, skip_special_tokens=False) for k, ids in enumerate(rows)}
+    expected = {
+        k: library(name).decode(ids, skip_special_tokens=False) for k, ids in enumerate(rows)
+    }
     assert by_id(bpe.decode(frame, tokenizer_path(name)), "decoded") == {**expected, -1: "", -2: ""}
 
 

@@ -15,7 +15,9 @@ def search(spark, vectors, **options):
     return top_k(queries, candidates, **options)
 
 
-@pytest.mark.parametrize("spread, sizes", [(1, {}), (1, {"shard_rows": 40, "group_rows": 9}), (10**8, {})])
+@pytest.mark.parametrize(
+    "spread, sizes", [(1, {}), (1, {"shard_rows": 40, "group_rows": 9}), (10**8, {})]
+)
 def test_hits_equal_scoring_all_pairs_with_ties_to_the_smaller_id(spark, spread, sizes):
     vectors = np.random.default_rng(0).integers(-spread, spread + 1, (403, 4))
     vectors[::3] = vectors[0]
@@ -23,7 +25,8 @@ def test_hits_equal_scoring_all_pairs_with_ties_to_the_smaller_id(spark, spread,
         (query, rank, other, -negative)
         for query in range(0, 403, 10)
         for rank, (negative, other) in enumerate(
-            sorted((-int(v @ vectors[query]), k) for k, v in enumerate(vectors) if k != query)[:5], 1
+            sorted((-int(v @ vectors[query]), k) for k, v in enumerate(vectors) if k != query)[:5],
+            1,
         )
     ]
     result = search(spark, list(enumerate(vectors.tolist())), **sizes)

@@ -32,7 +32,13 @@ def test_hosts_paths_and_the_longest_rule(spark, policy):
         ("http://example.net?a=/en/", "example.net", "", None, "allow"),
         ("http://example.net:80/", "example.net:80", "/", None, "allow"),
         ("http://example.com/de", "example.com", "/de", None, "allow"),
-        ("://É.example.com/de/://b.org/fr/", "É.example.com", "/de/://b.org/fr/", "example.com/de/", "block"),
+        (
+            "://É.example.com/de/://b.org/fr/",
+            "É.example.com",
+            "/de/://b.org/fr/",
+            "example.com/de/",
+            "block",
+        ),
         ("x\n://.org/fr/\n", ".org", "/fr/\n", "org/fr/", "allow"),
         (f"a://{'x.' * 50_000}net/", f"{'x.' * 50_000}net", "/", "net/", "block"),
         ("file:///de/", "", "/de/", None, "allow"),
@@ -40,7 +46,9 @@ def test_hosts_paths_and_the_longest_rule(spark, policy):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = spark.createDataFrame([(row[0], "old") for row in expected], "url string, verdict string")
+    pages = spark.createDataFrame(
+        [(row[0], "old") for row in expected], "url string, verdict string"
+    )
     assert_rows(judge_urls(pages, policy), expected)
     assert "Exchange" not in plan_of(judge_urls(pages, policy))
     assert judge_urls(pages.limit(0), policy).count() == 0
@@ -66,7 +74,9 @@ def test_a_list_in_several_segments_equals_trying_every_rule(spark):
 
     index = UrlRules.build(spark.createDataFrame(rules, RULES), segment_bytes=3000)
     assert len(index.verdicts.files) > 2
-    pages = spark.createDataFrame([(f"http://{host}{path}",) for host, path in places], "url string")
+    pages = spark.createDataFrame(
+        [(f"http://{host}{path}",) for host, path in places], "url string"
+    )
     judged = judge_urls(pages, index, default="block").drop("url")
     assert_rows(judged, [(*own, *verdict(*own)) for own in places])
 
@@ -79,7 +89,9 @@ def test_keys_with_one_digest_are_told_apart_by_their_strings():
 
 def test_incomplete_rules_are_ignored_and_unknown_verdicts_refused(spark):
     pages = spark.createDataFrame([("http://a.org/",)], "url string")
-    nothing = UrlRules.build(spark.createDataFrame([(None, "/", "block"), ("org", "/", None)], RULES))
+    nothing = UrlRules.build(
+        spark.createDataFrame([(None, "/", "block"), ("org", "/", None)], RULES)
+    )
     assert judge_urls(pages, nothing).first().verdict == "allow"
     with pytest.raises(ValueError, match="deny"):
         UrlRules.build(spark.createDataFrame([("org", None, "deny")], RULES))
