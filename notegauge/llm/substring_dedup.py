@@ -1,7 +1,7 @@
 """Removing repeated paragraphs and passages from documents.
 
-Paragraphs that collide in a MinHash band are verified by their exact Jaccard similarity, and of each
-connected component only the first occurrence stays. A passage that is quoted in the middle of
+Paragraphs that collide in a MinHash band are verified by their exact Jaccard similarity, and of
+each connected component only the first occurrence stays. A passage that is quoted in the middle of
 unlike paragraphs makes none of them similar, so banding cannot see it. Such passages are found
 exactly, by the stretches of ``text_units``, which pass through the same steps:
 
@@ -28,7 +28,7 @@ from notegauge.llm.text_units import UNITS_TYPE, RepeatRule, cut_words, find_uni
 from notegauge.llm.workers import map_texts
 from notegauge.operators.graph import component_labels
 from notegauge.operators.skew import join_splittable, top_rows
-from notegauge.sources.scratch import materialize, releasing_shuffles
+from notegauge.sources.scratch import discard, materialize, releasing_shuffles
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT_TEXT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed_spans": _SPANS})
@@ -37,12 +37,13 @@ _CUT_TEXT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "remove
 def _occurrences(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """The ``content`` and ``place`` of all paragraphs, and of stretches whose anchor recurs."""
     found = map_texts(texts.sparkSession, partial(find_units, rule=rule), F.col("text"), UNITS_TYPE)
-    units = materialize(
+    scanned = materialize(
         texts.select("document", found.alias("units")).select("document", F.inline("units"))
-    ).withColumn("anchor", F.col("buckets")[0])
+    )
+    units = scanned.withColumn("anchor", F.col("buckets")[0])
     stretches = units.filter(~F.col("is_paragraph"))
     recurring = stretches.groupBy("anchor").count().filter(F.col("count") > 1)
-    return materialize(
+    occurrences = materialize(
         join_splittable(stretches, recurring, ["anchor"], "left_semi")
         .unionByName(units.filter("is_paragraph"))
         .select(
@@ -52,6 +53,8 @@ def _occurrences(texts: DataFrame, rule: RepeatRule) -> DataFrame:
             "buckets",
         )
     )
+    discard(scanned)
+    return occurrences
 
 
 def _collisions(originals: DataFrame) -> DataFrame:
@@ -62,7 +65,11 @@ def _collisions(originals: DataFrame) -> DataFrame:
     """
     words = F.col("place.end_word") - F.col("place.first_word")
     members = originals.select(
-        "content", "copies", "is_paragraph", words.alias("words"), F.explode("buckets").alias("bucket")
+        "content",
+        "copies",
+        "is_paragraph",
+        words.alias("words"),
+        F.explode("buckets").alias("bucket"),
     )
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
     members = materialize(join_splittable(members, shared, ["bucket"]))
@@ -75,7 +82,9 @@ def _collisions(originals: DataFrame) -> DataFrame:
         .groupBy("hub", "signature")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return materialize(join_splittable(members, buckets.drop("signature"), ["bucket"]))
+    collisions = materialize(join_splittable(members, buckets.drop("signature"), ["bucket"]))
+    discard(members)
+    return collisions
 
 
 def _with_hashes(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -104,10 +113,14 @@ def _with_hashes(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFr
     )
 
 
-def _first_of_components(collisions: DataFrame, paragraphs: DataFrame, rule: RepeatRule) -> DataFrame:
+def _first_of_components(
+    collisions: DataFrame, paragraphs: DataFrame, rule: RepeatRule
+) -> DataFrame:
     """For each paragraph that is similar to another, the first ``place`` of its component."""
     members = collisions.filter("is_paragraph").withColumnRenamed("content", "node")
-    nodes = paragraphs.select(F.col("content").alias("node"), F.col("hashes").alias("data"), "place")
+    nodes = paragraphs.select(
+        F.col("content").alias("node"), F.col("hashes").alias("data"), "place"
+    )
     labels = component_labels(paragraph_links(members, nodes.drop("place"), rule.similarity))
     labelled = materialize(nodes.drop("data").join(labels, "node"))
     firsts = labelled.groupBy("label").agg(F.min("place").alias("place"))
@@ -133,27 +146,36 @@ def _repeated_windows(stretches: DataFrame) -> DataFrame:
     )
 
 
-def repeated_ranges(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """For each ``document`` with repeats, its ``cuts``: ranges of words, which may overlap."""
-    texts = docs.select(document_key().alias("document"), text_or_empty("text").alias("text"))
-    occurrences = _occurrences(texts, rule)
+def _decisions(occurrences: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Each repeated ``content``, its ``first`` place and the ``offsets`` of repeated windows."""
+    first = F.min(F.struct("place", "is_paragraph", "buckets")).alias("first")
     originals = materialize(
         occurrences.groupBy("content")
-        .agg(F.min(F.struct("place", "is_paragraph", "buckets")).alias("first"), F.count("*").alias("copies"))
+        .agg(first, F.count("*").alias("copies"))
         .select("content", "copies", "first.*")
     )
     collisions = _collisions(originals)
     compared = materialize(
         _with_hashes(originals.join(collisions, "content", "left_semi"), texts, rule)
     )
-    decisions = (
+    windows = _repeated_windows(compared.filter(~F.col("is_paragraph")))
+    decisions = materialize(
         originals.filter(F.col("copies") > 1)
         .select("content", "place")
         .unionByName(_first_of_components(collisions, compared.filter("is_paragraph"), rule))
-        .unionByName(_repeated_windows(compared.filter(~F.col("is_paragraph"))), True)
+        .unionByName(windows, allowMissingColumns=True)
         .groupBy("content")
         .agg(F.min("place").alias("first"), F.collect_list("offset").alias("offsets"))
     )
+    discard(originals, collisions, compared)
+    return decisions
+
+
+def repeated_ranges(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
+    """For each ``document`` with repeats, its ``cuts``: ranges of words, which may overlap."""
+    texts = docs.select(document_key().alias("document"), text_or_empty("text").alias("text"))
+    occurrences = _occurrences(texts, rule)
+    decisions = _decisions(occurrences, texts, rule)
 
     def word_range(first: Column, end: Column) -> Column:
         return F.struct(first.alias("first"), end.alias("end"))
@@ -165,17 +187,22 @@ def repeated_ranges(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFra
     cuts = F.when(goes_whole, F.array(word_range(start, F.col("place.end_word")))).otherwise(
         F.transform("offsets", lambda k: word_range(start + k, start + k + rule.min_words))
     )
-    return materialize(
+    ranges = materialize(
         join_splittable(occurrences, decisions, ["content"])
         .select("place.document", F.explode(cuts).alias("cut"))
         .groupBy("document")
         .agg(F.collect_set("cut").alias("cuts"))
     )
+    discard(occurrences, decisions)
+    return ranges
 
 
 def _cut(texts: pa.Array, cuts: pa.ListArray) -> pa.Array:
     def one(text: str, own: pa.ListScalar) -> dict | None:
-        return cut_words(text, *map(pa.Array.to_numpy, own.values.flatten())) if own.is_valid else None
+        if not own.is_valid:
+            return None
+        first, end = own.values.flatten()
+        return cut_words(text, first.to_numpy(), end.to_numpy())
 
     return pa.array(list(map(one, texts.to_pylist(), cuts)), _CUT_TEXT)
 
