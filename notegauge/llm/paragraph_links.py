@@ -19,7 +19,6 @@ from notegauge.operators.skew import join_splittable
 from notegauge.sources.scratch import materialize
 
 SLICE_WORDS = 1 << 15
-CROWDED_BUCKET = 256
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -72,11 +71,7 @@ def _too_individual(crowd: DataFrame, shingles: DataFrame, similarity: float) ->
 
 
 def paragraph_links(
-    members: DataFrame,
-    shingles: DataFrame,
-    similarity: float,
-    slice_words: int = SLICE_WORDS,
-    crowded_bucket: int = CROWDED_BUCKET,
+    members: DataFrame, shingles: DataFrame, similarity: float, slice_words: int = SLICE_WORDS
 ) -> DataFrame:
     """``source`` and ``target`` of links that connect all colliding paragraphs of that similarity.
 
@@ -84,11 +79,10 @@ def paragraph_links(
     ``hub`` and ``size``. ``shingles`` has each node's set of shingle hashes as ``data``.
     """
     matches = materialize(_matches_with_hubs(members, shingles, similarity))
-    size = F.col("size")
-    members = members.filter(size > 2).withColumn("crowded", size > crowded_bucket)
-    hopeless = _too_individual(members.filter("crowded"), shingles, similarity)
+    # In a bucket of two, the hub has met the only other member.
+    members = members.filter(F.col("size") > 2)
     unsettled = materialize(
-        members.join(hopeless.withColumn("crowded", F.lit(True)), ["node", "crowded"], "left_anti")
+        members.join(_too_individual(members, shingles, similarity), "node", "left_anti")
         .join(matches.withColumn("matched", F.lit(True)), ["hub", "node"], "left")
         .withColumn("probes", F.isnull("matched") & (F.col("node") != F.col("hub")))
         .select("bucket", "node", "words", "probes")

@@ -101,8 +101,8 @@ def test_the_bands_find_nearly_all_pairs_at_the_limit():
     assert all(map(set.isdisjoint, buckets[1::2], buckets[2::2]))
 
 
-@pytest.mark.parametrize("slice_words, crowded_bucket", [(10**6, 10**6), (150, 10)])
-def test_a_bucket_loses_no_link_however_it_is_cut(spark, slice_words, crowded_bucket):
+@pytest.mark.parametrize("slice_words", [10**6, 150])
+def test_a_bucket_loses_no_link_however_it_is_cut(spark, slice_words):
     chance = random.Random(1)
     sets = {
         node: set(range(start, start + 20))
@@ -116,7 +116,7 @@ def test_a_bucket_loses_no_link_however_it_is_cut(spark, slice_words, crowded_bu
     shingles = spark.createDataFrame(
         [(k, list(v)) for k, v in sets.items()], "node long, data array<long>"
     )
-    links = paragraph_links(members, shingles, 0.8, slice_words, crowded_bucket).collect()
+    links = paragraph_links(members, shingles, 0.8, slice_words).collect()
     expected = [pair for pair in combinations(sets, 2) if jaccard(*map(sets.get, pair)) >= 0.8]
     assert smallest_reachable(sets, links) == smallest_reachable(sets, expected)
 
