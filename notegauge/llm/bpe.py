@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.llm.columns import text_or_empty
+from notegauge.llm.columns import text_or_empty, with_fields
 from notegauge.llm.pair_index import MergeTable, PairIndex
 from notegauge.llm.pretokens import BYTE_ALPHABET, share_tokenizer, splitter_of
 from notegauge.llm.workers import bytes_of, map_texts, offsets_of, text_slices
@@ -75,10 +75,12 @@ class Decoder:
             self._separator, byte_of = b"", {c: byte for byte, c in enumerate(BYTE_ALPHABET)}
         else:
             raise ValueError(f"this decoder is not supported: {file['decoder']}")
-        pieces = {
-            token_id: bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
-            for token_id, token in tokens.items()
-        }
+
+        def piece(token: str) -> bytes:
+            is_in_alphabet = set(token) <= byte_of.keys()
+            return bytes(map(byte_of.get, token)) if is_in_alphabet else token.encode()
+
+        pieces = {token_id: piece(token) for token_id, token in tokens.items()}
         # The last entry is null and stands for every id outside the vocabulary.
         self._pieces = pa.array(list(map(pieces.get, range(max(pieces) + 2))), pa.binary())
 
@@ -136,7 +138,9 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFr
         return _pack(ids) if packed else ids
 
     result_type = "binary" if packed else "array<int>"
-    ids = map_texts(docs.sparkSession, ids_of, text_or_empty("text"), result_type, INDEX_BLOCK_BYTES)
+    ids = map_texts(
+        docs.sparkSession, ids_of, text_or_empty("text"), result_type, INDEX_BLOCK_BYTES
+    )
     return docs.withColumn("token_ids", ids)
 
 
@@ -153,3 +157,19 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
     texts = map_texts(rows.sparkSession, texts_of, F.col("token_ids"), "string")
     return rows.withColumn("decoded", texts)
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``decode`` after a packed ``encode``, in one Python worker per task instead of two."""
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        encoder, decoder = _encoder_of(tokenizer.value), _decoder_of(tokenizer.value)
+        ids = _pack(encoder.encode(texts))
+        parts = [decoder.decode(*_unpack(ids[rows])) for rows in text_slices(ids)]
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(parts)], ["token_ids", "decoded"])
+
+    result_type, text = "token_ids binary, decoded string", text_or_empty("text")
+    return with_fields(
+        docs, map_texts(docs.sparkSession, both_ways, text, result_type, INDEX_BLOCK_BYTES)
+    )

@@ -81,18 +81,23 @@ class PairIndex:
         left, right, merged = self._table.merges[rank].tolist()
         starts = np.concatenate(self._positions.pop(rank))
         # An entry is out of date if an earlier merge has taken one of its two symbols.
-        starts = starts[(self._symbols[starts] == left) & (self._symbols[self._next[starts]] == right)]
+        starts = starts[
+            (self._symbols[starts] == left) & (self._symbols[self._next[starts]] == right)
+        ]
         if left == right:
             starts = self._without_overlaps(starts)
         absorbed = self._next[starts]
-        self._symbols[starts], self._symbols[absorbed] = merged, _GONE
+        self._symbols[starts] = self._symbols[absorbed] = _GONE
         self._next[starts] = self._next[absorbed]
         self._previous[self._next[starts]] = starts
+        # While the merged positions are blank, it shows which left neighbours are among them.
         before = self._previous[starts]
-        self._list_pairs(np.union1d(before, starts))
+        before = before[self._symbols[before] != _GONE]
+        self._symbols[starts] = merged
+        self._list_pairs(np.concatenate([before, starts]))
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the active ranks in ascending order. Gives all ids, and each word's offset in them."""
+        """Apply the active ranks in ascending order. Gives all ids, and each word's offset."""
         while self._active:
             self._apply(heapq.heappop(self._active))
         remaining = np.flatnonzero(self._symbols != _GONE)

@@ -93,7 +93,7 @@ def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = Non
     """Checksums of every document's token ids, and of the text that they decode to."""
     file = tokenizer_path(ENCODING_TOKENIZER, tokenizers)
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, file, packed=True).drop("text"), file).select(
+    return bpe.round_trip(docs, file).select(
         "doc_id",
         bpe.packed_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -14,7 +14,9 @@ from notegauge.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-WORKING_NAMES = "row fields id size cell tie document cuts cut label first given fingerprint a.`b".split()
+WORKING_NAMES = (
+    "row fields id size cell tie document cuts cut label first given fingerprint a.`b".split()
+)
 OUTPUT_NAMES = "shard SLOT n_tokens removed_words token_ids secrets kept topic probability".split()
 
 
@@ -27,6 +29,7 @@ OPERATORS = {
     "token_counts": lambda docs: count_tokens(docs, tokenizer()),
     "substring_dedup": remove_repeats,
     "bpe": lambda docs: bpe.decode(bpe.encode(docs, tokenizer()), tokenizer()),
+    "bpe_round_trip": lambda docs: bpe.round_trip(docs, tokenizer()),
     "secret_scan": lambda docs: secret_scan.scan_secrets(
         docs, secret_scan.train(starter_findings(docs.sparkSession, per_kind=5))
     ),
@@ -48,7 +51,9 @@ def test_every_row_comes_back_with_its_own_columns(awkward, name):
     result = OPERATORS[name](awkward)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     rows = result.collect()
-    assert sorted(str(row.doc_id) for row in rows) == sorted(str(row.doc_id) for row in awkward.collect())
+    assert sorted(str(row.doc_id) for row in rows) == sorted(
+        str(row.doc_id) for row in awkward.collect()
+    )
     assert {row[column] for row in rows for column in WORKING_NAMES} == {"mine"}
 
 
