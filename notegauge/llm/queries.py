@@ -102,14 +102,14 @@ def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = Non
 
 
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
-    """Where every document holds credentials, and how many false alarms the forest removed."""
+    """Every document's candidates, the credentials among them, and its text with those masked."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "source")
     return secret_scan.scan_secrets(docs, secret_scan.train(starter_findings(spark))).select(
         "doc_id",
         "n_candidates",
         F.size("secrets").alias("n_secrets"),
         "secrets",
-        F.sha2("masked_text", 256).alias("masked_sha256"),
+        "masked_text",
     )
 
 
