@@ -61,13 +61,15 @@ def _at_root(points: DataFrame, extent: Row, shards: int) -> DataFrame:
         low, high = F.lit(low).cast("double") / 2, F.lit(high).cast("double") / 2
         share = F.try_divide(F.col("positions")[axis] / 2 - low, high - low)
         coordinates.append(F.coalesce(F.floor(share * (2**_COORDINATE_BITS - 1)), F.lit(0)))
+    # Zero, but not a literal, which would turn the joins on it into nested loops.
+    root = F.shiftright("tie", _TIE_BITS).cast("int")
     return points.withColumns(
-        {"coordinates": F.array(*coordinates), "shard": F.lit(0), "leaves": F.lit(shards)}
+        {"coordinates": F.array(*coordinates), "shard": root, "leaves": F.lit(shards)}
     )
 
 
 def _key() -> Column:
-    return F.shiftleft(F.col("coordinates")[F.col("axis")], _TIE_BITS) + F.col("tie")
+    return F.shiftleft(F.get("coordinates", F.col("axis")), _TIE_BITS) + F.col("tie")
 
 
 def _widest_axes(points: DataFrame, dimensions: int) -> DataFrame:
@@ -93,17 +95,29 @@ def _widest_axes(points: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
+def _median_bin(bins: Column) -> Column:
+    """Of bins in key order, the one where the ``wanted`` bytes end, with how many it gives."""
+
+    def pass_on(current: Column, following: Column) -> Column:
+        rest = current["wanted"] - current["size"]
+        return F.when(rest > 0, following.withField("wanted", rest)).otherwise(current)
+
+    return F.aggregate(F.slice(bins, 2, _HISTOGRAM_BINS), bins[0], pass_on)
+
+
 def _narrow(points: DataFrame, ranges: DataFrame) -> DataFrame:
     """Shrink each node's range of keys to the histogram bin that holds its weighted median."""
     bin_width = _divide(F.col("high") - F.col("low"), _HISTOGRAM_BINS) + 1
-    before = F.sum("size").over(Window.partitionBy("shard").orderBy("bin")) - F.col("size")
+    histogram = F.sort_array(F.collect_list(F.struct("low", "high", "size", "wanted")))
     return (
         points.join(F.broadcast(ranges.select("shard", "axis", "low", "high", "wanted")), "shard")
         .filter(_key().between(F.col("low"), F.col("high")))
-        .groupBy("shard", "axis", "wanted", _divide(_key() - F.col("low"), bin_width).alias("bin"))
+        .groupBy("shard", "axis", "wanted", _divide(_key() - F.col("low"), bin_width))
         .agg(F.sum("size").alias("size"), F.min(_key()).alias("low"), F.max(_key()).alias("high"))
-        .withColumn("wanted", F.col("wanted") - before)
-        .filter(F.col("wanted").between(1, F.col("size")))
+        .groupBy("shard", "axis")
+        .agg(histogram.alias("bins"))
+        .withColumn("median", _median_bin(F.col("bins")))
+        .select("shard", "axis", "median.*")
     )
 
 
@@ -115,7 +129,9 @@ def _median_cuts(points: DataFrame, dimensions: int) -> DataFrame:
             _narrow(points, ranges), F.count_if(F.col("low") < F.col("high"))
         )
     median_goes_left = 2 * F.col("wanted") >= F.col("size")
-    return ranges.select("shard", "axis", (F.col("low") + median_goes_left.cast("int")).alias("cut"))
+    return ranges.select(
+        "shard", "axis", (F.col("low") + median_goes_left.cast("int")).alias("cut")
+    )
 
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -197,7 +213,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as ``shard=N/part=M`` in slot order."""
+    """Write assigned rows to a new folder, as ``shard=N/part=M`` in slot order."""
     (
         assigned.withColumn("part", _divide(F.col("slot"), rows_per_file))
         .repartition("shard", "part")
