@@ -6,7 +6,7 @@ words. Several default thresholds follow Rae et al., "Scaling Language Models" (
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from notegauge.llm.columns import WHITE_SPACE, let, text_or_empty, with_fields,
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
+_SKETCHED_STEPS = (0, REPEAT_WINDOW // 2, REPEAT_WINDOW - 1)
+
 # The commonest function words of each language.
 STOP_WORDS = {
     "en": "a and are as at be by for from in is it not of on that the this to was with".split(),
@@ -65,48 +67,60 @@ THRESHOLDS = (
 
 
 def _characters(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
+    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
 def _total_length(pieces: Column) -> Column:
     return F.length(F.concat_ws("", pieces))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that has an equal one. Sorting puts those side by side."""
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. They sort by it, which puts those side by side."""
 
-    def starts_of_repeats(ordered: Column) -> Column:
+    def pick(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), pick)
+
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that has an equal one.
+
+    Equal windows agree in a hash of any few of their words. Only those that do are spelled out.
+    """
+
+    def hash_and_start(start: Column) -> Column:
+        some_words = F.hash(*[words[start + step] for step in _SKETCHED_STEPS])
+        return F.shiftleft(some_words.cast("long"), 32) + start
+
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(
             starts, lambda start, k: F.least(start - F.get(starts, k - 1), F.lit(REPEAT_WINDOW))
         )
-        return F.aggregate(new_words, F.lit(0), lambda total, words: total + words)
-
-    entries = F.transform(windows, lambda w, k: F.struct(w.alias("window"), k.alias("start")))
-    return let(let(F.sort_array(entries), starts_of_repeats), covered)
-
-
-def _repeat_words(words: Column) -> Column:
-    def count(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_words_in_repeats(windows))
+        return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda k: F.concat_ws(" ", F.slice(words, k, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    sketches = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_start)
+    suspects = _with_twins(sketches, lambda packed: F.shiftright(packed, 32))
+    repeats = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+    count = let(F.sort_array(repeats["start"]), covered)
+    return F.when(F.size(words) > REPEAT_WINDOW, count).otherwise(0)
 
 
 def _stop_words(words: Column, language: Column, stop_words: Mapping[str, Sequence[str]]) -> Column:
     """Stop words of any listed language count, so that a wrong label costs a text nothing."""
     listed = sorted({word for own in stop_words.values() for word in own})
-    found = F.size(F.filter(words, lambda word: F.lower(word).isin(listed)))
-    return F.when(language.isin(list(stop_words)), found)
+    longest = max((len(word.encode()) for word in listed), default=0)
+    found = F.filter(words, lambda w: (F.octet_length(w) <= longest) & F.lower(w).isin(listed))
+    return F.when(language.isin(list(stop_words)), F.size(found))
 
 
 def text_counts(
