@@ -3,4 +3,5 @@
 Each takes and returns DataFrames. Unless its docstring says otherwise, an operator treats a null
 text as an empty one, gives every input row (repeated or not) one output row, gives no rows for no
 rows, and passes further columns through, except that its own outputs replace columns of their name.
+Bytes that are not UTF-8 count as U+FFFD wherever a text has to be read as characters.
 """

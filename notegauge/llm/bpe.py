@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.llm.columns import text_or_empty, with_fields
+from notegauge.llm.columns import valid_text, with_fields
 from notegauge.llm.pair_index import MergeTable, PairIndex
 from notegauge.llm.pretokens import BYTE_ALPHABET, share_tokenizer, splitter_of
 from notegauge.llm.workers import bytes_of, map_texts, offsets_of, text_slices
@@ -139,7 +139,7 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFr
 
     result_type = "binary" if packed else "array<int>"
     ids = map_texts(
-        docs.sparkSession, ids_of, text_or_empty("text"), result_type, INDEX_BLOCK_BYTES
+        docs.sparkSession, ids_of, valid_text("text"), result_type, INDEX_BLOCK_BYTES
     )
     return docs.withColumn("token_ids", ids)
 
@@ -169,7 +169,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         parts = [decoder.decode(*_unpack(ids[rows])) for rows in text_slices(ids)]
         return pa.StructArray.from_arrays([ids, pa.concat_arrays(parts)], ["token_ids", "decoded"])
 
-    result_type, text = "token_ids binary, decoded string", text_or_empty("text")
+    result_type, text = "token_ids binary, decoded string", valid_text("text")
     return with_fields(
         docs, map_texts(docs.sparkSession, both_ways, text, result_type, INDEX_BLOCK_BYTES)
     )

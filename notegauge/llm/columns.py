@@ -15,6 +15,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """``text_or_empty`` with U+FFFD for bytes that are not UTF-8, which Python could not decode."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
     return F.array_remove(F.split(text_or_empty(text), f"[{WHITE_SPACE}]"), "")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from notegauge.llm.columns import text_or_empty
+from notegauge.llm.columns import valid_text
 from notegauge.llm.pretokens import BYTE_ALPHABET, share_tokenizer, splitter_of
 from notegauge.llm.workers import bytes_of, map_texts, offsets_of, ship_library
 
@@ -142,7 +142,7 @@ def count_tokens(
     """
     if not 0 < table_entries <= MAX_TABLE_ENTRIES:
         raise ValueError(f"table_entries must be from 1 to {MAX_TABLE_ENTRIES}")
-    spark, text = docs.sparkSession, text_or_empty("text")
+    spark, text = docs.sparkSession, valid_text("text")
     tokenizer = share_tokenizer(spark, tokenizer_file)
     table = spark.sparkContext.broadcast(
         _frequent_lengths(docs.select(text.alias("text")), tokenizer, table_entries, sample_rows)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.llm.columns import text_or_empty, whole_row
+from notegauge.llm.columns import valid_text, whole_row
 from notegauge.llm.digest_array import SEGMENT_BYTES, DigestArray
 from notegauge.llm.workers import ship_library
 from notegauge.sources.scratch import materialize_measured
@@ -34,12 +34,12 @@ def _lower_ascii(text: Column) -> Column:
 
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
-    return _lower_ascii(F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, 1))
+    return _lower_ascii(F.regexp_extract(valid_text(url), _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column | str) -> Column:
     """What follows the host up to ``?`` or ``#``."""
-    return F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, 2)
+    return F.regexp_extract(valid_text(url), _HOST_AND_PATH, 2)
 
 
 def _labels(host: Column | str) -> Column:
@@ -68,7 +68,7 @@ class UrlRules:
         """
         rules, seen = materialize_measured(
             rules.filter((F.col("host") != "") & F.col("verdict").isNotNull())
-            .groupBy(_lower_ascii(F.col("host")).alias("host"), text_or_empty("path").alias("path"))
+            .groupBy(_lower_ascii(F.col("host")).alias("host"), valid_text("path").alias("path"))
             .agg(F.collect_set("verdict").alias("verdicts")),
             F.struct(
                 F.max(_labels("host")).alias("labels"),
