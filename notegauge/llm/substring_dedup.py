@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from notegauge.llm.columns import document_key, text_or_empty, whole_row
+from notegauge.llm.columns import document_key, text_or_empty, valid_text, whole_row
 from notegauge.llm.paragraph_links import paragraph_links
 from notegauge.llm.text_units import UNITS_TYPE, RepeatRule, cut_words, find_units, inner_hashes
 from notegauge.llm.workers import map_texts
@@ -130,19 +130,21 @@ def _first_of_components(
 
 
 def _repeated_windows(stretches: DataFrame) -> DataFrame:
-    """The ``offset`` in its stretch of each window that an earlier document has too."""
+    """For each stretch, the ``offsets`` of its windows that an earlier document has too."""
     windows = stretches.select(
-        "content", "place", "content.anchor", F.posexplode("hashes").alias("offset", "window")
+        "content.*", "place.document", F.posexplode("hashes").alias("offset", "window")
     )
     firsts = (
         windows.groupBy("window", "anchor")
-        .agg(F.min("place.document").alias("first"), F.count("*").alias("uses"))
+        .agg(F.min("document").alias("first"), F.count("*").alias("uses"))
         .filter(F.col("uses") > 1)
     )
     return (
         join_splittable(windows, firsts, ["window", "anchor"])
-        .filter(F.col("place.document") != F.col("first"))
-        .select("content", "place", "offset")
+        .filter(F.col("document") != F.col("first"))
+        .groupBy(F.struct("anchor", "fingerprint").alias("content"))
+        .agg(F.collect_list("offset").alias("offsets"))
+        .join(stretches.select("content", "place"), "content")
     )
 
 
@@ -158,16 +160,17 @@ def _decisions(occurrences: DataFrame, texts: DataFrame, rule: RepeatRule) -> Da
     compared = materialize(
         _with_hashes(originals.join(collisions, "content", "left_semi"), texts, rule)
     )
+    copied = materialize(originals.filter(F.col("copies") > 1).select("content", "place"))
+    discard(originals)
     windows = _repeated_windows(compared.filter(~F.col("is_paragraph")))
     decisions = materialize(
-        originals.filter(F.col("copies") > 1)
-        .select("content", "place")
-        .unionByName(_first_of_components(collisions, compared.filter("is_paragraph"), rule))
+        _first_of_components(collisions, compared.filter("is_paragraph"), rule)
+        .unionByName(copied)
         .unionByName(windows, allowMissingColumns=True)
         .groupBy("content")
-        .agg(F.min("place").alias("first"), F.collect_list("offset").alias("offsets"))
+        .agg(F.min("place").alias("first"), F.flatten(F.collect_list("offsets")).alias("offsets"))
     )
-    discard(originals, collisions, compared)
+    discard(copied, collisions, compared)
     return decisions
 
 
@@ -222,7 +225,7 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     """
     with releasing_shuffles(docs.sparkSession):
         ranges = repeated_ranges(docs, rule)
-    affected = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
+    affected = F.when(F.col("cuts").isNotNull(), valid_text("row.text"))
     cut = map_texts(docs.sparkSession, _cut, [affected, F.col("cuts")], from_arrow_type(_CUT_TEXT))
     row = whole_row(docs, "removed_words", "removed_spans")
     return (

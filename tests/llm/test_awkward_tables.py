@@ -43,7 +43,10 @@ def awkward(spark):
     rows = [*enumerate(ODD_TEXTS), *[(50, prose(1, 70))] * 3, *[(None, None, None, None)] * 2]
     rows += [(None, prose(2, 70), "en", None), (51, prose(3, 20_000), None, "web")]
     clashing = {name: F.lit("mine") for name in WORKING_NAMES + OUTPUT_NAMES}
-    return documents(spark, rows).withColumns(clashing)
+    # Deliberately corrupted text: a copy that ends in bytes which are not UTF-8.
+    corrupted = F.concat(F.lit(prose(1, 70)), F.unhex(F.lit("20FFC3")).cast("string"))
+    broken = documents(spark, [(52, "")]).withColumn("text", corrupted)
+    return documents(spark, rows).union(broken).withColumns(clashing)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
