@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from notegauge.functions.display import reading_hours
 from notegauge.functions.literals import constant
-from notegauge.operators.skew import join_salted, join_splittable, top_rows
+from notegauge.operators.skew import join_salted, join_splittable, shuffle_partitions, top_rows
 from notegauge.settings import WORDS_PER_MINUTE
 from notegauge.sources.parquet import read_parquet, write_new
 from notegauge.sources.scratch import (
@@ -68,6 +68,12 @@ def _k_means(clusters: int, name: str, tolerance: float, seed: int) -> KMeans:
     )
 
 
+def _in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """K-means draws its starts by position, so this makes every run find the same topics."""
+    lots = rows.select("features", "importance", F.xxhash64(key).alias("lot"))
+    return lots.repartition(shuffle_partitions(rows), "lot").sortWithinPartitions("lot")
+
+
 def _note_vectors(notes: DataFrame, weights: DataFrame, features: int) -> DataFrame:
     """The weighted ``words`` of each note that has any, also as hashed ``features``."""
     entry = F.struct(F.pmod(F.hash("word"), F.lit(features)).alias("index"), "weight")
@@ -89,7 +95,7 @@ def _note_vectors(notes: DataFrame, weights: DataFrame, features: int) -> DataFr
             F.sort_array(F.collect_list(entry)).alias("entries"),
         )
         .withColumn("importance", F.least(F.array_size("words"), F.lit(_FULL_NOTE_WORDS)))
-        .select("words", "importance", sparse.alias("features"))
+        .select("path_hash", "words", "importance", sparse.alias("features"))
     )
     path = f"{new_folder(notes.sparkSession, 'vectors')}/rows"
     stored = write_new(vectors, path).drop("features").schema
@@ -133,11 +139,13 @@ def _word_topics(profiles: DataFrame, topics: int, seed: int) -> DataFrame:
     rows = profiles.withColumns(
         {"features": array_to_vector(profile), "importance": F.col("weight") ** 2 * F.col("notes")}
     )
-    starts = [_k_means(topics, "cluster", 0.01, seed + start) for start in range(_STARTS)]
+
+    def fit_from(start: int) -> KMeansModel:
+        return _k_means(topics, "cluster", 0.01, seed + start).fit(_in_fixed_order(rows, "word"))
+
+    in_session = inheritable_thread_target(rows.sparkSession)
     with ThreadPoolExecutor(_STARTS) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(s.fit), rows) for s in starts
-        ]
+        fits = [pool.submit(in_session(fit_from), start) for start in range(_STARTS)]
     model = min((fit.result() for fit in fits), key=lambda own: own.summary.trainingCost)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     along = _dot(profile, constant(centres, "array<array<double>>")[F.col("cluster")])
@@ -188,8 +196,8 @@ def assign_topics(
     if not telling_words:
         return notes.drop("words").withColumns(no_topic)
     groups, vectors = _GROUPS_PER_TOPIC * topics, _note_vectors(notes, weights, features)
-    grouped = _k_means(groups, "group", 0.05, seed).fit(vectors).transform(vectors)
-    profiles = materialize(_word_profiles(grouped, groups, total))
+    model = _k_means(groups, "group", 0.05, seed).fit(_in_fixed_order(vectors, "path_hash"))
+    profiles = materialize(_word_profiles(model.transform(vectors), groups, total))
     elected = _elect(notes, materialize(_word_topics(profiles, topics, seed)))
     return (
         notes.drop("words")
