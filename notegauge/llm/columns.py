@@ -47,13 +47,18 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return both.select("row.*", "fields.*")
 
 
+def _nullable(value: Column) -> Column:
+    return F.nullif(value, F.lit(None))
+
+
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """What tells documents apart and orders them: by id, null ids last, then by a hash of the text.
 
-    Rows that agree in id and text are the same document.
+    Rows that agree in id and text are the same document. The fields are nullable, as they are once
+    stored: a join with stored keys would otherwise cast this one, and shuffle its rows once more.
     """
     return F.struct(
-        F.isnull(doc_id).alias("unnumbered"),
-        F.col(doc_id).alias("doc_id"),
-        F.xxhash64(text_or_empty(text)).alias("text_hash"),
+        _nullable(F.isnull(doc_id)).alias("unnumbered"),
+        _nullable(F.col(doc_id)).alias("doc_id"),
+        _nullable(F.xxhash64(text_or_empty(text))).alias("text_hash"),
     )

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from notegauge.llm import simhash
 from notegauge.llm.tiles import slice_buckets, tile_links
+from notegauge.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, words_in
 
 
@@ -99,3 +100,11 @@ def test_one_row_of_each_group_stays_despite_repeated_rows_and_null_ids(spark):
     assert len(kept) == 5 and set(map(tuple, kept)) == expected
     groups = [row.component_id for row in simhash.near_duplicates(docs).collect()]
     assert sorted(groups, key=str) == [2, 2, 2, 2, 7, 7, 7, 8, 8, None, None]
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = materialize(documents(spark, [(seed, prose(seed, 30)) for seed in range(5)]))
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    # One is for the texts; the other two choose the staying keys and bring them there.
+    assert plan.count("Exchange hashpartitioning") == 3
