@@ -14,31 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.llm.tiles import slice_buckets, tile_links
+from notegauge.llm.tiles import jaccard_matrix, slice_buckets, tile_links
 from notegauge.operators.skew import join_splittable
 from notegauge.sources.scratch import materialize
 
 SLICE_WORDS = 1 << 15
 
-_SHINGLES_AT_ONCE = 2048
-
 
 def _similar(left: pa.ListArray, right: pa.ListArray, similarity: float) -> np.ndarray:
-    """Which sets reach the Jaccard similarity, by a product of their incidence matrices."""
-    sides = [left] if right is left else [left, right]
-    sizes = np.concatenate([side.value_lengths().to_numpy() for side in sides])
-    shingles = np.concatenate([side.flatten().to_numpy() for side in sides])
-    _, numbers, uses = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_shared = uses[numbers] > 1
-    sets = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
-    blocks, columns = np.divmod(np.cumsum(uses > 1)[numbers[is_shared]] - 1, _SHINGLES_AT_ONCE)
-    common = np.zeros((len(left), len(right)))
-    for block in range(blocks.max(initial=-1) + 1):
-        own = blocks == block
-        has = np.zeros((len(sizes), columns[own].max() + 1), np.float32)
-        has[sets[own], columns[own]] = 1
-        common += has[: len(left)] @ has[-len(right) :].T
-    return common / (sizes[: len(left), None] + sizes[-len(right) :] - common) >= similarity
+    return jaccard_matrix(left, right) >= similarity
 
 
 def _matches_with_hubs(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:

@@ -21,6 +21,29 @@ from notegauge.operators.skew import join_splittable, shuffle_partitions
 # From the data of two slices, or twice the same object, a matrix of which members are linked.
 Comparison = Callable[[pa.Array, pa.Array], np.ndarray]
 
+_ELEMENTS_AT_ONCE = 2048
+
+
+def jaccard_matrix(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """The Jaccard similarity of all pairs of sets, by a product of their incidence matrices."""
+    sides = [left] if right is left else [left, right]
+    sizes = np.concatenate([side.value_lengths().to_numpy() for side in sides])
+    elements = pa.concat_arrays([side.flatten() for side in sides])
+    numbers = elements.dictionary_encode().indices.to_numpy()
+    uses = np.bincount(numbers)
+    is_shared = uses[numbers] > 1
+    sets = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
+    blocks, columns = np.divmod(np.cumsum(uses > 1)[numbers[is_shared]] - 1, _ELEMENTS_AT_ONCE)
+    common = np.zeros((len(left), len(right)))
+    for block in range(blocks.max(initial=-1) + 1):
+        own = blocks == block
+        has = np.zeros((len(sizes), columns[own].max() + 1), np.float32)
+        has[sets[own], columns[own]] = 1
+        common += has[: len(left)] @ has[-len(right) :].T
+    if right is left:
+        np.fill_diagonal(common, sizes)
+    return common / (sizes[: len(left), None] + sizes[-len(right) :] - common)
+
 
 def slice_buckets(members: DataFrame, capacity: int, weight: Column | None = None) -> DataFrame:
     """Deal the rows of each ``bucket`` into slices of about ``capacity`` rows, or as much weight.
@@ -63,14 +86,20 @@ def spanning_links(sources: np.ndarray, targets: np.ndarray, size: int) -> np.nd
     return np.stack([roots, nodes])[:, roots != nodes]
 
 
-def _link_tiles(tiles: pa.ListArray, compare: Comparison) -> pa.RecordBatch:
+def unpack_tiles(tiles: pa.ListArray) -> tuple[pa.Array, pa.Array, list[list[int]]]:
+    """All nodes, their data, and where each tile starts, its first slice ends and it ends."""
     slices = tiles.flatten()
     nodes, data = slices.flatten().flatten()
     slice_offsets = offsets_of(slices.value_lengths().to_numpy())
     first_slices = offsets_of(tiles.value_lengths().to_numpy())
     bounds = slice_offsets[np.stack([first_slices[:-1], first_slices[:-1] + 1, first_slices[1:]])]
+    return nodes, data, bounds.T.tolist()
+
+
+def _link_tiles(tiles: pa.ListArray, compare: Comparison) -> pa.RecordBatch:
+    nodes, data, bounds = unpack_tiles(tiles)
     links = [np.zeros((2, 0), np.int64)]
-    for start, middle, end in bounds.T.tolist():
+    for start, middle, end in bounds:
         left = data[start:middle]
         right = data[middle:end] if end > middle else left
         rows, columns = compare(left, right).nonzero()
@@ -80,17 +109,16 @@ def _link_tiles(tiles: pa.ListArray, compare: Comparison) -> pa.RecordBatch:
     return pa.record_batch([nodes.take(ends) for ends in np.hstack(links)], ["source", "target"])
 
 
-def tile_links(sliced: DataFrame, compare: Comparison) -> DataFrame:
-    """``source`` and ``target`` of links that connect whatever ``compare`` links within a bucket.
+def tiles_of(sliced: DataFrame) -> DataFrame:
+    """A row for each tile, with its one or two ``slices`` of ``node`` and ``data``.
 
     ``sliced`` is a result of ``slice_buckets`` with the ``data`` of each node added.
     """
-    ship_library(sliced.sparkSession)
     partners = (
         F.col("probing") + F.when(F.col("slice") < F.col("probing"), F.col("passive")).otherwise(0)
     )
     tile = F.struct("bucket", F.least("slice", "partner"), F.greatest("slice", "partner"))
-    tiles = (
+    return (
         sliced.groupBy("bucket", "probing", "passive", "slice")
         .agg(F.collect_list(F.struct("node", "data")).alias("members"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
@@ -100,12 +128,21 @@ def tile_links(sliced: DataFrame, compare: Comparison) -> DataFrame:
         .repartition(shuffle_partitions(sliced), "tile")
         .groupBy("tile")
         .agg(F.collect_list("members").alias("slices"))
+        .select("slices")
     )
 
+
+def tile_links(sliced: DataFrame, compare: Comparison) -> DataFrame:
+    """``source`` and ``target`` of links that connect whatever ``compare`` links within a bucket.
+
+    ``sliced`` is a result of ``slice_buckets`` with the ``data`` of each node added.
+    """
+    ship_library(sliced.sparkSession)
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _link_tiles(batch["slices"], compare)
 
     node_type = sliced.schema["node"].dataType
     schema = StructType().add("source", node_type).add("target", node_type)
-    return tiles.select("slices").mapInArrow(link, schema)
+    return tiles_of(sliced).mapInArrow(link, schema)

@@ -1,21 +1,27 @@
-"""Each note's most similar notes by the Jaccard index of their tags, in work linear in the notes.
+"""Each note's most similar notes by the Jaccard index of their tags, found exactly.
 
-The search runs on distinct tag sets, each represented by just enough of its notes. Every set meets
-a bounded number of others, however large its collection is.
+The search runs on distinct tag sets, each represented by just enough of its notes.
 
 * Two sets of up to twelve tags meet under the subset that they share. Of the sets containing a
   subset the smallest are the most similar, so a few per subset give the exact result.
-* A larger set has too many subsets. It meets a few sets that agree with it in a MinHash signature,
-  for many signatures of several lengths (after Bawa, Condie and Ganesan, 2005). Long ones pick the
-  best of a crowd and short ones find a lone partner. Those that agree most are then scored exactly.
-  This may miss a partner; tests hold it to nine tenths of the best total similarity.
+* A larger set has too many subsets. Two similar sets share one of the rarest tags of each (prefix
+  filtering; Chaudhuri, Ganti and Kaushik, 2006), so it is scored against all sets under those tags,
+  or against its whole collection where that is less work. This happens in bounded tiles, which
+  report only each set's best partners. The work is quadratic where even the rarest tags are common.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notegauge.llm.tiles import jaccard_matrix, slice_buckets, tiles_of, unpack_tiles
+from notegauge.llm.workers import ship_library
 from notegauge.operators.skew import join_splittable, top_rows
 from notegauge.sources.parquet import fill_cluster
 from notegauge.sources.scratch import materialize
@@ -23,8 +29,11 @@ from notegauge.sources.scratch import materialize
 # The largest set that is searched by its subsets.
 _SMALL_SET = 12
 
-_SIGNATURES = 24
-_SIGNATURE_LENGTHS = (2, 3, 4, 5, 6, 8)
+# A side of a tile holds about so many sets, or fewer with about so many tags.
+_SLICE_SETS, _SLICE_TAGS = 1 << 10, 1 << 15
+
+# Sending a set to a bucket is reckoned as so many comparisons. It steers only the cost.
+_COPY_COST = 256
 
 _PAIR = ["set_id", "other_id"]
 
@@ -56,49 +65,80 @@ def _similar_by_subset(sets: DataFrame, wanted: int, min_similarity: float) -> D
     return join_splittable(subsets.hint("merge"), smallest, key).select(*_PAIR, similarity)
 
 
-def _pairs_by_signature(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
-    """Likely partners for the large sets, and large ones for the sets that could be like them."""
-    size, is_large = F.col("size"), F.col("size") > _SMALL_SET
-
-    def minimum(place: Column) -> Column:
-        return F.array_min(F.transform("tags", lambda tag: F.xxhash64("number", place, tag)))
-
-    with_large = sets.filter(is_large).select("collection_id").distinct()
+def _bucket_members(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Buckets of sets, such that a large set shares one with every set that is similar to it."""
+    size, key = F.col("size"), ["collection_id", "tag"]
+    with_large = sets.filter(size > _SMALL_SET).select("collection_id").distinct()
     fairly_large = sets.filter(size / (_SMALL_SET + 1) >= min_similarity)
-    entries = materialize(
-        join_splittable(fairly_large, with_large, ["collection_id"], "left_semi")
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(_SIGNATURES))))
-        .withColumn("signature", F.transform(F.lit([*range(max(_SIGNATURE_LENGTHS))]), minimum))
-        .withColumn("length", F.explode(F.lit([*_SIGNATURE_LENGTHS])))
-        .withColumn("bucket", F.xxhash64(F.slice("signature", 1, F.col("length"))))
-        .select("bucket", "collection_id", "set_id", is_large.alias("is_large"), "number", "length")
+    tags = join_splittable(fairly_large, with_large, ["collection_id"], "left_semi").select(
+        "collection_id", "set_id", "size", F.explode("tags").alias("tag")
     )
-    key = ["bucket", "collection_id"]
-    others = entries.drop("number", "length").toDF(*key, "other_id", "other_is_large")
-    by_lot = F.xxhash64("bucket", "other_id")
-    met = (
-        join_splittable(entries, top_rows(others, [*key, "other_is_large"], [by_lot], wanted), key)
-        .filter(
-            (F.col("is_large") | F.col("other_is_large")) & (F.col("set_id") != F.col("other_id"))
-        )
-        .groupBy(_PAIR)
-        .agg(F.sum("length").alias("agreement"))
+    rarest = materialize(
+        join_splittable(tags, tags.groupBy(key).count(), key)
+        .groupBy("collection_id", "set_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"].alias("tags"))
+        .select("collection_id", "set_id", "size", F.posexplode("tags").alias("place", "tag"))
+        .filter((size - F.col("place")) / size >= min_similarity)
+        .withColumn("probes", size > _SMALL_SET)
+    )
+    once, by_tag = F.col("place") == 0, F.col("by_tag")
+    cost = (F.count("*") * (F.count_if("probes") + _COPY_COST).cast("double")).alias("cost")
+    costs = (
+        rarest.groupBy(key)
+        .agg(cost)
+        .groupBy("collection_id")
+        .agg(F.sum("cost").alias("cost_by_tag"))
+        .join(rarest.filter(once).groupBy("collection_id").agg(cost), "collection_id")
+        .select("collection_id", (F.col("cost_by_tag") < F.col("cost")).alias("by_tag"))
+    )
+    bucket = F.struct("collection_id", F.when(by_tag, F.col("tag")).otherwise("").alias("tag"))
+    return materialize(
+        join_splittable(rarest, costs, ["collection_id"])
+        .filter(by_tag | once)
+        .select(bucket.alias("bucket"), F.col("set_id").alias("node"), "size", "probes")
     )
-    return top_rows(met, ["set_id"], [F.desc("agreement"), "other_id"], _SIGNATURES * wanted)
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of sets with their ``similarity``."""
-    own = sets.select("set_id", "tags")
-    other = own.toDF("other_id", "other_tags")
-    similarity = _jaccard(
-        F.array_size(F.array_intersect("tags", "other_tags")),
-        F.array_size("tags"),
-        F.array_size("other_tags"),
-    )
-    with_other = join_splittable(pairs.select(_PAIR), other, ["other_id"])
-    with_both = join_splittable(with_other, own, ["set_id"])
-    return with_both.select(*_PAIR, similarity.alias("similarity"))
+def _best_in_tiles(tiles: pa.ListArray, wanted: int, min_similarity: float) -> pa.RecordBatch:
+    """The ``wanted`` best partners of each set in each tile; of equal ones, the smallest ids."""
+    ids, tags, bounds = unpack_tiles(tiles)
+    ranks = pc.rank(ids).to_numpy()
+
+    def best(scores: np.ndarray, first_row: int, first_column: int) -> tuple[np.ndarray, ...]:
+        rows, columns = (scores >= min_similarity).nonzero()
+        values = scores[rows, columns]
+        order = np.lexsort((ranks[first_column + columns], -values, rows))
+        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
+        return first_row + rows[kept], first_column + columns[kept], values[kept]
+
+    found = []
+    for start, middle, end in bounds:
+        left = tags[start:middle]
+        if end > middle:
+            scores = jaccard_matrix(left, tags[middle:end])
+            found += [best(scores, start, middle), best(scores.T, middle, start)]
+        else:
+            found.append(best(jaccard_matrix(left, left), start, start))
+    own, other, similarity = map(np.concatenate, zip(*found))
+    return pa.record_batch([ids.take(own), ids.take(other), similarity], [*_PAIR, "similarity"])
+
+
+def _similar_by_tile(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """The ``wanted`` nearest sets of each large set, and the nearest large ones of the others."""
+    ship_library(sets.sparkSession)
+    members = _bucket_members(sets, min_similarity)
+    nodes = sets.select(F.col("set_id").alias("node"), F.col("tags").alias("data"))
+    weight = F.greatest("size", F.lit(_SLICE_TAGS // _SLICE_SETS))
+    sliced = slice_buckets(members, _SLICE_TAGS, weight).join(nodes, "node")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield _best_in_tiles(batch["slices"], wanted, min_similarity)
+
+    id_type = sets.schema["set_id"].dataType.simpleString()
+    schema = f"set_id {id_type}, other_id {id_type}, similarity double"
+    met = tiles_of(sliced).mapInArrow(score, schema).distinct()
+    return top_rows(met, ["set_id"], [F.desc("similarity"), "other_id"], wanted).drop("place")
 
 
 def candidate_pairs(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
@@ -106,7 +146,7 @@ def candidate_pairs(sets: DataFrame, wanted: int, min_similarity: float) -> Data
     return (
         sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
         .unionByName(_similar_by_subset(sets, wanted, min_similarity))
-        .unionByName(_measured(_pairs_by_signature(sets, wanted, min_similarity), sets))
+        .unionByName(_similar_by_tile(sets, wanted, min_similarity))
     )
 
 

@@ -70,6 +70,33 @@ def test_related_notes_reach_nine_tenths_of_the_best_in_a_crowd(spark, sizes, ta
     assert sum(row[-1] for row in chosen) >= 0.9 * best > 0
 
 
+def assert_best_for_the_first(spark, sets: list[list[int]], notes: int) -> None:
+    has = np.zeros((len(sets), max(map(max, sets)) + 1))
+    for number, own in enumerate(sets):
+        has[number, own] = 1
+    shared = has[:notes] @ has.T
+    similarity = shared / (has.sum(1) + has[:notes].sum(1)[:, None] - shared)
+    np.fill_diagonal(similarity, 0)
+    best = np.sort(similarity * (similarity >= 0.5))[:, -5:].sum()
+    found = rows_of(related_notes(summaries(spark, [map(str, own) for own in sets])))
+    chosen = [row for row in found if int(row[1]) < notes]
+    assert sum(row[-1] for row in chosen) / best == pytest.approx(1)
+    candidates = [(1, str(i), str(j), similarity[i, j]) for i, j in np.argwhere(similarity >= 0.5)]
+    assert_best_chosen(chosen, candidates, 5)
+
+
+def test_a_large_collection_of_notes_with_many_tags_loses_no_partner(spark):
+    random = Random(8)
+    assert_best_for_the_first(spark, [random.sample(range(70), 24) for _ in range(20_000)], 400)
+
+
+def test_notes_that_meet_under_their_rarest_tags_lose_no_partner(spark):
+    random = Random(8)
+    themes = [random.sample(range(4000), 24) for _ in range(500)]
+    sets = [random.sample(random.choice(themes), random.randint(7, 20)) for _ in range(6000)]
+    assert_best_for_the_first(spark, sets, 1000)
+
+
 @pytest.mark.parametrize(("size", "tags"), [(8, 16), (14, 24)])
 def test_the_candidates_of_a_set_do_not_grow_with_its_crowd(spark, size, tags):
     def candidates_per_set(count: int) -> float:
