@@ -25,7 +25,8 @@ def _similar(left: pa.ListArray, right: pa.ListArray, similarity: float) -> np.n
     return jaccard_matrix(left, right) >= similarity
 
 
-def _matches_with_hubs(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+def matches_with_hubs(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of ``hub`` and ``node`` that reach the similarity."""
     pairs = members.filter(F.col("node") != F.col("hub")).select("hub", "node").distinct()
     of_hubs = shingles.select(F.col("node").alias("hub"), F.col("data").alias("hub_data"))
     common = F.size(F.array_intersect("data", "hub_data"))
@@ -62,7 +63,7 @@ def paragraph_links(
     ``members`` has a row for each ``node`` in a ``bucket``, with its ``words`` and the bucket's
     ``hub`` and ``size``. ``shingles`` has each node's set of shingle hashes as ``data``.
     """
-    matches = materialize(_matches_with_hubs(members, shingles, similarity))
+    matches = materialize(matches_with_hubs(members, shingles, similarity))
     # In a bucket of two, the hub has met the only other member.
     members = members.filter(F.col("size") > 2)
     unsettled = materialize(

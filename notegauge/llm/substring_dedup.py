@@ -1,9 +1,10 @@
 """Removing repeated paragraphs and passages from documents.
 
 Paragraphs that collide in a MinHash band are verified by their exact Jaccard similarity, and of
-each connected component only the first occurrence stays. A passage that is quoted in the middle of
-unlike paragraphs makes none of them similar, so banding cannot see it. Such passages are found
-exactly, by the stretches of ``text_units``, which pass through the same steps:
+each connected component only the first occurrence is new. Short lines are banded and verified both
+alone and joined with their neighbours, and repeated lines go where enough of them stand together.
+A quotation in the middle of unlike paragraphs makes none of them similar, so banding cannot see it.
+Those are found exactly, by the stretches of ``text_units``, which pass through the same steps:
 
 1. One scan describes every unit by hashes. Equal units become one before anything is compared.
 2. Different units that share a bucket have their shingles or windows fetched and compared.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from notegauge.llm.columns import document_key, text_or_empty, valid_text, whole_row
 from notegauge.llm.paragraph_links import paragraph_links
-from notegauge.llm.text_units import UNITS_TYPE, RepeatRule, cut_words, find_units, inner_hashes
+from notegauge.llm.passage_matches import matched_spans, position
+from notegauge.llm.text_units import (
+    UNITS_TYPE,
+    RepeatRule,
+    cut_words,
+    find_units,
+    inner_hashes,
+    long_line_runs,
+)
 from notegauge.llm.workers import map_texts
 from notegauge.operators.graph import component_labels
 from notegauge.operators.skew import join_splittable, top_rows
@@ -34,22 +44,27 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT_TEXT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed_spans": _SPANS})
 
 
+def _whole_lines() -> Column:
+    return F.col("is_paragraph") | F.col("is_passage")
+
+
 def _occurrences(texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    """The ``content`` and ``place`` of all paragraphs, and of stretches whose anchor recurs."""
+    """The ``content`` and ``place`` of all units, except stretches whose anchor does not recur."""
     found = map_texts(texts.sparkSession, partial(find_units, rule=rule), F.col("text"), UNITS_TYPE)
     scanned = materialize(
         texts.select("document", found.alias("units")).select("document", F.inline("units"))
     )
     units = scanned.withColumn("anchor", F.col("buckets")[0])
-    stretches = units.filter(~F.col("is_paragraph"))
+    stretches = units.filter(~_whole_lines())
     recurring = stretches.groupBy("anchor").count().filter(F.col("count") > 1)
     occurrences = materialize(
         join_splittable(stretches, recurring, ["anchor"], "left_semi")
-        .unionByName(units.filter("is_paragraph"))
+        .unionByName(units.filter(_whole_lines()))
         .select(
             F.struct("anchor", "fingerprint").alias("content"),
             F.struct("document", "first_word", "end_word").alias("place"),
             "is_paragraph",
+            "is_passage",
             "buckets",
         )
     )
@@ -57,34 +72,56 @@ def _occurrences(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     return occurrences
 
 
-def _collisions(originals: DataFrame) -> DataFrame:
-    """The units in each ``bucket`` that holds different ones, with its ``size`` and ``hub``.
+def _with_hubs(members: DataFrame, hub_order: list[Column | str], matters: Column) -> DataFrame:
+    """The members of the buckets that matter, with their ``size`` and ``hub``, and its place.
 
-    The hub is the most copied member, then the shortest: most likely what the others derive from.
     Of buckets with the very same members, one is enough.
     """
-    words = F.col("place.end_word") - F.col("place.first_word")
-    members = originals.select(
-        "content",
-        "copies",
-        "is_paragraph",
-        words.alias("words"),
-        F.explode("buckets").alias("bucket"),
-    )
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
-    members = materialize(join_splittable(members, shared, ["bucket"]))
     buckets = (
         members.groupBy("bucket")
         .agg(
-            F.min(F.struct(-F.col("copies"), "words", "content"))["content"].alias("hub"),
+            F.min(F.struct(*hub_order, "content", "place")).alias("hub"),
+            F.count("*").alias("size"),
             F.bit_xor(F.xxhash64("content")).alias("signature"),
+            matters.alias("matters"),
         )
-        .groupBy("hub", "signature")
+        .filter("matters")
+        .groupBy("hub", "size", "signature")
         .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "size", "hub.content", "hub.place")
+        .toDF("bucket", "size", "hub", "hub_place")
     )
-    collisions = materialize(join_splittable(members, buckets.drop("signature"), ["bucket"]))
+    return join_splittable(members, buckets, ["bucket"])
+
+
+def _collisions(originals: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
+    """The units that share a ``bucket``: paragraphs and stretches, and those that meet a passage.
+
+    Among the former the hub is the most copied member, then the shortest: most likely what the
+    others derive from. Among the latter it is the one that ends first.
+    """
+    # Most buckets hold one unit, so they are told apart on rows that are as narrow as can be.
+    entries = originals.select("content.fingerprint", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").count().filter(F.col("count") > 1)
+    # However short a line is, it takes up a row and a column of its tile.
+    words = F.greatest(F.col("place.end_word") - F.col("place.first_word"), F.lit(rule.min_words))
+    members = materialize(
+        join_splittable(entries, shared, ["bucket"], "left_semi")
+        .join(originals.withColumn("fingerprint", F.col("content.fingerprint")), "fingerprint")
+        .filter(F.array_contains("buckets", F.col("bucket")))
+        .withColumn("words", words)
+        .drop("fingerprint", "buckets")
+    )
+    start, end = position("place", "first_word"), position("place", "end_word")
+    alone = members.filter(F.col("is_paragraph") | ~F.col("is_passage"))
+    alone = _with_hubs(alone, [-F.col("copies"), "words"], F.count("*") > 1)
+    joined = _with_hubs(members, [end, start], F.max("is_passage") & (F.min(end) <= F.max(start)))
+    follows_hub = (position("hub_place", "end_word") <= start).alias("follows_hub")
+    columns = ["bucket", "size", "hub", "content", "words"]
+    alone = materialize(alone.select(*columns, "is_paragraph"))
+    joined = materialize(joined.select(*columns, follows_hub))
     discard(members)
-    return collisions
+    return alone, joined
 
 
 def _with_hashes(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -95,7 +132,8 @@ def _with_hashes(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFr
         found = [inner_hashes(text, own, rule) for text, own in pairs]
         return pa.array(found, pa.list_(pa.list_(pa.int64())))
 
-    unit = F.struct("content", "is_paragraph", "place.first_word", "place.end_word")
+    whole_lines = _whole_lines().alias("whole_lines")
+    unit = F.struct("content", "is_paragraph", whole_lines, "place.first_word", "place.end_word")
     wanted = units.groupBy("place.document").agg(F.collect_list(unit).alias("unit"))
     ranges = F.transform("unit", lambda own: own.dropFields("content"))
     hashes = map_texts(texts.sparkSession, hashes_of, [F.col("text"), ranges], "array<array<long>>")
@@ -107,20 +145,24 @@ def _with_hashes(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFr
         .select(
             "unit.content",
             "unit.is_paragraph",
+            "unit.whole_lines",
             F.struct("document", "unit.first_word", "unit.end_word").alias("place"),
             "hashes",
         )
     )
 
 
+def _nodes(compared: DataFrame) -> DataFrame:
+    shingles = F.array_distinct("hashes").alias("data")
+    return compared.select(F.col("content").alias("node"), "place", "hashes", shingles)
+
+
 def _first_of_components(
     collisions: DataFrame, paragraphs: DataFrame, rule: RepeatRule
 ) -> DataFrame:
     """For each paragraph that is similar to another, the first ``place`` of its component."""
     members = collisions.filter("is_paragraph").withColumnRenamed("content", "node")
-    nodes = paragraphs.select(
-        F.col("content").alias("node"), F.col("hashes").alias("data"), "place"
-    )
+    nodes = _nodes(paragraphs).drop("hashes")
     labels = component_labels(paragraph_links(members, nodes.drop("place"), rule.similarity))
     labelled = materialize(nodes.drop("data").join(labels, "node"))
     firsts = labelled.groupBy("label").agg(F.min("place").alias("place"))
@@ -149,46 +191,68 @@ def _repeated_windows(stretches: DataFrame) -> DataFrame:
 
 
 def _decisions(occurrences: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Each repeated ``content``, its ``first`` place and the ``offsets`` of repeated windows."""
-    first = F.min(F.struct("place", "is_paragraph", "buckets")).alias("first")
+    """Each repeated ``content`` and its ``first`` place.
+
+    What is a repeat even there is given by the ``offsets`` of windows, or by a ``span`` of words.
+    """
+    first = F.min(F.struct("place", "buckets")).alias("first")
+    # The same words may be one line in one place and several in another.
+    kinds = ["is_paragraph", "is_passage"]
     originals = materialize(
         occurrences.groupBy("content")
-        .agg(first, F.count("*").alias("copies"))
-        .select("content", "copies", "first.*")
+        .agg(first, F.count("*").alias("copies"), *(F.max(kind).alias(kind) for kind in kinds))
+        .select("content", "copies", *kinds, "first.*")
     )
-    collisions = _collisions(originals)
+    alone, joined = _collisions(originals, rule)
+    colliding = alone.select("content").union(joined.select("content"))
     compared = materialize(
-        _with_hashes(originals.join(collisions, "content", "left_semi"), texts, rule)
+        _with_hashes(originals.join(colliding, "content", "left_semi"), texts, rule)
     )
     copied = materialize(originals.filter(F.col("copies") > 1).select("content", "place"))
     discard(originals)
-    windows = _repeated_windows(compared.filter(~F.col("is_paragraph")))
+    windows = _repeated_windows(compared.filter(~F.col("whole_lines")))
+    spans = matched_spans(
+        joined.withColumnRenamed("content", "node"), _nodes(compared.filter("whole_lines")), rule
+    )
     decisions = materialize(
-        _first_of_components(collisions, compared.filter("is_paragraph"), rule)
+        _first_of_components(alone, compared.filter("is_paragraph"), rule)
         .unionByName(copied)
         .unionByName(windows, allowMissingColumns=True)
+        .unionByName(spans.withColumnRenamed("node", "content"), allowMissingColumns=True)
         .groupBy("content")
-        .agg(F.min("place").alias("first"), F.flatten(F.collect_list("offsets")).alias("offsets"))
+        .agg(
+            F.min("place").alias("first"),
+            F.flatten(F.collect_list("offsets")).alias("offsets"),
+            F.min("span").alias("span"),
+        )
     )
-    discard(copied, collisions, compared)
+    discard(copied, alone, joined, compared, spans)
     return decisions
 
 
 def repeated_ranges(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """For each ``document`` with repeats, its ``cuts``: ranges of words, which may overlap."""
+    """For each ``document`` with repeats, its ``cuts``: ranges of words, which may overlap.
+
+    Those of ``whole_lines`` stand for the lines they touch, and hold only in runs of ``min_words``.
+    """
     texts = docs.select(document_key().alias("document"), text_or_empty("text").alias("text"))
     occurrences = _occurrences(texts, rule)
     decisions = _decisions(occurrences, texts, rule)
 
     def word_range(first: Column, end: Column) -> Column:
-        return F.struct(first.alias("first"), end.alias("end"))
+        return F.struct(first.alias("first"), end.alias("end"), _whole_lines().alias("whole_lines"))
 
     start = F.col("place.first_word")
-    goes_whole = F.when(F.col("is_paragraph"), F.col("place") != F.col("first")).otherwise(
+    follows_first = position("first", "end_word") <= position("place", "first_word")
+    goes_whole = F.when(_whole_lines(), follows_first).otherwise(
         F.col("place.document") != F.col("first.document")
     )
-    cuts = F.when(goes_whole, F.array(word_range(start, F.col("place.end_word")))).otherwise(
-        F.transform("offsets", lambda k: word_range(start + k, start + k + rule.min_words))
+    span = word_range(start + F.col("span.first"), start + F.col("span.end"))
+    windows = F.transform("offsets", lambda k: word_range(start + k, start + k + rule.min_words))
+    cuts = (
+        F.when(goes_whole, F.array(word_range(start, F.col("place.end_word"))))
+        .when(F.isnotnull("span"), F.array(span))
+        .otherwise(windows)
     )
     ranges = materialize(
         join_splittable(occurrences, decisions, ["content"])
@@ -200,12 +264,14 @@ def repeated_ranges(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFra
     return ranges
 
 
-def _cut(texts: pa.Array, cuts: pa.ListArray) -> pa.Array:
+def _cut(texts: pa.Array, cuts: pa.ListArray, min_words: int) -> pa.Array:
     def one(text: str, own: pa.ListScalar) -> dict | None:
         if not own.is_valid:
             return None
-        first, end = own.values.flatten()
-        return cut_words(text, first.to_numpy(), end.to_numpy())
+        first, end, whole_lines = map(np.asarray, own.values.flatten())
+        lines = long_line_runs(text, first[whole_lines], end[whole_lines], min_words)
+        ranges = np.hstack([lines, [first[~whole_lines], end[~whole_lines]]])
+        return cut_words(text, *ranges) if ranges.size else None
 
     return pa.array(list(map(one, texts.to_pylist(), cuts)), _CUT_TEXT)
 
@@ -213,11 +279,13 @@ def _cut(texts: pa.Array, cuts: pa.ListArray) -> pa.Array:
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     """Cut the repeats out of each ``text``, and add ``removed_words`` and ``removed_spans``.
 
-    Two things go. One is every line of ``min_words`` or more that is connected, by a Jaccard
-    similarity of its shingles, to an earlier such line. The other is every run of ``min_words`` or
-    more that an earlier document has word for word, whatever the white space. Documents are ordered
-    by ``doc_id``, nulls last, then by a hash of the text. Spans count characters of the given text
-    from 0, without their end. ``docs`` is read three times.
+    Two things go. One is every run of adjacent repeated lines that has ``min_words`` or more. A
+    line of any length is repeated if it is connected, by a Jaccard similarity of its shingles, to
+    an earlier line. So is a line within the shared part of a passage of short lines that is similar
+    to earlier text. The other is every run of ``min_words`` or more that an earlier document has
+    word for word, whatever the white space. Documents are ordered by ``doc_id``, nulls last, then
+    by a hash of the text. Spans count characters of the given text from 0, without their end.
+    ``docs`` is read three times.
 
     All other text stays exactly as it is, null included, and a copy of an earlier document stays as
     an empty row. Rows that agree in id and text are one document and get the same result. No rows
@@ -226,7 +294,12 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     with releasing_shuffles(docs.sparkSession):
         ranges = repeated_ranges(docs, rule)
     affected = F.when(F.col("cuts").isNotNull(), valid_text("row.text"))
-    cut = map_texts(docs.sparkSession, _cut, [affected, F.col("cuts")], from_arrow_type(_CUT_TEXT))
+    cut = map_texts(
+        docs.sparkSession,
+        partial(_cut, min_words=rule.min_words),
+        [affected, F.col("cuts")],
+        from_arrow_type(_CUT_TEXT),
+    )
     row = whole_row(docs, "removed_words", "removed_spans")
     return (
         docs.select(row.alias("row"), document_key().alias("document"))

@@ -1,6 +1,9 @@
 """The pieces of a text that substring dedup compares, hashed a block of texts at a time.
 
-A *paragraph* is a line of at least ``min_words`` words; its buckets are the bands of its MinHash.
+A *paragraph* is a line of any length; its buckets are the bands of its MinHash. One edited word
+makes a line of under ``min_words`` unlike its original, so such lines are also banded together, as
+*passages*: from each of them forwards and backwards just far enough to reach ``min_words``, and all
+that stand between blank or long lines.
 A *window* is any ``min_words`` successive words, and its anchor is the smallest hash of a short run
 in it, so equal windows have equal anchors. Successive windows with one anchor form a *stretch*,
 whose one bucket is that anchor (winnowing; Schleimer, Wilkerson and Aiken, 2003).
@@ -22,7 +25,7 @@ from notegauge.llm.columns import WHITE_SPACE
 from notegauge.llm.workers import offsets_of
 
 UNITS_TYPE = (
-    "array<struct<first_word: int, end_word: int, is_paragraph: boolean, "
+    "array<struct<first_word: int, end_word: int, is_paragraph: boolean, is_passage: boolean, "
     "fingerprint: long, buckets: array<long>>>"
 )
 
@@ -86,7 +89,7 @@ class RunHashes:
 def _band_hashes(
     runs: RunHashes, first: np.ndarray, end: np.ndarray, rule: RepeatRule
 ) -> np.ndarray:
-    """One row of band hashes for each paragraph."""
+    """One row of band hashes for each range of words."""
     bands, rows = rule.banding()
     shingles = np.append(runs.of_length(rule.shingle_words), np.uint64(0)).astype(np.uint32)
     bounds = np.stack([first, end - rule.shingle_words + 1], axis=1).ravel()
@@ -116,8 +119,26 @@ def _stretches(
     return windows[opens], windows[np.roll(opens, -1)] + min_words, anchors[opens]
 
 
+def _passages(line_offsets: np.ndarray, text_offsets: np.ndarray, min_words: int) -> np.ndarray:
+    """The first words and the ends of all passages, as two rows."""
+    sizes = np.diff(line_offsets)
+    is_short = (sizes > 0) & (sizes < min_words)
+    first, end = line_offsets[:-1][is_short], line_offsets[1:][is_short]
+
+    def between(is_fence: np.ndarray) -> np.ndarray:
+        fences = np.union1d(text_offsets, [line_offsets[:-1][is_fence], line_offsets[1:][is_fence]])
+        return fences[np.searchsorted(fences, first, "right") - [[1], [0]]]
+
+    lowest, highest = between(sizes >= min_words)
+    starts, stops = first[first + min_words <= highest], end[end - min_words >= lowest]
+    forwards = [starts, end[np.searchsorted(end, starts + min_words)]]
+    backwards = [first[np.searchsorted(first, stops - min_words, "right") - 1], stops]
+    found = np.hstack([forwards, backwards, between(~is_short)])
+    return np.unique(found[:, found[1] - found[0] >= min_words], axis=1)
+
+
 def find_units(texts: pa.Array, rule: RepeatRule) -> pa.ListArray:
-    """The paragraphs and stretches of each text, as ranges of its words."""
+    """The paragraphs, passages and stretches of each text, as ranges of its words."""
     lines = [
         [line.split() for line in text.split(b"\n")] for text in texts.cast(pa.binary()).to_pylist()
     ]
@@ -125,22 +146,29 @@ def find_units(texts: pa.Array, rule: RepeatRule) -> pa.ListArray:
     text_offsets = line_offsets[offsets_of([len(text) for text in lines])]
     runs = RunHashes(chain.from_iterable(chain.from_iterable(lines)))
 
-    long_lines = np.flatnonzero(np.diff(line_offsets) >= rule.min_words)
-    first, end = line_offsets[long_lines], line_offsets[long_lines + 1]
-    bands = _band_hashes(runs, first, end, rule)
+    filled = np.flatnonzero(np.diff(line_offsets))
+    passages = _passages(line_offsets, text_offsets, rule.min_words)
+    first, end = np.hstack([[line_offsets[filled], line_offsets[filled + 1]], passages])
+    # A line that is shorter than a shingle matches only its copies, so its hash is its one bucket.
+    is_banded = end - first >= rule.shingle_words
+    bands = _band_hashes(runs, first[is_banded], end[is_banded], rule)
+    counts = np.where(is_banded, bands.shape[1], 1)
+    buckets = np.repeat(_mix(runs.between(first, end)), counts)
+    buckets[np.repeat(is_banded, counts)] = bands.ravel()
     stretch_first, stretch_end, anchors = _stretches(runs, text_offsets, rule.min_words)
 
     first, end = np.append(first, stretch_first), np.append(end, stretch_end)
-    is_paragraph = np.arange(len(first)) < len(long_lines)
+    kinds = [len(filled), passages.shape[1], len(anchors)]
     owners = np.searchsorted(text_offsets, first, "right") - 1
     fields = {
         "first_word": (first - text_offsets[owners]).astype(np.int32),
         "end_word": (end - text_offsets[owners]).astype(np.int32),
-        "is_paragraph": is_paragraph,
+        "is_paragraph": np.repeat([True, False, False], kinds),
+        "is_passage": np.repeat([False, True, False], kinds),
         "fingerprint": runs.between(first, end).view(np.int64),
         "buckets": pa.ListArray.from_arrays(
-            offsets_of(np.where(is_paragraph, bands.shape[1], 1)),
-            np.append(bands, anchors).view(np.int64),
+            offsets_of(np.append(counts, np.ones(len(anchors), int))),
+            np.append(buckets, anchors).view(np.int64),
         ),
     }
     units = pa.StructArray.from_arrays(fields.values(), list(fields))
@@ -149,18 +177,29 @@ def find_units(texts: pa.Array, rule: RepeatRule) -> pa.ListArray:
 
 
 def inner_hashes(text: bytes, units: list[dict], rule: RepeatRule) -> list[np.ndarray]:
-    """The set of shingles of each paragraph, and the windows of each stretch in their order."""
+    """The shingles of each unit of ``whole_lines`` and the windows of any other, in order."""
     runs = RunHashes(text.split())
     shingles = runs.of_length(rule.shingle_words).view(np.int64)
     windows = runs.of_length(rule.min_words).view(np.int64)
     return [
-        np.unique(shingles[unit["first_word"] : unit["end_word"] - rule.shingle_words + 1])
-        if unit["is_paragraph"]
+        shingles[unit["first_word"] : unit["end_word"] - rule.shingle_words + 1]
+        if unit["whole_lines"]
         else windows[unit["first_word"] : unit["end_word"] - rule.min_words + 1]
         for unit in units
     ]
 
 
+def long_line_runs(text: str, first: np.ndarray, end: np.ndarray, min_words: int) -> np.ndarray:
+    """Widen ranges of words to whole lines, join adjacent ones, and keep those of ``min_words``."""
+    offsets = np.unique(offsets_of([len(line.split()) for line in text.encode().split(b"\n")]))
+    depth = np.cumsum(
+        np.bincount(np.searchsorted(offsets, first, "right") - 1, minlength=len(offsets))
+        - np.bincount(np.searchsorted(offsets, end), minlength=len(offsets))
+    )
+    found = offsets[np.diff(depth > 0, prepend=False)].reshape(-1, 2).T
+    return found[:, found[1] - found[0] >= min_words]
+
+
 def cut_words(text: str, first: np.ndarray, end: np.ndarray) -> dict:
     """Take ranges of words, which may overlap, out of a text.
 

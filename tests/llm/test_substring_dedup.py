@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from notegauge.llm.paragraph_links import paragraph_links
+from notegauge.llm.passage_matches import matched_spans
 from notegauge.llm.substring_dedup import remove_repeats
 from notegauge.llm.text_units import RepeatRule, cut_words, find_units
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, words_in
@@ -19,23 +20,58 @@ def jaccard(left: set, right: set) -> float:
     return len(left & right) / len(left | right)
 
 
+def shingles_of(words: list[str]) -> list[tuple]:
+    return list(zip(*(words[k:] for k in range(5)))) or [tuple(words)]
+
+
+def passages_among(lines: list[tuple]) -> set[tuple]:
+    found = set()
+    for is_short, block in groupby(lines, lambda line: 0 < line[2] - line[1] < 50):
+        block = list(block)
+        if is_short:
+            found.add((*block[0][:2], block[-1][2]))
+    filled = [line for line in lines if line[2] > line[1]]
+    for is_short, block in groupby(filled, lambda line: line[2] - line[1] < 50):
+        for (doc, start, second), (_, last, end) in combinations(block, 2):
+            if is_short and min(last - start, end - second) < 50:
+                found.add((doc, start, end))
+    return {(doc, start, end) for doc, start, end in found if end - start >= 50}
+
+
 def words_left_by_brute_force(texts: list[str | None]) -> dict[int, list[str]]:
-    removed, first_with, paragraphs = set(), {}, {}
+    removed, first_with, paragraphs, passages = set(), {}, {}, {}
     for doc, text in enumerate(texts):
-        words, start = words_in(text), 0
+        words, start, lines = words_in(text), 0, []
         for k in range(len(words) - 49):
             if first_with.setdefault(tuple(words[k : k + 50]), doc) != doc:
                 removed.update((doc, word) for word in range(k, k + 50))
         for line in map(words_in, (text or "").split("\n")):
-            if len(line) >= 50:
-                paragraphs[doc, start, start + len(line)] = set(zip(*(line[k:] for k in range(5))))
+            lines.append((doc, start, start + len(line)))
+            if line:
+                paragraphs[lines[-1]] = set(shingles_of(line))
             start += len(line)
+        passages |= {own: set(shingles_of(words[own[1] : own[2]])) for own in passages_among(lines)}
     links = [
         pair for pair in combinations(paragraphs, 2) if jaccard(*map(paragraphs.get, pair)) >= 0.8
     ]
-    for (doc, start, end), first in smallest_reachable(paragraphs, links).items():
-        if (doc, start, end) != first:
-            removed.update((doc, word) for word in range(start, end))
+    spans = [own for own, first in smallest_reachable(paragraphs, links).items() if own != first]
+    units = sorted((doc, end, k, own) for (doc, k, end), own in (paragraphs | passages).items())
+    for doc, end, start, own in units:
+        earlier = (unit[3] for unit in units if unit[:2] <= (doc, start))
+        if match := next((other for other in earlier if jaccard(own, other) >= 0.8), None):
+            in_order = shingles_of(words_in(texts[doc])[start:end])
+            is_copy = any(unit[:2] <= (doc, start) and unit[3] == own for unit in units)
+            shared = [k for k, shingle in enumerate(in_order) if is_copy or shingle in match]
+            spans.append((doc, start + shared[0], min(start + shared[-1] + 5, end)))
+
+    def state(line: tuple) -> tuple[int, bool]:
+        doc, start, end = line
+        return doc, any(span[0] == doc and span[1] < end and start < span[2] for span in spans)
+
+    for (doc, is_repeated), lines in groupby(paragraphs, state):
+        run = [(doc, word) for _, start, end in lines for word in range(start, end)]
+        if is_repeated and len(run) >= 50:
+            removed.update(run)
     return {
         doc: [word for k, word in enumerate(words_in(text)) if (doc, k) not in removed]
         for doc, text in enumerate(texts)
@@ -49,6 +85,11 @@ def edited(text: str, chance: random.Random, changes: int) -> str:
     return " ".join(words)
 
 
+def wrapped(text: str, width: int) -> str:
+    words = text.split()
+    return "\n".join(" ".join(words[k : k + width]) for k in range(0, len(words), width))
+
+
 def test_removals_equal_brute_force(spark):
     chance = random.Random(0)
     stock = [prose(seed, size) for seed, size in enumerate([49, 50, 51, 70, 120, 200, 400])]
@@ -64,6 +105,9 @@ def test_removals_equal_brute_force(spark):
         "".join(piece(100 + 9 * doc + k) for k in range(chance.randint(1, 5))) for doc in range(120)
     ]
     texts += [*ODD_TEXTS, texts[3], prose(7777, 30_000), "intro " + prose(7777, 30_000)]
+    for seed in range(40):
+        lines = wrapped(edited(chance.choice(stock), chance, seed % 3), chance.choice([3, 12, 30]))
+        texts.append(f"{prose(8000 + seed, seed % 7)}\n{lines}\n{prose(9000 + seed, seed % 5)}")
     result = remove_repeats(documents(spark, enumerate(texts)))
     found = by_id(result, "text", "removed_words", "removed_spans")
 
@@ -84,6 +128,38 @@ def test_a_reworded_paragraph_goes_though_no_long_run_repeats(spark):
     assert by_id(remove_repeats(docs), "text") == {1: " ".join(words), 2: "Title\n\nThe end"}
 
 
+def test_an_edited_passage_of_short_lines_goes_and_a_lone_short_line_stays(spark):
+    words, licence = prose(1, 66).split(), prose(2, 47)
+    in_the_middle = " ".join([*words[:33], "instead", *words[34:]])
+    at_line_ends = " ".join("other" if k % 22 == 21 else word for k, word in enumerate(words))
+    texts = {
+        1: wrapped(" ".join(words), 22),
+        2: f"Title\n{wrapped(in_the_middle, 22)}\nThe end",
+        3: wrapped(at_line_ends, 22),
+        4: f"{prose(3, 3)}\n{licence}",
+        5: f"{prose(4, 3)}\n{licence}",
+        6: wrapped(prose(5, 120), 2),
+    }
+    found = by_id(remove_repeats(documents(spark, texts.items())), "text")
+    assert found == texts | {2: "Title\nThe end", 3: ""}
+
+
+def test_a_crowded_bucket_loses_no_match_of_passages(spark):
+    shingles = [[*range(30), *range(100 * node, 100 * node + 20)] for node in range(1, 21)]
+    shingles += [[-1, -2, *shingles[7][2:]], [*shingles[12][:-3], -3, -4, -5]]
+    units = spark.createDataFrame(
+        [(node, (node, 0, 54), own, own) for node, own in enumerate(shingles)],
+        "node long, place struct<document: long, first_word: int, end_word: int>, "
+        "hashes array<long>, data array<long>",
+    )
+    members = spark.createDataFrame(
+        [(1, node, 54, node > 0, 0, len(shingles)) for node in range(len(shingles))],
+        "bucket long, node long, words int, follows_hub boolean, hub long, size long",
+    )
+    found = matched_spans(members, units, RepeatRule(), slice_words=200).collect()
+    assert {row.node: tuple(row.span) for row in found} == {20: (2, 54), 21: (0, 51)}
+
+
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text, other = prose(1, 60), prose(2, 60)
     rows = [(None, text), (4, text), (4, text), (6, text), (6, text), (6, other)]
