@@ -21,10 +21,6 @@ _ASSIGNED_VALUE = rf"""(?<=[=:][ \t]{{0,3}}["'`]?)(?!//)[^\s"'`,;=:]{{8,}}+{_PAD
 _PLAIN_WORD = r"[A-Z]?[a-z]++(?![\w+/-])"
 _LONG_TOKEN = rf"(?<![+/-])(?!{_PLAIN_WORD})[\w+/-]{{16,}}+(?:\.[\w-]{{10,}}+){{0,2}}{_PADDING}"
 
-# Generous on purpose: the forest removes the false positives. The two looks in front skip most
-# places cheaply, and possessive repeats keep the search linear.
-CANDIDATE = rf"(?<!\w)(?=\S{{6}})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
-
 # How the keys of well-known services begin.
 _ISSUER_PREFIX = (
     r"^(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ"
@@ -58,6 +54,33 @@ _SAMPLE_PATH = (
 )
 _CONFIG_PATH = r"(?i)\.env|config|settings|secret|credential|deploy|\.(?:ya?ml|ini|properties|pem)$"
 
+_CUED_NAME = rf"""(?i:(?:{_SECRET_CUES})[_-]?[a-z]{{0,5}})["'`]?[ \t]{{0,3}}"""
+_OPERATOR = r"[=:][=>]?[ \t]{0,3}"
+_ISSUED_KEY = rf"(?<![\w+/-])(?={_ISSUER_PREFIX.removeprefix('^')})(?:[\w+/-]{{16}}|-----BEGIN )"
+_NEXT_FIELD = rf"""[,;{{]["'][\w-]++["']:|[,;&][\w.-]{{0,{CONTEXT_CHARS}}}{_CUED_NAME}[=:]"""
+
+# After a credential's name the whole value counts, at any length: up to its closing quote, or else
+# to the next blank. It leaves a URL, a well-known key or the next field to be judged on their own.
+_QUOTED_VALUE = "|".join(
+    rf"(?<={_CUED_NAME}{_OPERATOR}{quote})(?:(?!{_ISSUED_KEY})(?:\\.|[^{quote}\r\n]))++(?={quote})"
+    for quote in "\"'`"
+)
+_BARE_VALUE = (
+    rf"""(?<={_CUED_NAME}{_OPERATOR}["'`]?)(?!["'`]|(?<=[=:])[=>]|(?<=:)//)"""
+    rf"(?:(?!{_ISSUED_KEY}|{_NEXT_FIELD})\S)++"
+)
+_CUED_URL_PASSWORD = rf"""(?=[^\s@/"']{{1,256}}+@)(?<=://[^\s/:]{{0,256}}:)[^\s@/"']++"""
+_CUED_VALUE = (
+    rf"""(?<={_OPERATOR}["'`]?)(?!\w++://)(?:{_CUED_URL_PASSWORD}|{_QUOTED_VALUE}|{_BARE_VALUE})"""
+)
+
+# Generous on purpose: the forest removes the false positives. The looks in front skip most places
+# cheaply, and possessive repeats keep the search linear.
+CANDIDATE = (
+    rf"(?<!\w)(?:{_CUED_VALUE}"
+    rf"|(?=\S{{6}})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN}))"
+)
+
 _CLASS_RUN = "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
 
 

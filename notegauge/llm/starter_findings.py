@@ -86,6 +86,21 @@ class _Inventor(random.Random):
         memorable = self.word(4).title() + self.characters(digits, 2, 4) + self.choice("!#$%*")
         return self.choice([memorable, self.characters(_ALPHANUMERIC + "!#$%&*", 10, 24)])
 
+    def short_password(self) -> str:
+        memorable = self.word(4)[: self.randint(4, 7)] + self.characters(digits, 1, 3)
+        return self.choice([memorable, memorable, memorable.title()])
+
+    def punctuated_password(self) -> str:
+        pairs = [self.choice(ascii_letters) + self.choice(_ALPHANUMERIC) for _ in range(6)]
+        marked = [pair + self.characters(" ,;:=!#", 0, 1) for pair in pairs[: self.randint(2, 6)]]
+        return "".join(marked) + self.choice(digits) + self.characters(ascii_letters, 0, 1)
+
+    def short_stand_in(self) -> str:
+        word, name = self.word(self.randint(1, 3)), self.choice(DICTIONARY)
+        literal = self.choice("null None true False yes no 0 1 60 3600 [] {} ... ***".split())
+        words = [word, word.title(), word + self.choice(",.;")]
+        return self.choice([*words, literal, literal, name, f"${name.upper()}", f"<{name}>"])
+
     def placeholder(self) -> str:
         words = self.sample(DICTIONARY, self.randint(2, 4))
         name, prefix = "_".join(words), self.choice(_KEY_FORMATS[:-1])[0]
@@ -116,6 +131,9 @@ class _Inventor(random.Random):
             (True, self.random_key(), self.as_credential(), _LIVE_PATHS),
             (True, self.password(), self.as_credential(), _LIVE_PATHS),
             (True, weak_password, self.as_credential(), _LIVE_PATHS),
+            (True, self.short_password(), self.as_credential(), _LIVE_PATHS),
+            (True, self.punctuated_password(), self.as_credential(), _LIVE_PATHS),
+            (False, self.short_stand_in(), self.as_credential(), any_path),
             (False, weak_password, self.as_credential(), _SAMPLE_PATHS),
             (False, self.password(), (f"for example {before}", after), _SAMPLE_PATHS),
             (False, self.random_key(), self.assigned_to(_HARMLESS_NAMES), any_path),
