@@ -1,8 +1,7 @@
 """Comparing the members of buckets exactly, in tiles of bounded size, without emitting all pairs.
 
-A bucket is cut into slices, and each pair of slices that has to meet is one row, which any task can
-take. However large a bucket is, no task holds more than two slices of it at once. A tile reports a
-spanning forest of its links: fewer rows than it has members, and the same connected components.
+A tile reports a spanning forest of its links: fewer rows than it has members, and the same
+connected components.
 """
 
 from __future__ import annotations
@@ -11,68 +10,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from notegauge.llm.workers import offsets_of, ship_library
-from notegauge.operators.skew import join_splittable, shuffle_partitions
+from notegauge.operators.tiles import jaccard_matrix, slice_buckets, tiles_of, unpack_tiles
+from notegauge.workers import ship_library
+
+__all__ = ["jaccard_matrix", "slice_buckets", "spanning_links", "tile_links", "tiles_of"]
 
 # From the data of two slices, or twice the same object, a matrix of which members are linked.
 Comparison = Callable[[pa.Array, pa.Array], np.ndarray]
 
-_ELEMENTS_AT_ONCE = 2048
-
-
-def jaccard_matrix(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The Jaccard similarity of all pairs of sets, by a product of their incidence matrices."""
-    sides = [left] if right is left else [left, right]
-    sizes = np.concatenate([side.value_lengths().to_numpy() for side in sides])
-    elements = pa.concat_arrays([side.flatten() for side in sides])
-    numbers = elements.dictionary_encode().indices.to_numpy()
-    uses = np.bincount(numbers)
-    is_shared = uses[numbers] > 1
-    sets = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
-    blocks, columns = np.divmod(np.cumsum(uses > 1)[numbers[is_shared]] - 1, _ELEMENTS_AT_ONCE)
-    common = np.zeros((len(left), len(right)))
-    for block in range(blocks.max(initial=-1) + 1):
-        own = blocks == block
-        has = np.zeros((len(sizes), columns[own].max() + 1), np.float32)
-        has[sets[own], columns[own]] = 1
-        common += has[: len(left)] @ has[-len(right) :].T
-    if right is left:
-        np.fill_diagonal(common, sizes)
-    return common / (sizes[: len(left), None] + sizes[-len(right) :] - common)
-
-
-def slice_buckets(members: DataFrame, capacity: int, weight: Column | None = None) -> DataFrame:
-    """Deal the rows of each ``bucket`` into slices of about ``capacity`` rows, or as much weight.
-
-    A ``node`` that ``probes`` must meet all of its bucket; two others need not meet. Probing slices
-    are numbered first. Buckets with nothing to compare are left out.
-    """
-    load = F.lit(1) if weight is None else F.least(weight, F.lit(capacity))
-
-    def slices_for(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, load).otherwise(0)) / capacity).cast("int")
-
-    sizes = (
-        members.groupBy("bucket")
-        .agg(
-            slices_for(F.col("probes")).alias("probing"),
-            slices_for(~F.col("probes")).alias("passive"),
-            F.count("*").alias("members"),
-        )
-        .filter((F.col("probing") > 0) & (F.col("members") > 1))
-    )
-    lot = F.xxhash64("bucket", "node")
-    own_slice = F.when(F.col("probes"), F.pmod(lot, "probing")).otherwise(
-        F.col("probing") + F.pmod(lot, "passive")
-    )
-    return join_splittable(members, sizes, ["bucket"]).select(
-        "bucket", "probing", "passive", own_slice.cast("int").alias("slice"), "node"
-    )
-
 
 def spanning_links(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """Links from the smallest node of each component to its others, among nodes below ``size``."""
@@ -86,16 +34,6 @@ def spanning_links(sources: np.ndarray, targets: np.ndarray, size: int) -> np.nd
     return np.stack([roots, nodes])[:, roots != nodes]
 
 
-def unpack_tiles(tiles: pa.ListArray) -> tuple[pa.Array, pa.Array, list[list[int]]]:
-    """All nodes, their data, and where each tile starts, its first slice ends and it ends."""
-    slices = tiles.flatten()
-    nodes, data = slices.flatten().flatten()
-    slice_offsets = offsets_of(slices.value_lengths().to_numpy())
-    first_slices = offsets_of(tiles.value_lengths().to_numpy())
-    bounds = slice_offsets[np.stack([first_slices[:-1], first_slices[:-1] + 1, first_slices[1:]])]
-    return nodes, data, bounds.T.tolist()
-
-
 def _link_tiles(tiles: pa.ListArray, compare: Comparison) -> pa.RecordBatch:
     nodes, data, bounds = unpack_tiles(tiles)
     links = [np.zeros((2, 0), np.int64)]
@@ -109,29 +47,6 @@ def _link_tiles(tiles: pa.ListArray, compare: Comparison) -> pa.RecordBatch:
     return pa.record_batch([nodes.take(ends) for ends in np.hstack(links)], ["source", "target"])
 
 
-def tiles_of(sliced: DataFrame) -> DataFrame:
-    """A row for each tile, with its one or two ``slices`` of ``node`` and ``data``.
-
-    ``sliced`` is a result of ``slice_buckets`` with the ``data`` of each node added.
-    """
-    partners = (
-        F.col("probing") + F.when(F.col("slice") < F.col("probing"), F.col("passive")).otherwise(0)
-    )
-    tile = F.struct("bucket", F.least("slice", "partner"), F.greatest("slice", "partner"))
-    return (
-        sliced.groupBy("bucket", "probing", "passive", "slice")
-        .agg(F.collect_list(F.struct("node", "data")).alias("members"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .filter((F.col("partner") != F.col("slice")) | (F.size("members") > 1))
-        .select(tile.alias("tile"), "members")
-        # Tiles cost far more than their bytes suggest, so their partitions must not be coalesced.
-        .repartition(shuffle_partitions(sliced), "tile")
-        .groupBy("tile")
-        .agg(F.collect_list("members").alias("slices"))
-        .select("slices")
-    )
-
-
 def tile_links(sliced: DataFrame, compare: Comparison) -> DataFrame:
     """``source`` and ``target`` of links that connect whatever ``compare`` links within a bucket.
 

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-import io
 import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from notegauge.sources import filesystem
 from notegauge.sources.scratch import new_folder
+from notegauge.workers import offsets_of, ship_library
 
 BLOCK_BYTES = 1 << 20
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
 
 def ship_file(spark: SparkSession, purpose: str, content: bytes | memoryview) -> str:
     """Have Spark copy a file to every executor, later ones too. Returns its ``SparkFiles`` name."""
@@ -35,20 +28,6 @@ def ship_file(spark: SparkSession, purpose: str, content: bytes | memoryview) ->
     return name
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it came as an archive already."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
-    filesystem.write_new_file(spark, path, content.getbuffer())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
-
 def text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with at most ``limit`` bytes or ids; a longer text stands alone."""
     sizes = texts.value_lengths() if pa.types.is_list(texts.type) else pc.binary_length(texts)
@@ -85,11 +64,6 @@ def map_texts(
     return by_block.asNondeterministic()(*columns)
 
 
-def offsets_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
-    """Where each of several runs starts when they lie end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without copying them, and each value's offset."""
     is_large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)

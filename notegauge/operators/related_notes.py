@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.llm.tiles import jaccard_matrix, slice_buckets, tiles_of, unpack_tiles
-from notegauge.llm.workers import ship_library
 from notegauge.operators.skew import join_splittable, top_rows
+from notegauge.operators.tiles import jaccard_matrix, slice_buckets, tiles_of, unpack_tiles
 from notegauge.sources.parquet import fill_cluster
 from notegauge.sources.scratch import materialize
+from notegauge.workers import ship_library
 
 # The largest set that is searched by its subsets.
 _SMALL_SET = 12
