@@ -8,6 +8,9 @@ A code over all 64 bits would need thousands of copies of each fingerprint. But
 differ in d bits, one of their halves differs in at most d // 2, so each half is covered by itself.
 The anchors are the 2**26 words of the perfect Hamming code of length 31 and radius 1, which makes
 at most 32 copies for a threshold of 3. No link is missed, and the whole fingerprints are compared.
+
+Tables with a row per document or fingerprint are joined by merging. Stored, they look small enough
+to broadcast long after their hash tables have outgrown the memory for that.
 """
 
 from __future__ import annotations
@@ -138,7 +141,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
     labels = fingerprint_labels(fill_cluster(distinct.select("fingerprint")), max_distance)
     labelled = materialize(
-        distinct.join(labels, "fingerprint", "left").withColumn(
+        distinct.join(labels.hint("merge"), "fingerprint", "left").withColumn(
             "label", F.coalesce("label", "fingerprint")
         )
     )
@@ -177,4 +180,4 @@ def drop_near_duplicates(
     staying = labelled.groupBy("label").agg(F.min("first").alias("document"))
     rows = docs.select(whole_row(docs).alias("row"), document_key().alias("document"))
     once = top_rows(rows, ["document"], ["document"], 1)
-    return once.join(staying, "document", "left_semi").select("row.*")
+    return once.join(staying.hint("merge"), "document", "left_semi").select("row.*")

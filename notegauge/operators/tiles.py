@@ -62,7 +62,8 @@ def slice_buckets(members: DataFrame, capacity: int, weight: Column | None = Non
     own_slice = F.when(F.col("probes"), F.pmod(lot, "probing")).otherwise(
         F.col("probing") + F.pmod(lot, "passive")
     )
-    return join_splittable(members, sizes, ["bucket"]).select(
+    # The planner counts no rows for an explode, so it would broadcast millions of members.
+    return join_splittable(members, sizes.hint("merge"), ["bucket"]).select(
         "bucket", "probing", "passive", own_slice.cast("int").alias("slice"), "node"
     )
 

@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from notegauge.llm import simhash
 from notegauge.llm.tiles import slice_buckets, tile_links
 from notegauge.sources.scratch import materialize
+from tests.comparing import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, words_in
 
 
@@ -108,3 +109,13 @@ def test_dropping_shuffles_the_texts_only_once(spark, settings):
     plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
     # One is for the texts; the other two choose the staying keys and bring them there.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_the_copies_of_stored_fingerprints_are_not_broadcast(spark):
+    stored = materialize(spark.range(500).select(F.xxhash64("id").alias("fingerprint")))
+    assert "Broadcast" not in plan_of(slice_buckets(simhash.anchor_copies(stored), 1024))
+
+
+def test_the_staying_documents_are_not_broadcast(spark):
+    docs = documents(spark, [(seed, prose(seed, 30)) for seed in range(5)])
+    assert "Broadcast" not in plan_of(simhash.drop_near_duplicates(docs))
