@@ -163,8 +163,10 @@ def near_duplicates(
     """
     prints, labelled = _group(docs, shingle_words, max_distance)
     smallest = labelled.groupBy("label").agg(F.min("first.doc_id").alias("component_id"))
-    groups = join_splittable(labelled.select("fingerprint", "label"), smallest, ["label"])
-    return join_splittable(prints, groups, ["fingerprint"]).select(
+    groups = join_splittable(
+        labelled.select("fingerprint", "label"), smallest.hint("merge"), ["label"]
+    )
+    return join_splittable(prints, groups.hint("merge"), ["fingerprint"]).select(
         "document.doc_id", "fingerprint", "component_id"
     )
 

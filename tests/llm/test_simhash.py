@@ -119,3 +119,8 @@ def test_the_copies_of_stored_fingerprints_are_not_broadcast(spark):
 def test_the_staying_documents_are_not_broadcast(spark):
     docs = documents(spark, [(seed, prose(seed, 30)) for seed in range(5)])
     assert "Broadcast" not in plan_of(simhash.drop_near_duplicates(docs))
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark):
+    docs = documents(spark, [(seed, prose(seed, 30)) for seed in range(5)])
+    assert "Broadcast" not in plan_of(simhash.near_duplicates(docs))
