@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notegauge.operators.measure import is_note, note_metrics
+from notegauge.sources import folder_walk
 from notegauge.sources.dataset import Dataset
 from notegauge.sources.note_folders import (
     read_collection_trees,
@@ -104,3 +105,20 @@ def test_a_tree_must_be_named_after_its_collection(spark, tmp_path):
     lay_out(tmp_path, {"pages/a.md": b"a"})
     with pytest.raises(Exception, match="not named after a collection id"):
         read_collection_trees(spark, str(tmp_path)).collect()
+
+
+def test_the_plan_holds_no_list_of_the_notes(spark, tmp_path):
+    lay_out(tmp_path, {f"{n % 3}/{n % 7}/{n}.md": b"a" for n in range(300)})
+    files = read_collection_trees(spark, str(tmp_path))
+    assert files.filter("body = 'a'").count() == 300
+    assert not any(path.endswith(".md") for path in files.inputFiles())
+
+
+def test_walking_gives_the_rows_of_the_binary_source(spark, tmp_path, monkeypatch):
+    names = ["a b%.md", "in/x.gz", "in/.b", "_c/d", "_e=f/g", "h._COPYING_", "in/er/10:30"]
+    lay_out(tmp_path, {**{name: name.encode() for name in names}, "empty": b""})
+    folders = {1: str(tmp_path), 2: str(tmp_path / "in"), 3: str(tmp_path / "_c")}
+    walked = rows_of(read_note_folders(spark, folders))
+    monkeypatch.setattr(folder_walk, "can_walk", lambda _: False)
+    assert len(walked) == 8
+    assert_rows(read_note_folders(spark, folders), walked)
