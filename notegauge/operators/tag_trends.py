@@ -25,6 +25,7 @@ from notegauge.operators.gains import (
 from notegauge.operators.skew import join_salted, top_rows
 from notegauge.settings import GAIN_DAYS, LOOKBACK_DAYS, TOP_GAINS, TOP_TAGS
 from notegauge.sources.scratch import materialize
+from notegauge.sources.task_sizes import tasks_sized_for
 
 
 def _words_on(day: str) -> Column:
@@ -86,8 +87,8 @@ def tag_losses(history: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def top_gains_every_day(history: DataFrame, limit: int = TOP_GAINS) -> DataFrame:
-    """The top gains as they would have been reported on each stored day, all in one pass.
+def _replayed_gains(history: DataFrame, limit: int) -> DataFrame:
+    """The top gains of all stored days in one pass.
 
     A daily total serves as a tag's last total until a newer one exists or it is a week old. A week
     later it serves as the starting point in the same way. Each total is sent to those report days.
@@ -118,6 +119,12 @@ def top_gains_every_day(history: DataFrame, limit: int = TOP_GAINS) -> DataFrame
     return leaders.join(report_dates, report).select(*report, "place", "tag", "gain")
 
 
+def top_gains_every_day(history: DataFrame, limit: int = TOP_GAINS) -> DataFrame:
+    """The top gains as they would have been reported on each stored day."""
+    with tasks_sized_for(history.sparkSession, tag_records(history).count()):
+        return materialize(_replayed_gains(history, limit))
+
+
 def weekly_movement(history: DataFrame, limit: int = TOP_TAGS) -> DataFrame:
     """The largest tags of each week's last snapshot, and their place the stored week before.
 

@@ -6,12 +6,14 @@ import importlib
 import importlib.util
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notegauge.queries.catalog import QUERIES
@@ -75,3 +77,29 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
+
+
+@contextmanager
+def tasks_run(spark: SparkSession) -> Iterator[list[dict[str, int]]]:
+    """After the block, the list holds what each of its tasks scanned, fetched and shuffled."""
+    context, group, tasks = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        listed = store.taskList(stage, 0, 10**6).iterator()
+        while listed.hasNext():
+            metrics = listed.next().taskMetrics().get()
+            tasks.append(
+                {
+                    "scanned": metrics.inputMetrics().recordsRead(),
+                    "fetched": metrics.shuffleReadMetrics().recordsRead(),
+                    "shuffled": metrics.shuffleWriteMetrics().recordsWritten(),
+                    "shuffled_bytes": metrics.shuffleWriteMetrics().bytesWritten(),
+                }
+            )
