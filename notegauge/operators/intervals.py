@@ -16,7 +16,10 @@ def to_intervals(history: DataFrame, dates: DataFrame) -> DataFrame:
     Nothing is lost: ``from_intervals`` gives the history back, repeated rows included.
     """
     version = ["filename", *CONTENT, "copies"]
-    counted = history.groupBy(*SNAPSHOT, *version[:-1]).agg(F.count("*").alias("copies"))
+    # Counting merges next to no rows. With all days of a version together, one shuffle serves both
+    # the counting and the folding, and the repeated values compress.
+    together = history.repartition(*NOTE, *CONTENT)
+    counted = together.groupBy(*SNAPSHOT, *version[:-1]).agg(F.count("*").alias("copies"))
     numbered_dates = dates.select(
         "collection_id",
         F.col("snapshot_date").alias("first_day"),

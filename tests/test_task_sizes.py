@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from notegauge.queries import trends, trends_sql
+from notegauge.queries import trends, trends_sql, upkeep, upkeep_sql
 from notegauge.sources import schemas, task_sizes
 from tests.building import Stop, arrow_table, days_ago, write_tables
 from tests.comparing import assert_matches_sql, tasks_run
@@ -45,3 +45,10 @@ def test_gains_are_replayed_in_small_tasks(spark, history_dir):
         result = trends.top_tag_gains_every_day(spark, history_dir)
         assert_matches_sql(result, trends_sql.TOP_TAG_GAINS_EVERY_DAY, history_dir)
     assert most_rows([task for task in tasks if task["shuffled"] > 1]) <= 4 * ROWS_PER_TASK
+
+
+def test_compacting_shuffles_the_days_of_a_version_together(spark, history_dir):
+    with tasks_run(spark) as tasks:
+        result = upkeep.history_to_intervals(spark, history_dir)
+    assert_matches_sql(result, upkeep_sql.HISTORY_TO_INTERVALS, history_dir)
+    assert not any(task["fetched"] and task["shuffled"] for task in tasks)
