@@ -8,9 +8,11 @@ one that its words vote for. No word is cut for being rare or common; it only we
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
@@ -29,6 +31,7 @@ from notegauge.sources.scratch import (
     materialize_measured,
     new_folder,
 )
+from notegauge.sources.task_sizes import tasks_sized_for, using_settings
 
 _GROUPS_PER_TOPIC = 3
 _KEYWORDS = 8
@@ -40,18 +43,26 @@ _CONVINCING_NOTES = 20
 _FULL_NOTE_WORDS = 300
 # Keeps a vector off zero, where it would have no direction.
 _TRACE = 1e-6
+# A stored note unfolds into all its words, so its tables must be splittable into small parts.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
+# So many words take about the memory of one ordinary row.
+_WORDS_PER_ROW = 3
 
+_NOTE_KEY = ["path_hash", "path_check"]
 
-def _weight(total: int) -> Column:
+
+def _weight(notes: Column, total: int) -> Column:
     """How well a word tells topics apart: not at all if its ``notes`` are all, or just one."""
-    notes = F.col("notes")
     return (F.log((total + 1) / (notes + 1)) * (notes - 1) / (notes + _CONVINCING_NOTES)) ** 2
 
 
+def _keyed(notes: DataFrame) -> DataFrame:
+    """Two unrelated hashes, 96 bits in all, stand for the path that every word would else carry."""
+    return notes.withColumns(dict(zip(_NOTE_KEY, [F.xxhash64("file_path"), F.hash("file_path")])))
+
+
 def _note_words(notes: DataFrame) -> DataFrame:
-    # Paths all begin alike, so a hash in front of them makes sorting much quicker.
-    path_hash = F.xxhash64("file_path").alias("path_hash")
-    return notes.select(path_hash, "file_path", F.explode("words").alias("word"))
+    return _keyed(notes).select(*_NOTE_KEY, F.explode("words").alias("word"))
 
 
 def _k_means(clusters: int, name: str, tolerance: float, seed: int) -> KMeans:
@@ -68,15 +79,28 @@ def _k_means(clusters: int, name: str, tolerance: float, seed: int) -> KMeans:
     )
 
 
-def _in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
-    """K-means draws its starts by position, so this makes every run find the same topics."""
+@contextmanager
+def _in_fixed_order(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """K-means draws its starts by position, so this makes every run find the same topics.
+
+    Each fit evaluates its input four times, so the rows are kept rather than shuffled anew.
+    """
     lots = rows.select("features", "importance", F.xxhash64(key).alias("lot"))
-    return lots.repartition(shuffle_partitions(rows), "lot").sortWithinPartitions("lot")
+    ordered = lots.repartition(shuffle_partitions(rows), "lot").sortWithinPartitions("lot")
+    try:
+        ordered.persist(StorageLevel.DISK_ONLY).count()
+        yield ordered.drop("lot")
+    finally:
+        ordered.unpersist()
+
 
+def _note_vectors(notes: DataFrame, telling: DataFrame, features: int, total: int) -> DataFrame:
+    """The telling ``words`` of each note that has any, also as hashed, weighted ``features``."""
+
+    def entry(word: Column, uses: Column) -> Column:
+        index = F.pmod(F.hash(word), F.lit(features))
+        return F.struct(index.alias("index"), _weight(uses, total).alias("weight"))
 
-def _note_vectors(notes: DataFrame, weights: DataFrame, features: int) -> DataFrame:
-    """The weighted ``words`` of each note that has any, also as hashed ``features``."""
-    entry = F.struct(F.pmod(F.hash("word"), F.lit(features)).alias("index"), "weight")
     heaviest = F.filter(
         "entries", lambda own, k: ~own["index"].eqNullSafe(F.get("entries", k + 1)["index"])
     )
@@ -88,12 +112,10 @@ def _note_vectors(notes: DataFrame, weights: DataFrame, features: int) -> DataFr
         heaviest["weight"].alias("values"),
     )
     vectors = (
-        join_splittable(_note_words(notes), weights, ["word"])
-        .groupBy("path_hash", "file_path")
-        .agg(
-            F.collect_list("word").alias("words"),
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-        )
+        join_splittable(_note_words(notes), telling, ["word"])
+        .groupBy(_NOTE_KEY)
+        .agg(F.collect_list("word").alias("words"), F.collect_list("notes").alias("uses"))
+        .withColumn("entries", F.sort_array(F.zip_with("words", "uses", entry)))
         .withColumn("importance", F.least(F.array_size("words"), F.lit(_FULL_NOTE_WORDS)))
         .select("path_hash", "words", "importance", sparse.alias("features"))
     )
@@ -125,7 +147,8 @@ def _word_profiles(grouped: DataFrame, groups: int, total: int) -> DataFrame:
             + _TRACE
         ),
     )
-    return counts.select("word", notes, _weight(total).alias("weight"), profile.alias("profile"))
+    weight = _weight(notes, total).alias("weight")
+    return counts.select("word", notes, weight, profile.alias("profile"))
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -141,10 +164,10 @@ def _word_topics(profiles: DataFrame, topics: int, seed: int) -> DataFrame:
     )
 
     def fit_from(start: int) -> KMeansModel:
-        return _k_means(topics, "cluster", 0.01, seed + start).fit(_in_fixed_order(rows, "word"))
+        return _k_means(topics, "cluster", 0.01, seed + start).fit(ordered)
 
     in_session = inheritable_thread_target(rows.sparkSession)
-    with ThreadPoolExecutor(_STARTS) as pool:
+    with _in_fixed_order(rows, "word") as ordered, ThreadPoolExecutor(_STARTS) as pool:
         fits = [pool.submit(in_session(fit_from), start) for start in range(_STARTS)]
     model = min((fit.result() for fit in fits), key=lambda own: own.summary.trainingCost)
     centres = [centre.tolist() for centre in model.clusterCenters()]
@@ -159,7 +182,7 @@ def _word_topics(profiles: DataFrame, topics: int, seed: int) -> DataFrame:
 
 
 def _elect(notes: DataFrame, words: DataFrame) -> DataFrame:
-    """The ``topic`` and its ``keywords`` for the ``file_path`` of each note with a voting word."""
+    """The ``topic`` and its ``keywords`` for the key of each note with a voting word."""
     strongest = top_rows(
         words, ["topic"], [F.desc(F.col("vote") * F.sqrt("notes")), "word"], _KEYWORDS
     )
@@ -168,12 +191,12 @@ def _elect(notes: DataFrame, words: DataFrame) -> DataFrame:
     )
     elected = (
         join_splittable(_note_words(notes), words, ["word"])
-        .groupBy("path_hash", "file_path", "topic")
+        .groupBy(*_NOTE_KEY, "topic")
         .agg(F.sum("vote").alias("votes"))
-        .groupBy("path_hash", "file_path")
+        .groupBy(_NOTE_KEY)
         .agg(F.max_by("topic", F.struct("votes", -F.col("topic"))).alias("topic"))
     )
-    return join_salted(elected.drop("path_hash"), materialize(keywords), ["topic"], "file_path")
+    return join_salted(elected, materialize(keywords), ["topic"], "path_hash")
 
 
 def assign_topics(
@@ -184,24 +207,30 @@ def assign_topics(
     For the rough groups all words are hashed into so many ``features``, which fixes the size of
     that model. Mere numbers are not words. A note without any word of weight gets topic 0.
     """
-    notes, total = materialize_counted(corpus)
-    weights, telling_words = materialize_counted(
-        _note_words(notes)
-        .groupBy("word")
-        .agg(F.count("*").alias("notes"))
-        .select("word", _weight(total).alias("weight"))
-        .filter(F.when(F.col("weight") > 0, F.col("word").rlike(r"\p{L}")))
-    )
+    spark, groups = corpus.sparkSession, _GROUPS_PER_TOPIC * topics
     no_topic = {"topic": F.lit(0), "keywords": F.array().cast("array<string>")}
-    if not telling_words:
-        return notes.drop("words").withColumns(no_topic)
-    groups, vectors = _GROUPS_PER_TOPIC * topics, _note_vectors(notes, weights, features)
-    model = _k_means(groups, "group", 0.05, seed).fit(_in_fixed_order(vectors, "path_hash"))
-    profiles = materialize(_word_profiles(model.transform(vectors), groups, total))
-    elected = _elect(notes, materialize(_word_topics(profiles, topics, seed)))
+    with using_settings(spark, _SMALL_ROW_GROUPS):
+        notes, (total, words) = materialize_measured(
+            corpus, F.array(F.count(F.lit(1)), F.zeroifnull(F.sum(F.array_size("words"))))
+        )
+    with using_settings(spark, _SMALL_ROW_GROUPS), tasks_sized_for(spark, words // _WORDS_PER_ROW):
+        telling, telling_words = materialize_counted(
+            _note_words(notes)
+            .groupBy("word")
+            .agg(F.count("*").alias("notes"))
+            .filter(F.when(_weight(F.col("notes"), total) > 0, F.col("word").rlike(r"\p{L}")))
+        )
+        if not telling_words:
+            return notes.drop("words").withColumns(no_topic)
+        vectors = _note_vectors(notes, telling, features, total)
+        with _in_fixed_order(vectors, "path_hash") as ordered:
+            model = _k_means(groups, "group", 0.05, seed).fit(ordered)
+        profiles = materialize(_word_profiles(model.transform(vectors), groups, total))
+        elected = materialize(_elect(notes, materialize(_word_topics(profiles, topics, seed))))
     return (
-        notes.drop("words")
-        .join(elected, "file_path", "left")
+        _keyed(notes)
+        .join(elected.hint("merge"), _NOTE_KEY, "left")
+        .select("file_path", *notes.drop("file_path", "words").columns, *no_topic)
         .withColumns({name: F.coalesce(name, default) for name, default in no_topic.items()})
     )
 

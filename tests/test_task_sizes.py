@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 
+from notegauge.learning.corpus import build_corpus
+from notegauge.learning.topics import assign_topics
 from notegauge.queries import trends, trends_sql, upkeep, upkeep_sql
 from notegauge.sources import schemas, task_sizes
-from tests.building import Stop, arrow_table, days_ago, write_tables
+from tests.building import Stop, arrow_table, days_ago, files_frame, write_tables
 from tests.comparing import assert_matches_sql, tasks_run
 
 HISTORY = [
@@ -52,3 +56,16 @@ def test_compacting_shuffles_the_days_of_a_version_together(spark, history_dir):
         result = upkeep.history_to_intervals(spark, history_dir)
     assert_matches_sql(result, upkeep_sql.HISTORY_TO_INTERVALS, history_dir)
     assert not any(task["fetched"] and task["shuffled"] for task in tasks)
+
+
+def test_the_words_of_a_note_are_shuffled_without_its_path(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up paths, so long and random that no shuffle can compress their repetition.
+    bodies = {
+        f"/{Random(n).randbytes(20_000).hex()}": " ".join(f"s{n % 2}w{word}" for word in range(50))
+        for n in range(20)
+    }
+    with tasks_run(spark) as tasks:
+        assigned = assign_topics(build_corpus(files_frame(spark, bodies)), topics=2)
+        assert [row["count"] for row in assigned.groupBy("topic").count().collect()] == [10, 10]
+    assert sum(task["shuffled_bytes"] for task in tasks) < 5 * sum(map(len, bodies))
