@@ -93,7 +93,7 @@ def import_folder_histories(
     write_once(spark, f"{state_path}/quarantine", lambda: _unmatched(older, plan))
 
     def commit() -> DataFrame:
-        history.write(
+        history.copy(
             write_once(
                 spark, f"{state_path}/dates", lambda: _new_dates(older, plan, history.read())
             )

@@ -10,9 +10,9 @@ import pytest
 from notegauge.learning.corpus import build_corpus
 from notegauge.learning.topics import assign_topics
 from notegauge.queries import trends, trends_sql, upkeep, upkeep_sql
-from notegauge.sources import schemas, task_sizes
+from notegauge.sources import history_table, schemas, task_sizes
 from tests.building import Stop, arrow_table, days_ago, files_frame, write_tables
-from tests.comparing import assert_matches_sql, tasks_run
+from tests.comparing import assert_matches_sql, assert_rows, tasks_run
 
 HISTORY = [
     (note % 50, days_ago(age), f"note {note}.md", note + 1, None, [f"tag{note}"])
@@ -69,3 +69,24 @@ def test_the_words_of_a_note_are_shuffled_without_its_path(spark, settings):
         assigned = assign_topics(build_corpus(files_frame(spark, bodies)), topics=2)
         assert [row["count"] for row in assigned.groupBy("topic").count().collect()] == [10, 10]
     assert sum(task["shuffled_bytes"] for task in tasks) < 5 * sum(map(len, bodies))
+
+
+def test_an_import_does_not_shuffle_the_stored_history(spark, history_dir, monkeypatch):
+    monkeypatch.setattr(history_table, "COPIED_ROWS_PER_TASK", 10 * ROWS_PER_TASK)
+    older = [(10, "pages_metrics", days_ago(age), "a.md", 2, None, []) for age in range(50)]
+    for name, rows in {
+        "folder_history": arrow_table(older, schemas.FOLDER_HISTORIES),
+        "note_folders": arrow_table([(99, 10, "/v/pages")], schemas.NOTE_FOLDERS),
+    }.items():
+        pq.write_table(rows, f"{history_dir}/{name}.parquet")
+    with tasks_run(spark) as tasks:
+        result = upkeep.folder_history_import(spark, history_dir)
+    assert assert_matches_sql(result, upkeep_sql.FOLDER_HISTORY_IMPORT, history_dir) == 50
+    assert sum(task["shuffled"] for task in tasks) < len(HISTORY) / 4
+
+
+def test_a_split_that_several_tasks_copy_arrives_whole(spark, history_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_table, "COPIED_ROWS_PER_TASK", 10 * ROWS_PER_TASK)
+    target = history_table.HistoryTable(spark, str(tmp_path / "copy"))
+    target.copy(spark.read.parquet(f"{history_dir}/note_history.parquet"))
+    assert_rows(target.read(), HISTORY + HISTORY[:100])
