@@ -162,5 +162,5 @@ def archive_snapshot(
     notes: Notes, archive: MonthlyArchive, run_date: date, note_types: Sequence[str] = NOTE_TYPES
 ) -> None:
     """Measure the notes and append the snapshot to an archive. Repeating a day adds it once."""
-    metrics = _measure(archive.spark, notes, run_date, note_types)
+    metrics = materialize(_measure(archive.spark, notes, run_date, note_types))
     archive.append(metrics, load_id=f"run-{run_date.isoformat()}")

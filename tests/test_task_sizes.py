@@ -90,3 +90,10 @@ def test_a_split_that_several_tasks_copy_arrives_whole(spark, history_dir, tmp_p
     target = history_table.HistoryTable(spark, str(tmp_path / "copy"))
     target.copy(spark.read.parquet(f"{history_dir}/note_history.parquet"))
     assert_rows(target.read(), HISTORY + HISTORY[:100])
+
+
+def test_an_archive_is_written_in_small_tasks(spark, history_dir):
+    with tasks_run(spark) as tasks:
+        result = upkeep.history_snapshot_append(spark, history_dir)
+    assert_matches_sql(result, upkeep_sql.HISTORY_SNAPSHOT_APPEND, history_dir)
+    assert most_rows([task for task in tasks if task["fetched"]]) <= 4 * ROWS_PER_TASK
