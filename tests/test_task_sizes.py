@@ -97,3 +97,11 @@ def test_an_archive_is_written_in_small_tasks(spark, history_dir):
         result = upkeep.history_snapshot_append(spark, history_dir)
     assert_matches_sql(result, upkeep_sql.HISTORY_SNAPSHOT_APPEND, history_dir)
     assert most_rows([task for task in tasks if task["fetched"]]) <= 4 * ROWS_PER_TASK
+
+
+def test_duplicates_are_removed_in_small_tasks_and_one_shuffle(spark, history_dir):
+    with tasks_run(spark) as tasks:
+        result = upkeep.history_duplicate_repair(spark, history_dir)
+    assert_matches_sql(result, upkeep_sql.HISTORY_DUPLICATE_REPAIR, history_dir)
+    assert most_rows([task for task in tasks if task["fetched"]]) <= 4 * ROWS_PER_TASK
+    assert sum(task["shuffled"] for task in tasks) < 1.1 * len(HISTORY)
