@@ -9,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from notegauge.llm import substring_dedup
 from notegauge.llm.paragraph_links import paragraph_links
 from notegauge.llm.passage_matches import matched_spans
 from notegauge.llm.substring_dedup import remove_repeats
 from notegauge.llm.text_units import RepeatRule, cut_words, find_units
+from notegauge.sources.scratch import materialize
+from tests.comparing import tasks_run
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, words_in
 
 
@@ -168,6 +171,22 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert sorted(map(tuple, result), key=str) == sorted(expected, key=str)
 
 
+def test_no_step_has_all_bands_in_its_shuffles_at_once(spark, monkeypatch):
+    shuffled = []
+
+    def watched(rows):
+        with tasks_run(spark) as tasks:
+            stored = materialize(rows)
+        shuffled.append(sum(task["shuffled"] for task in tasks))
+        return stored
+
+    monkeypatch.setattr(substring_dedup, "materialize", watched)
+    texts = {seed: prose(seed, 20) for seed in range(300)}
+    assert by_id(remove_repeats(documents(spark, texts.items())), "text") == texts
+    bands, _ = RepeatRule().banding()
+    assert max(shuffled) < bands * len(texts)
+
+
 def test_the_bands_find_nearly_all_pairs_at_the_limit():
     assert RepeatRule().banding() == (14, 4)
     texts = [prose(seed, size) for seed in range(1500) for size in (104, 84)]
