@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from notegauge.llm.tiles import jaccard_matrix, slice_buckets, tile_links
 from notegauge.operators.skew import join_splittable
-from notegauge.sources.scratch import materialize
+from notegauge.sources.scratch import discard, materialize
 
 SLICE_WORDS = 1 << 15
 
+# Up to this size, comparing a bucket costs less than counting the uses of its shingles.
+_SMALL_BUCKET = 64
+
 
 def _similar(left: pa.ListArray, right: pa.ListArray, similarity: float) -> np.ndarray:
     return jaccard_matrix(left, right) >= similarity
@@ -31,7 +34,7 @@ def matches_with_hubs(members: DataFrame, shingles: DataFrame, similarity: float
     of_hubs = shingles.select(F.col("node").alias("hub"), F.col("data").alias("hub_data"))
     common = F.size(F.array_intersect("data", "hub_data"))
     return (
-        join_splittable(pairs.join(shingles, "node"), of_hubs, ["hub"])
+        join_splittable(join_splittable(pairs, shingles, ["node"]), of_hubs, ["hub"])
         .filter(common / (F.size("data") + F.size("hub_data") - common) >= similarity)
         .select("hub", "node")
     )
@@ -66,12 +69,16 @@ def paragraph_links(
     matches = materialize(matches_with_hubs(members, shingles, similarity))
     # In a bucket of two, the hub has met the only other member.
     members = members.filter(F.col("size") > 2)
+    is_crowded = F.col("size") > _SMALL_BUCKET
+    crowd = materialize(members.filter(is_crowded))
     unsettled = materialize(
-        members.join(_too_individual(members, shingles, similarity), "node", "left_anti")
+        crowd.join(_too_individual(crowd, shingles, similarity), "node", "left_anti")
+        .unionByName(members.filter(~is_crowded))
         .join(matches.withColumn("matched", F.lit(True)), ["hub", "node"], "left")
         .withColumn("probes", F.isnull("matched") & (F.col("node") != F.col("hub")))
         .select("bucket", "node", "words", "probes")
     )
+    discard(crowd)
     sliced = slice_buckets(unsettled, slice_words, F.col("words")).join(shingles, "node")
     strays = tile_links(sliced, partial(_similar, similarity=similarity))
     return matches.toDF("source", "target").unionByName(strays)

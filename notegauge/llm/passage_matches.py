@@ -100,7 +100,7 @@ def matched_spans(
     # In a bucket of two, the hub has met the only other member.
     members = members.filter(F.col("size") > 2)
     is_crowded = F.col("size") * rule.min_words > slice_words
-    crowd = members.filter(is_crowded)
+    crowd = materialize(members.filter(is_crowded))
     unsettled = materialize(
         crowd.join(_shared_enough(crowd, units, rule.similarity), "node", "left_semi")
         .unionByName(members.filter(~is_crowded))
@@ -131,5 +131,5 @@ def matched_spans(
         .join(units.drop("data"), "node")
         .select("node", "place", span.alias("span"))
     )
-    discard(matches, unsettled)
+    discard(matches, crowd, unsettled)
     return spans

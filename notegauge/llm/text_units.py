@@ -12,25 +12,17 @@ whose one bucket is that anchor (winnowing; Schleimer, Wilkerson and Aiken, 2003
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from notegauge.llm.columns import WHITE_SPACE
-from notegauge.llm.workers import offsets_of
+from notegauge.llm.workers import bytes_of, offsets_of
 
-UNITS_TYPE = (
-    "array<struct<first_word: int, end_word: int, is_paragraph: boolean, is_passage: boolean, "
-    "fingerprint: long, buckets: array<long>>>"
-)
-
-_WORD = re.compile(f"([^{WHITE_SPACE}]+)")
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 @dataclass(frozen=True)
@@ -67,14 +59,38 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _is_space(codes: np.ndarray) -> np.ndarray:
+    return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+
+
+class Words:
+    """The words of a block of texts, and among them the offsets of its lines and texts."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        closed = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
+        self._bytes, bounds = bytes_of(closed)
+        self._edges = np.flatnonzero(np.diff(_is_space(self._bytes), prepend=True))
+        line_ends = np.flatnonzero(self._bytes == 0x0A)
+        self.line_offsets = np.append(0, np.searchsorted(self._edges, line_ends, "right") // 2)
+        self.text_offsets = np.searchsorted(self._edges, bounds) // 2
+
+    def hashes(self) -> np.ndarray:
+        """The hash of every word, computed once for all its uses."""
+        buffers = map(pa.py_buffer, [np.append(self._edges, len(self._bytes)), self._bytes])
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges), [None, *buffers])
+        words = with_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[words.indices.to_numpy()]
+
+
 class RunHashes:
     """The 64-bit hash of any run of words in constant time, from prefix sums of a polynomial."""
 
-    def __init__(self, words: Iterable[bytes]) -> None:
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+    def __init__(self, words: Words) -> None:
+        hashes = words.hashes()
         self._sums = np.zeros(len(hashes) + 1, np.uint64)
         np.cumsum(hashes * np.full(len(hashes), _BASE, np.uint64).cumprod(), out=self._sums[1:])
-        self._shifts = np.full(len(hashes), pow(_BASE, -1, 2**64), np.uint64).cumprod()
+        self._shifts = np.full(len(hashes), _INVERSE, np.uint64).cumprod()
 
     def between(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hashes of the runs from each ``first`` word up to, but without, its ``end``."""
@@ -82,8 +98,8 @@ class RunHashes:
 
     def of_length(self, words: int) -> np.ndarray:
         """The hashes of all runs of so many words, in order."""
-        first = np.arange(len(self._sums) - words)
-        return self.between(first, first + words)
+        sums = self._sums[words:] - self._sums[:-words]
+        return _mix(sums * self._shifts[: len(sums)])
 
 
 def _band_hashes(
@@ -139,12 +155,8 @@ def _passages(line_offsets: np.ndarray, text_offsets: np.ndarray, min_words: int
 
 def find_units(texts: pa.Array, rule: RepeatRule) -> pa.ListArray:
     """The paragraphs, passages and stretches of each text, as ranges of its words."""
-    lines = [
-        [line.split() for line in text.split(b"\n")] for text in texts.cast(pa.binary()).to_pylist()
-    ]
-    line_offsets = offsets_of([len(line) for text in lines for line in text])
-    text_offsets = line_offsets[offsets_of([len(text) for text in lines])]
-    runs = RunHashes(chain.from_iterable(chain.from_iterable(lines)))
+    words = Words(texts)
+    line_offsets, text_offsets, runs = words.line_offsets, words.text_offsets, RunHashes(words)
 
     filled = np.flatnonzero(np.diff(line_offsets))
     passages = _passages(line_offsets, text_offsets, rule.min_words)
@@ -176,28 +188,55 @@ def find_units(texts: pa.Array, rule: RepeatRule) -> pa.ListArray:
     return pa.ListArray.from_arrays(by_text, units.take(np.argsort(owners, kind="stable")))
 
 
-def inner_hashes(text: bytes, units: list[dict], rule: RepeatRule) -> list[np.ndarray]:
-    """The shingles of each unit of ``whole_lines`` and the windows of any other, in order."""
-    runs = RunHashes(text.split())
-    shingles = runs.of_length(rule.shingle_words).view(np.int64)
-    windows = runs.of_length(rule.min_words).view(np.int64)
-    return [
-        shingles[unit["first_word"] : unit["end_word"] - rule.shingle_words + 1]
-        if unit["whole_lines"]
-        else windows[unit["first_word"] : unit["end_word"] - rule.min_words + 1]
-        for unit in units
-    ]
+def _ranges_in_block(words: Words, ranges: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The text, first word, end and ``whole_lines`` of ranges, with words counted in the block."""
+    owners = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0))
+    first, end, whole_lines = map(np.asarray, ranges.flatten().flatten())
+    return owners, first + words.text_offsets[owners], end + words.text_offsets[owners], whole_lines
 
 
-def long_line_runs(text: str, first: np.ndarray, end: np.ndarray, min_words: int) -> np.ndarray:
-    """Widen ranges of words to whole lines, join adjacent ones, and keep those of ``min_words``."""
-    offsets = np.unique(offsets_of([len(line.split()) for line in text.encode().split(b"\n")]))
+def inner_hashes(texts: pa.Array, units: pa.ListArray, rule: RepeatRule) -> pa.ListArray:
+    """The shingles of each unit of ``whole_lines`` and the windows of any other, in order.
+
+    Units are given by first word, end and ``whole_lines``. ``is_set`` says that no hash recurs.
+    """
+    words = Words(texts)
+    _, first, end, whole_lines = _ranges_in_block(words, units)
+    lengths = np.where(whole_lines, rule.shingle_words, rule.min_words)
+    offsets = offsets_of(np.maximum(end - first - lengths + 1, 0))
+    owners = np.repeat(np.arange(len(first)), np.diff(offsets))
+    starts = np.arange(len(owners)) + (first - offsets[:-1])[owners]
+    hashes = RunHashes(words).between(starts, starts + lengths[owners]).view(np.int64)
+    numbers = pa.array(hashes + owners).dictionary_encode().indices.to_numpy()
+    is_set = np.bincount(owners[np.bincount(numbers)[numbers] > 1], minlength=len(first)) == 0
+    found = pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(offsets, hashes), is_set], ["hashes", "is_set"]
+    )
+    return pa.ListArray.from_arrays(offsets_of(units.value_lengths()), found)
+
+
+def ranges_to_cut(texts: pa.Array, cuts: pa.ListArray, min_words: int) -> list[np.ndarray]:
+    """For each text, the first words and the ends of the ranges that go, as two rows.
+
+    Cuts of ``whole_lines`` are widened to lines and joined, and hold only in runs of ``min_words``.
+    """
+    words = Words(texts)
+    owners, first, end, whole_lines = _ranges_in_block(words, cuts)
+    # Each text counts the start of its lines and its own end, so that no run leads into the next.
+    offsets = np.unique(words.line_offsets)
+    places = np.sort(np.append(offsets, words.text_offsets[1:]))
+    opening = (np.searchsorted(offsets, first, "right") - 1 + owners)[whole_lines]
+    closing = (np.searchsorted(offsets, end) + owners)[whole_lines]
     depth = np.cumsum(
-        np.bincount(np.searchsorted(offsets, first, "right") - 1, minlength=len(offsets))
-        - np.bincount(np.searchsorted(offsets, end), minlength=len(offsets))
+        np.bincount(opening, minlength=len(places)) - np.bincount(closing, minlength=len(places))
+    )
+    runs = places[np.diff(depth > 0, prepend=False)].reshape(-1, 2).T
+    found = np.hstack(
+        [runs[:, runs[1] - runs[0] >= min_words], [first[~whole_lines], end[~whole_lines]]]
     )
-    found = offsets[np.diff(depth > 0, prepend=False)].reshape(-1, 2).T
-    return found[:, found[1] - found[0] >= min_words]
+    found = found[:, found[0].argsort()]
+    bounds = np.searchsorted(found[0], words.text_offsets)
+    return np.hsplit(found - np.repeat(words.text_offsets[:-1], np.diff(bounds)), bounds[1:-1])
 
 
 def cut_words(text: str, first: np.ndarray, end: np.ndarray) -> dict:
@@ -206,19 +245,22 @@ def cut_words(text: str, first: np.ndarray, end: np.ndarray) -> dict:
     Each run of removed words takes one of the two gaps beside it along: the one with fewer line
     breaks, and at either end of the text the inner one.
     """
-    pieces = _WORD.split(text)
-    gaps, words = pieces[::2], len(pieces) // 2
-    offsets = offsets_of(list(map(len, pieces))).tolist()
+    is_space = _is_space(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
+    # Gaps and words take turns between these offsets, with a gap at either end.
+    offsets = np.concatenate([[0], np.flatnonzero(is_space[1:] != is_space[:-1]), [len(text)]])
+    words = len(offsets) // 2 - 1
+
+    def breaks_in(gap: int) -> int:
+        return text.count("\n", offsets[2 * gap], offsets[2 * gap + 1])
+
     depth = np.cumsum(
         np.bincount(first, minlength=words + 1) - np.bincount(end, minlength=words + 1)
     )
     edges = np.flatnonzero(np.diff(depth > 0, prepend=False)).tolist()
     bounds = [0]
     for start, stop in zip(edges[::2], edges[1::2]):
-        takes_before = (
-            start > 0 and (stop == words or gaps[start].count("\n") < gaps[stop].count("\n"))
-        )
-        bounds += [offsets[2 * word + 1 - takes_before] for word in (start, stop)]
+        takes_before = start > 0 and (stop == words or breaks_in(start) < breaks_in(stop))
+        bounds += [int(offsets[2 * word + 1 - takes_before]) for word in (start, stop)]
     bounds.append(len(text))
     return {
         "text": "".join(text[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])),

@@ -8,12 +8,15 @@ from itertools import combinations, groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from notegauge.llm import substring_dedup
 from notegauge.llm.paragraph_links import paragraph_links
 from notegauge.llm.passage_matches import matched_spans
+from notegauge.llm.repeated_windows import repeated_windows
+from notegauge.llm.shared_buckets import scan_units, shared_buckets
 from notegauge.llm.substring_dedup import remove_repeats
-from notegauge.llm.text_units import RepeatRule, cut_words, find_units
+from notegauge.llm.text_units import RepeatRule, Words, cut_words, find_units, ranges_to_cut
 from notegauge.sources.scratch import materialize
 from tests.comparing import tasks_run
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, smallest_reachable, words_in
@@ -187,6 +190,81 @@ def test_no_step_has_all_bands_in_its_shuffles_at_once(spark, monkeypatch):
     assert max(shuffled) < bands * len(texts)
 
 
+def test_bands_and_windows_are_not_shuffled_a_row_each(spark):
+    shared = [prose(seed, 100) for seed in range(200)]
+    texts = {doc: wrapped(prose(1000 + doc, 200), 10) for doc in range(400)}
+    quoting = [(doc, f"{text}\n{shared[doc % 200]}") for doc, text in texts.items()]
+    with tasks_run(spark) as tasks:
+        found = by_id(remove_repeats(documents(spark, quoting)), "text")
+    assert found == texts | dict(quoting[:200])
+    units = find_units(pa.array([text for _, text in quoting]), RepeatRule()).flatten()
+    assert sum(task["shuffled"] for task in tasks) < 2 * len(units)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 1000])
+def test_buckets_are_shared_only_by_units_that_do_not_overlap(spark, settings, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    chance = random.Random(2)
+    texts = [wrapped(edited(prose(doc % 7, 90), chance, doc % 3), 9) for doc in range(30)]
+    texts += ["", wrapped(prose(50, 200), 3), wrapped("ha ho " * 90, 6), "hi", "hi"]
+    members, expected = {}, set()
+    for doc, units in enumerate(find_units(pa.array(texts), RepeatRule()).to_pylist()):
+        for unit in units:
+            anchor = unit["buckets"][0]
+            place = (doc, unit["first_word"]), (doc, unit["end_word"])
+            for bucket in unit["buckets"]:
+                entry = (*place, unit["fingerprint"] ^ anchor, anchor)
+                members.setdefault(bucket, []).append(entry)
+    for bucket, entries in members.items():
+        firsts, ends, digests, anchors = map(set, zip(*entries))
+        if min(ends) <= max(firsts) and (len(digests) > 1 or bucket in anchors):
+            expected |= {(digest, bucket if len(digests) > 1 else None) for digest in digests}
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id AS document", "text").coalesce(2)
+    passes = shared_buckets(*scan_units(rows, RepeatRule()))
+    assert {tuple(row) for found in passes for row in found.collect()} == expected
+
+
+@pytest.mark.parametrize("batch_rows", [7, 1000])
+def test_no_repeated_window_is_lost_where_an_anchor_spans_batches(spark, settings, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    chance = random.Random(3)
+    rows, first_with, expected = [], {}, []
+    for digest in range(300):
+        doc, anchor = digest // 3, chance.choice([20, chance.randrange(60)])
+        windows = chance.choices(range(12), k=chance.randint(1, 6))
+        rows.append(((anchor, digest), (doc, 0, 49 + len(windows)), windows))
+        for offset, window in enumerate(windows):
+            if first_with.setdefault((anchor, window), doc) != doc:
+                expected.append((digest, offset))
+    stretches = spark.createDataFrame(
+        chance.sample(rows, len(rows)),
+        "content struct<anchor: long, digest: long>, "
+        "place struct<document: long, first_word: int, end_word: int>, windows array<long>",
+    )
+    found = repeated_windows(stretches).collect()
+    assert sorted((row.content.digest, k) for row in found for k in row.offsets) == expected
+
+
+def test_a_block_has_the_words_and_lines_of_its_texts():
+    texts = [*ODD_TEXTS, "a\x0bb\x1cc\r\n\n d\xa0e", "f", "g\n", None]
+    words = Words(pa.array(["left out", *texts])[1:])
+    encoded = [(text or "").encode() for text in texts]
+    lines = [line.split() for text in encoded for line in text.split(b"\n")]
+    assert words.hashes().tolist() == [xxh3_64_intdigest(word) for line in lines for word in line]
+    assert np.diff(words.line_offsets).tolist() == list(map(len, lines))
+    assert np.diff(words.text_offsets).tolist() == [len(text.split()) for text in encoded]
+
+
+def test_a_run_of_repeated_lines_ends_with_its_text():
+    texts = pa.array(["a\nb c", None, "", "d e\nf", "g h\n\ni j\nk l"])
+    cuts = pa.array(
+        [[(1, 3, True)], None, None, [(0, 2, True)], [(1, 2, True), (5, 6, False), (2, 3, True)]],
+        pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32(), "whole_lines": pa.bool_()})),
+    )
+    found = [own.T.tolist() for own in ranges_to_cut(texts, cuts, 4)]
+    assert found == [[], [], [], [], [[0, 4], [5, 6]]]
+
+
 def test_the_bands_find_nearly_all_pairs_at_the_limit():
     assert RepeatRule().banding() == (14, 4)
     texts = [prose(seed, size) for seed in range(1500) for size in (104, 84)]
