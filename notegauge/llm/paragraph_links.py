@@ -44,13 +44,19 @@ def _too_individual(crowd: DataFrame, shingles: DataFrame, similarity: float) ->
     """The nodes of a crowd that cannot match any other, as too many shingles are theirs alone.
 
     A passage that a great many paragraphs quote brings them into one bucket. This takes them out.
+    A hub stands in for the shingles that its members share with it, so it is never taken out.
     """
+    is_hub = F.max(F.col("node") == F.col("hub")).alias("is_hub")
+    sets = crowd.groupBy("node").agg(F.min("hub").alias("hub"), is_hub).join(shingles, "node")
+    of_hubs = sets.filter("is_hub").select("node", "data").toDF("hub", "hub_data")
+    counted = F.when(F.col("is_hub"), F.col("data")).otherwise(F.array_except("data", "hub_data"))
+    owner = F.struct("node", F.size("data").alias("size"), "is_hub")
     return (
-        shingles.join(crowd.select("node"), "node", "left_semi")
-        .select(F.struct("node", F.size("data").alias("size")).alias("set"), F.explode("data"))
+        join_splittable(sets, of_hubs, ["hub"])
+        .select(owner.alias("set"), F.explode(counted))
         .groupBy("col")
         .agg(F.count("*").alias("uses"), F.first("set").alias("set"))
-        .filter(F.col("uses") == 1)
+        .filter((F.col("uses") == 1) & ~F.col("set.is_hub"))
         .groupBy("set")
         .count()
         .filter((F.col("set.size") - F.col("count")) / F.col("set.size") < similarity)

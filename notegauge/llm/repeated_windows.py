@@ -2,49 +2,72 @@
 
 Equal windows have equal anchors. So the stretches are sorted by anchor and document, and a window
 that repeats within a batch is settled there. A batch's first and last anchor may go on in many
-others. Only their remaining windows become rows, which meet in a join that Spark can split.
+others, each of which holds a *piece* of it. A piece sends each of its distinct windows once, in
+packs, to the *part* that the window's hash picks, and gets back those that an earlier document has.
+So pieces and parts stay small however many documents share an anchor or a window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from notegauge.llm.workers import offsets_of, ship_library, text_slices
-from notegauge.operators.skew import join_splittable
+from notegauge.llm.workers import from_packs, offsets_of, ship_library, text_slices, to_packs
+from notegauge.operators.skew import shuffle_partitions
 from notegauge.sources.scratch import discard, materialize, materialize_measured
 
-# The join takes a pass for so many windows, up to so many passes, which share their disk space.
+# The owner is the first document of the piece that has the window.
+_ENTRY = np.dtype([("window", "<i8"), ("anchor", "<i8"), ("piece", "<i8"), ("owner", "<i8")])
+_STRETCH = ["content", "place", "anchor", "owner"]
+
+_WINDOWS_PER_PART = 1 << 17
+# The pieces take a pass for so many windows, up to so many passes, which share their disk space.
 _WINDOWS_PER_PASS = 1 << 21
 _PASSES = 4
 
 
+def _repeats(windows: np.ndarray, anchors: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Among windows sorted by anchor and document, the positions of those an earlier owner has."""
+    order = windows.argsort(kind="stable")
+    window, anchor, owner = windows[order], anchors[order], owners[order]
+    opens = np.append(True, (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1]))
+    return np.sort(order[owner != owner[opens][np.cumsum(opens) - 1]])
+
+
+def _by_stretch(positions: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Sorted positions among all windows, as offsets within stretches of those sizes."""
+    starts = offsets_of(sizes)
+    bounds = np.searchsorted(positions, starts)
+    offsets = positions - np.repeat(starts[:-1], np.diff(bounds))
+    return pa.ListArray.from_arrays(bounds, offsets.astype(np.int32))
+
+
 def _settle(block: pa.RecordBatch) -> pa.RecordBatch:
     """The sorted stretches that have ``offsets`` of repeats, or ``windows`` left to compare."""
     anchors, owners = block["anchor"].to_numpy(), block["owner"].to_numpy()
-    windows, sizes = block["windows"].flatten().to_numpy(), block["windows"].value_lengths()
-    rows = np.repeat(np.arange(len(block)), sizes)
-    order = windows.argsort(kind="stable")
-    window, anchor, owner = windows[order], anchors[rows[order]], owners[rows[order]]
-    opens = np.append(True, (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1]))
-    repeats = np.sort(order[owner != owner[opens][np.cumsum(opens) - 1]])
-    counts = np.bincount(rows[repeats], minlength=len(block))
-    offsets = (repeats - offsets_of(sizes)[rows[repeats]]).astype(np.int32)
-    is_settled = ((anchors != anchors[0]) & (anchors != anchors[-1])) | (counts == sizes.to_numpy())
+    windows = block["windows"].flatten().to_numpy()
+    sizes = block["windows"].value_lengths().to_numpy()
+    repeats = _repeats(windows, np.repeat(anchors, sizes), np.repeat(owners, sizes))
+    offsets = _by_stretch(repeats, sizes)
+    counts = offsets.value_lengths().to_numpy()
+    is_settled = ((anchors != anchors[0]) & (anchors != anchors[-1])) | (counts == sizes)
     # Nulls stand in for the repeats, so that the other windows keep their offsets.
     others = pa.array(windows, mask=np.bincount(repeats, minlength=len(windows)) > 0)
     unsettled = pa.array(np.arange(len(block)), mask=is_settled)
     left = pa.ListArray.from_arrays(offsets_of(sizes), others).take(unsettled)
     return (
-        block.select(["content", "place"])
+        block.select(_STRETCH)
+        .append_column("piece", block["number"].take(np.searchsorted(anchors, anchors)))
         .append_column("windows", left)
-        .append_column("offsets", pa.ListArray.from_arrays(offsets_of(counts), offsets))
+        .append_column("offsets", offsets)
         .filter(~is_settled | (counts > 0))
     )
 
@@ -55,22 +78,58 @@ def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _settle(batch[rows])
 
 
-def _joined(stretches: DataFrame) -> DataFrame:
-    windows = stretches.select(
-        "content.*", "place.document", F.posexplode("windows").alias("offset", "window")
-    ).filter(F.isnotnull("window"))
-    firsts = (
-        windows.groupBy("window", "anchor")
-        .agg(F.min("document").alias("first"), F.count("*").alias("uses"))
-        .filter(F.col("uses") > 1)
+def _entries(block: pa.RecordBatch) -> np.ndarray:
+    """An entry for each distinct window that is left in each piece."""
+    windows = block["windows"].flatten()
+    rows = np.repeat(np.arange(len(block)), block["windows"].value_lengths())
+    rows = rows[np.asarray(windows.is_valid())]
+    entries = np.empty(len(rows), _ENTRY)
+    entries["window"] = windows.drop_null().to_numpy()
+    for name in ("anchor", "piece", "owner"):
+        entries[name] = block[name].to_numpy()[rows]
+    entries = entries.take(np.lexsort([entries["window"], entries["piece"]]))
+    return entries.compress(np.append(True, entries[1:] != entries[:-1]))
+
+
+def _deal(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch["windows"]):
+            entries = _entries(batch[rows])
+            targets = entries["window"] % parts
+            filled, sizes = np.unique(targets, return_counts=True)
+            packs = to_packs(entries.take(targets.argsort(kind="stable")), offsets_of(sizes))
+            yield pa.record_batch({"part": filled, "entries": packs})
+
+
+def _meet(part: pa.Table) -> pa.Table:
+    """Each ``window`` of a ``piece`` that an earlier document has in another piece."""
+    entries, _ = from_packs(part["entries"].combine_chunks(), _ENTRY)
+    entries = entries.take(entries["piece"].argsort())
+    repeats = _repeats(entries["window"], entries["anchor"], entries["owner"])
+    return pa.table({name: entries[name][repeats] for name in ("piece", "window")})
+
+
+def _locate(piece: pa.Table, met: pa.Table) -> pa.Table:
+    """The stretches of a piece that have any of the windows met, with their ``offsets``."""
+    windows = piece["windows"].combine_chunks()
+    repeats = np.flatnonzero(pc.is_in(windows.flatten(), met["window"]))
+    offsets = _by_stretch(repeats, windows.value_lengths().to_numpy())
+    found = piece.select(["content", "place"]).append_column("offsets", offsets)
+    return found.filter(offsets.value_lengths().to_numpy() > 0)
+
+
+def _across_pieces(stretches: DataFrame, parts: int) -> DataFrame:
+    met = (
+        stretches.select("anchor", "piece", "owner", "windows")
+        .mapInArrow(partial(_deal, parts=parts), "part long, entries binary")
+        .groupBy("part")
+        .applyInArrow(_meet, "piece long, window long")
     )
     return (
-        join_splittable(windows, firsts, ["window", "anchor"])
-        .filter(F.col("document") != F.col("first"))
-        .groupBy("digest", "anchor")
-        .agg(F.collect_list("offset").alias("offsets"))
-        .join(stretches.select("content.*", "content", "place"), ["digest", "anchor"])
-        .select("content", "place", "offsets")
+        stretches.select("piece", "content", "place", "windows")
+        .groupBy("piece")
+        .cogroup(met.groupBy("piece"))
+        .applyInArrow(_locate, stretches.select("content", "place", "offsets").schema)
     )
 
 
@@ -80,21 +139,28 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
     ``stretches`` has each ``content`` once, with its first ``place`` and its ``windows`` in order.
     """
     ship_library(stretches.sparkSession)
-    columns = ["content", "place", "windows"]
-    schema = stretches.select(columns).schema.add("offsets", ArrayType(IntegerType()))
     in_order = ["anchor", "place.document"]
-    found, left = materialize_measured(
-        stretches.select(*columns, "content.anchor")
+    numbered = (
+        stretches.select("content", "place", "windows", "content.anchor")
         .repartitionByRange(*in_order)
         .sortWithinPartitions(*in_order)
         .withColumn("owner", F.xxhash64("place.document"))
-        .mapInArrow(_settle_batches, schema),
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    # A piece has the number of its first stretch, so pieces are ordered by anchor and document too.
+    schema = numbered.select(*_STRETCH, F.col("number").alias("piece"), "windows").schema
+    found, left = materialize_measured(
+        numbered.mapInArrow(_settle_batches, schema.add("offsets", ArrayType(IntegerType()))),
         F.coalesce(F.sum(F.array_size("windows")), F.lit(0)),
     )
     passes = min(_PASSES, 1 + left // _WINDOWS_PER_PASS)
-    unsettled, share = found.filter(F.isnotnull("windows")), F.pmod("content.anchor", F.lit(passes))
-    joined = [materialize(_joined(unsettled.filter(share == own))) for own in range(passes)]
-    settled = found.filter(F.size("offsets") > 0).drop("windows")
-    repeats = materialize(reduce(DataFrame.union, joined, settled))
-    discard(found, *joined)
+    # One anchor, and so one pass, may have nearly all the windows.
+    parts = max(shuffle_partitions(found), math.ceil(left / _WINDOWS_PER_PART))
+    unsettled, share = found.filter(F.isnotnull("windows")), F.pmod("anchor", F.lit(passes))
+    across = [
+        materialize(_across_pieces(unsettled.filter(share == own), parts)) for own in range(passes)
+    ]
+    settled = found.filter(F.size("offsets") > 0).select("content", "place", "offsets")
+    repeats = materialize(reduce(DataFrame.union, across, settled))
+    discard(found, *across)
     return repeats

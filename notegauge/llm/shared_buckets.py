@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from notegauge.llm.text_units import RepeatRule, find_units
-from notegauge.llm.workers import bytes_of, map_texts, offsets_of, text_slices
+from notegauge.llm.workers import bytes_of, from_packs, map_texts, offsets_of, text_slices, to_packs
 from notegauge.operators.skew import shuffle_partitions
 from notegauge.sources.scratch import materialize_measured
 
@@ -43,18 +43,6 @@ _PART_BYTES = 4 << 20
 _PASSES = 2
 
 
-def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = map(pa.py_buffer, [offsets.astype(np.int64) * values.itemsize, values.view(np.uint8)])
-    packs = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
-    return packs.cast(pa.binary())
-
-
-def _unpack(packs: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all packs, and for each the number of its pack."""
-    content, offsets = bytes_of(packs)
-    return content.view(kind), np.repeat(np.arange(len(packs)), np.diff(offsets) // kind.itemsize)
-
-
 def _pack_units(texts: pa.Array, rule: RepeatRule) -> pa.StructArray:
     found = find_units(texts, rule)
     by_text, field = found.offsets.to_numpy(), found.values.field
@@ -65,8 +53,8 @@ def _pack_units(texts: pa.Array, rule: RepeatRule) -> pa.StructArray:
     units["anchor"], units["bands"] = buckets[by_unit[:-1]], np.diff(by_unit) - 1
     # A line and a stretch of the same words have one fingerprint, but differ in their anchors.
     units["digest"] = field("fingerprint").to_numpy() ^ units["anchor"]
-    bands = _pack(np.delete(buckets, by_unit[:-1]), by_unit[by_text] - by_text)
-    return pa.StructArray.from_arrays([_pack(units, by_text), bands], ["units", "bands"])
+    bands = to_packs(np.delete(buckets, by_unit[:-1]), by_unit[by_text] - by_text)
+    return pa.StructArray.from_arrays([to_packs(units, by_text), bands], ["units", "bands"])
 
 
 def scan_units(texts: DataFrame, rule: RepeatRule) -> tuple[DataFrame, int]:
@@ -86,7 +74,7 @@ def unit_rows(scanned: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["units"], _BLOCK_BYTES):
-                units, owners = _unpack(batch["units"][rows], _UNIT)
+                units, owners = from_packs(batch["units"][rows], _UNIT)
                 columns = {name: np.ascontiguousarray(units[name]) for name in names}
                 yield pa.record_batch({"document": batch["document"][rows].take(owners), **columns})
 
@@ -116,7 +104,7 @@ def _distinct(entries: np.ndarray) -> np.ndarray:
 
 def _entries(block: pa.RecordBatch, share: int) -> np.ndarray:
     """The entries of one pass, sorted by bucket, with what the block alone shows of each bucket."""
-    units, texts = _unpack(block["units"], _UNIT)
+    units, texts = from_packs(block["units"], _UNIT)
     buckets = np.append(units["anchor"], bytes_of(block["bands"])[0].view(np.int64))
     chosen = np.flatnonzero(buckets % _PASSES == share)
     chosen = chosen[buckets[chosen].argsort()]
@@ -147,12 +135,12 @@ def _deal(batches: Iterator[pa.RecordBatch], share: int, parts: int) -> Iterator
             order = targets.astype(np.min_scalar_type(parts)).argsort(kind="stable")
             sizes = np.bincount(targets)
             filled = np.flatnonzero(sizes)
-            packs = _pack(np.append(asking, settled).take(order), offsets_of(sizes[filled]))
+            packs = to_packs(np.append(asking, settled).take(order), offsets_of(sizes[filled]))
             yield pa.record_batch({"part": filled, "entries": packs})
 
 
 def _meet(part: pa.Table) -> pa.Table:
-    entries, blocks = _unpack(part["entries"].combine_chunks(), _ENTRY)
+    entries, blocks = from_packs(part["entries"].combine_chunks(), _ENTRY)
     order = entries["bucket"].argsort()
     entries, blocks = entries.take(order), blocks[order]
     opens, runs = _runs(entries["bucket"])

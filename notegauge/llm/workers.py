@@ -71,3 +71,16 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(bounds, np.int64 if is_large else np.int32)
     offsets = offsets[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_packs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The values from each offset to the next as one binary value, which Spark moves as a whole."""
+    buffers = map(pa.py_buffer, [offsets.astype(np.int64) * values.itemsize, values.view(np.uint8)])
+    packs = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
+    return packs.cast(pa.binary())
+
+
+def from_packs(packs: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all packs, and for each the number of its pack."""
+    content, offsets = bytes_of(packs)
+    return content.view(kind), np.repeat(np.arange(len(packs)), np.diff(offsets) // kind.itemsize)

@@ -245,6 +245,35 @@ def test_no_repeated_window_is_lost_where_an_anchor_spans_batches(spark, setting
     assert sorted((row.content.digest, k) for row in found for k in row.offsets) == expected
 
 
+@pytest.mark.parametrize("windows_per_pass", [10**6, 10**4])
+def test_a_much_quoted_passage_does_not_make_a_row_of_each_window(
+    spark, settings, monkeypatch, windows_per_pass
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    monkeypatch.setattr("notegauge.llm.repeated_windows._WINDOWS_PER_PASS", windows_per_pass)
+    chance = random.Random(4)
+    rows, first_with, expected = [], {}, []
+    for digest in range(2000):
+        doc, anchor = digest // 3, chance.choice([-7, 20])
+        context = chance.choices(range(-(10**5), 10**5), k=30)
+        windows = [*context[:15], 0, 1, 0, *context[15:], context[0]]
+        rows.append(((anchor, digest), (doc, 0, 49 + len(windows)), windows))
+        for offset, window in enumerate(windows):
+            if first_with.setdefault((anchor, window), doc) != doc:
+                expected.append((digest, offset))
+    stretches = spark.createDataFrame(
+        chance.sample(rows, len(rows)),
+        "content struct<anchor: long, digest: long>, "
+        "place struct<document: long, first_word: int, end_word: int>, windows array<long>",
+    )
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with tasks_run(spark) as tasks:
+        found = repeated_windows(stretches).collect()
+    assert sorted((row.content.digest, k) for row in found for k in row.offsets) == expected
+    assert sum(task["shuffled"] for task in tasks) < 5 * len(rows)
+    assert max(task["fetched"] for task in tasks) < len(rows)
+
+
 def test_a_block_has_the_words_and_lines_of_its_texts():
     texts = [*ODD_TEXTS, "a\x0bb\x1cc\r\n\n d\xa0e", "f", "g\n", None]
     words = Words(pa.array(["left out", *texts])[1:])
@@ -294,6 +323,24 @@ def test_a_bucket_loses_no_link_however_it_is_cut(spark, slice_words):
     assert smallest_reachable(sets, links) == smallest_reachable(sets, expected)
 
 
+def test_the_shingles_that_a_crowd_shares_with_its_hub_are_counted_once(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    common = list(range(2000))
+    sets = {node: [*common, -1 - node] for node in range(70)}
+    sets |= {node: [*common[:100], *range(5000, 5010), -1 - node] for node in (70, 71)}
+    sets[72] = [*common[:100], *range(6000, 6050)]
+    members = spark.createDataFrame(
+        [(1, node, len(own), 0, len(sets)) for node, own in sets.items()],
+        "bucket long, node long, words int, hub long, size long",
+    )
+    shingles = spark.createDataFrame(list(sets.items()), "node long, data array<long>")
+    with tasks_run(spark) as tasks:
+        links = paragraph_links(members, shingles, 0.8).collect()
+    assert smallest_reachable(sets, links) == dict.fromkeys(range(70), 0) | {70: 70, 71: 70, 72: 72}
+    assert sum(task["shuffled"] for task in tasks) < 3 * len(common)
+
+
 @pytest.mark.parametrize(
     "ranges, left",
     [
