top_tag_gains_every_day: shuffle weekly rows, gathered by collection

Symptom: Replaying the gains shuffled 353 MB for a history of 18 MB and 5.8 million rows.
Evidence: 5.7 million daily totals moved once to be summed and once for the window, 113 MB each time. A collection's tags were then spread over all tasks, so the top-five limit dropped little and 7.2 million rows (127 MB) went on to the ranking.
Fix: A tag's totals travel as one row a week and are gathered by collection, so a task passes on only its leaders. Large collections are split by tag, and the number of tasks follows the number of records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 777 -> 632 s, shuffle 5.14 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.35 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 226 -> 198 MB; at 6 GB of input CPU 4766 -> 2853 s, shuffle 37.06 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 2.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 226 -> 210 MB; with hot keys, at 1 GB of input CPU 885 -> 627 s, shuffle 5.16 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.35 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 260 -> 206 MB.

@@ -33,11 +33,10 @@ def recent_tag_records(history: DataFrame, run_date: date, days: int = LOOKBACK_
     return tag_records(history.filter(is_within(run_date, days)))
 
 
-def tag_words(records: DataFrame) -> DataFrame:
-    """The daily totals: ``total_words`` per collection, snapshot and lowercased tag."""
-    return records.groupBy(*SNAPSHOT, F.lower("tag").alias("tag")).agg(
-        F.sum("word_count").alias("total_words")
-    )
+def tag_words(records: DataFrame, *totals: Column) -> DataFrame:
+    """The ``totals`` per collection, snapshot and lowercased tag; by default ``total_words``."""
+    totals = totals or (F.sum("word_count").alias("total_words"),)
+    return records.groupBy(*SNAPSHOT, F.lower("tag").alias("tag")).agg(*totals)
 
 
 def tag_words_by_day(history: DataFrame, run_date: date, days: int = LOOKBACK_DAYS) -> DataFrame:

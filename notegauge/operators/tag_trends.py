@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.dates import week_start
+from notegauge.functions.tags import tag_entries
 from notegauge.operators.calendar import (
     SNAPSHOT,
     PickedSnapshots,
@@ -22,10 +23,13 @@ from notegauge.operators.gains import (
     tag_records,
     tag_words,
 )
-from notegauge.operators.skew import join_salted, top_rows
+from notegauge.operators.skew import join_salted, join_splittable, top_rows
 from notegauge.settings import GAIN_DAYS, LOOKBACK_DAYS, TOP_GAINS, TOP_TAGS
 from notegauge.sources.scratch import materialize
-from notegauge.sources.task_sizes import tasks_sized_for
+from notegauge.sources.task_sizes import task_count, tasks_sized_for
+
+# A collection's tags are replayed in lots, of which at least so many fit into an average task.
+_LOTS_PER_TASK = 8
 
 
 def _words_on(day: str) -> Column:
@@ -87,15 +91,51 @@ def tag_losses(history: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def _replayed_gains(history: DataFrame, limit: int) -> DataFrame:
+def _weekly_rows(records: DataFrame) -> DataFrame:
+    """One row per collection, tag and week, with the ``days`` it occurs on and their totals."""
+    day, weekday = F.col("snapshot_date"), F.col("weekday")
+    by_week = records.withColumns({"weekday": F.weekday(day), "snapshot_date": week_start(day)})
+    totals = [F.sum(F.when(weekday == own, F.col("word_count"))) for own in range(7)]
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1), weekday))
+    return tag_words(by_week, F.array(*totals).alias("totals"), days.alias("days"))
+
+
+def _daily_rows(weeks: DataFrame) -> DataFrame:
+    """The daily totals that ``_weekly_rows`` hold."""
+    return (
+        weeks.select("*", F.posexplode("totals").alias("weekday", "total_words"))
+        .filter(F.getbit("days", "weekday") == 1)
+        .withColumn("snapshot_date", F.date_add("snapshot_date", "weekday"))
+        .drop("totals", "days", "weekday")
+    )
+
+
+def _dealt_into_lots(weeks: DataFrame, snapshots: DataFrame, all_records: int) -> DataFrame:
+    """Gather each collection in one task. A large one is split by tag, each ``lot`` to a task.
+
+    A task that has many of a collection's tags can drop all but the leaders before the ranking.
+    """
+    # Lots fill tasks less evenly than single tags do, so an average task is left half empty.
+    tasks = 2 * task_count(weeks.sparkSession, all_records)
+    lots = F.ceil(F.sum("entries") / max(all_records, 1) * tasks * _LOTS_PER_TASK).alias("lots")
+    large = materialize(snapshots.groupBy("collection_id").agg(lots).filter(F.col("lots") > 1))
+    return (
+        join_splittable(weeks, large, ["collection_id"], "left")
+        .withColumn("lot", F.pmod(F.xxhash64("tag"), F.coalesce("lots", F.lit(1))))
+        .drop("lots")
+        .repartition(tasks, "collection_id", "lot")
+    )
+
+
+def _replayed_gains(weeks: DataFrame, snapshots: DataFrame, limit: int) -> DataFrame:
     """The top gains of all stored days in one pass.
 
     A daily total serves as a tag's last total until a newer one exists or it is a week old. A week
     later it serves as the starting point in the same way. Each total is sent to those report days.
     """
     day, age, words = F.col("snapshot_date"), F.col("age"), F.col("total_words")
-    daily = tag_words(tag_records(history)).withColumn(
-        "days_as_newest", F.datediff(F.lead(day).over(by_date("tag")), day)
+    daily = _daily_rows(weeks).withColumn(
+        "days_as_newest", F.datediff(F.lead(day).over(by_date("tag", "lot")), day)
     )
 
     def ages(first: int, last: int) -> Column:
@@ -106,7 +146,7 @@ def _replayed_gains(history: DataFrame, limit: int) -> DataFrame:
     gains = (
         daily.withColumn("age", F.explode(served))
         .withColumn("report_date", day + age)
-        .groupBy("collection_id", "tag", "report_date")
+        .groupBy("collection_id", "lot", "tag", "report_date")
         .agg(
             F.sum(F.when(is_last, words).otherwise(-words)).alias("gain"),
             F.some(is_last).alias("is_recent"),
@@ -114,15 +154,19 @@ def _replayed_gains(history: DataFrame, limit: int) -> DataFrame:
         .filter("is_recent")
     )
     report = ["collection_id", "report_date"]
-    report_dates = stored_dates(history).toDF(*report)
+    report_dates = stored_dates(snapshots).toDF(*report)
     leaders = top_rows(gains, report, [F.desc("gain"), "tag"], limit)
     return leaders.join(report_dates, report).select(*report, "place", "tag", "gain")
 
 
 def top_gains_every_day(history: DataFrame, limit: int = TOP_GAINS) -> DataFrame:
     """The top gains as they would have been reported on each stored day."""
-    with tasks_sized_for(history.sparkSession, tag_records(history).count()):
-        return materialize(_replayed_gains(history, limit))
+    records, entries = tag_records(history), F.sum(tag_entries(F.col("tags"))).alias("entries")
+    all_records = records.count()
+    with tasks_sized_for(history.sparkSession, all_records):
+        snapshots = materialize(history.groupBy(*SNAPSHOT).agg(entries))
+        weeks = _dealt_into_lots(_weekly_rows(records), snapshots, all_records)
+        return materialize(_replayed_gains(weeks, snapshots, limit))
 
 
 def weekly_movement(history: DataFrame, limit: int = TOP_TAGS) -> DataFrame:

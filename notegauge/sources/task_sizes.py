@@ -31,6 +31,11 @@ def using_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iter
                 spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for so many rows, and at least one for every core."""
+    return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def tasks_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     """Scans and shuffles that run within the block get tasks in proportion to ``rows``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from notegauge.operators import gains
+from notegauge.operators import gains, tag_trends
 from notegauge.queries import daily, trends
 from tests.building import RUN_DATE, days_ago, history_frame
 from tests.comparing import assert_rows, rows_of
@@ -39,6 +39,26 @@ def test_gains_at_the_edges(spark):
     )
 
 
+def test_replayed_gains_of_repeated_and_incomplete_rows(spark):
+    rows = [
+        *[(1, days_ago(9), "a.md", 10, None, ["x", "#X.", None, ""])] * 2,
+        (1, days_ago(2), "a.md", 5, None, []),
+        (1, days_ago(1), "a.md", None, None, ["x", "uncounted"]),
+        (1, None, "a.md", 7, None, ["x"]),
+        (None, days_ago(1), "a.md", 7, None, ["x"]),
+        (2, days_ago(1), "b.md", 7, None, None),
+    ]
+    assert_rows(
+        tag_trends.top_gains_every_day(history_frame(spark, rows)),
+        [
+            *[(1, days_ago(age), 1, "x", 40) for age in (9, 2)],
+            *[(1, days_ago(age), 2, "", 20) for age in (9, 2)],
+            (1, days_ago(1), 1, "x", -40),
+            (1, days_ago(1), 2, "uncounted", None),
+        ],
+    )
+
+
 def test_contributions_add_up_to_the_gains(spark, sample_dir):
     top = daily.top_tag_gains_7d(spark, sample_dir).filter(F.col("gain") != 0)
     explained = trends.tag_gain_attribution(spark, sample_dir).groupBy("collection_id", "tag")

@@ -51,6 +51,29 @@ def test_gains_are_replayed_in_small_tasks(spark, history_dir):
     assert most_rows([task for task in tasks if task["shuffled"] > 1]) <= 4 * ROWS_PER_TASK
 
 
+def test_replaying_gains_shuffles_fewer_rows_than_there_are_daily_totals(spark, tmp_path):
+    folder = write_tables(tmp_path, note_history=[(row[0] % 2, *row[1:]) for row in HISTORY])
+    with tasks_run(spark) as tasks:
+        result = trends.top_tag_gains_every_day(spark, folder)
+    assert_matches_sql(result, trends_sql.TOP_TAG_GAINS_EVERY_DAY, folder)
+    assert sum(task["shuffled"] for task in tasks) < len(HISTORY)
+
+
+def test_the_gains_of_one_large_collection_are_replayed_by_many_tasks(spark, history_dir, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+    rows = arrow_table([(1, *row[1:]) for row in HISTORY], schemas.NOTE_HISTORY)
+    pq.write_table(rows, f"{history_dir}/note_history.parquet", row_group_size=ROWS_PER_TASK)
+    with tasks_run(spark) as tasks:
+        result = trends.top_tag_gains_every_day(spark, history_dir)
+    assert_matches_sql(result, trends_sql.TOP_TAG_GAINS_EVERY_DAY, history_dir)
+    assert max(task["fetched"] for task in tasks) <= 4 * ROWS_PER_TASK
+
+
 def test_compacting_shuffles_the_days_of_a_version_together(spark, history_dir):
     with tasks_run(spark) as tasks:
         result = upkeep.history_to_intervals(spark, history_dir)
