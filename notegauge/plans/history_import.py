@@ -1,9 +1,11 @@
 """Move the older histories, kept as one table per folder, into the shared history.
 
 The job stores each step in its state folder before it takes the next: what to do with every
-snapshot, the rows that belong to no collection, and the whole new content of the dates concerned.
-Only then are those dates replaced in the history. Started again with the same folder it goes on
-from the last stored step, so a stop can neither lose nor double a row.
+snapshot, the rows that belong to no collection, and the rows to import. Only then are those
+appended to the history. Started again with the same folder it goes on from the last stored step.
+
+A stopped append may have added any part of its rows. A later attempt therefore stores the whole new
+content of the dates concerned and replaces them, so a stop can neither lose nor double a row.
 """
 
 from __future__ import annotations
@@ -15,15 +17,18 @@ from notegauge.functions.tags import tag_entries
 from notegauge.operators.calendar import SNAPSHOT, PickedSnapshots, stored_dates
 from notegauge.operators.inventory import history_tables
 from notegauge.operators.reports import page_totals
+from notegauge.operators.skew import join_salted
 from notegauge.plans.maintenance import MigrationError
 from notegauge.sources.history_table import HistoryTable
-from notegauge.sources.parquet import write_once
+from notegauge.sources.parquet import finished_attempt, write_once
 from notegauge.sources.schemas import FOLDER_HISTORIES, NOTE_HISTORY, require_columns
 from notegauge.sources.scratch import materialize_measured
 
 IMPORTED, ALREADY_STORED, UNMATCHED = "imported", "already_stored", "unmatched"
 
 _TABLE = ["vault_id", "table_name"]
+# An attempt that has finished one of these steps may have begun to write to the history.
+_STORED_ROWS = ("imported", "dates")
 
 
 def _plan(older: DataFrame, folders: DataFrame, history: DataFrame) -> DataFrame:
@@ -44,11 +49,18 @@ def _plan(older: DataFrame, folders: DataFrame, history: DataFrame) -> DataFrame
     )
 
 
-def _new_dates(older: DataFrame, plan: DataFrame, history: DataFrame) -> DataFrame:
-    """All rows of the dates that gain a snapshot: the imported ones and those stored already."""
+def _imported(older: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of the snapshots to import, as history rows."""
+    picked = PickedSnapshots(plan.filter(F.col("status") == IMPORTED))
+    return picked.rows_by(older, [*_TABLE, "snapshot_date"]).select(NOTE_HISTORY.names)
+
+
+def _new_dates(imported: DataFrame, plan: DataFrame, history: DataFrame) -> DataFrame:
+    """All rows of the dates that gain a snapshot: those imported and those of other snapshots."""
     picked = PickedSnapshots(plan.filter(F.col("status") == IMPORTED))
-    imported = picked.rows_by(older, [*_TABLE, "snapshot_date"]).select(NOTE_HISTORY.names)
-    return picked.on_listed_dates(history).unionByName(imported)
+    stored = picked.on_listed_dates(history)
+    others = join_salted(stored, picked.listed, SNAPSHOT, "filename", "left_anti")
+    return others.unionByName(imported)
 
 
 def _unmatched(older: DataFrame, plan: DataFrame) -> DataFrame:
@@ -91,13 +103,18 @@ def import_folder_histories(
     older = require_columns(older, FOLDER_HISTORIES).withColumnsRenamed(renamed)
     plan = write_once(spark, f"{state_path}/plan", lambda: _plan(older, folders, history.read()))
     write_once(spark, f"{state_path}/quarantine", lambda: _unmatched(older, plan))
+    is_retry = any(finished_attempt(spark, f"{state_path}/{step}") for step in _STORED_ROWS)
+    imported = write_once(spark, f"{state_path}/imported", lambda: _imported(older, plan))
 
     def commit() -> DataFrame:
-        history.copy(
-            write_once(
-                spark, f"{state_path}/dates", lambda: _new_dates(older, plan, history.read())
+        if is_retry:
+            history.copy(
+                write_once(
+                    spark, f"{state_path}/dates", lambda: _new_dates(imported, plan, history.read())
+                )
             )
-        )
+        else:
+            history.copy(imported, append=True)
         return _verified_account(plan, history.read())
 
     return write_once(spark, f"{state_path}/account", commit)
